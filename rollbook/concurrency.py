@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that small ones don't idle the cluster."""
+"""Planning and submitting independent Spark work side by side, so the cluster is not left idle."""
 
 from __future__ import annotations
 
@@ -13,14 +13,18 @@ Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 
-def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def map_concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Call `work` for all items at once and return the results by item.
 
     A failure does not stop the other calls; the first one is raised when all have ended.
     """
     items = list(items)
+    in_callers_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        calls = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        calls = {item: pool.submit(in_callers_job_group(work), item) for item in items}
     return {item: call.result() for item, call in calls.items()}
+
+
+def concurrently(*steps: Callable[[], Result]) -> list[Result]:
+    """Run `steps` at once and return their results in the same order."""
+    return list(map_concurrently(lambda step: step(), steps).values())

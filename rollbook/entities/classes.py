@@ -11,8 +11,9 @@ from rollbook.functions.ids import class_id, course_id, hashed, session_id
 from rollbook.functions.links import link
 from rollbook.functions.ordering import sorted_set
 from rollbook.operators.joins import lookup
+from rollbook.operators.sizing import spread
 from rollbook.sources.extract import Extract
-from rollbook.sources.schemas import OFFERING_KEY
+from rollbook.sources.schemas import OFFERING_KEY, SECTION_KEY
 
 # The provenance keys of a class. Consumers know 'schoolid' in this spelling.
 _NATURAL_KEY = {
@@ -29,6 +30,13 @@ def offered_sections(extract: Extract) -> DataFrame:
     return lookup(extract["sections"], offerings, OFFERING_KEY)
 
 
+def class_keys(extract: Extract) -> DataFrame:
+    """The section key and class_id of the same sections."""
+    offerings = extract.at_known_schools(extract["course_offerings"])
+    sections = lookup(extract["sections"], offerings, OFFERING_KEY, "left_semi")
+    return sections.select(*SECTION_KEY, class_id().alias("class_id"))
+
+
 def periods_by_identifier(extract: Extract) -> DataFrame:
     """The period names used under each section identifier, pooled over all schools."""
     periods = extract["sections"].select(
@@ -37,7 +45,7 @@ def periods_by_identifier(extract: Extract) -> DataFrame:
     return (
         periods.where("period IS NOT NULL")
         .groupBy("section_identifier")
-        .agg(F.array_join(sorted_set("period"), ",").alias("periods"))
+        .agg(sorted_set("period").alias("period_names"))
     )
 
 
@@ -52,9 +60,8 @@ def build_classes(extract: Extract, repair_links: bool = False) -> DataFrame:
 
 def classes_with_district(extract: Extract, repair_links: bool = False) -> DataFrame:
     """The class entity with one more column, the district_id of the class's school."""
-    sections = lookup(
-        offered_sections(extract), periods_by_identifier(extract), ["section_identifier"], "left"
-    )
+    sections = spread(offered_sections(extract), *OFFERING_KEY)
+    sections = lookup(sections, periods_by_identifier(extract), ["section_identifier"], "left")
     course = course_id("district_id" if repair_links else "course_org_id")
     classes = sections.select(
         class_id().alias("sourcedId"),
@@ -66,7 +73,7 @@ def classes_with_district(extract: Extract, repair_links: bool = False) -> DataF
         link("course", course).alias("course"),
         link("org", hashed("school_id")).alias("school"),
         F.array(link("academicSession", session_id())).alias("terms"),
-        "periods",
+        F.array_join("period_names", ",").alias("periods"),
         provenance("sections", _NATURAL_KEY).alias("metadata"),
         "district_id",
     )

@@ -27,12 +27,13 @@ def with_person(extract: Extract, associations: DataFrame) -> DataFrame:
 def seats(extract: Extract, associations: DataFrame | None = None) -> DataFrame:
     """The associations whose person and section exist; by default all of students and staff.
 
-    Each seat is one enrollment. Jobs that only count or group work on these narrow rows.
+    Each seat is one enrollment, with its unique_id and class_id added. Jobs that only count or
+    group work on these narrow rows.
     """
     if associations is None:
         associations = spread(extract.associations(*MEMBER_TYPES), *SECTION_KEY)
-    sections = extract["sections"].select(*SECTION_KEY)
-    return lookup(with_person(extract, associations), sections, SECTION_KEY, "left_semi")
+    sections = extract["sections"].select(*SECTION_KEY, class_id().alias("class_id"))
+    return lookup(with_person(extract, associations), sections, SECTION_KEY)
 
 
 def class_role() -> Column:
@@ -46,26 +47,36 @@ def build_enrollments(extract: Extract, repair_links: bool = False) -> DataFrame
     The user link hashes the bare unique_id, as existing consumers have it stored, and so matches
     no user. `repair_links` uses the user's real id instead.
     """
-    return enrollment_rows(seats(extract), repair_links=repair_links)
+    return with_links(enrollment_facts(seats(extract)), repair_links=repair_links)
 
 
-def enrollment_rows(taken: DataFrame, *extra: str, repair_links: bool = False) -> DataFrame:
-    """Turn the seats in `taken` into entity rows, keeping their `extra` columns."""
+def enrollment_facts(taken: DataFrame, *extra: str) -> DataFrame:
+    """The plain entity columns of the seats in `taken`, the keys of their links, and `extra`."""
     is_staff = F.col("person_type") == "staff"
-    rows = taken.select(
+    return taken.select(
         enrollment_id().alias("sourcedId"),
         F.col("last_modified_date").alias("dateLastModified"),
-        link("class", class_id()).alias("class"),
-        link("user", user_id() if repair_links else hashed("unique_id")).alias("user"),
-        link("org", hashed("school_id")).alias("school"),
         class_role().alias("role"),
-        F.lit("false").alias("primary"),
         F.expr("string(begin_date) AS beginDate"),
         F.expr("string(end_date) AS endDate"),
         F.when(is_staff, _provenance("staff")).otherwise(_provenance("student")).alias("metadata"),
+        "class_id",
+        "person_type",
+        "unique_id",
+        "school_id",
         *extra,
     )
-    return ENROLLMENTS.complete(rows, *extra)
+
+
+def with_links(facts: DataFrame, *extra: str, repair_links: bool = False) -> DataFrame:
+    """Complete enrollment `facts` into entity rows, keeping their `extra` columns."""
+    columns = {
+        "class": link("class", F.col("class_id")),
+        "user": link("user", user_id() if repair_links else hashed("unique_id")),
+        "school": link("org", hashed("school_id")),
+        "primary": F.lit("false"),
+    }
+    return ENROLLMENTS.complete(facts.withColumns(columns), *extra)
 
 
 def _provenance(person_type: str) -> Column:

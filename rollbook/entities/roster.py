@@ -8,8 +8,9 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.concurrency import map_concurrently
 from rollbook.entities.academic_sessions import build_academic_sessions
-from rollbook.entities.catalog import COLLECTIONS, ENTITIES, Entity
+from rollbook.entities.catalog import COLLECTIONS, ENTITIES, SUBSETS, Entity
 from rollbook.entities.classes import build_classes
 from rollbook.entities.courses import build_courses
 from rollbook.entities.demographics import build_demographics
@@ -67,16 +68,16 @@ class Roster:
 
     def across_entities(self, project: Callable[[Entity, DataFrame], DataFrame]) -> DataFrame:
         """Bring each entity into a common shape with `project`, and stack them by `entity`."""
-        return stack(
-            project(entity, self[name]).selectExpr(f"'{name}' AS entity", "*")
-            for name, entity in ENTITIES.items()
-        )
+
+        def shaped(name: str) -> DataFrame:
+            return project(ENTITIES[name], self[name]).selectExpr(f"'{name}' AS entity", "*")
+
+        return stack(map_concurrently(shaped, ENTITIES).values())
 
     def across_collections(self, *columns: str) -> DataFrame:
         """`columns` of all twelve collections, stacked by `collection`."""
-        return stack(
-            self[name].select(memberships(entity), *columns) for name, entity in ENTITIES.items()
-        )
+        rows = self.across_entities(lambda entity, rows: rows.select(memberships(entity), *columns))
+        return rows.drop("entity")
 
 
 def live_roster(spark: SparkSession, source_dir: str) -> Roster:
@@ -87,11 +88,13 @@ def live_roster(spark: SparkSession, source_dir: str) -> Roster:
 def memberships(entity: Entity) -> Column:
     """A `collection` column that repeats an entity row for each collection that holds it.
 
-    Subsets thus cost no second pass over their entity.
+    Subsets, which never overlap, thus cost no second pass over their entity.
     """
-    names = ", ".join(
-        f"if({collection.condition}, '{collection.name}', NULL)"
-        for collection in COLLECTIONS.values()
-        if collection.entity is entity
-    )
-    return F.explode(F.expr(f"array_compact(array({names}))")).alias("collection")
+    subsets = [
+        f"WHEN {subset.condition} THEN array('{entity.name}', '{subset.name}')"
+        for subset in SUBSETS.values()
+        if subset.entity is entity
+    ]
+    if not subsets:
+        return F.lit(entity.name).alias("collection")
+    return F.expr(f"explode(CASE {' '.join(subsets)} ELSE array('{entity.name}') END) AS collection")

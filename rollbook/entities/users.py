@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.concurrency import map_concurrently
 from rollbook.entities.catalog import USERS
 from rollbook.functions.documents import provenance
 from rollbook.functions.ids import user_id
@@ -21,7 +22,8 @@ from rollbook.sources.parquet import read_extract
 
 def build_users(extract: Extract) -> DataFrame:
     """All student, staff and parent rows. Students and parents may have several rows each."""
-    return stack([student_users(extract), staff_users(extract), parent_users(extract)])
+    branches = (student_users, staff_users, parent_users)
+    return stack(map_concurrently(lambda build: build(extract), branches).values())
 
 
 def student_users(extract: Extract) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def strict_instant(text: Column) -> Column:
     return F.when(matches_whole(text, INSTANT_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def utc_time(time: datetime) -> Column:
+    """`time` as a constant without a zone. A plain literal would be shifted by the local zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def folded(column: str) -> Column:
     """Text without enclosing spaces and in lower case, for comparing names and addresses."""
     return F.lower(F.trim(column))

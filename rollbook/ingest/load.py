@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.concurrency import map_concurrently
+from rollbook.concurrency import concurrently
 from rollbook.ingest.payloads import accepted, rejects
 from rollbook.operators.sizing import spread
 from rollbook.sources.extract import Extract
@@ -62,14 +62,11 @@ class Load:
             "body", F.expr("if(reason IS NULL, NULL, body)")
         )
         payloads = materialize(payloads, "payloads")
-        outputs = {
-            self.quarantine: rejects(payloads),
-            self.table: self.apply(extract[self.table], accepted(payloads)),
-        }
-        versions = map_concurrently(
-            payloads.sparkSession, lambda name: store[name].publish(outputs[name]), outputs
+        table, _ = concurrently(
+            lambda: store[self.table].publish(self.apply(extract[self.table], accepted(payloads))),
+            lambda: store[self.quarantine].publish(rejects(payloads)),
         )
-        return versions[self.table].read()
+        return table.read()
 
 
 def with_loaded_tables(extract: Extract, store: Store) -> Extract:

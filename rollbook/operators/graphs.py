@@ -6,11 +6,19 @@ most the pass in progress.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
-from rollbook.storage.scratch import materialize, materialize_and_test
+from rollbook.storage.scratch import materialize_and_test
+
+# How many Arrow batches of edges a task holds in memory at a time: about a million edges.
+_BATCHES_PER_CHUNK = 100
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -20,7 +28,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
     """
     reach = 1
     known = parents.where("node != parent").selectExpr("node", "parent AS ancestor", "1 AS depth")
-    known, may_go_on = materialize_and_test(known, "ancestors", "true")
+    may_go_on = True
     while may_go_on:
         farthest = known.where(F.col("depth") == reach).selectExpr("node", "ancestor AS via")
         onward = known.selectExpr("node AS via", "ancestor", f"depth + {reach} AS depth")
@@ -35,38 +43,56 @@ def ancestors(parents: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` for every `node` that `edges` (columns a and b) connect to another node.
+    """The `component` of every `node` in `edges` (columns a and b), named after one of its nodes.
 
-    The component is named after one of its nodes. The method is randomised contraction
-    (Bögeholz, Brand and Todor, 2020): every node takes the name of the neighbour, or itself, with
-    the least hash, which shrinks the graph by a steady factor until no edge is left. A node with
-    very many neighbours only ever meets a `min`, which Spark reduces before the shuffle.
+    In each pass every task contracts the edges that it happens to hold. A node that several tasks
+    gave different roots ties those roots together, and only these ties go on to the next pass.
+    No step gathers a node's neighbours, so a node may have any number of them.
     """
-    renamings = []
-    edges, _ = materialize_and_test(edges.where("a != b"), "edges", "true")
-    any_left = True
-    while any_left:
-        renaming = materialize(_least_neighbours(edges, seed=len(renamings)), "components")
-        renamings.append(renaming)
-        edges, any_left = materialize_and_test(_contract(edges, renaming), "edges", "true")
-
-    components = renamings.pop()
-    for renaming in reversed(renamings):
+    passes = []
+    any_ties = True
+    while any_ties:
+        seed = len(passes)
+        roots = _local_roots(edges, seed).groupBy("node").agg(
+            F.expr(f"min_by(root, xxhash64({seed}, root)) AS component"),
+            F.collect_set("root").alias("roots"),
+        )
+        roots, any_ties = materialize_and_test(roots, "components", "size(roots) > 1")
+        passes.append(roots.drop("roots"))
+        edges = roots.selectExpr("component AS a", "explode(roots) AS b").where("a != b").distinct()
+
+    components = passes.pop()
+    for earlier in reversed(passes):
         later = components.selectExpr("node AS component", "component AS merged_into")
-        components = lookup(renaming, later, ["component"], "left").selectExpr(
+        components = lookup(earlier, later, ["component"], "left").selectExpr(
             "node", "coalesce(merged_into, component) AS component"
         )
     return components
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    winner = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{winner} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component"))
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, root) within chunks of edges, the root being the connected node of least hash.
+
+    A fresh hash order in every pass shrinks even a long chain by a steady factor. Sorting makes
+    the chunks, and so the result, the same when a task is run again.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            a, b, *hashes = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.concatenate(hashes)[first], kind="stable")
+            nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
 
+            root = np.arange(len(nodes))
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+                ends = root[ends]
+            yield pa.RecordBatch.from_pydict({"node": nodes, "root": nodes[root]})
 
-def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup(edges, renaming.toDF(end, f"new_{end}"), [end])
-    remaining = edges.where("new_a != new_b")
-    return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    hashed = edges.sortWithinPartitions("a", "b").selectExpr(
+        "a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b"
+    )
+    return hashed.mapInArrow(contract, "node bigint, root bigint")

@@ -7,25 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
 from rollbook.storage.scratch import materialize
 
 # Values that differ only in this many low bits are counted in one task.
 _BAND_BITS = 17
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the column `name`: each row's position in `order`, from 0. Ties get distinct numbers.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The columns in `keep` (by default all) and `name`: the row's position in `order`, from 0.
 
     The rows are sorted into ranges and written, which fixes their order for good. A range then
     only needs to know how many rows precede it. Equal rows may be split between ranges by the
     partition they came from, so a value that fills a third of the table is no bottleneck.
     """
+    keep = keep or rows.columns
     arranged = materialize(
         rows.withColumn("range_no", F.spark_partition_id())
         .repartitionByRange(*order, "range_no")
         .sortWithinPartitions(*order)
-        .withColumns({"range_no": F.spark_partition_id(), "slot": F.monotonically_increasing_id()}),
+        .selectExpr(*keep, "spark_partition_id() range_no", "monotonically_increasing_id() slot"),
         "sorted",
     )
     ranges = arranged.groupBy("range_no").agg(
@@ -35,19 +37,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     preceding = F.sum("size").over(Window.orderBy("range_no")) - F.col("size")
     shifts = ranges.select("range_no", (preceding - F.col("first_slot")).alias("shift"))
     return arranged.join(F.broadcast(shifts), "range_no").select(
-        *rows.columns, F.expr("slot + shift").alias(name)
+        *keep, F.expr("slot + shift").alias(name)
     )
 
 
 def number_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    keep: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Number `rows` group after group, and tell where each group lies in that numbering.
 
     The second result has the `group` columns, `group_start` and `group_size`, so the n-th row of
     a group is the one numbered group_start + n.
     """
-    numbered = number_rows(rows, [*group, *order], name)
+    numbered = number_rows(rows, [*group, *order], name, keep and [*group, *keep])
     extents = numbered.groupBy(*group).agg(
         F.min(name).alias("group_start"), F.count("*").alias("group_size")
     )
@@ -60,25 +66,21 @@ def count_greater(rows: DataFrame, probes: DataFrame, group: str, value: str) ->
     Rows and probes are never paired. Whole-number values are cut into bands, and the answer is
     the sum of two running totals: of the higher bands, and of the higher values in the band.
     """
+    band = f"shiftright({value}, {_BAND_BITS})"
+    levels = f"stack(2, NULL, {band}, {band}, {value}) AS (band, step)"
     tallies = (
-        rows.selectExpr(group, value, "1L AS weight", "false AS asked")
-        .unionByName(probes.selectExpr(group, value, "0L AS weight", "true AS asked"))
-        .groupBy(group, value)
-        .agg(F.sum("weight").alias("weight"), F.max("asked").alias("asked"))
+        rows.selectExpr(group, levels, "bigint(NULL) AS probe", "1 AS weight")
+        .unionByName(probes.selectExpr(group, levels, f"{value} AS probe", "0 AS weight"))
+        .groupBy(group, "band", "step", "probe")
+        .agg(F.sum("weight").alias("weight"))
     )
-    band = f"shiftright({value}, {_BAND_BITS})"
-    both_levels = (
-        f"inline(array(struct(0 AS level, 0L AS band, {band} AS step), "
-        f"struct(1 AS level, {band} AS band, {value} AS step)))"
+    # A probe sorts before the rows of its own step, which therefore are not counted.
+    from_the_top = Window.partitionBy("band", group).orderBy(
+        F.desc("step"), F.asc_nulls_last("probe")
     )
-    place = [group, "level", "band", "step"]
-    from_the_top = Window.partitionBy(group, "level", "band").orderBy(F.desc("step"))
-    totals = (
-        tallies.selectExpr(group, both_levels, "weight", "asked")
-        .groupBy(*place)
-        .agg(F.sum("weight").alias("weight"), F.max("asked").alias("asked"))
-        .withColumn("above", F.sum("weight").over(from_the_top) - F.col("weight"))
-        .where("asked")
+    return (
+        tallies.withColumn("above", F.sum("weight").over(from_the_top))
+        .where("probe IS NOT NULL")
+        .groupBy(group, F.col("probe").alias(value))
+        .agg(F.sum("above").alias("greater"))
     )
-    questions = probes.select(group, value).distinct().selectExpr(group, value, both_levels)
-    return questions.join(totals, place).groupBy(group, value).agg(F.sum("above").alias("greater"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Spark reads at least this much per task, and an entity is worth a task far below that.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTHWHILE_TASK_BYTES = 128 << 10
+_WORTHWHILE_TASK_BYTES = 48 << 10
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -37,10 +37,10 @@ def task_slots(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Share a small input among the cores before it grows into wide entity rows.
 
-    An input that is large enough to keep all cores busy is returned as it is.
+    An input that is large enough to keep most cores busy is returned as it is.
     """
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTHWHILE_TASK_BYTES)
-    if tasks <= 1 + size // _SMALLEST_SPLIT_BYTES:
+    if tasks < 2 * (1 + size // _SMALLEST_SPLIT_BYTES):
         return rows
     return rows.repartition(tasks, *columns)

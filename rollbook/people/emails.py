@@ -69,6 +69,11 @@ def staff_email(spark: SparkSession, source_dir: str) -> DataFrame:
     return staff_addresses(read_extract(spark, source_dir))
 
 
+def parent_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the addresses that may be published for parents; a missing flag withholds one."""
+    return parent_addresses(read_extract(spark, source_dir)).dropna().distinct()
+
+
 def email_validity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell for every staff address whether it is well formed, since it may become a username."""
     addresses = read_extract(spark, source_dir).records("staffEmail", "staffOffice")

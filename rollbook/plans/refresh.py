@@ -18,22 +18,6 @@ from rollbook.storage.tables import Store, Version, open_store
 logger = logging.getLogger(__name__)
 
 
-def write_snapshot(rows: DataFrame, path: str) -> None:
-    """Write entity rows so that a lookup by sourcedId can skip nearly all row groups."""
-    rows.write.options(**_SNAPSHOT_OPTIONS).parquet(path)
-
-
-_SNAPSHOT_OPTIONS = {
-    "parquet.bloom.filter.enabled#sourcedId": "true",
-    "parquet.enable.dictionary#sourcedId": "false",
-}
-
-
-def stage_entity(roster: Roster, store: Store, entity: str, run_id: str | None = None) -> Version:
-    """Write an entity's next snapshot without showing it to readers."""
-    return store[entity].stage(roster[entity], write=write_snapshot, tags={"run_id": run_id})
-
-
 def refresh_entity(roster: Roster, store: Store, entity: str, run_id: str | None = None) -> Version:
     """Replace one entity's snapshot.
 
@@ -41,13 +25,13 @@ def refresh_entity(roster: Roster, store: Store, entity: str, run_id: str | None
     which that run has published is kept, and one which it has staged is committed.
     """
     table = store[entity]
-
-    def of_this_run(version: Version | None) -> Version | None:
-        return version if run_id and version and version.tags.get("run_id") == run_id else None
-
-    return of_this_run(table.current()) or table.commit(
-        of_this_run(table.pending()) or stage_entity(roster, store, entity, run_id)
-    )
+    if run_id is not None:
+        current, pending = table.current(), table.pending()
+        if current and current.run_id == run_id:
+            return current
+        if pending and pending.run_id == run_id:
+            return table.commit(pending)
+    return table.publish(roster[entity], run_id=run_id)
 
 
 def refresh(
@@ -65,7 +49,7 @@ def refresh(
         logger.info("refreshed %s in %.1f s", entity, time.monotonic() - started)
         return version
 
-    return map_concurrently(store.folder.spark, timed_refresh, entities)
+    return map_concurrently(timed_refresh, entities)
 
 
 def summarize(rows: DataFrame, label: str, labels: Iterable[str]) -> DataFrame:

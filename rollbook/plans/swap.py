@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.entities.roster import Roster
 from rollbook.ingest.sessions import SESSIONS
-from rollbook.plans.refresh import refresh_entity, stage_entity
+from rollbook.plans.refresh import refresh_entity
 from rollbook.sources.parquet import read_extract
 from rollbook.storage.tables import Store, open_store
 
@@ -20,7 +20,7 @@ def interrupted_refresh(old: Roster, new: Roster, store: Store, entity: str) ->
     """
     refresh_entity(old, store, entity)
     run_id = uuid.uuid4().hex
-    stage_entity(new, store, entity, run_id)
+    store[entity].stage(new[entity], run_id=run_id)
     stopped = store[entity].read()
 
     refresh_entity(new, store, entity, run_id)

@@ -217,7 +217,7 @@ def audit_conformance(roster: Roster, store: Store) -> DataFrame:
         found = findings(ENTITIES[name], roster[name]).selectExpr(f"'{name}' AS entity", "*")
         return materialize(found, "findings")
 
-    found = map_concurrently(store.folder.spark, check, ENTITIES)
+    found = map_concurrently(check, ENTITIES)
     store["quarantine/entities"].publish(stack(found.values()).where("doc IS NOT NULL"))
     return stack(_failures_per_rule(name, rows) for name, rows in found.items())
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.entities.classes import offered_sections
+from rollbook.entities.classes import class_keys
 from rollbook.entities.enrollments import MEMBER_TYPES, class_role, with_person
-from rollbook.functions.ids import class_id, user_id
+from rollbook.functions.ids import user_id
 from rollbook.functions.ordering import sorted_set
 from rollbook.operators.joins import lookup
 from rollbook.operators.sizing import spread
@@ -21,9 +21,8 @@ def class_members(extract: Extract) -> DataFrame:
 
     This flat form suits a class of any size; the lists below put all its members in one row.
     """
-    classes = offered_sections(extract).select(*SECTION_KEY, class_id().alias("class_id"))
     members = with_person(extract, spread(extract.associations(*MEMBER_TYPES), "usi"))
-    return lookup(members, classes, SECTION_KEY).select(
+    return lookup(members, class_keys(extract), SECTION_KEY).select(
         "school_id",
         "school_year",
         "class_id",
@@ -34,7 +33,7 @@ def class_members(extract: Extract) -> DataFrame:
 
 def members_by_class(extract: Extract) -> DataFrame:
     """The students and teachers of each class. Sections that share a class id are pooled."""
-    classes = offered_sections(extract).select("school_id", class_id().alias("class_id"))
+    classes = class_keys(extract).select("school_id", "class_id")
     lists = (
         class_members(extract)
         .unionByName(classes, allowMissingColumns=True)

@@ -129,7 +129,7 @@ def answer_user_searches(roster: Roster, calls: DataFrame) -> DataFrame:
         .select("*", memberships(USERS), facts.alias("facts"))
     )
     found = (
-        keyed_candidates(requests.select(*search).distinct(), profiles, "collection")
+        keyed_candidates(requests.select(*search).distinct(), profiles)
         .drop("facts")
         .distinct()
         .groupBy(*search)

@@ -22,6 +22,12 @@ def read_extract(spark: SparkSession, source_dir: str) -> Extract:
     )
 
 
+def write_extract(extract: Extract, source_dir: str) -> None:
+    """Store all tables of `extract` in `source_dir`, where none of them may exist yet."""
+    for table in TABLES:
+        extract[table].write.parquet(_path(source_dir, table))
+
+
 def read_stream(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -51,7 +57,7 @@ def check_schemas(
             if stored.get(column) != expected
         ]
 
-    by_table = map_concurrently(spark, faults, tables)
+    by_table = map_concurrently(faults, tables)
     if any(by_table.values()):
         raise SchemaError("; ".join(fault for found in by_table.values() for fault in found))
 

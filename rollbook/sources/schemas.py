@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+
 SESSION_KEY = ["school_id", "school_year", "session_name"]
 OFFERING_KEY = [*SESSION_KEY, "local_course_code"]
 SECTION_KEY = [*OFFERING_KEY, "section_identifier"]
@@ -139,3 +141,14 @@ ROSTER_TABLES = tuple(name for name in TABLES if name != "api_calls")
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema in the text form that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+def as_table(rows: DataFrame, table: str) -> DataFrame:
+    """Give `rows` the schema of `table`. Case and underscores in names don't matter; gaps are null."""
+    present = {column.replace("_", "").lower(): f"`{column}`" for column in rows.columns}
+    return rows.selectExpr(
+        *(
+            f"cast({present.get(column.replace('_', ''), 'NULL')} AS {data_type}) AS {column}"
+            for column, data_type in TABLES[table].items()
+        )
+    )

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -21,49 +21,50 @@ from pyspark.sql.types import StructType
 from rollbook.storage.folder import Folder
 from rollbook.storage.scratch import scratch_folder
 
-Writer = Callable[[DataFrame, str], None]
-
-# The tag of a version that adds to earlier ones instead of replacing them. It lists their names.
-BUILDS_ON = "builds_on"
-
 _STAGED = ".staged"
 _PUBLISHED = ".published"
 
+# For tables with entity columns: a lookup by id can skip nearly all row groups, and no time goes
+# into dictionaries for values that hardly repeat.
+_PARQUET_OPTIONS = {
+    "parquet.bloom.filter.enabled#sourcedId": "true",
+    "parquet.enable.dictionary#sourcedId": "false",
+    "parquet.enable.dictionary#metadata": "false",
+}
+
 
 def utc_now() -> datetime:
     """The current time as the tables store times: UTC without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """The default way to fill a version folder."""
-    rows.write.parquet(path)
-
-
 @dataclass(frozen=True)
 class Version:
-    """One completely written state of a table."""
+    """One completely written state of a table.
+
+    `run_id` names the scheduled run that wrote it. `builds_on` lists the earlier versions that it
+    adds to, and is empty for a version that holds the whole table.
+    """
 
     table_folder: Folder
     name: str
-    schema: StructType
-    refreshed_at: datetime
-    tags: Mapping[str, Any]
+    schema: StructType = field(default_factory=StructType)
+    refreshed_at: datetime = field(default_factory=utc_now)
+    run_id: str | None = None
+    builds_on: Sequence[str] = ()
 
     @property
     def path(self) -> str:
         """The folder that holds this version's own files."""
         return (self.table_folder / self.name).path
 
-    @property
-    def parts(self) -> list[str]:
-        """The names of the versions whose files make up this one, oldest first."""
-        return [*self.tags.get(BUILDS_ON, []), self.name]
-
     def read(self) -> DataFrame:
-        """The rows of a version that was written as Parquet."""
-        paths = [(self.table_folder / name).path for name in self.parts]
-        return self.table_folder.spark.read.schema(self.schema).parquet(*paths)
+        """The rows in this version's own Parquet files."""
+        return self.table_folder.spark.read.schema(self.schema).parquet(self.path)
+
+    def read_parts(self) -> list[DataFrame]:
+        """The rows of each version that this one builds on, oldest first, and then its own."""
+        return [replace(self, name=name).read() for name in (*self.builds_on, self.name)]
 
 
 @dataclass(frozen=True)
@@ -72,48 +73,39 @@ class Table:
 
     folder: Folder
 
-    def stage(
-        self,
-        rows: DataFrame,
-        *,
-        write: Writer = write_parquet,
-        refreshed_at: datetime | None = None,
-        tags: Mapping[str, Any] | None = None,
-    ) -> Version:
-        """Write `rows` as a new version that readers do not see yet."""
-        numbers = [int(name[:8]) for name in self.folder.names() if name[:8].isdigit()]
-        name = f"{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
-        version = Version(self.folder, name, rows.schema, refreshed_at or utc_now(), tags or {})
-        write(rows, version.path)
-        manifest = {
-            "refreshed_at": version.refreshed_at.isoformat(),
-            "tags": version.tags,
-            "schema": version.schema.jsonValue(),
-        }
-        self.folder.write_text(name + _STAGED, json.dumps(manifest))
-        return version
+    def stage(self, rows: DataFrame, **details: Any) -> Version:
+        """Write `rows` as a version that readers do not see yet. `details` set its fields."""
+        version = Version(self.folder, self._next_name(), rows.schema, **details)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(version.path)
+        return self._seal(version)
 
     def commit(self, version: Version) -> Version:
         """Make a staged version the current one."""
         self.folder.rename(version.name + _STAGED, version.name + _PUBLISHED)
         return version
 
-    def publish(self, rows: DataFrame, **options: Any) -> Version:
-        """Replace the table by `rows`. The options are those of `stage`."""
-        return self.commit(self.stage(rows, **options))
+    def publish(self, rows: DataFrame, **details: Any) -> Version:
+        """Replace the table by `rows`."""
+        return self.commit(self.stage(rows, **details))
+
+    def publish_files(self, write: Callable[[str], None]) -> Version:
+        """Replace the table by whatever `write` puts at the path that it is given."""
+        version = Version(self.folder, self._next_name())
+        write(version.path)
+        return self.commit(self._seal(version))
 
     def current(self) -> Version | None:
         """The version that readers see, if any was published."""
-        published = self._version_names(_PUBLISHED)
-        return self._load(published[-1], _PUBLISHED) if published else None
+        name = self._newest(_PUBLISHED)
+        return self._load(name, _PUBLISHED) if name else None
 
     def pending(self) -> Version | None:
         """The version that a stopped job finished writing but did not commit, if any."""
-        staged = max(self._version_names(_STAGED), default="")
-        if staged <= max(self._version_names(_PUBLISHED), default=""):
+        name = self._newest(_STAGED)
+        if name <= self._newest(_PUBLISHED):
             return None
         try:
-            return self._load(staged, _STAGED)
+            return self._load(name, _STAGED)
         except json.JSONDecodeError:
             # The job stopped in the middle of the manifest.
             return None
@@ -132,13 +124,29 @@ class Table:
     def superseded(self) -> list[str]:
         """The paths of older versions that the current one does not need, for retention jobs."""
         current = self.current()
-        if current is None:
-            return []
-        names = [name for name in self.folder.names() if name[:8].isdigit()]
-        return [(self.folder / name).path for name in names if name < current.parts[0]]
+        oldest_needed = min([current.name, *current.builds_on]) if current else ""
+        return [(self.folder / name).path for name in self._entries() if name < oldest_needed]
+
+    def _entries(self) -> list[str]:
+        return [name for name in self.folder.names() if name[:8].isdigit()]
+
+    def _next_name(self) -> str:
+        last_number = max((int(name[:8]) for name in self._entries()), default=0)
+        return f"{last_number + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _newest(self, state: str) -> str:
+        manifests = [name for name in self._entries() if name.endswith(state)]
+        return max(manifests, default="").removesuffix(state)
 
-    def _version_names(self, state: str) -> list[str]:
-        return [name.removesuffix(state) for name in self.folder.names() if name.endswith(state)]
+    def _seal(self, version: Version) -> Version:
+        manifest = {
+            "refreshed_at": version.refreshed_at.isoformat(),
+            "run_id": version.run_id,
+            "builds_on": version.builds_on,
+            "schema": version.schema.jsonValue(),
+        }
+        self.folder.write_text(version.name + _STAGED, json.dumps(manifest))
+        return version
 
     def _load(self, name: str, state: str) -> Version:
         manifest = json.loads(self.folder.read_text(name + state))
@@ -147,7 +155,8 @@ class Table:
             name,
             StructType.fromJson(manifest["schema"]),
             datetime.fromisoformat(manifest["refreshed_at"]),
-            manifest["tags"],
+            manifest["run_id"],
+            tuple(manifest["builds_on"]),
         )
 
 

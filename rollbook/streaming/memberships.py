@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.entities.enrollments import MEMBER_TYPES, class_role, seats
-from rollbook.functions.ids import class_id, enrollment_id
+from rollbook.entities.enrollments import MEMBER_TYPES, enrollment_facts, seats
+from rollbook.functions.ids import class_id
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract, read_stream
 from rollbook.sources.schemas import ASSOCIATION_KEY
@@ -22,13 +22,8 @@ def append_enrollments(extract: Extract, associations: DataFrame, store: Store)
     Spark's file sink records the files of each batch, so a replayed batch adds nothing.
     """
     members = associations.where(F.col("person_type").isin(*MEMBER_TYPES))
-    enrollments = seats(extract, members.dropDuplicates(ASSOCIATION_KEY)).select(
-        enrollment_id().alias("sourcedId"),
-        class_id().alias("class_id"),
-        class_role().alias("role"),
-        F.expr("string(begin_date) AS beginDate"),
-        F.expr("string(end_date) AS endDate"),
-        F.col("last_modified_date").alias("dateLastModified"),
+    enrollments = enrollment_facts(seats(extract, members.dropDuplicates(ASSOCIATION_KEY))).select(
+        "sourcedId", "class_id", "role", "beginDate", "endDate", "dateLastModified"
     )
     name = "live/enrollments"
     path = store[name].folder.path

@@ -1,65 +1,21 @@
-"""Where streams write: a keyed table that takes upserts, and the loop that feeds it."""
+"""Running a stream over the files that have arrived, into a table of the output area."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rollbook.operators.grouping import last_per_key
-from rollbook.storage.tables import BUILDS_ON, Store, Table
-
-# A table is rewritten as one version when this many would have to be read together.
-MAX_VERSIONS_TO_READ = 16
-
-BATCH_ORDER = ["batch_id"]
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per `key`, where the greatest row by `order` wins.
-
-    A micro-batch only writes its own rows, and readers settle the keys. Since the winner does
-    not depend on when or how often a row is written, a batch may be replayed or arrive late.
-    """
-
-    table: Table
-    key: Sequence[str]
-    order: Sequence[str]
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Fill the table with `rows`, unless an earlier run has written to it."""
-        if self.table.current() is None:
-            self.upsert(rows)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Add `rows`, which hold each key at most once."""
-        current = self.table.current()
-        earlier = current.parts if current else []
-        if len(earlier) < MAX_VERSIONS_TO_READ:
-            self.table.publish(rows, tags={BUILDS_ON: earlier})
-        else:
-            self.table.publish(self._settle(current.read().unionByName(rows)))
-
-    def read(self) -> DataFrame:
-        """The winning row of every key."""
-        current = self.table.require_current()
-        return current.read() if len(current.parts) == 1 else self._settle(current.read())
-
-    def _settle(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.key, self.order)
+from rollbook.storage.keyed import KeyedTable
+from rollbook.storage.tables import Store
 
 
 def checkpoint_path(store: Store, name: str) -> str:
-    """Where the stream `name` remembers its progress: beside the table that it writes."""
+    """Where the stream `name` remembers its progress: in the area of the table that it writes."""
     return (store.folder / "checkpoints" / name).path
 
 
-def drain(
-    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]
-) -> None:
+def drain(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object]) -> None:
     """Pass everything that has arrived since the last run to `handle`, batch by batch.
 
     If nothing has ever arrived, `handle` gets one empty batch, so that the table `name` exists.
@@ -67,22 +23,17 @@ def drain(
     (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path(store, name))
-        .foreachBatch(handle)
+        .foreachBatch(lambda batch, _: handle(batch))
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
     if store[name].current() is None:
-        handle(stream.sparkSession.createDataFrame([], stream.schema), -1)
-
-
-def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Mark updated aggregates with their batch, so that those of a later batch win."""
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        handle(stream.sparkSession.createDataFrame([], stream.schema))
 
 
 def maintain(aggregates: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataFrame:
     """Keep the table `name` equal to the streaming `aggregates`, and return its rows."""
-    table = KeyedTable(store[name], key, BATCH_ORDER)
-    drain(aggregates, store, name, lambda rows, batch: table.upsert(with_batch_id(rows, batch)))
-    return table.read().drop(*BATCH_ORDER)
+    table = KeyedTable(store[name], key)
+    drain(aggregates, store, name, table.upsert)
+    return table.read()

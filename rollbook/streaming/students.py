@@ -11,8 +11,9 @@ from rollbook.people.emails import STUDENT_EMAIL_TYPE, email_rank
 from rollbook.people.students import grade_rank, school_rank
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract, read_stream
+from rollbook.storage.keyed import KeyedTable
 from rollbook.storage.tables import Store, open_store
-from rollbook.streaming.sink import BATCH_ORDER, KeyedTable, drain, with_batch_id
+from rollbook.streaming.sink import drain
 
 
 def running_student_details(extract: Extract, records: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def running_student_details(extract: Extract, records: DataFrame) -> DataFrame:
 def follow_students(extract: Extract, records: DataFrame, store: Store) -> DataFrame:
     """Keep a table of all students, updating those whose records arrive, and return it."""
     name = "live/students"
-    table = KeyedTable(store[name], ["sourcedId"], BATCH_ORDER)
+    table = KeyedTable(store[name], ["sourcedId"])
     students = extract.people("student").select("usi", user_id().alias("sourcedId"))
     blank = students.selectExpr(
         "sourcedId",
@@ -56,13 +57,13 @@ def follow_students(extract: Extract, records: DataFrame, store: Store) -> DataF
         "bigint(NULL) AS latest_school_id",
         "cast(array() AS array<string>) AS grades",
     )
-    table.start_from(with_batch_id(blank, -1))
+    table.start_from(blank)
 
-    def update(details: DataFrame, batch_id: int) -> None:
-        table.upsert(with_batch_id(students.join(details, "usi").select(*blank.columns), batch_id))
+    def update(details: DataFrame) -> None:
+        table.upsert(students.join(details, "usi").select(*blank.columns))
 
     drain(running_student_details(extract, records), store, name, update)
-    return table.read().drop(*BATCH_ORDER)
+    return table.read()
 
 
 def stream_student_users(

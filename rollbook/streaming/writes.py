@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.concurrency import concurrently
 from rollbook.functions.ids import session_id
 from rollbook.functions.ordering import sorted_set
 from rollbook.ingest.associations import ASSOCIATIONS, latest_writes
@@ -17,9 +18,10 @@ from rollbook.operators.sizing import broadcast_if_small
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract, read_stream
 from rollbook.sources.schemas import ASSOCIATION_KEY, SESSION_KEY
+from rollbook.storage.keyed import KeyedTable
 from rollbook.storage.scratch import materialize
 from rollbook.storage.tables import Store, open_store
-from rollbook.streaming.sink import KeyedTable, drain, maintain
+from rollbook.streaming.sink import drain, maintain
 
 REFRESH_INTERVAL = "15 minutes"
 
@@ -125,12 +127,11 @@ def _follow(
     apply: Callable[[DataFrame], None],
 ) -> None:
     """Judge each batch of the load's calls, quarantine the refused and `apply` the accepted."""
-    quarantine = KeyedTable(store[f"quarantine/{name}"], ["call_id"], ["reason"])
+    quarantine = KeyedTable(store[f"quarantine/{name}"], ["call_id"])
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame) -> None:
         payloads = materialize(load.judge(extract, batch), "payloads")
-        quarantine.upsert(rejects(payloads))
-        apply(accepted(payloads))
+        concurrently(lambda: quarantine.upsert(rejects(payloads)), lambda: apply(accepted(payloads)))
 
     drain(load.calls(calls), store, name, handle)
 
