@@ -59,9 +59,7 @@ def suggest_mappings(
     examples = code_examples(read_extract(spark, source_dir).crosswalk)
     predictions = store["suggestions/codes"].publish(held_out_predictions(examples)).read()
     store["suggestions/code_accuracy"].publish(accuracy(predictions))
-    store["suggestions/mappings"].publish(
-        mapping_payloads(predictions), write=lambda rows, path: rows.write.json(path)
-    )
+    store["suggestions/mappings"].publish_files(mapping_payloads(predictions).write.json)
     return predictions.selectExpr(
         "id AS descriptor_id",
         "task AS kind",
