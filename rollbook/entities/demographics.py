@@ -9,6 +9,7 @@ from rollbook.entities.catalog import DEMOGRAPHICS, RACES
 from rollbook.functions.documents import provenance
 from rollbook.functions.ids import user_id
 from rollbook.functions.text import flag
+from rollbook.operators.sizing import spread
 from rollbook.sources.extract import Extract
 
 
@@ -34,7 +35,7 @@ def reported_backgrounds(extract: Extract) -> DataFrame:
 def student_backgrounds(extract: Extract) -> DataFrame:
     """The students with their reports, once per value that their sex code maps to."""
     sexes = extract.crosswalk.values("Sex", "sex", "sex_descriptor_id")
-    students = extract.people("student").join(sexes, "sex_descriptor_id", "left")
+    students = spread(extract.people("student"), "usi").join(sexes, "sex_descriptor_id", "left")
     return students.join(reported_backgrounds(extract), "usi", "left")
 
 

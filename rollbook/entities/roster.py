@@ -97,4 +97,5 @@ def memberships(entity: Entity) -> Column:
     ]
     if not subsets:
         return F.lit(entity.name).alias("collection")
-    return F.expr(f"explode(CASE {' '.join(subsets)} ELSE array('{entity.name}') END) AS collection")
+    names = F.expr(f"CASE {' '.join(subsets)} ELSE array('{entity.name}') END")
+    return F.explode(names).alias("collection")

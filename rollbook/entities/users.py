@@ -15,7 +15,7 @@ from rollbook.operators.sizing import spread
 from rollbook.people.emails import parent_addresses, staff_addresses, student_addresses
 from rollbook.people.identifiers import staff_id_lists, student_id_lists
 from rollbook.people.staff import role_lists, with_main_role
-from rollbook.people.students import school_roles, yearly_grades
+from rollbook.people.students import stay_lists, stay_roles, yearly_grades
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract
 
@@ -31,7 +31,8 @@ def student_users(extract: Extract) -> DataFrame:
     students = (
         spread(extract.people("student"), "usi")
         .join(student_addresses(extract), "usi", "left")
-        .join(school_roles(extract), "usi", "left")
+        .join(stay_lists(extract), "usi", "left")
+        .withColumn("roles", stay_roles("student"))
         .join(student_id_lists(extract), "usi", "left")
         .join(yearly_grades(extract), "usi", "left")
     )
@@ -65,16 +66,14 @@ def parent_users(extract: Extract) -> DataFrame:
 
     The address is published through the child, so a contact without children shows none.
     """
-    child_roles = (
-        school_roles(extract, "parent")
-        .join(extract.people("student"), "usi", "left_semi")
-        .selectExpr("usi AS student_usi", "roles")
-    )
+    students = stay_lists(extract).join(extract.people("student"), "usi", "left_semi")
+    students = students.withColumnRenamed("usi", "student_usi")
     children = extract.records("contactStudent").select("usi", "student_usi")
     children = lookup(children, parent_addresses(extract), ["usi"], "left")
     parents = spread(extract.people("contact"), "usi").join(children, "usi", "left")
+    parents = lookup(parents, students, ["student_usi"], "left")
     return _user_rows(
-        lookup(parents, child_roles, ["student_usi"], "left"),
+        parents.withColumn("roles", stay_roles("parent")),
         role=F.lit("parent"),
         userIds=F.array(_own_id("contactUniqueId")),
         metadata=provenance("contacts", {"contactUniqueId": "unique_id"}),

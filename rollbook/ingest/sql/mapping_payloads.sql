@@ -5,7 +5,8 @@ SELECT *,
        payload ->> 'mappedNamespace' AS mapped_namespace,
        payload ->> 'mappedValue' AS mapped_value,
        CASE WHEN payload IS NULL THEN 'malformed'
-            WHEN json_type(payload, ['$.namespace', '$.value', '$.mappedNamespace', '$.mappedValue'])
+            WHEN json_type(payload,
+                           ['$.namespace', '$.value', '$.mappedNamespace', '$.mappedValue'])
                      IS DISTINCT FROM ['VARCHAR', 'VARCHAR', 'VARCHAR', 'VARCHAR']
                  OR '' IN (namespace, code_value, mapped_namespace, mapped_value) THEN 'bad_field'
             WHEN mapped_value = '?' THEN 'placeholder'

@@ -26,7 +26,7 @@ _JOB_PACKAGES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name. A job takes (spark, source_dir) and perhaps further, optional arguments."""
+    """Every job by name. A job takes (spark, source_dir) and perhaps optional arguments."""
     jobs = {}
     for package in (import_module(f"rollbook.{name}") for name in _JOB_PACKAGES):
         for found in iter_modules(package.__path__, f"{package.__name__}."):

@@ -34,7 +34,8 @@ def held_out_predictions(examples: DataFrame) -> DataFrame:
         "label",
         f"explode(array_union(array_compact(features), array('{_ALWAYS}'))) AS feature",
     )
-    by_fold = observed.where("label IS NOT NULL").groupBy("task", "feature", "label", "fold").count()
+    labelled = observed.where("label IS NOT NULL")
+    by_fold = labelled.groupBy("task", "feature", "label", "fold").count()
     totals = by_fold.groupBy("task", "feature", "label").agg(F.sum("count").alias("total"))
 
     evidence = lookup(observed.drop("label"), totals, ["task", "feature"])

@@ -21,7 +21,8 @@ def work_traces(extract: Extract) -> DataFrame:
     """(usi, aspect, value) for what staff do. Names and assignments are deliberately unused."""
     teaching = extract.associations("staff")
     sections = teaching.select("usi", *SECTION_KEY).distinct().groupBy("usi").count()
-    schools = extract.records("staffSchool").select("usi", "org_id").distinct().groupBy("usi").count()
+    workplaces = extract.records("staffSchool")
+    schools = workplaces.select("usi", "org_id").distinct().groupBy("usi").count()
     traces = {
         "sections": (sections, "floor(log2(count))"),
         "position": (teaching, "position_descriptor_id"),

@@ -45,7 +45,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of every `node` in `edges` (columns a and b), named after one of its nodes.
 
-    In each pass every task contracts the edges that it happens to hold. A node that several tasks
+    In each pass every task collapses the edges that it happens to hold. A node that several tasks
     gave different roots ties those roots together, and only these ties go on to the next pass.
     No step gathers a node's neighbours, so a node may have any number of them.
     """
@@ -77,7 +77,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     the chunks, and so the result, the same when a task is run again.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
             a, b, *hashes = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
             nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
@@ -95,4 +95,4 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     hashed = edges.sortWithinPartitions("a", "b").selectExpr(
         "a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b"
     )
-    return hashed.mapInArrow(contract, "node bigint, root bigint")
+    return hashed.mapInArrow(collapse, "node bigint, root bigint")

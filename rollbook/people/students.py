@@ -39,14 +39,10 @@ def yearly_grades(extract: Extract) -> DataFrame:
     )
 
 
-def school_roles(extract: Extract, role: str = "student") -> DataFrame:
-    """Each student's latest school and a list with one `role` per stay.
-
-    A role is primary if the stay is marked so or is at the latest school. Parents get their
-    children's lists under the role 'parent'.
-    """
+def stay_lists(extract: Extract) -> DataFrame:
+    """Each student's latest_school_id and `stays`, the compact form of their list of roles."""
     stay = F.expr("struct(school_id, is_primary IS NOT TRUE AS unmarked)")
-    students = (
+    return (
         school_stays(extract)
         .groupBy("usi")
         .agg(
@@ -55,11 +51,23 @@ def school_roles(extract: Extract, role: str = "student") -> DataFrame:
         )
     )
 
+
+def stay_roles(role: str) -> Column:
+    """One `role` per stay, primary if the stay is marked so or is at the latest school.
+
+    Parents get the lists of their children under the role 'parent'.
+    """
+
     def role_of(stay: Column) -> Column:
         is_primary = ~stay["unmarked"] | (stay["school_id"] == F.col("latest_school_id"))
         return school_role(is_primary, F.lit(role), stay["school_id"])
 
-    return students.select("usi", "latest_school_id", F.transform("stays", role_of).alias("roles"))
+    return F.transform("stays", role_of)
+
+
+def school_roles(extract: Extract) -> DataFrame:
+    """Each student's latest school and list of roles."""
+    return stay_lists(extract).withColumn("roles", stay_roles("student")).drop("stays")
 
 
 def student_grades(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -119,6 +119,8 @@ def users(spark: SparkSession, source_dir: str, output_dir: str | None = None) -
     return _publish("users", spark, source_dir, output_dir)
 
 
-def _publish(entity: str, spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
+def _publish(
+    entity: str, spark: SparkSession, source_dir: str, output_dir: str | None
+) -> DataFrame:
     roster = live_roster(spark, source_dir)
     return refresh_entity(roster, open_store(spark, output_dir), entity).read()

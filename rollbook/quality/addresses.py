@@ -42,7 +42,8 @@ def leaked_addresses(extract: Extract, users: DataFrame) -> DataFrame:
     published = users.selectExpr("sourcedId AS user_id", "email")
     published = published.withColumn("address", folded("email"))
     leaks = lookup(lookup(published, objectors, ["address"]), own, ["user_id", "address"], "left")
-    return leaks.selectExpr("user_id", "email", "suppressed_by", "own IS TRUE AS by_self").distinct()
+    leaks = leaks.selectExpr("user_id", "email", "suppressed_by", "own IS TRUE AS by_self")
+    return leaks.distinct()
 
 
 def shared_usernames(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,7 +41,10 @@ def likely_duplicates(students: DataFrame) -> DataFrame:
     the result, are multiplied out, and that is shared among tasks.
     """
     named = students.where("birth_date IS NOT NULL").select(
-        "usi", "birth_date", folded("first_name").alias("first"), folded("last_surname").alias("last")
+        "usi",
+        "birth_date",
+        folded("first_name").alias("first"),
+        folded("last_surname").alias("last"),
     )
     spellings = named.groupBy(*_SPELLING).count()
     same = spellings.where("count > 1").selectExpr(

@@ -73,7 +73,8 @@ def answer_page_requests(roster: Roster, calls: DataFrame) -> DataFrame:
         .selectExpr("*", "coalesce(group_size, 0) AS total_count")
         .selectExpr("*", "greatest(0, least(page_limit, total_count - page_offset)) AS row_count")
     )
-    for end, skipped in {"first_id": "page_offset", "last_id": "page_offset + row_count - 1"}.items():
+    rows_before = {"first_id": "page_offset", "last_id": "page_offset + row_count - 1"}
+    for end, skipped in rows_before.items():
         position = f"group_start + if(descending, total_count - 1 - ({skipped}), {skipped})"
         pages = pages.withColumn("position", F.expr(f"if(row_count > 0, {position}, NULL)"))
         at_position = numbered.selectExpr("position", f"sourcedId AS {end}")

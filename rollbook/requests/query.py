@@ -105,7 +105,8 @@ def _condition(entity: Entity, text: str) -> Column:
         return F.lit(True)
     if syntax.AND in text and syntax.OR in text:
         raise RequestError(syntax.INVALID_FILTER_FIELD, "AND and OR cannot be mixed")
-    joiner, combine = (syntax.OR, operator.or_) if syntax.OR in text else (syntax.AND, operator.and_)
+    joiner = syntax.OR if syntax.OR in text else syntax.AND
+    combine = operator.or_ if joiner == syntax.OR else operator.and_
     clauses = [_clause(entity, piece) for piece in text.split(joiner)]
     return reduce(combine, (_comparison(*clause) for clause in clauses))
 

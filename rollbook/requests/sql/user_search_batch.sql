@@ -6,7 +6,8 @@ WITH searches AS (
       AND NOT (contains(q_filter, ' AND ') AND contains(q_filter, ' OR '))
     GROUP BY call_id, resource_name, q_filter
     HAVING count(*) = count(*) FILTER (
-        "operator" = '=' AND field IN ('identifier', 'username', 'email', 'givenName', 'familyName'))
+        "operator" = '='
+        AND field IN ('identifier', 'username', 'email', 'givenName', 'familyName'))
 ), facts AS (
     FROM (SELECT row_number() OVER () AS row_no, sourcedId, role,
                  identifier, username, email, givenName, familyName

@@ -10,6 +10,13 @@ from rollbook.concurrency import map_concurrently
 from rollbook.sources.extract import Extract
 from rollbook.sources.schemas import ROSTER_TABLES, TABLES, ddl
 
+_STREAM_OPTIONS = {
+    # A backlog is worked off in steps, each of which survives a stop.
+    "maxBytesPerTrigger": str(256 << 30),
+    # A file that arrives with an old modification time is still new to the stream.
+    "maxFileAge": "36500d",
+}
+
 
 class SchemaError(ValueError):
     """A source table does not have the columns that are declared for it."""
@@ -28,15 +35,9 @@ def write_extract(extract: Extract, source_dir: str) -> None:
         extract[table].write.parquet(_path(source_dir, table))
 
 
-def read_stream(
-    spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The files of one table as a stream, in the order in which they arrive."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file that arrives with an old modification time is still new to the stream.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(ddl(TABLES[table])).options(**_STREAM_OPTIONS)
     # Spark streams from a plain path only if it is a folder; a pattern may also name one file.
     return reader.parquet(_path(source_dir, f"{{{table}}}"))
 

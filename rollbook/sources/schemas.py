@@ -144,7 +144,7 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 
 def as_table(rows: DataFrame, table: str) -> DataFrame:
-    """Give `rows` the schema of `table`. Case and underscores in names don't matter; gaps are null."""
+    """Give `rows` the schema of `table`. Names match without case and '_'; gaps are null."""
     present = {column.replace("_", "").lower(): f"`{column}`" for column in rows.columns}
     return rows.selectExpr(
         *(

@@ -133,7 +133,8 @@ def _payloads() -> Iterator[tuple[str, dict[str, str]]]:
     for kind, values in VOCABULARY.items():
         source, target = CORE_NAMESPACE + kind, ROSTER_NAMESPACE + kind
         for value in values:
-            yield "descriptors", {"namespace": target, "codeValue": value, "shortDescription": value}
+            descriptor = {"codeValue": value, "shortDescription": value}
+            yield "descriptors", {"namespace": target, **descriptor}
         for code, value in DEFAULT_CROSSWALK[kind].items():
             mapping = {"value": code, "mappedNamespace": target, "mappedValue": value}
             yield "descriptorMappings", {"namespace": source, **mapping}

@@ -28,6 +28,7 @@ _PUBLISHED = ".published"
 # into dictionaries for values that hardly repeat.
 _PARQUET_OPTIONS = {
     "parquet.bloom.filter.enabled#sourcedId": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.enable.dictionary#sourcedId": "false",
     "parquet.enable.dictionary#metadata": "false",
 }

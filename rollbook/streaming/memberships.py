@@ -9,31 +9,31 @@ from rollbook.entities.enrollments import MEMBER_TYPES, enrollment_facts, seats
 from rollbook.functions.ids import class_id
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract, read_stream
-from rollbook.sources.schemas import ASSOCIATION_KEY
+from rollbook.sources.schemas import SECTION_KEY
+from rollbook.storage.keyed import KeyedTable
 from rollbook.storage.tables import Store, open_store
-from rollbook.streaming.sink import checkpoint_path, maintain
+from rollbook.streaming.sink import drain, maintain
 
+_ENROLLMENT = ["sourcedId", "class_id", "role", "beginDate", "endDate", "dateLastModified"]
 _CLASS_YEAR = ["class_id", "school_year"]
 
 
 def append_enrollments(extract: Extract, associations: DataFrame, store: Store) -> DataFrame:
-    """Append an enrollment for each association key when it first arrives; return the table.
+    """Append the enrollments of arriving associations to a table, and return that table.
 
-    Spark's file sink records the files of each batch, so a replayed batch adds nothing.
+    The table is keyed by association, so a row that comes again counts once, and the stream
+    needs no state. That leaves Spark free to split a crowded section in each batch's joins.
     """
-    members = associations.where(F.col("person_type").isin(*MEMBER_TYPES))
-    enrollments = enrollment_facts(seats(extract, members.dropDuplicates(ASSOCIATION_KEY))).select(
-        "sourcedId", "class_id", "role", "beginDate", "endDate", "dateLastModified"
-    )
     name = "live/enrollments"
-    path = store[name].folder.path
-    (
-        enrollments.writeStream.option("checkpointLocation", checkpoint_path(store, name))
-        .trigger(availableNow=True)
-        .start(path, format="parquet")
-        .awaitTermination()
-    )
-    return store.folder.spark.read.schema(enrollments.schema).parquet(path)
+    key = ["usi", *SECTION_KEY]
+    table = KeyedTable(store[name], ["sourcedId", *key])
+
+    def append(batch: DataFrame) -> None:
+        taken = seats(extract, batch.distinct()).withColumn("association", F.struct(*key))
+        table.upsert(enrollment_facts(taken, "association").select(*_ENROLLMENT, "association.*"))
+
+    drain(associations.where(F.col("person_type").isin(*MEMBER_TYPES)), store, name, append)
+    return table.read().select(*_ENROLLMENT)
 
 
 def running_class_sizes(associations: DataFrame) -> DataFrame:

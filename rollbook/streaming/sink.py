@@ -10,19 +10,17 @@ from rollbook.storage.keyed import KeyedTable
 from rollbook.storage.tables import Store
 
 
-def checkpoint_path(store: Store, name: str) -> str:
-    """Where the stream `name` remembers its progress: in the area of the table that it writes."""
-    return (store.folder / "checkpoints" / name).path
-
-
-def drain(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object]) -> None:
+def drain(
+    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object]
+) -> None:
     """Pass everything that has arrived since the last run to `handle`, batch by batch.
 
-    If nothing has ever arrived, `handle` gets one empty batch, so that the table `name` exists.
+    Progress is kept in `store`, with the table `name` that it belongs to. If nothing has ever
+    arrived, `handle` gets one empty batch, so that this table exists.
     """
     (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path(store, name))
+        .option("checkpointLocation", (store.folder / "checkpoints" / name).path)
         .foreachBatch(lambda batch, _: handle(batch))
         .trigger(availableNow=True)
         .start()

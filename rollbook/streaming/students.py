@@ -7,42 +7,54 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.ids import user_id
 from rollbook.functions.ordering import sorted_set
+from rollbook.operators.joins import lookup
 from rollbook.people.emails import STUDENT_EMAIL_TYPE, email_rank
 from rollbook.people.students import grade_rank, school_rank
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract, read_stream
 from rollbook.storage.keyed import KeyedTable
+from rollbook.storage.scratch import materialize
 from rollbook.storage.tables import Store, open_store
 from rollbook.streaming.sink import drain
 
 
 def running_student_details(extract: Extract, records: DataFrame) -> DataFrame:
-    """Per usi, over all records so far: the published email, the latest school and the grades.
+    """Per usi, over all records so far: the published email, the grades and the schools joined.
 
     The state keeps the best address even if it is withheld, since that withholds all others.
     """
-    schools = extract.schools.selectExpr("school_id AS org_id", "school_id")
-    known = (
+    coded = (
         records.where("kind IN ('studentEmail', 'studentSchool')")
         .join(extract.crosswalk.codes("code"), "descriptor_id", "left")
-        .join(schools, "org_id", "left")
-        .withColumns({"email_type": F.col("code"), "grade_level": F.col("code")})
+        .selectExpr("*", "code AS email_type", "code AS grade_level", "org_id AS school_id")
     )
-    is_address = F.expr("kind = 'studentEmail' AND code IS NOT NULL")
-    is_stay = F.expr("kind = 'studentSchool' AND school_id IS NOT NULL")
-    is_graded = F.expr("kind = 'studentSchool' AND code IS NOT NULL")
+    is_stay, has_code = F.col("kind") == "studentSchool", F.isnotnull("code")
     graded_stay = F.struct("school_year", grade_rank().alias("rank"))
-    state = known.groupBy("usi").agg(
-        F.min(F.when(is_address, email_rank(STUDENT_EMAIL_TYPE))).alias("address"),
-        F.max(F.when(is_stay, school_rank("entry_date"))).alias("school"),
-        sorted_set(F.when(is_graded, graded_stay)).alias("stays"),
+    state = coded.groupBy("usi").agg(
+        F.min(F.when(~is_stay & has_code, email_rank(STUDENT_EMAIL_TYPE))).alias("address"),
+        sorted_set(F.when(is_stay & has_code, graded_stay)).alias("stays"),
+        F.collect_set(F.when(is_stay, school_rank("entry_date"))).alias("entries"),
     )
     ends_its_year = "i + 1 = size(stays) OR NOT stay.school_year <=> stays[i + 1].school_year"
     return state.selectExpr(
         "usi",
         "if(address.publishable, address.email_address, NULL) AS email",
-        "school.school_id AS latest_school_id",
         f"filter(stays, (stay, i) -> {ends_its_year}).rank.grade_level AS grades",
+        "entries",
+    )
+
+
+def with_latest_school(extract: Extract, details: DataFrame) -> DataFrame:
+    """Replace the `entries` of each student by the known school that they joined last.
+
+    This join is left out of the stream itself, where a crowded school could not be split.
+    """
+    entries = details.selectExpr("*", "explode_outer(entries) AS entry")
+    schools = extract.schools.selectExpr("school_id", "true AS known")
+    return (
+        lookup(entries.selectExpr("*", "entry.school_id"), schools, ["school_id"], "left")
+        .groupBy(*details.drop("entries").columns)
+        .agg(F.expr("max(if(known, entry, NULL)).school_id AS latest_school_id"))
     )
 
 
@@ -60,7 +72,9 @@ def follow_students(extract: Extract, records: DataFrame, store: Store) -> DataF
     table.start_from(blank)
 
     def update(details: DataFrame) -> None:
-        table.upsert(students.join(details, "usi").select(*blank.columns))
+        # A join may skip parts of its input, but the state is only saved if all of it is read.
+        changed = students.join(materialize(details, "details"), "usi")
+        table.upsert(with_latest_school(extract, changed).select(*blank.columns))
 
     drain(running_student_details(extract, records), store, name, update)
     return table.read()

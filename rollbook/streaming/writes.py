@@ -131,7 +131,9 @@ def _follow(
 
     def handle(batch: DataFrame) -> None:
         payloads = materialize(load.judge(extract, batch), "payloads")
-        concurrently(lambda: quarantine.upsert(rejects(payloads)), lambda: apply(accepted(payloads)))
+        concurrently(
+            lambda: quarantine.upsert(rejects(payloads)), lambda: apply(accepted(payloads))
+        )
 
     drain(load.calls(calls), store, name, handle)
 

@@ -97,7 +97,8 @@ def record(usi, kind, **columns):
 
 
 def seat(usi, person_type="student", **columns):
-    return _row("section_associations", {"usi": usi, "person_type": person_type, **_SECTION}, columns)
+    defaults = {"usi": usi, "person_type": person_type, **_SECTION}
+    return _row("section_associations", defaults, columns)
 
 
 def write(call_id, resource_name, body, **columns):
@@ -150,7 +151,8 @@ def write_source(folder, rows):
         if table_rows or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
             schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
-            pq.write_table(pa.Table.from_pylist(table_rows, schema), path / f"{uuid.uuid4()}.parquet")
+            file = path / f"{uuid.uuid4()}.parquet"
+            pq.write_table(pa.Table.from_pylist(table_rows, schema), file)
     return str(folder)
 
 

@@ -52,7 +52,8 @@ def test_duplicates_agree_with_comparing_all_pairs(spark, source):
 
 def test_orphans_are_written_with_their_rule(spark, source, store, output_dir):
     folder = source(r.person(1), r.record(1, "studentOrg"), r.record(1, "studentOrg", org_id=404))
-    counts = values(source_integrity(spark, folder, output_dir), "checked_rows", "orphan_rows", "rule")
+    report = source_integrity(spark, folder, output_dir)
+    counts = values(report, "checked_rows", "orphan_rows", "rule")
     assert len(counts) == 11
     assert counts[-2:] == [(1, 1, "record_org"), (2, 0, "record_person")]
     orphan = only(store["quarantine/orphans"].read())

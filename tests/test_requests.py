@@ -108,7 +108,9 @@ def test_a_clause_is_cut_at_its_leftmost_longest_operator(extract):
 @pytest.mark.parametrize("top_k_depth", [1000, 0])
 def test_shallow_and_deep_paging_agree(roster, monkeypatch, top_k_depth):
     monkeypatch.setattr(query, "TOP_K_DEPTH", top_k_depth)
-    request = Request("orgs", fields="name", sort="parent, name", order_by="DESC", limit=2, offset=1)
+    request = Request(
+        "orgs", fields="name", sort="parent, name", order_by="DESC", limit=2, offset=1
+    )
     assert page(roster, request).collect() == [(2, "x' OR1=1 --"), (3, "a=b")]
 
 
@@ -117,7 +119,8 @@ def test_null_sorts_last_upwards_and_unknown_sorts_fall_back_to_the_id(extract):
     roster = Roster.live(extract([r.person(usi, middle_name=n) for usi, n in middle_names.items()]))
 
     def column(name, **order):
-        return [row[name] for row in page(roster, Request("students", fields=name, **order)).collect()]
+        rows = page(roster, Request("students", fields=name, **order))
+        return [row[name] for row in rows.collect()]
 
     assert column("middleName", sort="middleName") == ["A", "B", None]
     assert column("middleName", sort="middleName", order_by="desc") == [None, "B", "A"]
@@ -132,10 +135,10 @@ def test_a_lookup_stays_within_its_subset(roster):
 
 def test_a_delta_tells_a_whole_second_from_a_fraction_past_it(extract):
     times = [datetime(2025, 2, 1, 0, 0, 0, micros) for micros in (0, 0, 1)] + [datetime(1969, 5, 5)]
-    filters = [">'2025-02-01'", ">='2025-02-01'", ">='2025-02-01T00:00:01Z'", ">'1969-01-01'", "> ''"]
+    since = [">'2025-02-01'", ">='2025-02-01'", ">='2025-02-01T00:00:01Z'", ">'1969-01-01'", "> ''"]
     source = extract(
         [r.school(number, last_modified_date=time) for number, time in enumerate(times)],
-        [r.read(n, "schools", q_filter=f"dateLastModified{text}") for n, text in enumerate(filters)],
+        [r.read(n, "schools", q_filter=f"dateLastModified{text}") for n, text in enumerate(since)],
     )
     counts = size_delta_requests(Roster.live(source), source["api_calls"])
     assert by_key(counts, "call_id", "changed_rows") == {0: 1, 1: 3, 2: 0, 3: 4}

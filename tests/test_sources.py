@@ -34,8 +34,8 @@ NORMALIZED = {
         [],
     ),
     "educationOrganization": (
-        f"col educationOrganizationId, 'uuid-' || col id, 'Org ' || col nameOfInstitution, {MODIFIED} "
-        "FROM explode(array(1, 7, 9, 11))",
+        "col educationOrganizationId, 'uuid-' || col id, 'Org ' || col nameOfInstitution, "
+        f"{MODIFIED} FROM explode(array(1, 7, 9, 11))",
         r.org(7, "other"),
     ),
     "school": ("11 schoolId, 1 localEducationAgencyId", r.school()),
@@ -153,11 +153,13 @@ def test_large_database_tables_are_read_in_ranges(spark):
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     stored = spark.sql("SELECT 'ART1' course_code, '1' org_id, 'Art' course_title, 1 extra")
     stored.write.parquet(str(tmp_path / "course_catalog.parquet"))
-    with pytest.raises(SchemaError, match="org_id .* is string; .*last_modified_date .* is missing"):
+    with pytest.raises(SchemaError, match="org_id .* is string; .*modified_date .* is missing"):
         check_schemas(spark, str(tmp_path), ["course_catalog"])
 
 
-def test_the_first_line_of_a_seed_file_wins_across_splits(spark, extract, store, tmp_path, configure):
+def test_the_first_line_of_a_seed_file_wins_across_splits(
+    spark, extract, store, tmp_path, configure
+):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     code = {"namespace": "uri://core/Term", "codeValue": "Autumn"}
     lines = [json.dumps(code | {"shortDescription": f"take {number}"}) for number in range(40)]
@@ -169,10 +171,12 @@ def test_the_first_line_of_a_seed_file_wins_across_splits(spark, extract, store,
 
 
 def test_standard_codes_only_fill_gaps(spark, extract):
-    source = extract(r.code(1, "Term", "Trimester", "term")).replacing(api_calls=standard_calls(spark))
+    source = extract(r.code(1, "Term", "Trimester", "term"))
+    source = source.replacing(api_calls=standard_calls(spark))
     mappings = values(MAPPINGS.preview(source)["descriptor_mappings"], "code_value", "mapped_value")
     assert len(mappings) == sum(map(len, DEFAULT_CROSSWALK.values()))
     assert {("Trimester", "term"), ("First Trimester", "gradingPeriod")} <= set(mappings)
-    assert DESCRIPTORS.preview(source)["descriptors"].count() == 1 + sum(map(len, VOCABULARY.values()))
+    descriptors = DESCRIPTORS.preview(source)["descriptors"]
+    assert descriptors.count() == 1 + sum(map(len, VOCABULARY.values()))
     for kind, crosswalk in DEFAULT_CROSSWALK.items():
         assert set(crosswalk.values()) <= set(VOCABULARY[kind])

@@ -56,7 +56,8 @@ def test_upserts_win_by_order_then_by_recency_and_survive_compaction(spark, stor
     ]
     for rows in writes:
         table.upsert(spark.sql(f"SELECT * FROM VALUES {rows} AS t(key, time, value)"))
-    assert by_key(table.read(), "key", "value") == {1: "first", 2: "rewritten", 3: "first", 4: "new"}
+    winners = by_key(table.read(), "key", "value")
+    assert winners == {1: "first", 2: "rewritten", 3: "first", 4: "new"}
     assert len(store["state"].current().builds_on) == 1
     assert len([path for path in store["state"].superseded() if Path(path).is_dir()]) == 4
 

@@ -68,7 +68,8 @@ def test_a_batch_whose_write_fails_is_not_lost(spark, source, output_dir, monkey
 
 def test_a_late_post_does_not_revive_a_deleted_association(spark, source, store, output_dir):
     resource = "studentSectionAssociations"
-    folder = source(r.person(1), r.section(), r.write(9, resource, r.seat_body(1), http_method="DELETE"))
+    delete = r.write(9, resource, r.seat_body(1), http_method="DELETE")
+    folder = source(r.person(1), r.section(), delete)
     stream_association_changes(spark, folder, output_dir)
     r.write_source(folder, [r.write(1, resource, r.seat_body(1)), r.write(2, resource, "{")])
     state = only(stream_association_changes(spark, folder, output_dir))
@@ -80,7 +81,8 @@ def test_a_late_post_does_not_revive_a_deleted_association(spark, source, store,
 def test_a_session_moved_to_an_unmapped_term_loses_its_rows(spark, source, output_dir):
     codes = r.code(1, "Term", "Autumn", "term", "semester") + r.code(2, "Term", "Other")
     folder = source(r.school(), codes, r.session(1))
-    assert values(stream_academic_sessions(spark, folder, output_dir), "type") == ["semester", "term"]
+    before = stream_academic_sessions(spark, folder, output_dir)
+    assert values(before, "type") == ["semester", "term"]
     moved = r.session_body(termDescriptor="uri://core/Term#Other")
     r.write_source(folder, [r.write(1, "sessions", moved)])
     assert stream_academic_sessions(spark, folder, output_dir).isEmpty()
