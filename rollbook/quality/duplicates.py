@@ -20,11 +20,11 @@ def near_spellings(spellings: DataFrame) -> DataFrame:
     these shortened forms finds all pairs, and a form is shared by few spellings even if a third
     of all students have one birth date.
     """
-    shortened = "transform(sequence(1, length(name) + 1), i -> overlay(name, '', i, 1))"
-    forms = spellings.selectExpr(*_SPELLING, "concat(first, ' ', last) AS name").selectExpr(
-        *_SPELLING, f"explode({shortened}) AS form"
+    forms = (
+        spellings.selectExpr(*_SPELLING, "concat(first, ' ', last) AS name")
+        .selectExpr("*", "explode(sequence(1, length(name) + 1)) AS dropped")
+        .selectExpr(*_SPELLING, "xxhash64(overlay(name, '', dropped, 1)) AS form")
     )
-    forms = forms.selectExpr(*_SPELLING, "xxhash64(form) AS form")
     return (
         forms.join(forms.toDF(*_OTHER_SPELLING, "form"), ["form", "birth_date"])
         .where("first < other_first OR (first = other_first AND last < other_last)")
