@@ -27,11 +27,11 @@ def refresh_entity(roster: Roster, store: Store, entity: str, run_id: str | None
     table = store[entity]
     if run_id is not None:
         current, pending = table.current(), table.pending()
-        if current and current.run_id == run_id:
+        if current and current.label == run_id:
             return current
-        if pending and pending.run_id == run_id:
+        if pending and pending.label == run_id:
             return table.commit(pending)
-    return table.publish(roster[entity], run_id=run_id)
+    return table.publish(roster[entity], label=run_id)
 
 
 def refresh(

@@ -20,7 +20,7 @@ def interrupted_refresh(old: Roster, new: Roster, store: Store, entity: str) ->
     """
     refresh_entity(old, store, entity)
     run_id = uuid.uuid4().hex
-    store[entity].stage(new[entity], run_id=run_id)
+    store[entity].stage(new[entity], label=run_id)
     stopped = store[entity].read()
 
     refresh_entity(new, store, entity, run_id)

@@ -198,16 +198,14 @@ def findings(entity: Entity, rows: DataFrame) -> DataFrame:
     """
     if dict(rows.dtypes) != entity.columns:
         raise SchemaError(f"{entity.name} should have {entity.columns} but has {rows.dtypes}")
-    rules = RULES[entity.name]
-    names = ", ".join(f"if(({rule.condition}) IS FALSE, '{rule.name}', NULL)" for rule in rules)
-    errors = F.lit([rule.name for rule in rules if rule.severity == "error"])
-    has_error = F.arrays_overlap("broken", errors)
-    judged = rows.withColumn("broken", F.expr(f"array_compact(array({names}))")).select(
-        "broken",
+    judged = rows.withColumns({kind: _broken(entity, kind) for kind in ("error", "warning")})
+    has_error = F.col("error") != ""
+    found = judged.groupBy(
         F.when(has_error, F.col("sourcedId")).alias("sourcedId"),
         F.when(has_error, document(list(entity.columns))).alias("doc"),
-    )
-    return judged.groupBy(*judged.columns).agg(F.count("*").alias("copies"))
+        F.concat_ws(",", "error", "warning").alias("broken"),
+    ).agg(F.count("*").alias("copies"))
+    return found.withColumn("broken", F.array_remove(F.split("broken", ","), ""))
 
 
 def audit_conformance(roster: Roster, store: Store) -> DataFrame:
@@ -229,6 +227,16 @@ def entity_conformance(
     return audit_conformance(live_roster(spark, source_dir), open_store(spark, output_dir))
 
 
+def _broken(entity: Entity, severity: str) -> Column:
+    """The names of the broken rules of one severity, separated by commas."""
+    names = "".join(
+        f", if(({rule.condition}) IS FALSE, '{rule.name}', NULL)"
+        for rule in RULES[entity.name]
+        if rule.severity == severity
+    )
+    return F.expr(f"concat_ws(','{names})")
+
+
 def _failures_per_rule(entity: str, found: DataFrame) -> DataFrame:
     results = ", ".join(
         f"struct('{rule.field}' AS field, '{rule.check}' AS rule, '{rule.severity}' AS severity, "

@@ -14,6 +14,7 @@ from rollbook.operators.ranking import count_greater, number_groups
 from rollbook.requests import log, syntax
 from rollbook.requests.matching import keyed_candidates
 from rollbook.sources.parquet import read_extract
+from rollbook.storage.scratch import materialize
 
 # The fields by which clients search for a user.
 SEARCH_FIELDS = ("identifier", "username", "email", "givenName", "familyName")
@@ -24,7 +25,8 @@ _DELTA_PATTERN = rf"\A{syntax.TIME_FIELD}>=?'([^']*)'\z"
 def answer_lookups(roster: Roster, calls: DataFrame) -> DataFrame:
     """For each logged read of a single id: its status, the number of matches and one of them."""
     single = calls.where(F.isnotnull("resource_id") & log.is_collection())
-    wanted = single.where("http_method = 'GET'").selectExpr("resource_id AS sourcedId").distinct()
+    reads = materialize(log.logged_reads(single, "resource_id"), "lookups")
+    wanted = reads.selectExpr("resource_id AS sourcedId").distinct()
 
     def wanted_documents(entity: Entity, rows: DataFrame) -> DataFrame:
         return lookup(rows, wanted, ["sourcedId"], "left_semi").select(
@@ -43,7 +45,6 @@ def answer_lookups(roster: Roster, calls: DataFrame) -> DataFrame:
             F.min("doc").alias("doc"),
         )
     )
-    reads = log.logged_reads(single, "resource_id")
     return lookup(reads, found, ["resource_name", "resource_id"], "left").selectExpr(
         "call_id",
         "resource_name",
@@ -66,7 +67,9 @@ def answer_page_requests(roster: Roster, calls: DataFrame) -> DataFrame:
     requests = log.logged_listings(plain.withColumns(paging), *paging)
 
     ids = roster.across_collections("sourcedId").withColumnRenamed("collection", "resource_name")
-    numbered, extents = number_groups(ids, ["resource_name"], ["sourcedId"], "position")
+    numbered, extents = number_groups(
+        materialize(ids, "ids"), ["resource_name"], ["sourcedId"], "position"
+    )
     # The extents have one row per collection.
     pages = (
         requests.join(F.broadcast(extents), "resource_name", "left")

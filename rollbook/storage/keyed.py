@@ -32,13 +32,13 @@ class KeyedTable:
         if self.table.current() is None:
             self.table.publish(rows)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows`, which hold each key at most once, and return them as written."""
         current = self.table.current()
         earlier = (*current.builds_on, current.name) if current else ()
-        added = self.table.publish(rows, builds_on=earlier)
+        added = self.table.publish(rows, label=label, builds_on=earlier)
         if len(earlier) >= MAX_PARTS:
-            self.table.publish(self.read())
+            self.table.publish(self.read(), label=label)
         return added.read()
 
     def read(self) -> DataFrame:

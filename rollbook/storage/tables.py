@@ -43,15 +43,15 @@ def utc_now() -> datetime:
 class Version:
     """One completely written state of a table.
 
-    `run_id` names the scheduled run that wrote it. `builds_on` lists the earlier versions that it
-    adds to, and is empty for a version that holds the whole table.
+    `label` lets a job recognize its own work, for example by a run id. `builds_on` lists the
+    earlier versions that this one adds to, and is empty if it holds the whole table.
     """
 
     table_folder: Folder
     name: str
     schema: StructType = field(default_factory=StructType)
     refreshed_at: datetime = field(default_factory=utc_now)
-    run_id: str | None = None
+    label: str | None = None
     builds_on: Sequence[str] = ()
 
     @property
@@ -142,7 +142,7 @@ class Table:
     def _seal(self, version: Version) -> Version:
         manifest = {
             "refreshed_at": version.refreshed_at.isoformat(),
-            "run_id": version.run_id,
+            "label": version.label,
             "builds_on": version.builds_on,
             "schema": version.schema.jsonValue(),
         }
@@ -156,7 +156,7 @@ class Table:
             name,
             StructType.fromJson(manifest["schema"]),
             datetime.fromisoformat(manifest["refreshed_at"]),
-            manifest["run_id"],
+            manifest["label"],
             tuple(manifest["builds_on"]),
         )
 

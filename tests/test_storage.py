@@ -23,11 +23,11 @@ def test_readers_keep_their_version_while_the_table_is_rebuilt_from_itself(spark
 
 def test_a_staged_version_is_invisible_until_it_is_committed(spark, store):
     table = store["numbers"]
-    table.stage(spark.range(3), run_id="nightly")
+    table.stage(spark.range(3), label="nightly")
     with pytest.raises(FileNotFoundError):
         table.read()
     table.commit(table.pending())
-    assert (table.current().run_id, table.pending()) == ("nightly", None)
+    assert (table.current().label, table.pending()) == ("nightly", None)
 
 
 def test_a_write_that_fails_leaves_the_published_version(spark, store):
