@@ -60,7 +60,7 @@ def build_classes(extract: Extract, repair_links: bool = False) -> DataFrame:
 
 def classes_with_district(extract: Extract, repair_links: bool = False) -> DataFrame:
     """The class entity with one more column, the district_id of the class's school."""
-    sections = spread(offered_sections(extract), *OFFERING_KEY)
+    sections = spread(offered_sections(extract), *SECTION_KEY)
     sections = lookup(sections, periods_by_identifier(extract), ["section_identifier"], "left")
     course = course_id("district_id" if repair_links else "course_org_id")
     classes = sections.select(

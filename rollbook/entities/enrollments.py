@@ -31,7 +31,7 @@ def seats(extract: Extract, associations: DataFrame | None = None) -> DataFrame:
     group work on these narrow rows.
     """
     if associations is None:
-        associations = spread(extract.associations(*MEMBER_TYPES), *SECTION_KEY)
+        associations = spread(extract.associations(*MEMBER_TYPES), "usi", *SECTION_KEY)
     sections = extract["sections"].select(*SECTION_KEY, class_id().alias("class_id"))
     return lookup(with_person(extract, associations), sections, SECTION_KEY)
 

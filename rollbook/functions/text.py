@@ -19,6 +19,12 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def is_pattern(text: Column) -> Column:
+    """Whether `text` is a regular expression. Using a broken one would fail the whole job."""
+    tried = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), text, F.lit(""))
+    return tried.isNotNull()
+
+
 def strict_date(text: Column) -> Column:
     """The date in `text` if it is a real yyyy-MM-dd date, else null."""
     return F.when(matches_whole(text, DATE_PATTERN), text.try_cast("date"))

@@ -61,7 +61,7 @@ def read_payloads(calls: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return (
         _with_payload(calls)
         .withColumns({field.column: field.value() for field in fields})
-        .withColumn("reason", reason)
+        .withColumn("reason", _computed_once(reason))
         .drop("payload")
     )
 
@@ -86,13 +86,18 @@ def _with_payload(calls: DataFrame) -> DataFrame:
     """Add `payload`: the parsed body if it is exactly one JSON object, else null.
 
     The body is parsed as the first element of a list whose second is the body's own hash. That
-    hash is only reached if the body is one whole value. Exploding a list of one element keeps
-    the optimizer from parsing again for every filter on a field.
+    hash is only reached if the body is one whole value. An object that repeats a key is ambiguous
+    and does not pass.
     """
     framed = "try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))"
     is_one_object = (
         r"body RLIKE '^\\s*\\{' AND try_variant_get(framed, '$[1]', 'bigint') = xxhash64(body)"
     )
-    return calls.selectExpr("*", f"explode(array({framed})) AS framed").selectExpr(
+    return calls.withColumn("framed", _computed_once(F.expr(framed))).selectExpr(
         *calls.columns, f"if({is_one_object}, try_variant_get(framed, '$[0]'), NULL) AS payload"
     )
+
+
+def _computed_once(value: Column) -> Column:
+    """`value`, in a form that the optimizer will not copy into every later filter."""
+    return F.explode(F.array(value))

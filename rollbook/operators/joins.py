@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.sizing import fits_broadcast, task_slots
+from rollbook.operators.sizing import cores, fills_all_cores, fits_broadcast, task_slots
 
 _MORE_PARTITIONS_THAN_ANY_STAGE = 1 << 24
 
@@ -34,11 +34,12 @@ def fan_out(
     key really has, so ordinary keys are hardly copied at all. A small table needs no salt.
     """
     if fits_broadcast(table):
-        return rows.join(table, list(on))
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(task_slots(rows)))
-    salted = rows.withColumn("salt", salt)
+        shared = rows if fills_all_cores(rows) else rows.repartition(cores(rows), *spread_by)
+        return shared.join(F.broadcast(table), list(on))
+    tasks = task_slots(rows)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(tasks)))
     copies = lookup(table, salted.select(*on, "salt").distinct(), on)
-    return salted.join(copies, [*on, "salt"]).drop("salt")
+    return salted.repartition(tasks, *on, "salt").join(copies, [*on, "salt"]).drop("salt")
 
 
 def _unpartitioned(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,50 +16,46 @@ _BAND_BITS = 17
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, keep: Sequence[str] | None = None
+    rows: DataFrame, order: Sequence[Column | str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The columns in `keep` (by default all) and `name`: the row's position in `order`, from 0.
+    """The columns in `keep` (by default all) and each row's `position` in `order`, from 0.
 
     The rows are sorted into ranges and written, which fixes their order for good. A range then
     only needs to know how many rows precede it. Equal rows may be split between ranges by the
     partition they came from, so a value that fills a third of the table is no bottleneck.
     """
     keep = keep or rows.columns
+    range_no = F.spark_partition_id().alias("range_no")
     arranged = materialize(
-        rows.withColumn("range_no", F.spark_partition_id())
+        rows.select("*", range_no)
         .repartitionByRange(*order, "range_no")
         .sortWithinPartitions(*order)
-        .selectExpr(*keep, "spark_partition_id() range_no", "monotonically_increasing_id() slot"),
+        .select(*keep, range_no, F.monotonically_increasing_id().alias("slot")),
         "sorted",
     )
-    ranges = arranged.groupBy("range_no").agg(
-        F.count("*").alias("size"), F.min("slot").alias("first_slot")
-    )
-    # One row per shuffle partition: small enough for a single window and for a broadcast.
-    preceding = F.sum("size").over(Window.orderBy("range_no")) - F.col("size")
-    shifts = ranges.select("range_no", (preceding - F.col("first_slot")).alias("shift"))
-    return arranged.join(F.broadcast(shifts), "range_no").select(
-        *keep, F.expr("slot + shift").alias(name)
-    )
+    shift = F.from_json(F.lit(json.dumps(_slot_shifts(arranged))), "array<bigint>")
+    return arranged.select(*keep, (F.col("slot") + shift[F.col("range_no")]).alias("position"))
+
+
+@dataclass(frozen=True)
+class NumberedGroups:
+    """`rows` whose `position` runs through one value of the column `group` after another."""
+
+    rows: DataFrame
+    group: str
+
+    def extents(self) -> DataFrame:
+        """Each group's `group_size` and `group_start`: its n-th row is at group_start + n."""
+        return self.rows.groupBy(self.group).agg(
+            F.min("position").alias("group_start"), F.count("*").alias("group_size")
+        )
 
 
 def number_groups(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    keep: Sequence[str] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Number `rows` group after group, and tell where each group lies in that numbering.
-
-    The second result has the `group` columns, `group_start` and `group_size`, so the n-th row of
-    a group is the one numbered group_start + n.
-    """
-    numbered = number_rows(rows, [*group, *order], name, keep and [*group, *keep])
-    extents = numbered.groupBy(*group).agg(
-        F.min(name).alias("group_start"), F.count("*").alias("group_size")
-    )
-    return numbered, extents
+    rows: DataFrame, group: str, order: Sequence[Column | str], keep: Sequence[str] = ()
+) -> NumberedGroups:
+    """Number each group of `rows` in `order`. A group may be of any size."""
+    return NumberedGroups(number_rows(rows, [group, *order], keep and [group, *keep]), group)
 
 
 def count_greater(rows: DataFrame, probes: DataFrame, group: str, value: str) -> DataFrame:
@@ -84,3 +82,13 @@ def count_greater(rows: DataFrame, probes: DataFrame, group: str, value: str) ->
         .groupBy(group, F.col("probe").alias(value))
         .agg(F.sum("above").alias("greater"))
     )
+
+
+def _slot_shifts(arranged: DataFrame) -> list[int]:
+    """By range, what turns a slot into a position. One row per shuffle partition is collected."""
+    ranges = arranged.groupBy("range_no").agg(F.min("slot"), F.count("*")).collect()
+    shifts, preceding = {}, 0
+    for range_no, first_slot, size in sorted(ranges):
+        shifts[range_no] = preceding - first_slot
+        preceding += size
+    return [shifts.get(range_no, 0) for range_no in range(max(shifts, default=0) + 1)]

@@ -27,20 +27,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def cores(rows: DataFrame) -> int:
+    """How many tasks the cluster can run at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def task_slots(rows: DataFrame) -> int:
     """How many tasks can share one step: the cores, or the shuffle partitions if there are more."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, partitions)
+    return max(cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def fills_all_cores(rows: DataFrame) -> bool:
+    """Whether the input is so large that reading it keeps most cores busy."""
+    return 2 * (1 + input_bytes(rows) // _SMALLEST_SPLIT_BYTES) > cores(rows)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Share a small input among the cores before it grows into wide entity rows.
 
-    An input that is large enough to keep most cores busy is returned as it is.
+    `columns` should tell nearly all rows apart. A large input is returned as it is.
     """
-    size = input_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTHWHILE_TASK_BYTES)
-    if tasks < 2 * (1 + size // _SMALLEST_SPLIT_BYTES):
-        return rows
-    return rows.repartition(tasks, *columns)
+    tasks = min(cores(rows), input_bytes(rows) // _WORTHWHILE_TASK_BYTES)
+    return rows if tasks < 2 or fills_all_cores(rows) else rows.repartition(tasks, *columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.ids import hashed
 from rollbook.functions.links import link
-from rollbook.functions.ordering import or_empty, sorted_list
+from rollbook.functions.ordering import sorted_list
 from rollbook.operators.graphs import ancestors
 from rollbook.operators.joins import lookup
 from rollbook.sources.parquet import read_extract
@@ -15,22 +15,23 @@ from rollbook.sources.parquet import read_extract
 
 def child_links(orgs: DataFrame) -> DataFrame:
     """Each district with links to its schools, and each state with links to its districts."""
-    children = (
-        orgs.where("org_type IN ('school', 'district')")
+    parent_key = ["org_id", "org_type"]
+    parents = orgs.where("org_type IN ('district', 'state')").select(*parent_key)
+    children = orgs.where("org_type IN ('school', 'district')").select(
+        hashed("org_id").alias("child_id"),
+        F.expr("if(org_type = 'school', district_id, state_id) AS org_id"),
+        F.expr("if(org_type = 'school', 'district', 'state') AS org_type"),
+    )
+    return (
+        lookup(children, parents, parent_key, "left_semi")
+        .unionByName(parents, allowMissingColumns=True)
+        .groupBy(*parent_key)
+        .agg(sorted_list("child_id").alias("child_ids"))
         .select(
-            hashed("org_id").alias("child_id"),
-            F.expr("if(org_type = 'school', district_id, state_id) AS org_id"),
-            F.expr("if(org_type = 'school', 'district', 'state') AS org_type"),
+            hashed("org_id").alias("sourcedId"),
+            F.col("org_type").alias("type"),
+            F.transform("child_ids", lambda child: link("org", child)).alias("children"),
         )
-        .where("org_id IS NOT NULL")
-        .groupBy("org_id", "org_type")
-        .agg(sorted_list("child_id").alias("child_ids"))
-    )
-    parents = orgs.where("org_type IN ('district', 'state')")
-    return parents.join(children, ["org_id", "org_type"], "left").select(
-        hashed("org_id").alias("sourcedId"),
-        F.col("org_type").alias("type"),
-        F.transform(or_empty("child_ids"), lambda child: link("org", child)).alias("children"),
     )
 
 

@@ -21,7 +21,7 @@ def class_members(extract: Extract) -> DataFrame:
 
     This flat form suits a class of any size; the lists below put all its members in one row.
     """
-    members = with_person(extract, spread(extract.associations(*MEMBER_TYPES), "usi"))
+    members = with_person(extract, spread(extract.associations(*MEMBER_TYPES), "usi", *SECTION_KEY))
     return lookup(members, class_keys(extract), SECTION_KEY).select(
         "school_id",
         "school_year",

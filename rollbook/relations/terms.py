@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.ids import class_id, session_id
-from rollbook.functions.ordering import or_empty, sorted_set
+from rollbook.functions.ordering import sorted_set
 from rollbook.operators.joins import fan_out, lookup
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract
@@ -23,14 +23,16 @@ def sessions_of_type(extract: Extract, session_type: str) -> DataFrame:
 
 def classes_by_term(extract: Extract) -> DataFrame:
     """Each term with the ids of the classes taught in it."""
-    offerings = extract["course_offerings"].select(*OFFERING_KEY)
-    classes = (
-        lookup(extract["sections"], offerings, OFFERING_KEY, "left_semi")
+    terms = sessions_of_type(extract, "term").select(*SESSION_KEY)
+    offerings = lookup(extract["course_offerings"], terms, SESSION_KEY, "left_semi")
+    classes = lookup(extract["sections"], offerings, OFFERING_KEY, "left_semi")
+    return (
+        classes.select(*SESSION_KEY, class_id().alias("class_id"))
+        .unionByName(terms, allowMissingColumns=True)
         .groupBy(*SESSION_KEY)
-        .agg(sorted_set(class_id()).alias("class_ids"))
+        .agg(sorted_set("class_id").alias("class_ids"))
+        .select(*SESSION_KEY, session_id().alias("term_id"), "class_ids")
     )
-    terms = sessions_of_type(extract, "term").join(classes, SESSION_KEY, "left")
-    return terms.select(*SESSION_KEY, session_id().alias("term_id"), or_empty("class_ids"))
 
 
 def grading_periods_by_term(extract: Extract) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.ids import class_id, user_id
 from rollbook.operators.joins import lookup
-from rollbook.operators.sizing import spread
 from rollbook.people.emails import parent_addresses
 from rollbook.relations.families import guardianships
 from rollbook.sources.extract import Extract
@@ -26,7 +25,7 @@ def parent_mailing_lists(extract: Extract, school_year: int, day: date) -> DataF
         .where((begin.isNull() | (begin <= day)) & (end.isNull() | (end > day)))
     )
     classes = extract["sections"].select(*SECTION_KEY, class_id().alias("class_id"))
-    pupils = lookup(spread(active, "usi"), classes, SECTION_KEY)
+    pupils = lookup(active, classes, SECTION_KEY)
     pupils = pupils.selectExpr("class_id", "usi AS student_usi").distinct()
 
     contacts = extract.people("contact").select("usi", user_id().alias("parent_id"))

@@ -59,7 +59,7 @@ def yearly_loads(extract: Extract) -> DataFrame:
     taught, has_large_teams = materialize_and_test(
         lookup(taught, teams, SECTION_KEY), "taught", "large_team"
     )
-    attended = spread(extract.associations("student"), "usi")
+    attended = spread(extract.associations("student"), "usi", *SECTION_KEY)
     attended = with_person(extract, attended.select("usi", "person_type", *SECTION_KEY).distinct())
 
     pupils = _pupils(taught.where("NOT large_team"), attended, _TEACHER_YEAR)

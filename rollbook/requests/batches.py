@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.entities.catalog import USERS, Entity
+from rollbook.entities.catalog import Entity
 from rollbook.entities.roster import Roster, memberships
 from rollbook.functions.documents import document
 from rollbook.functions.text import strict_instant
 from rollbook.operators.joins import lookup
 from rollbook.operators.ranking import count_greater, number_groups
 from rollbook.requests import log, syntax
-from rollbook.requests.matching import keyed_candidates
 from rollbook.sources.parquet import read_extract
 from rollbook.storage.scratch import materialize
 
-# The fields by which clients search for a user.
-SEARCH_FIELDS = ("identifier", "username", "email", "givenName", "familyName")
-
 _DELTA_PATTERN = rf"\A{syntax.TIME_FIELD}>=?'([^']*)'\z"
 
 
@@ -67,12 +63,10 @@ def answer_page_requests(roster: Roster, calls: DataFrame) -> DataFrame:
     requests = log.logged_listings(plain.withColumns(paging), *paging)
 
     ids = roster.across_collections("sourcedId").withColumnRenamed("collection", "resource_name")
-    numbered, extents = number_groups(
-        materialize(ids, "ids"), ["resource_name"], ["sourcedId"], "position"
-    )
+    numbered = number_groups(materialize(ids, "ids"), "resource_name", ["sourcedId"])
     # The extents have one row per collection.
     pages = (
-        requests.join(F.broadcast(extents), "resource_name", "left")
+        requests.join(F.broadcast(numbered.extents()), "resource_name", "left")
         .selectExpr("*", "coalesce(group_size, 0) AS total_count")
         .selectExpr("*", "greatest(0, least(page_limit, total_count - page_offset)) AS row_count")
     )
@@ -80,7 +74,7 @@ def answer_page_requests(roster: Roster, calls: DataFrame) -> DataFrame:
     for end, skipped in rows_before.items():
         position = f"group_start + if(descending, total_count - 1 - ({skipped}), {skipped})"
         pages = pages.withColumn("position", F.expr(f"if(row_count > 0, {position}, NULL)"))
-        at_position = numbered.selectExpr("position", f"sourcedId AS {end}")
+        at_position = numbered.rows.selectExpr("position", f"sourcedId AS {end}")
         pages = lookup(pages, at_position, ["position"], "left")
     return pages.select(
         "call_id", "resource_name", "total_count", "row_count", "first_id", "last_id"
@@ -106,47 +100,6 @@ def size_delta_requests(roster: Roster, calls: DataFrame) -> DataFrame:
     )
 
 
-def answer_user_searches(roster: Roster, calls: DataFrame) -> DataFrame:
-    """For each logged search by id, address or name: the matching rows, users and least id."""
-
-    def is_search(clause: Column) -> Column:
-        return (clause["operator"] == "=") & clause["field"].isin(*SEARCH_FIELDS)
-
-    on_users = calls.where("resource_name IN ('users', 'students', 'teachers') AND q_filter != ''")
-    requests = (
-        log.logged_listings(on_users.where(~log.is_mixed()), "q_filter")
-        .select(
-            "call_id",
-            F.col("resource_name").alias("collection"),
-            log.clauses().alias("clauses"),
-            F.col("q_filter").contains(syntax.OR).alias("any_clause"),
-        )
-        .where(F.forall("clauses", is_search))
-    )
-    search = ["collection", "clauses", "any_clause"]
-
-    facts = F.expr("map({})".format(", ".join(f"'{name}', {name}" for name in SEARCH_FIELDS)))
-    profiles = (
-        roster["users"]
-        .groupBy("sourcedId", "role", *SEARCH_FIELDS)
-        .agg(F.count("*").alias("copies"))
-        .select("*", memberships(USERS), facts.alias("facts"))
-    )
-    found = (
-        keyed_candidates(requests.select(*search).distinct(), profiles)
-        .drop("facts")
-        .distinct()
-        .groupBy(*search)
-        .agg(
-            F.sum("copies").alias("total_count"),
-            F.count_distinct("sourcedId").alias("user_count"),
-            F.min("sourcedId").alias("first_id"),
-        )
-    )
-    answers = lookup(requests, found, search, "left")
-    return answers.select("call_id", "total_count", "user_count", "first_id").fillna(0)
-
-
 def get_one_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer all logged lookups of a single record."""
     extract = read_extract(spark, source_dir)
@@ -165,12 +118,6 @@ def delta_request_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return size_delta_requests(Roster.live(extract), extract["api_calls"])
 
 
-def user_search_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Answer all logged searches for users by id, address or name."""
-    extract = read_extract(spark, source_dir)
-    return answer_user_searches(Roster.live(extract), extract["api_calls"])
-
-
 def _tick(column: str) -> Column:
     """Twice the whole seconds of a time, plus one for any fraction.
 

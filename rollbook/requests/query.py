@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.entities.catalog import COLLECTIONS, Entity
 from rollbook.entities.roster import Roster
-from rollbook.functions.text import INSTANT_PATTERN
+from rollbook.functions.text import INSTANT_PATTERN, is_pattern
 from rollbook.operators.ranking import number_rows
 from rollbook.requests import syntax
 
@@ -81,7 +81,7 @@ def page(roster: Roster, request: Request) -> DataFrame:
         leading = matches.orderBy(*order).limit(offset + limit)
         placed = leading.withColumn("place", F.row_number().over(Window.orderBy(*order)))
     else:
-        placed = number_rows(matches, order, "place").withColumn("place", F.col("place") + 1)
+        placed = number_rows(matches, order).withColumn("place", F.col("position") + 1)
     place = F.col("place").cast("bigint")
     on_page = placed.where(place.between(offset + 1, offset + limit)).orderBy("place")
     return on_page.select(place, *fields)
@@ -131,6 +131,8 @@ def _comparison(field: str, comparison: str, value: str) -> Column:
             detail = f"{field} needs a comparison with a date or time, not {comparison} {value!r}"
             raise RequestError(syntax.INVALID_FILTER_VALUE, detail)
         literal = literal.cast("timestamp_ntz")
+    elif comparison == "~" and not _is_pattern(value):
+        raise RequestError(syntax.INVALID_FILTER_VALUE, f"{value!r} is no regular expression")
     return _COMPARISONS[comparison](F.col(field), literal)
 
 
@@ -142,6 +144,10 @@ def _is_instant(text: str) -> bool:
     return re.fullmatch(INSTANT_PATTERN, text) is not None
 
 
+def _is_pattern(text: str) -> bool:
+    return SparkSession.active().range(1).select(is_pattern(F.lit(text))).first()[0]
+
+
 def _selection(entity: Entity, text: str) -> list[str]:
     if text == syntax.ALL_FIELDS:
         return entity.listed_fields

@@ -22,7 +22,11 @@ def read_payload_files(spark: SparkSession, path: str, resource: str) -> DataFra
         "monotonically_increasing_id() AS line",
     )
     filled = lines.where(r"body RLIKE r'\S'")
-    calls = number_rows(filled, ["client_key", "block_start", "line"], "call_id").selectExpr(
-        "*", "sent_at AS logged_at", "'POST' AS http_method", f"'{resource}' AS resource_name"
+    calls = number_rows(filled, ["client_key", "block_start", "line"]).selectExpr(
+        "*",
+        "position AS call_id",
+        "sent_at AS logged_at",
+        "'POST' AS http_method",
+        f"'{resource}' AS resource_name",
     )
     return as_table(calls, "api_calls")

@@ -41,8 +41,16 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, configure,
     assert "skew=true" in capsys.readouterr().out
 
 
-def test_fan_out_shares_the_output_of_a_hot_key_among_tasks(spark):
-    left, right = skewed(spark, 900), skewed(spark, 600).withColumnRenamed("id", "other")
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_fan_out_shares_the_output_of_a_hot_key_among_tasks(spark, configure, broadcast_limit):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        }
+    )
+    left = skewed(spark, 900).coalesce(1)
+    right = skewed(spark, 600).withColumnRenamed("id", "other")
     joined = fan_out(left, right, ["key"], spread_by=["id"])
     assert values(joined, "id", "other") == values(left.join(right, "key"), "id", "other")
     assert largest_share(joined) < 0.5
@@ -56,7 +64,7 @@ def test_only_tables_within_the_limit_are_broadcast(spark, configure):
 
 
 def test_rows_are_numbered_without_gaps_and_equal_rows_are_split(spark):
-    numbered = number_rows(skewed(spark, 24_000).select("key"), [F.desc("key")], "position")
+    numbered = number_rows(skewed(spark, 24_000).select("key"), [F.desc("key")])
     positions, keys = zip(*values(numbered, "position", "key"), strict=True)
     assert positions == tuple(range(24_000))
     assert list(keys) == sorted(keys, reverse=True)
@@ -65,9 +73,10 @@ def test_rows_are_numbered_without_gaps_and_equal_rows_are_split(spark):
 
 def test_group_extents_point_into_the_numbering(spark):
     rows = spark.range(10).selectExpr("id", "id % 3 AS key")
-    numbered, extents = number_groups(rows, ["key"], ["id"], "position")
+    numbered = number_groups(rows, "key", ["id"])
+    extents = numbered.extents()
     assert values(extents, "key", "group_start", "group_size") == [(0, 0, 4), (1, 4, 3), (2, 7, 3)]
-    assert by_key(numbered, "position", "id")[7] == 2
+    assert by_key(numbered.rows, "position", "id")[7] == 2
 
 
 def test_count_greater_agrees_with_counting(spark):

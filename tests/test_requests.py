@@ -6,9 +6,10 @@ import pytest
 
 from rollbook.entities.roster import Roster
 from rollbook.requests import query
-from rollbook.requests.batches import answer_user_searches, size_delta_requests
+from rollbook.requests.batches import size_delta_requests
 from rollbook.requests.log import filter_clauses, judged_reads
 from rollbook.requests.query import Request, RequestError, get_one, page, search
+from rollbook.requests.searches import answer_user_searches
 from tests.support import rows as r
 from tests.support.results import by_key, values
 from tests.support.rows import md5
@@ -81,6 +82,11 @@ def test_single_and_logged_requests_get_the_same_verdicts(roster, extract):
     assert [(case, logged[number]) for number, (case, _) in enumerate(VERDICTS)] == VERDICTS
 
 
+def test_a_broken_regular_expression_is_refused(roster):
+    with pytest.raises(RequestError, match="invalid_filter_value"):
+        search(roster, Request("orgs", "name~'(unclosed'"))
+
+
 def test_rights_are_checked_before_parameters(extract):
     calls = extract(
         r.read(1, "Users"),
@@ -158,3 +164,16 @@ def test_a_row_that_meets_several_search_clauses_counts_once(extract):
     )
     answers = answer_user_searches(Roster.live(source), source["api_calls"])
     assert by_key(answers, "call_id", "total_count") == dict(enumerate(searches.values()))
+
+
+def test_a_parent_found_under_two_addresses_is_one_user(extract):
+    usable = {"is_primary": True, "do_not_publish": False}
+    addresses = [(8, "shared"), (9, "shared"), (8, "own")]
+    source = extract(
+        [r.person(usi, "contact") for usi in (7, 8, 9)],
+        [r.record(usi, "contactStudent", student_usi=1) for usi in (8, 8, 9)],
+        [r.record(usi, "contactEmail", email_address=text, **usable) for usi, text in addresses],
+        r.read(1, "users", q_filter="email='shared' OR email='own' OR identifier='U7'"),
+    )
+    answers = answer_user_searches(Roster.live(source), source["api_calls"])
+    assert values(answers, "total_count", "user_count") == [(6, 3)]
