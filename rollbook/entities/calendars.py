@@ -61,7 +61,7 @@ def school_year_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _school_years(extract: Extract) -> DataFrame:
     windows = instructional_days(extract).groupBy(*_SCHOOL_YEAR).agg(*_day_range())
-    return extract.at_known_schools(windows)
+    return extract.with_district(windows)
 
 
 def _day_range() -> list[Column]:

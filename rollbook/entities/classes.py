@@ -26,7 +26,7 @@ _NATURAL_KEY = {
 
 def offered_sections(extract: Extract) -> DataFrame:
     """The sections that count as classes, with their offering's columns and their district."""
-    offerings = extract.at_known_schools(extract["course_offerings"])
+    offerings = extract.with_district(extract["course_offerings"])
     return lookup(extract["sections"], offerings, OFFERING_KEY)
 
 

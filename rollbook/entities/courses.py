@@ -20,7 +20,7 @@ def build_courses(extract: Extract) -> DataFrame:
     a row for each definition. The id leaves out the year and the definition, and repeats.
     """
     catalog = extract["course_catalog"].drop("org_id")
-    offerings = extract.at_known_schools(extract["course_offerings"])
+    offerings = extract.with_district(extract["course_offerings"])
     offered = offerings.select("course_code", "district_id", "school_year").distinct()
     courses = fan_out(offered, catalog, ["course_code"], spread_by=["district_id"])
     natural_key = {"localEducationAgencyId": "district_id", "courseCode": "course_code"}

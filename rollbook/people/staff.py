@@ -16,7 +16,7 @@ from rollbook.sources.parquet import read_extract
 def workplaces(extract: Extract) -> DataFrame:
     """The staffSchool records at known schools: usi, school_id, district_id and create_date."""
     records = extract.records("staffSchool").selectExpr("usi", "org_id AS school_id", "create_date")
-    return extract.at_known_schools(records)
+    return extract.with_district(records)
 
 
 def assignments(extract: Extract) -> DataFrame:

@@ -17,7 +17,7 @@ from rollbook.sources.schemas import OFFERING_KEY
 def classes_by_course(extract: Extract) -> DataFrame:
     """The classes of all years that teach each district's course; none if it has no sections."""
     codes = extract["course_catalog"].select("course_code").distinct()
-    offerings = extract.at_known_schools(extract["course_offerings"])
+    offerings = extract.with_district(extract["course_offerings"])
     offerings = lookup(offerings, codes, ["course_code"], "left_semi")
     sections = lookup(extract["sections"], offerings, OFFERING_KEY)
     taught = sections.select("district_id", "course_code", class_id().alias("class_id"))
@@ -37,7 +37,7 @@ def courses_by_school(extract: Extract) -> DataFrame:
     catalog = extract["course_catalog"].select("course_code", "org_id", "course_title")
     any_title = first_per_key(catalog, ["course_code"], ["org_id"]).drop("org_id")
     own_title = catalog.toDF("course_code", "district_id", "own_title")
-    offered = extract.at_known_schools(
+    offered = extract.with_district(
         extract["course_offerings"]
         .groupBy("school_id", "school_year", "course_code")
         .agg(F.count("*").alias("offerings"))

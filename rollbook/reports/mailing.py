@@ -31,12 +31,12 @@ def parent_mailing_lists(extract: Extract, school_year: int, day: date) -> DataF
     contacts = extract.people("contact").select("usi", user_id().alias("parent_id"))
     addresses = parent_addresses(extract).where("email IS NOT NULL").distinct()
     addresses = lookup(addresses, contacts, ["usi"])
-    recipients = lookup(guardianships(extract).distinct(), addresses, ["usi"])
-    return (
-        lookup(pupils, recipients, ["student_usi"])
-        .groupBy("class_id", "parent_id", "email")
+    parents = (
+        lookup(pupils, guardianships(extract).distinct(), ["student_usi"])
+        .groupBy("class_id", "usi")
         .agg(F.count("*").alias("children"))
     )
+    return lookup(parents, addresses, ["usi"]).select("class_id", "parent_id", "email", "children")
 
 
 def class_parent_emails(

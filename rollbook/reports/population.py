@@ -31,7 +31,7 @@ def enrolled_population(extract: Extract) -> DataFrame:
     enrolled = lookup(extract.associations("student"), sections, SECTION_KEY, "left_semi")
     enrolled = enrolled.select("usi", "school_id", "school_year").distinct()
     memberships = (
-        extract.at_known_schools(lookup(enrolled, traits, ["usi"]))
+        extract.with_district(lookup(enrolled, traits, ["usi"]))
         .selectExpr(
             "stack(2, 'school', school_id, 'district', district_id) AS (level, org_id)",
             "school_year",

@@ -21,25 +21,20 @@ _DELTA_PATTERN = rf"\A{syntax.TIME_FIELD}>=?'([^']*)'\z"
 def answer_lookups(roster: Roster, calls: DataFrame) -> DataFrame:
     """For each logged read of a single id: its status, the number of matches and one of them."""
     single = calls.where(F.isnotnull("resource_id") & log.is_collection())
-    reads = materialize(log.logged_reads(single, "resource_id"), "lookups")
-    wanted = reads.selectExpr("resource_id AS sourcedId").distinct()
-
-    def wanted_documents(entity: Entity, rows: DataFrame) -> DataFrame:
-        return lookup(rows, wanted, ["sourcedId"], "left_semi").select(
-            memberships(entity),
-            "sourcedId",
-            "dateLastModified",
-            document(list(entity.columns)).alias("doc"),
-        )
+    reads = log.logged_reads(single, "resource_id")
+    wanted = materialize(reads.selectExpr("resource_id AS sourcedId").distinct(), "wanted")
 
-    found = (
-        roster.across_entities(wanted_documents)
-        .groupBy(F.expr("collection AS resource_name"), F.expr("sourcedId AS resource_id"))
-        .agg(
+    def matches(entity: Entity, rows: DataFrame) -> DataFrame:
+        hits = lookup(rows, wanted, ["sourcedId"], "left_semi").select("*", memberships(entity))
+        per_id = hits.groupBy("collection", "sourcedId").agg(
             F.count("*").alias("matches"),
             F.max("dateLastModified").alias("last_modified"),
-            F.min("doc").alias("doc"),
+            F.min(document(list(entity.columns))).alias("doc"),
         )
+        return materialize(per_id, "matches")
+
+    found = roster.across_entities(matches).withColumnsRenamed(
+        {"collection": "resource_name", "sourcedId": "resource_id"}
     )
     return lookup(reads, found, ["resource_name", "resource_id"], "left").selectExpr(
         "call_id",

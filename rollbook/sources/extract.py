@@ -39,6 +39,10 @@ class Extract:
         return schools.selectExpr("org_id AS school_id", "district_id")
 
     def at_known_schools(self, rows: DataFrame) -> DataFrame:
+        """The `rows` whose school_id is a known school."""
+        return lookup(rows, self.schools, ["school_id"], "left_semi")
+
+    def with_district(self, rows: DataFrame) -> DataFrame:
         """The `rows` whose school_id is a known school, with its district_id added."""
         return lookup(rows, self.schools, ["school_id"])
 
