@@ -9,15 +9,17 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.entities.catalog import COLLECTIONS, ENTITIES
 from rollbook.entities.roster import Roster
 from rollbook.functions.documents import document
 from rollbook.ingest.load import with_loaded_tables
 from rollbook.ingest.quarantine import LOADS
+from rollbook.ingest.seeds import with_default_crosswalk
 from rollbook.jobs import all_jobs, writes_output
 from rollbook.plans.install import install
 from rollbook.plans.refresh import refresh
@@ -32,6 +34,7 @@ from rollbook.sources.schemas import TABLES
 from rollbook.sources.standard_codes import standard_calls
 from rollbook.storage.tables import open_store
 
+_FOLDERS = {"source": "folder of the extract", "output": "folder of the published tables"}
 _REQUEST_OPTIONS = [option for option in fields(Request) if option.name != "collection"]
 
 
@@ -52,14 +55,14 @@ def _extract(args: Namespace) -> None:
     """Copy the operational store's normalized tables from its database into a new extract."""
     settings = json.loads(args.settings.read_text())
     database = Database(
-        build_session(), settings["url"], settings["schema"], settings.get("properties", {})
+        _session(args), settings["url"], settings["schema"], settings.get("properties", {})
     )
     write_extract(stack_normalized(database.read, settings.get("namespaces")), args.source)
 
 
 def _install(args: Namespace) -> None:
     """Load the posted codes, crosswalk and sessions, and publish all entities."""
-    spark = build_session()
+    spark = _session(args)
     check_schemas(spark, args.source, TABLES)
     extract = read_extract(spark, args.source)
     if args.standard_codes:
@@ -69,7 +72,7 @@ def _install(args: Namespace) -> None:
 
 def _load(args: Namespace) -> None:
     """Apply the logged writes to one resource, or files of JSON lines, to its table."""
-    spark = build_session()
+    spark = _session(args)
     store = open_store(spark, args.output)
     extract = with_loaded_tables(read_extract(spark, args.source), store)
     if args.files:
@@ -79,18 +82,20 @@ def _load(args: Namespace) -> None:
 
 def _refresh(args: Namespace) -> None:
     """Rebuild entities and replace their snapshots."""
-    spark = build_session()
+    spark = _session(args)
     check_schemas(spark, args.source)
     store = open_store(spark, args.output)
     extract = read_extract(spark, args.source)
     if args.with_loads:
         extract = with_loaded_tables(extract, store)
+    if args.standard_codes:
+        extract = with_default_crosswalk(extract)
     refresh(Roster.live(extract, args.repair_links), store, args.entity or ENTITIES, args.run_id)
 
 
 def _query(args: Namespace) -> None:
     """Print one page or one record of a published collection as JSON lines."""
-    roster = Roster.published(open_store(build_session(), args.output))
+    roster = Roster.published(open_store(_session(args), args.output))
     if args.id:
         _print_documents(get_one(roster, args.collection, args.id))
     else:
@@ -100,7 +105,7 @@ def _query(args: Namespace) -> None:
 
 def _compare(args: Namespace) -> None:
     """Replay the logged reads on two published rosters and publish the calls that differ."""
-    spark = build_session()
+    spark = _session(args)
     calls = read_extract(spark, args.source)["api_calls"]
     before, after = open_store(spark, args.baseline), open_store(spark, args.output)
     replays = (replay(Roster.published(store), calls) for store in (before, after))
@@ -109,7 +114,7 @@ def _compare(args: Namespace) -> None:
 
 def _run(args: Namespace) -> None:
     """Run any job. With an output area, its result is published there as results/<job>."""
-    spark = build_session()
+    spark = _session(args)
     job = all_jobs()[args.job]
     result = job(spark, args.source, args.output) if writes_output(job) else job(spark, args.source)
     if args.output:
@@ -125,11 +130,15 @@ def _jobs(_: Namespace) -> None:
 
 def _locate(args: Namespace) -> None:
     """Print the folder of a table's current version, or the paths that it no longer needs."""
-    table = open_store(build_session(), args.output)[args.table]
+    table = open_store(_session(args), args.output)[args.table]
     for path in table.superseded() if args.superseded else [table.require_current().path]:
         print(path)
 
 
+def _session(args: Namespace) -> SparkSession:
+    return build_session(dict(setting.split("=", 1) for setting in args.conf))
+
+
 def _print_documents(rows: DataFrame) -> None:
     for (line,) in rows.select(document(rows.columns)).toLocalIterator():
         print(line)
@@ -137,48 +146,53 @@ def _print_documents(rows: DataFrame) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rollbook", description="Class rosters from a school data store.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    folders = {"source": "folder of the extract", "output": "folder of the published tables"}
+    command = partial(_add_command, parser.add_subparsers(required=True).add_parser)
 
-    def command(action: Callable[[Namespace], None], *required: str) -> ArgumentParser:
-        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
-        added.set_defaults(action=action)
-        for folder in required:
-            added.add_argument(f"--{folder}", required=True, help=folders[folder])
-        return added
-
-    option = command(_extract, "source").add_argument
+    option = command(_extract, "source")
     option("settings", type=Path, help="JSON file with url, schema, properties and namespaces")
 
-    option = command(_install, "source", "output").add_argument
+    option = command(_install, "source", "output")
     option("--standard-codes", action="store_true", help="also seed the default crosswalk")
 
-    option = command(_load, "source", "output").add_argument
+    option = command(_load, "source", "output")
     option("resource", choices=LOADS)
     option("--files", help="JSON lines to load instead of the logged calls")
 
-    option = command(_refresh, "source", "output").add_argument
+    option = command(_refresh, "source", "output")
     option("--entity", action="append", choices=ENTITIES, help="repeatable; by default all")
     option("--run-id", help="a retry under the same id skips what is already done")
     option("--repair-links", action="store_true", help="re-key the links that would dangle")
+    option("--standard-codes", action="store_true", help="fill gaps from the default crosswalk")
     option("--with-loads", action="store_true", help="prefer the tables that loads have written")
 
-    option = command(_query, "output").add_argument
+    option = command(_query, "output")
     option("collection", choices=COLLECTIONS)
     option("--id", help="the sourcedId of a single record")
     for parameter in _REQUEST_OPTIONS:
         option(f"--{parameter.name.replace('_', '-')}", default=parameter.default)
 
-    option = command(_compare, "source", "output").add_argument
+    option = command(_compare, "source", "output")
     option("--baseline", required=True, help="folder of the roster to compare with")
 
-    option = command(_run, "source").add_argument
+    option = command(_run, "source")
     option("job", choices=all_jobs(), metavar="job")
-    option("--output", help=folders["output"])
-
-    command(_jobs)
+    option("--output", help=_FOLDERS["output"])
 
-    option = command(_locate, "output").add_argument
+    option = command(_locate, "output")
     option("table", help="such as users or json/users")
     option("--superseded", action="store_true")
+
+    command(_jobs)
     return parser
+
+
+def _add_command(
+    add_parser: Callable[..., ArgumentParser], action: Callable[[Namespace], None], *folders: str
+) -> Callable[..., object]:
+    """Add the command named after `action`, and return the function that adds its options."""
+    parser = add_parser(action.__name__.lstrip("_"), help=action.__doc__)
+    parser.set_defaults(action=action)
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting: name=value")
+    for folder in folders:
+        parser.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+    return parser.add_argument

@@ -66,12 +66,16 @@ def parent_users(extract: Extract) -> DataFrame:
 
     The address is published through the child, so a contact without children shows none.
     """
+    contacts = extract.people("contact")
     students = stay_lists(extract).join(extract.people("student"), "usi", "left_semi")
     students = students.withColumnRenamed("usi", "student_usi")
-    children = extract.records("contactStudent").select("usi", "student_usi")
+    ties = extract.records("contactStudent").select("usi", "student_usi")
+    childless = contacts.select("usi").join(ties.select("usi").distinct(), "usi", "left_anti")
+
+    # The rows start from the ties, so that a carer of very many children is shared among tasks.
+    children = lookup(spread(ties, *ties.columns), students, ["student_usi"], "left")
     children = lookup(children, parent_addresses(extract), ["usi"], "left")
-    parents = spread(extract.people("contact"), "usi").join(children, "usi", "left")
-    parents = lookup(parents, students, ["student_usi"], "left")
+    parents = lookup(children.unionByName(childless, allowMissingColumns=True), contacts, ["usi"])
     return _user_rows(
         parents.withColumn("roles", stay_roles("parent")),
         role=F.lit("parent"),

@@ -13,7 +13,7 @@ from tests.support import rows as r
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
     """Run a command in the tests' session and return the lines that it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
     def lines(command, status=0):
         assert cli.main(command.split()) == status
@@ -45,6 +45,13 @@ def test_loaded_files_reach_the_next_refresh(run, source, output_dir, tmp_path):
     assert run(f"query terms --fields title --output {output_dir}") == ['{"title":"Autumn"}']
 
 
+def test_standard_codes_map_a_store_without_a_crosswalk(run, source, output_dir):
+    folder = source(r.school(), r.code(1, "Term", "First Trimester"), r.session(1))
+    area = f"--output {output_dir}"
+    run(f"refresh --entity academicSessions --standard-codes --source {folder} {area}")
+    assert run(f"query gradingPeriods --fields title {area}") == ['{"title":"First Trimester"}']
+
+
 def test_a_second_export_replaces_the_first(run, source, output_dir):
     for name in ("First", "Zweite Schüle"):
         run(f"run export_json --source {source(r.school(org_name=name))} --output {output_dir}")
