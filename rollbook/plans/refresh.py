@@ -13,6 +13,7 @@ from rollbook.concurrency import map_concurrently
 from rollbook.entities.catalog import ENTITIES
 from rollbook.entities.roster import Roster, live_roster
 from rollbook.operators.grouping import stack, with_every_label
+from rollbook.sources.parquet import check_schemas
 from rollbook.storage.tables import Store, Version, open_store
 
 logger = logging.getLogger(__name__)
@@ -73,6 +74,7 @@ def refresh_full(
     run_id: str | None = None,
 ) -> DataFrame:
     """Rebuild and publish the entity snapshots, and describe them as they read back."""
+    check_schemas(spark, source_dir)
     roster = live_roster(spark, source_dir)
     versions = refresh(roster, open_store(spark, output_dir), entities, run_id)
     published = stack(

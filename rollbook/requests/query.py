@@ -72,11 +72,11 @@ def page(roster: Roster, request: Request) -> DataFrame:
     limit, offset = _count(request.limit), _count(request.offset)
     keys = [field for field in _names(request.sort) if field in entity.sort_fields] or ["sourcedId"]
     direction = F.desc_nulls_first if request.order_by.lower() == "desc" else F.asc_nulls_last
-    # Rows may share an id, so the shown fields settle the last ties and pages never overlap.
-    tie_breaks = [field for field in dict.fromkeys(["sourcedId", *fields]) if field not in keys]
-    order = [*map(direction, keys), *tie_breaks]
+    # Rows may share an id, so their content settles the last ties and pages never overlap.
+    order = [*map(direction, keys), "sourcedId", F.xxhash64(*fields)]
 
-    matches = roster[request.collection].where(condition).select(*keys, *tie_breaks)
+    needed = dict.fromkeys([*keys, "sourcedId", *fields])
+    matches = roster[request.collection].where(condition).select(*needed)
     if offset + limit <= TOP_K_DEPTH:
         leading = matches.orderBy(*order).limit(offset + limit)
         placed = leading.withColumn("place", F.row_number().over(Window.orderBy(*order)))

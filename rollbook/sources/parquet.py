@@ -72,4 +72,4 @@ def check_schemas(
 
 
 def _path(source_dir: str, table: str) -> str:
-    return f"{source_dir.rstrip('/')}/{table}.parquet"
+    return f"{str(source_dir).rstrip('/')}/{table}.parquet"
