@@ -32,9 +32,15 @@ def read_extract(spark: SparkSession, source_dir: str) -> Extract:
 
 
 def write_extract(extract: Extract, source_dir: str) -> None:
-    """Store all tables of `extract` in `source_dir`, where none of them may exist yet."""
+    """Store all tables of `extract` in `source_dir`, where none of them may exist yet.
+
+    Stacked tables are sorted by kind within each file, so that a scan for one kind skips the rest.
+    """
     for table in TABLES:
-        extract[table].write.parquet(_path(source_dir, table))
+        rows = extract[table]
+        kinds = [column for column in ("kind", "person_type") if column in rows.columns]
+        clustered = rows.sortWithinPartitions(*kinds, "usi") if kinds else rows
+        clustered.write.parquet(_path(source_dir, table))
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

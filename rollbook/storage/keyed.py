@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.grouping import last_per_key, stack
-from rollbook.storage.tables import Table
+from rollbook.operators.sizing import input_bytes
+from rollbook.storage.tables import Table, Version
 
-# A table is rewritten as one version once a read would have to combine more than this many.
+# Versions are combined once a read would have to go through more than this many.
 MAX_PARTS = 16
 
+# The whole table is rewritten only if the upserts have grown to this share of its base.
+REWRITE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -21,6 +25,7 @@ class KeyedTable:
 
     An upsert writes only its own rows and leaves it to readers to pick the winners. Writing the
     same rows again changes nothing, so a step that was interrupted can simply be repeated.
+    Key columns must not be null.
     """
 
     table: Table
@@ -38,7 +43,7 @@ class KeyedTable:
         earlier = (*current.builds_on, current.name) if current else ()
         added = self.table.publish(rows, label=label, builds_on=earlier)
         if len(earlier) >= MAX_PARTS:
-            self.table.publish(self.read(), label=label)
+            self._compact(added)
         return added.read()
 
     def read(self) -> DataFrame:
@@ -48,9 +53,17 @@ class KeyedTable:
             return base
         key = list(self.key)
         touched = stack(upserts).select(*key)
-        contenders = stack(
-            rows.withColumn("part_no", F.lit(number))
-            for number, rows in enumerate([base.join(touched, key, "left_semi"), *upserts])
-        )
-        winners = last_per_key(contenders, key, [*self.order, "part_no"]).select(*base.columns)
-        return winners.unionByName(base.join(touched, key, "left_anti"))
+        winners = self._winners([base.join(touched, key, "left_semi"), *upserts])
+        return winners.unionByName(base.join(touched, key, "left_anti")).select(*base.columns)
+
+    def _compact(self, version: Version) -> None:
+        base, *upserts = version.read_parts()
+        if input_bytes(stack(upserts)) >= REWRITE_SHARE * input_bytes(base):
+            self.table.publish(self.read(), label=version.label)
+        else:
+            on_base = version.builds_on[:1]
+            self.table.publish(self._winners(upserts), label=version.label, builds_on=on_base)
+
+    def _winners(self, parts: Sequence[DataFrame]) -> DataFrame:
+        rows = stack(part.withColumn("part_no", F.lit(number)) for number, part in enumerate(parts))
+        return last_per_key(rows, self.key, [*self.order, "part_no"]).drop("part_no")

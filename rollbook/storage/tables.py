@@ -125,8 +125,11 @@ class Table:
     def superseded(self) -> list[str]:
         """The paths of older versions that the current one does not need, for retention jobs."""
         current = self.current()
-        oldest_needed = min([current.name, *current.builds_on]) if current else ""
-        return [(self.folder / name).path for name in self._entries() if name < oldest_needed]
+        if current is None:
+            return []
+        older = [name for name in self._entries() if name < current.name]
+        needed = tuple(current.builds_on)
+        return [(self.folder / name).path for name in older if not name.startswith(needed)]
 
     def _entries(self) -> list[str]:
         return [name for name in self.folder.names() if name[:8].isdigit()]

@@ -44,8 +44,12 @@ def test_a_half_written_manifest_is_not_pending(spark, store):
     assert store["numbers"].pending() is None
 
 
-def test_upserts_win_by_order_then_by_recency_and_survive_compaction(spark, store, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "built_on", "superseded"), [(0, 1, 4), (100, 2, 3)])
+def test_upserts_win_by_order_then_by_recency_and_survive_compaction(
+    spark, store, monkeypatch, rewrite_share, built_on, superseded
+):
     monkeypatch.setattr(keyed, "MAX_PARTS", 3)
+    monkeypatch.setattr(keyed, "REWRITE_SHARE", rewrite_share)
     table = KeyedTable(store["state"], ["key"], ["time"])
     writes = [
         "(1, 5, 'first'), (2, 5, 'first'), (3, 5, 'first')",
@@ -58,8 +62,8 @@ def test_upserts_win_by_order_then_by_recency_and_survive_compaction(spark, stor
         table.upsert(spark.sql(f"SELECT * FROM VALUES {rows} AS t(key, time, value)"))
     winners = by_key(table.read(), "key", "value")
     assert winners == {1: "first", 2: "rewritten", 3: "first", 4: "new"}
-    assert len(store["state"].current().builds_on) == 1
-    assert len([path for path in store["state"].superseded() if Path(path).is_dir()]) == 4
+    assert len(store["state"].current().builds_on) == built_on
+    assert len([path for path in store["state"].superseded() if Path(path).is_dir()]) == superseded
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
