@@ -1,5 +1,5 @@
 -- uses: mapping_payloads
-SELECT DISTINCT *, 'stored' AS origin FROM descriptor_mappings
+SELECT *, 'stored' AS origin FROM descriptor_mappings
 UNION ALL
 SELECT namespace, code_value, mapped_namespace, first(mapped_value ORDER BY sent_at, call_id),
        'inserted'

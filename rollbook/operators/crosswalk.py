@@ -34,9 +34,8 @@ class Crosswalk:
         )
 
     def values(self, kind: str, name: str, id_column: str = "descriptor_id") -> DataFrame:
-        """One row per descriptor and roster value of `kind` that it maps to, as column `name`."""
-        descriptors = broadcast_if_small(self.descriptors)
-        mapped = self._mappings_of(kind).distinct().join(descriptors, CODE_KEY)
+        """One row per mapping of a descriptor to a roster value of `kind`, as column `name`."""
+        mapped = self.descriptors.join(self._mappings_of(kind), CODE_KEY)
         return broadcast_if_small(
             mapped.selectExpr(f"descriptor_id AS {id_column}", f"mapped_value AS {name}")
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.ids import user_id
-from rollbook.functions.ordering import or_empty, sorted_set
+from rollbook.functions.ordering import or_empty, sorted_list
 from rollbook.ingest.load import CALL_ORDER
 from rollbook.ingest.payloads import PLACEHOLDER
 from rollbook.ingest.seeds import MAPPING_KEY, MAPPINGS
@@ -52,7 +52,7 @@ def mapping_differences(extract: Extract) -> DataFrame:
     stored = (
         extract["descriptor_mappings"]
         .groupBy(*MAPPING_KEY)
-        .agg(sorted_set("mapped_value").alias("stored_values"))
+        .agg(sorted_list("mapped_value").alias("stored_values"))
     )
     verdict = (
         F.when(F.isnull("posted_value"), "only_stored")

@@ -1,7 +1,7 @@
 -- uses: mapping_payloads
 WITH sides AS (
     SELECT namespace, code_value, mapped_namespace,
-           list_sort(list_distinct(list(if(call_id IS NULL, mapped_value, NULL)))) AS stored_values,
+           list_sort(coalesce(list(mapped_value) FILTER (call_id IS NULL), [])) AS stored_values,
            last(mapped_value ORDER BY sent_at, call_id) FILTER (call_id IS NOT NULL) AS posted_value
     FROM (FROM descriptor_mappings
           UNION ALL BY NAME FROM mapping_payloads WHERE reason IS NULL OR reason = 'placeholder')

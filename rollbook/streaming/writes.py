@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.concurrency import concurrently
 from rollbook.functions.ids import session_id
-from rollbook.functions.ordering import sorted_set
+from rollbook.functions.ordering import sorted_list
 from rollbook.ingest.associations import ASSOCIATIONS, latest_writes
 from rollbook.ingest.load import CALL_ORDER, Load
 from rollbook.ingest.payloads import accepted, rejects
@@ -141,7 +141,7 @@ def _follow(
 def _snapshot_rows(extract: Extract, sessions: DataFrame) -> DataFrame:
     term = "term_descriptor_id"
     types = extract.crosswalk.values("Term", "type", term).groupBy(term)
-    types = broadcast_if_small(types.agg(sorted_set("type").alias("types")))
+    types = broadcast_if_small(types.agg(sorted_list("type").alias("types")))
     titled = sessions.join(extract.crosswalk.codes("title", term), term, "left")
     return titled.join(types, term, "left").select(
         *SESSION_KEY,

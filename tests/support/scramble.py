@@ -9,9 +9,9 @@ from rollbook.sources.schemas import ASSOCIATION_KEY, OFFERING_KEY, SECTION_KEY,
 from rollbook.sources.standard_codes import VOCABULARY
 from tests.support import rows as r
 
-_ORGS = [1, 2, 3, 9, 10, 11, 12]
+_ORGS = [8, 10, 11, 21, 22, 23, 24]
 _ANY_ORG = [*_ORGS, 404, None]
-_SCHOOLS = [9, 10, 11, 404]
+_SCHOOLS = [8, 10, 11, 404]
 _PEOPLE = range(1, 60)
 _CODES = ["Autumn", "autumn", "Home/Personal", "Work", "B #2", "é "]
 _KINDS = list(VOCABULARY)
@@ -69,7 +69,7 @@ def write_scrambled_extract(folder, seed):
         return list(rows.values())
 
     orgs = draw("education_orgs", 9, ["org_id"], org_id=_SCHOOLS[:-1], org_type=["school"])
-    orgs += draw("education_orgs", 30, ["org_id"], org_id=[1, 2, 3, 12])
+    orgs += draw("education_orgs", 30, ["org_id"], org_id=_ORGS[3:])
     associations = draw("section_associations", 2500, ASSOCIATION_KEY)
     rows = [
         _codes(chance),
@@ -130,7 +130,7 @@ def _parameters(pick):
         )
 
     return {
-        "resource_id": pick([None] * 9 + [r.md5(9), r.md5("STU-U1"), r.md5(2025)]),
+        "resource_id": pick([None] * 9 + [r.md5(8), r.md5("STU-U1"), r.md5(2025)]),
         "q_filter": pick([None, "", clause(), clause() + pick([" AND ", " OR "]) + clause()]),
         "q_order_by": pick([None, "Desc"]),
         "q_limit": pick([None, "0", "003", "x"]),

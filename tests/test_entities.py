@@ -110,10 +110,11 @@ def test_a_class_id_is_lower_cased_but_its_links_and_provenance_are_not(extract)
 
 
 def test_repeated_and_unmapped_race_reports_count_as_several(extract):
-    reports = {1: [1], 2: [1, 1], 3: [1, 2], 4: [1, 404], 5: []}
+    reports = {1: [1], 2: [1, 1], 3: [1, 2], 4: [1, 404], 5: [], 6: [3]}
     source = extract(
-        r.code(1, "Race", "A", "asian", "asian"),
+        r.code(1, "Race", "A", "asian"),
         r.code(2, "Race", "Declined"),
+        r.code(3, "Race", "Both", "asian", "white"),
         [r.person(usi, birth_city=str(usi)) for usi in reports],
         [r.record(usi, "studentRace", descriptor_id=d) for usi in reports for d in reports[usi]],
     )
@@ -124,6 +125,7 @@ def test_repeated_and_unmapped_race_reports_count_as_several(extract):
         ("3", "true", "true"),
         ("4", "true", "false"),
         ("5", "false", "false"),
+        ("6", "true", "true"),
     ]
 
 
