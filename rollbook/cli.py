@@ -97,7 +97,7 @@ def _query(args: Namespace) -> None:
     """Print one page or one record of a published collection as JSON lines."""
     roster = Roster.published(open_store(_session(args), args.output))
     if args.id:
-        _print_documents(get_one(roster, args.collection, args.id))
+        _print_documents(get_one(roster, args.collection, args.id, args.scopes))
     else:
         options = {option.name: getattr(args, option.name) for option in _REQUEST_OPTIONS}
         _print_documents(page(roster, Request(args.collection, **options)).drop("place"))

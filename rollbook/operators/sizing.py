@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Spark reads at least this much per task, and an entity is worth a task far below that.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTHWHILE_TASK_BYTES = 48 << 10
@@ -34,7 +36,7 @@ def cores(rows: DataFrame) -> int:
 
 def task_slots(rows: DataFrame) -> int:
     """How many tasks can share one step: the cores, or the shuffle partitions if there are more."""
-    return max(cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores(rows), int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def fills_all_cores(rows: DataFrame) -> bool:

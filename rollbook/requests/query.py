@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.entities.catalog import COLLECTIONS, Entity
+from rollbook.entities.catalog import COLLECTIONS, FULL_SCOPE, Entity
 from rollbook.entities.roster import Roster
 from rollbook.functions.text import INSTANT_PATTERN, is_pattern
 from rollbook.operators.ranking import number_rows
@@ -45,6 +45,7 @@ class Request:
 
     `filter` holds clauses like `familyName='Ng'`, joined either by AND or by OR. The operators
     are = != > >= < <= and ~ (regular expression). `fields` and `sort` are comma-separated.
+    `scopes` are the rights of the client, separated by spaces.
     """
 
     collection: str
@@ -54,11 +55,12 @@ class Request:
     order_by: str = "asc"
     limit: int | str = syntax.DEFAULT_LIMIT
     offset: int | str = 0
+    scopes: str = FULL_SCOPE
 
 
 def search(roster: Roster, request: Request) -> DataFrame:
     """The selected fields of all rows that match the filter, neither sorted nor paged."""
-    entity = _entity(request.collection)
+    entity = _entity(request.collection, request.scopes)
     condition = _condition(entity, request.filter)
     fields = _selection(entity, request.fields)
     return roster[request.collection].where(condition).select(*fields)
@@ -66,7 +68,7 @@ def search(roster: Roster, request: Request) -> DataFrame:
 
 def page(roster: Roster, request: Request) -> DataFrame:
     """One page of the matching rows, each with its `place` among all matches, from 1."""
-    entity = _entity(request.collection)
+    entity = _entity(request.collection, request.scopes)
     condition = _condition(entity, request.filter)
     fields = _selection(entity, request.fields)
     limit, offset = _count(request.limit), _count(request.offset)
@@ -79,6 +81,7 @@ def page(roster: Roster, request: Request) -> DataFrame:
     matches = roster[request.collection].where(condition).select(*needed)
     if offset + limit <= TOP_K_DEPTH:
         leading = matches.orderBy(*order).limit(offset + limit)
+        # The limit bounds this window, which has no partitions.
         placed = leading.withColumn("place", F.row_number().over(Window.orderBy(*order)))
     else:
         placed = number_rows(matches, order).withColumn("place", F.col("position") + 1)
@@ -87,16 +90,21 @@ def page(roster: Roster, request: Request) -> DataFrame:
     return on_page.select(place, *fields)
 
 
-def get_one(roster: Roster, collection: str, sourced_id: str) -> DataFrame:
+def get_one(
+    roster: Roster, collection: str, sourced_id: str, scopes: str = FULL_SCOPE
+) -> DataFrame:
     """One row of the collection with that id, with all its columns; no row if there is none."""
-    _entity(collection)
+    _entity(collection, scopes)
     return roster[collection].where(F.col("sourcedId") == sourced_id).limit(1)
 
 
-def _entity(collection: str) -> Entity:
+def _entity(collection: str, scopes: str) -> Entity:
     if collection not in COLLECTIONS:
         raise RequestError(syntax.NOT_FOUND, f"there is no collection {collection!r}")
-    return COLLECTIONS[collection].entity
+    entity = COLLECTIONS[collection].entity
+    if not {FULL_SCOPE, entity.scope} & set(scopes.split(" ")):
+        raise RequestError(syntax.FORBIDDEN, f"{collection} needs {FULL_SCOPE} or {entity.scope}")
+    return entity
 
 
 def _condition(entity: Entity, text: str) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from rollbook.operators.sizing import SHUFFLE_PARTITIONS, cores, task_slots
 from rollbook.storage.keyed import KeyedTable
 from rollbook.storage.tables import Store
 
@@ -18,14 +20,15 @@ def drain(
     Progress is kept in `store`, with the table `name` that it belongs to. If nothing has ever
     arrived, `handle` gets one empty batch, so that this table exists.
     """
-    (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (store.folder / "checkpoints" / name).path)
         .foreachBatch(lambda batch, _: handle(batch))
         .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
+    with _state_sized_to_cluster(stream):
+        query = writer.start()
+    query.awaitTermination()
     if store[name].current() is None:
         handle(stream.sparkSession.createDataFrame([], stream.schema))
 
@@ -35,3 +38,22 @@ def maintain(aggregates: DataFrame, store: Store, name: str, key: Sequence[str])
     table = KeyedTable(store[name], key)
     drain(aggregates, store, name, table.upsert)
     return table.read()
+
+
+@contextmanager
+def _state_sized_to_cluster(stream: DataFrame) -> Iterator[None]:
+    """Start a stream with one state partition per core, unless the session names a number.
+
+    A stream keeps its first number for good. A cluster may still be growing at the start, so it
+    never gets fewer than Spark's default.
+    """
+    settings = stream.sparkSession.conf
+    if settings.get(SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    on_one_machine = stream.sparkSession.sparkContext.master.startswith("local")
+    settings.set(SHUFFLE_PARTITIONS, cores(stream) if on_one_machine else task_slots(stream))
+    try:
+        yield
+    finally:
+        settings.unset(SHUFFLE_PARTITIONS)

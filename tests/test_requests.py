@@ -87,6 +87,12 @@ def test_a_broken_regular_expression_is_refused(roster):
         search(roster, Request("orgs", "name~'(unclosed'"))
 
 
+def test_core_rights_do_not_open_demographics(roster):
+    assert page(roster, Request("schools", scopes="profile roster-core.readonly")).count() == 5
+    with pytest.raises(RequestError, match="forbidden"):
+        get_one(roster, "demographics", md5(1), scopes="roster-core.readonly")
+
+
 def test_rights_are_checked_before_parameters(extract):
     calls = extract(
         r.read(1, "Users"),

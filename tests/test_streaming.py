@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.operators.sizing import SHUFFLE_PARTITIONS
 from rollbook.sources.schemas import TABLES
 from rollbook.storage.keyed import KeyedTable
 from rollbook.streaming.memberships import stream_class_sizes, stream_enrollments
@@ -104,3 +105,17 @@ def test_a_stream_without_any_file_has_an_empty_table(spark, source, job):
     for file in Path(folder).glob("section_associations.parquet/*"):
         file.unlink()
     assert job(spark, folder).isEmpty()
+
+
+def test_state_is_sized_to_the_cores_unless_the_session_says_otherwise(
+    spark, source, tmp_path, configure
+):
+    def state_partitions(name):
+        stream_class_sizes(spark, source(r.seat(1)), str(tmp_path / name))
+        return len(list(tmp_path.glob(f"{name}/checkpoints/*/*/state/0/[0-9]*")))
+
+    configure({SHUFFLE_PARTITIONS: "3"})
+    assert state_partitions("set") == 3
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    assert state_partitions("unset") == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
