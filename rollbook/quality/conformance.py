@@ -1,194 +1,20 @@
-"""Validating entity rows against the roster format: required fields, formats and enumerations."""
+"""Validating entity rows against the roster format, with a quarantine for those that fail."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.concurrency import map_concurrently
-from rollbook.entities.catalog import ENTITIES, RACES, Entity
+from rollbook.entities.catalog import ENTITIES, Entity
 from rollbook.entities.roster import Roster, live_roster
 from rollbook.functions.documents import document
-from rollbook.functions.links import LINK_TARGETS
-from rollbook.functions.text import DATE_PATTERN, EMAIL_PATTERN
 from rollbook.operators.grouping import stack
+from rollbook.quality.format_rules import RULES
 from rollbook.sources.parquet import SchemaError
 from rollbook.storage.scratch import materialize
 from rollbook.storage.tables import Store, open_store
 
-# The enumerations of the roster format.
-STATUSES = ("active", "tobedeleted")
-FLAGS = ("true", "false")
-SESSION_TYPES = ("gradingPeriod", "schoolYear", "semester", "term")
-CLASS_TYPES = ("homeroom", "scheduled")
-ORG_TYPES = ("department", "district", "local", "national", "school", "state")
-SEXES = ("female", "male", "other", "unspecified")
-CLASS_ROLES = ("administrator", "proctor", "student", "teacher")
-ROLE_TYPES = ("primary", "secondary")
-USER_ROLES = (
-    "aide",
-    "counselor",
-    "districtAdministrator",
-    "guardian",
-    "parent",
-    "principal",
-    "proctor",
-    "relative",
-    "siteAdministrator",
-    "student",
-    "systemAdministrator",
-    "teacher",
-)
-GRADES = (
-    *("IT", "PR", "PK", "TK", "KG"),
-    *(f"{grade:02d}" for grade in range(1, 14)),
-    *("PS", "ABE", "ASE", "AdultESL", "UG", "Other"),
-)
-
-
-@dataclass(frozen=True)
-class Rule:
-    """A demand on one field. It is broken where the SQL `condition` is false, not where null.
-
-    An 'error' sends the row to quarantine; a 'warning' is only counted.
-    """
-
-    field: str
-    check: str
-    condition: str
-    severity: str = "error"
-
-    @property
-    def name(self) -> str:
-        """How the rule is listed with a quarantined row."""
-        return f"{self.field}: {self.check}"
-
-    def as_warning(self) -> Rule:
-        """The same rule for a field where the format recommends rather than demands."""
-        return replace(self, severity="warning")
-
-    def for_each(self, list_field: str) -> Rule:
-        """This rule, written for a value called `item`, applied to all elements of a list."""
-        return replace(
-            self,
-            field=self.field.replace("item", f"{list_field}[]", 1),
-            condition=f"forall({list_field}, item -> {self.condition})",
-        )
-
-
-def required(field: str) -> Rule:
-    """The text must be there and not be blank."""
-    return Rule(field, "required", f"coalesce(trim({field}), '') != ''")
-
-
-def present(field: str) -> Rule:
-    """The time, link or list must be there."""
-    return Rule(field, "required", f"{field} IS NOT NULL")
-
-
-def one_of(field: str, values: tuple[str, ...]) -> Rule:
-    """The text must be one of `values`."""
-    return Rule(field, "enumeration", f"{field} IN ({', '.join(map(repr, values))})")
-
-
-def shaped(field: str, pattern: str) -> Rule:
-    """The whole text must match `pattern`."""
-    return Rule(field, "format", rf"{field} RLIKE r'\A(?:{pattern})\z'")
-
-
-def a_date(field: str) -> Rule:
-    """The text must be a real yyyy-MM-dd date."""
-    is_real = f"({field} IS NULL OR try_cast({field} AS date) IS NOT NULL)"
-    return Rule(field, "format", f"{shaped(field, DATE_PATTERN).condition} AND {is_real}")
-
-
-def not_before(field: str, earlier: str) -> Rule:
-    """The date must not precede the one in `earlier`."""
-    return Rule(field, "order", f"{field} >= {earlier}")
-
-
-def a_link(field: str, link_type: str) -> Rule:
-    """The link must be of `link_type`, have an id, and an href that agrees with both."""
-    href = f"concat('/{LINK_TARGETS[link_type]}/', {field}.sourcedId)"
-    sound = f"({field}.type = '{link_type}' AND {field}.href = {href}) IS TRUE"
-    return Rule(field, "link", f"({field} IS NULL OR {sound})")
-
-
-_COMMON_RULES = (
-    required("sourcedId"),
-    required("status"),
-    one_of("status", STATUSES),
-    present("dateLastModified"),
-)
-
-_OWN_RULES = {
-    "academicSessions": (
-        *map(required, ("title", "type", "startDate", "endDate", "schoolYear")),
-        one_of("type", SESSION_TYPES),
-        a_date("startDate"),
-        a_date("endDate"),
-        not_before("endDate", "startDate"),
-        shaped("schoolYear", "[0-9]{4}"),
-        a_link("parent", "academicSession"),
-    ),
-    "classes": (
-        *map(required, ("title", "classType")),
-        *map(present, ("course", "school", "terms")),
-        one_of("classType", CLASS_TYPES),
-        a_link("course", "course"),
-        a_link("school", "org"),
-        a_link("item", "academicSession").for_each("terms"),
-    ),
-    "courses": (
-        *map(required, ("title", "courseCode")),
-        a_link("schoolYear", "academicSession"),
-        a_link("org", "org"),
-    ),
-    "demographics": (
-        a_date("birthDate"),
-        one_of("sex", SEXES),
-        *(one_of(race, FLAGS) for race in RACES),
-        one_of("demographicRaceTwoOrMoreRaces", FLAGS),
-        one_of("hispanicOrLatinoEthnicity", FLAGS),
-        shaped("countryOfBirthCode", "[A-Z]{2}"),
-        shaped("stateOfBirthAbbreviation", "[A-Z]{2}"),
-    ),
-    "enrollments": (
-        *map(present, ("class", "user", "school")),
-        a_link("class", "class"),
-        a_link("user", "user"),
-        a_link("school", "org"),
-        required("role"),
-        one_of("role", CLASS_ROLES),
-        one_of("primary", FLAGS),
-        a_date("beginDate"),
-        a_date("endDate"),
-        not_before("endDate", "beginDate"),
-    ),
-    "orgs": (
-        *map(required, ("name", "type", "identifier")),
-        one_of("type", ORG_TYPES),
-        a_link("parent", "org"),
-    ),
-    "users": (
-        *map(required, ("givenName", "familyName", "enabledUser")),
-        one_of("enabledUser", FLAGS),
-        required("username").as_warning(),
-        shaped("email", EMAIL_PATTERN),
-        required("item.identifier").for_each("userIds"),
-        present("roles"),
-        required("item.role").for_each("roles"),
-        one_of("item.role", USER_ROLES).for_each("roles"),
-        one_of("item.roleType", ROLE_TYPES).for_each("roles"),
-        a_link("item.org", "org").for_each("roles"),
-        one_of("item", GRADES).for_each("grades").as_warning(),
-    ),
-}
-
-RULES = {entity: (*_COMMON_RULES, *rules) for entity, rules in _OWN_RULES.items()}
-
 
 def findings(entity: Entity, rows: DataFrame) -> DataFrame:
     """What is wrong with `rows`: the `broken` rules and the number of `copies` of that finding.

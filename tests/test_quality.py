@@ -6,10 +6,11 @@ from itertools import combinations
 
 import pytest
 
-from rollbook.entities.catalog import ORGS
+from rollbook.entities.catalog import DEMOGRAPHICS, ORGS
 from rollbook.entities.roster import Roster
-from rollbook.quality.conformance import RULES, entity_conformance, findings
+from rollbook.quality.conformance import entity_conformance, findings
 from rollbook.quality.duplicates import duplicate_students
+from rollbook.quality.format_rules import RULES
 from rollbook.quality.integrity import source_integrity
 from rollbook.quality.links import link_health
 from rollbook.sources.parquet import SchemaError
@@ -101,3 +102,15 @@ def test_conformance_checks_links_and_column_types(extract):
     assert only(findings(ORGS, mislinked))["broken"] == ["parent: link"]
     with pytest.raises(SchemaError):
         findings(ORGS, orgs.withColumn("identifier", orgs["identifier"].cast("int")))
+
+
+def test_birthplaces_outside_the_code_lists_are_warnings(extract):
+    source = extract(
+        *(r.code(1, "Country", "CA"), r.code(2, "Country", "XA")),
+        [r.person(n, country_descriptor_id=n, state_descriptor_id=n) for n in (1, 2)],
+    )
+    found = findings(DEMOGRAPHICS, Roster.live(source)["demographics"])
+    assert values(found, "doc", "broken") == [
+        (None, []),
+        (None, ["countryOfBirthCode: enumeration", "stateOfBirthAbbreviation: enumeration"]),
+    ]
