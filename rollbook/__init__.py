@@ -1 +1,8 @@
 """Rollbook: class rosters from a school data store, built and served with Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the functions that they call, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

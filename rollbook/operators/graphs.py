@@ -70,6 +70,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def least_connected(size: int, ends: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `size` - 1, the least node that the 2 x n `ends` connect it to."""
+    root = np.arange(size)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """(node, root) within chunks of edges, the root being the connected node of least hash.
 
@@ -83,13 +94,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
             nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
             by_hash = np.argsort(np.concatenate(hashes)[first], kind="stable")
             nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
-
-            root = np.arange(len(nodes))
-            while (ends := ends[:, ends[0] != ends[1]]).size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-                ends = root[ends]
+            root = least_connected(len(nodes), ends)
             yield pa.RecordBatch.from_pydict({"node": nodes, "root": nodes[root]})
 
     hashed = edges.sortWithinPartitions("a", "b").selectExpr(
