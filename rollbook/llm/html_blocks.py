@@ -52,7 +52,9 @@ def parse_pages(documents: pa.Array) -> pa.ListArray:
     for html in documents.cast(pa.binary()).fill_null(b"").to_pylist():
         reader = _BlockReader()
         reader.feed(html.decode("utf-8-sig", "replace"))
-        reader.close()
+        # What is left of a page that was cut off inside a tag would be taken for text.
+        if not reader.rawdata.startswith("<"):
+            reader.close()
         pages.append(reader.blocks())
     return pa.array(pages, BLOCKS)
 

@@ -8,15 +8,16 @@ WITH split AS MATERIALIZED (
     SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), passages AS (
     SELECT row_no, place,
-        list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING)
-            AS passage
+        list(word) OVER (PARTITION BY row_no ORDER BY place
+                         ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS passage
     FROM placed
 ), repeated AS (
     SELECT row_no, place FROM passages
     WHERE len(passage) = 8
     QUALIFY count(*) OVER (PARTITION BY row_no, passage) > 1
 ), covered AS (
-    SELECT row_no, count(DISTINCT place + step) AS n FROM repeated, range(8) steps(step) GROUP BY ALL
+    SELECT row_no, count(DISTINCT place + step) AS n
+    FROM repeated, range(8) steps(step) GROUP BY ALL
 ), measured AS (
     SELECT doc_id,
         len(words) AS n_words,
@@ -46,8 +47,9 @@ WITH split AS MATERIALIZED (
         + 512 * (100 * n_ellipsis_lines > 30 * n_lines)::INT AS failures
     FROM measured
 )
-SELECT *,
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     failures % 4 > 0 AS base_failed,
     failures % 32 = 0 AND bit_count(failures) <= 1 AS kept,
-    2 AS policy_version
+    n_distinct_words, n_letter_words, n_capitals, n_lines, n_bullet_lines, n_ellipsis_lines,
+    failures, 2 AS policy_version
 FROM ledger
