@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.storage.scratch import materialize
+
 
 def insert_missing(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
     """All `stored` rows plus the `offered` rows with a new key, told apart by `origin`.
@@ -22,13 +24,15 @@ def insert_missing(stored: DataFrame, offered: DataFrame, key: Sequence[str]) ->
 def upsert(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Apply `writes`, which have the stored columns and a `deleted` flag.
 
-    `change` tells whether a remaining row is an 'insert', an 'update' or was 'kept'.
+    `change` tells whether a remaining row is an 'insert', an 'update' or was 'kept'. Stored copies
+    of a row become one. The stored table is only ever filtered by the written keys.
     """
-    values = [column for column in stored.columns if column not in key]
-    paired = _pair(stored, writes, key, values, "deleted").where("deleted IS NOT TRUE")
-    change = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'insert' ELSE 'update' END"
-    merged = paired.selectExpr(*key, "coalesce(new, old) AS row", f"{change} AS change")
-    return merged.select(*key, "row.*", "change").select(*stored.columns, "change")
+    key, writes = list(key), materialize(writes, "writes")
+    kept = stored.join(writes, key, "left_anti").distinct().withColumn("change", F.lit("kept"))
+    replaced = stored.join(writes, key, "left_semi").selectExpr(*key, "'update' AS change")
+    written = writes.where("NOT deleted").join(replaced.distinct(), key, "left")
+    columns = [*stored.columns, "change"]
+    return kept.select(columns).union(written.fillna({"change": "insert"}).select(columns))
 
 
 def compare(
@@ -46,16 +50,9 @@ def compare(
         f"WHEN {unchanged} THEN 'same' ELSE 'update' END"
     )
     merged = (
-        _pair(target, source, key, values)
+        target.select(*key, F.struct(*values).alias("old"))
+        .join(source.select(*key, F.struct(*values).alias("new")), list(key), "full")
         .withColumn("change", F.expr(change))
         .selectExpr(*key, "if(change IN ('insert', 'update'), new, old) AS row", "change")
     )
     return merged.select(*key, "row.*", "change").select(*target.columns, "change")
-
-
-def _pair(
-    old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str], *from_new: str
-) -> DataFrame:
-    return old.select(*key, F.struct(*values).alias("old")).join(
-        new.select(*key, F.struct(*values).alias("new"), *from_new), list(key), "full"
-    )

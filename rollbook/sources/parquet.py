@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.concurrency import map_concurrently
 from rollbook.sources.extract import Extract
 from rollbook.sources.schemas import ROSTER_TABLES, TABLES, ddl
-from rollbook.storage.folder import Folder
 
 _STREAM_OPTIONS = {
     # A backlog is worked off in steps, each of which survives a stop.
@@ -50,12 +48,6 @@ def read_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return reader.parquet(_path(source_dir, f"{{{table}}}"))
 
 
-def source_state(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> str:
-    """A text that changes when files of `tables` are added, removed or replaced."""
-    paths = [_path(source_dir, table) for table in tables]
-    return json.dumps({path: Folder(spark, path).footprint() for path in paths})
-
-
 def check_schemas(
     spark: SparkSession, source_dir: str, tables: Iterable[str] = ROSTER_TABLES
 ) -> None:

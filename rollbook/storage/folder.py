@@ -26,12 +26,6 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def footprint(self) -> tuple[int, int, int]:
-        """The modification time, and the number and total size of the files at or below here."""
-        summary = self._file_system.getContentSummary(self._location)
-        modified = self._file_system.getFileStatus(self._location).getModificationTime()
-        return modified, summary.getFileCount(), summary.getLength()
-
     def read_text(self, name: str) -> str:
         """The content of the small file `name`."""
         stream = self._file_system.open((self / name)._location)

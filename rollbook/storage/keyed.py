@@ -37,11 +37,11 @@ class KeyedTable:
         if self.table.current() is None:
             self.table.publish(rows)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, which hold each key at most once, and return them as written."""
         current = self.table.current()
         earlier = (*current.builds_on, current.name) if current else ()
-        added = self.table.publish(rows, label=label, builds_on=earlier)
+        added = self.table.publish(rows, builds_on=earlier)
         if len(earlier) >= MAX_PARTS:
             self._compact(added)
         return added.read()
@@ -59,10 +59,10 @@ class KeyedTable:
     def _compact(self, version: Version) -> None:
         base, *upserts = version.read_parts()
         if input_bytes(stack(upserts)) >= REWRITE_SHARE * input_bytes(base):
-            self.table.publish(self.read(), label=version.label)
+            self.table.publish(self.read())
         else:
             on_base = version.builds_on[:1]
-            self.table.publish(self._winners(upserts), label=version.label, builds_on=on_base)
+            self.table.publish(self._winners(upserts), builds_on=on_base)
 
     def _winners(self, parts: Sequence[DataFrame]) -> DataFrame:
         rows = stack(part.withColumn("part_no", F.lit(number)) for number, part in enumerate(parts))
