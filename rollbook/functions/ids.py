@@ -5,7 +5,7 @@ Consumers store these ids. Changing a recipe here re-keys their data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A unique_id is only unique within a person type; the prefix keeps the types apart.
@@ -60,3 +60,12 @@ def user_id() -> Column:
     """The id of the person in person_type and unique_id; null for other types of person."""
     cases = " ".join(f"WHEN '{kind}' THEN '{prefix}-'" for kind, prefix in USER_ID_PREFIXES.items())
     return F.expr(f"md5(concat(CASE person_type {cases} END, unique_id))")
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """A hash of all columns of `rows`. Spark's hashes skip nulls, so their places are added."""
+    parts = (
+        f"isnull(`{name}`), " + (f"to_json(`{name}`)" if "array" in data_type else f"`{name}`")
+        for name, data_type in rows.dtypes
+    )
+    return F.expr(f"xxhash64({', '.join(parts)})")

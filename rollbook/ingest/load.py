@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,17 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.concurrency import concurrently
+from rollbook.functions.ids import row_digest
 from rollbook.ingest.payloads import accepted, rejects
+from rollbook.operators.grouping import stack
 from rollbook.operators.sizing import spread
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract
-from rollbook.sources.schemas import ROSTER_TABLES
+from rollbook.sources.schemas import ROSTER_TABLES, TABLES
 from rollbook.storage.scratch import materialize
 from rollbook.storage.tables import Store, open_store
 
 # Calls take effect in the order in which they were sent, not in which they arrived.
 CALL_ORDER = ["sent_at", "call_id"]
 
+# Loaded sessions may hold the ids of loaded descriptors, and so are outdated together with them.
+_ALSO_BASED_ON = {"school_sessions": ("descriptors",)}
+
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -52,7 +60,7 @@ class Load:
         return self.judge(extract, spread(self.calls(extract["api_calls"]), "call_id"))
 
     def preview(self, extract: Extract) -> Extract:
-        """The extract as it would be after this load. Nothing is written."""
+        """The extract as it would be after this load. Nothing is published."""
         table = self.apply(extract[self.table], accepted(self.payloads(extract)))
         return extract.replacing(**{self.table: table})
 
@@ -61,21 +69,43 @@ class Load:
         payloads = self.payloads(extract).withColumn(
             "body", F.expr("if(reason IS NULL, NULL, body)")
         )
-        payloads = materialize(payloads, "payloads")
+        payloads, basis = concurrently(
+            lambda: materialize(payloads, "payloads"), lambda: _basis(extract, self.table)
+        )
+        loaded = self.apply(extract[self.table], accepted(payloads))
         table, _ = concurrently(
-            lambda: store[self.table].publish(self.apply(extract[self.table], accepted(payloads))),
+            lambda: store[self.table].publish(loaded, label=basis),
             lambda: store[self.quarantine].publish(rejects(payloads)),
         )
         return table.read()
 
 
 def with_loaded_tables(extract: Extract, store: Store) -> Extract:
-    """The extract with every table replaced that an earlier load has published in `store`."""
-    versions = {table: store[table].current() for table in ROSTER_TABLES}
-    return extract.replacing(**{table: found.read() for table, found in versions.items() if found})
+    """The extract with each table replaced by the copy that loads have published in `store`.
+
+    A copy only stands in for the rows that it was made from. If the extract has other rows now, it
+    is taken to be newer than the copy and is used instead, with a warning.
+    """
+
+    def load(table: str) -> DataFrame:
+        copy = store[table].current() if table in ROSTER_TABLES else None
+        if copy and copy.label == _basis(extract, table):
+            return copy.read().select(*TABLES[table])
+        if copy:
+            logger.warning("the extract's %s changed after the last load; load it again", table)
+        return extract[table]
+
+    return Extract(load, extract.original)
 
 
 def run_load(load: Load, spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
     """Run `load` on the extract in `source_dir`, going on from earlier loads in `output_dir`."""
     store = open_store(spark, output_dir)
     return load.run(with_loaded_tables(read_extract(spark, source_dir), store), store)
+
+
+def _basis(extract: Extract, table: str) -> str:
+    """A digest of the extracted rows behind a loaded copy of `table`, whatever their order."""
+    sources = (extract.original[name] for name in (table, *_ALSO_BASED_ON.get(table, ())))
+    digests = stack(rows.select(row_digest(rows).alias("digest")) for rows in sources)
+    return str(digests.agg(F.sum(F.col("digest").cast("decimal(38, 0)"))).first()[0])

@@ -1,12 +1,13 @@
 """Reading JSON payloads strictly against a declared list of fields.
 
 Spark's JSON reader is too forgiving to judge a payload: it turns numbers into strings and
-ignores whatever follows the first value. Bodies are therefore parsed into variants, which keep
-the JSON type of every leaf.
+ignores whatever follows the first value. The declared leaves are therefore read as variants, which
+keep their JSON type. Other fields are skipped, and of a repeated key the last value counts.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -22,6 +23,8 @@ BAD_FIELD = "bad_field"
 PLACEHOLDER = "placeholder"
 UNKNOWN_REFERENCE = "unknown_reference"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -48,7 +51,7 @@ class Field:
         return filled if self.required else filled | F.isnull(F.expr(self._get("string")))
 
     def _get(self, data_type: str) -> str:
-        return f"try_variant_get(payload, '$.{self.path}', '{data_type}')"
+        return f"try_variant_get(payload.{self.path}, '$', '{data_type}')"
 
     def _is(self, json_type: str) -> Column:
         return F.expr(f"schema_of_variant({self._get('variant')}) = '{json_type}'")
@@ -59,7 +62,7 @@ def read_payloads(calls: DataFrame, fields: Sequence[Field]) -> DataFrame:
     acceptable = F.array(*(field.is_acceptable() for field in fields))
     reason = F.when(F.isnull("payload"), MALFORMED).when(~F.array_min(acceptable), BAD_FIELD)
     return (
-        _with_payload(calls)
+        _with_payload(calls, fields)
         .withColumns({field.column: field.value() for field in fields})
         .withColumn("reason", _computed_once(reason))
         .drop("payload")
@@ -82,20 +85,27 @@ def rejects(payloads: DataFrame) -> DataFrame:
     return refused.select("call_id", "resource_name", "client_key", "reason", "body").distinct()
 
 
-def _with_payload(calls: DataFrame) -> DataFrame:
-    """Add `payload`: the parsed body if it is exactly one JSON object, else null.
+def _with_payload(calls: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add `payload`: the declared `fields` of the body if it is exactly one JSON object, else null.
 
-    The body is parsed as the first element of a list whose second is the body's own hash. That
-    hash is only reached if the body is one whole value. An object that repeats a key is ambiguous
-    and does not pass.
+    The body is tried as the first element of a list whose second is the body's own hash. That hash
+    is only reached if the body is one whole value.
     """
-    framed = "try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))"
-    is_one_object = (
-        r"body RLIKE '^\\s*\\{' AND try_variant_get(framed, '$[1]', 'bigint') = xxhash64(body)"
-    )
-    return calls.withColumn("framed", _computed_once(F.expr(framed))).selectExpr(
-        *calls.columns, f"if({is_one_object}, try_variant_get(framed, '$[0]'), NULL) AS payload"
-    )
+    digest = F.xxhash64("body").cast("string")
+    framed = F.from_json(F.format_string("[%s,%s]", "body", digest), "array<string>", _STRICT_JSON)
+    is_one_object = F.col("body").rlike(r"^\s*\{") & (F.get(framed, 1) == digest)
+    payload = F.from_json("body", _schema([field.path for field in fields]), _STRICT_JSON)
+    return calls.withColumn("payload", _computed_once(F.when(is_one_object, payload)))
+
+
+def _schema(paths: Sequence[str]) -> str:
+    """The type that has a variant at each of the dotted `paths`."""
+    if not any(paths):
+        return "variant"
+    below = defaultdict(list)
+    for name, _, rest in (path.partition(".") for path in paths):
+        below[name].append(rest)
+    return f"struct<{', '.join(f'{name}: {_schema(rests)}' for name, rests in below.items())}>"
 
 
 def _computed_once(value: Column) -> Column:

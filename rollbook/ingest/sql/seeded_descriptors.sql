@@ -2,7 +2,7 @@
 -- Any unused id will do for a new code, so the job's ids may differ from these.
 SELECT *, 'stored' AS origin FROM descriptors
 UNION ALL
-SELECT (SELECT max(descriptor_id) FROM descriptors) + call_id,
+SELECT (SELECT max(descriptor_id) FROM descriptors) + (1::BIGINT << 60) + call_id,
        namespace, code_value, short_description, description, 'inserted'
 FROM descriptor_payloads
 ANTI JOIN descriptors USING (namespace, code_value)

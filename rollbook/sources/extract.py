@@ -16,16 +16,20 @@ from rollbook.sources.schemas import TABLES
 class Extract:
     """The source tables by name. `load` is asked for a table when it is first used."""
 
-    def __init__(self, load: Callable[[str], DataFrame]) -> None:
+    def __init__(self, load: Callable[[str], DataFrame], original: Extract | None = None) -> None:
         self._load = cache(load)
+        self.original = original or self
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._load(table)
 
     def replacing(self, **tables: DataFrame) -> Extract:
-        """This extract with some tables swapped, for example for those that a load wrote."""
+        """This extract with some tables swapped, for example for those that a load wrote.
+
+        The tables as they were extracted remain in `original`.
+        """
         swapped = {name: rows.select(*TABLES[name]) for name, rows in tables.items()}
-        return Extract(lambda name: swapped[name] if name in swapped else self[name])
+        return Extract(lambda name: swapped[name] if name in swapped else self[name], self.original)
 
     @cached_property
     def crosswalk(self) -> Crosswalk:

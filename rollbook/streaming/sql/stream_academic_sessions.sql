@@ -1,4 +1,4 @@
 -- uses: posted_academic_sessions
-SELECT sourcedId, schoolYear, type, title, startDate, endDate, dateLastModified
+SELECT DISTINCT sourcedId, schoolYear, type, title, startDate, endDate, dateLastModified
 FROM posted_academic_sessions
 WHERE parent IS NOT NULL

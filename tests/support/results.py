@@ -34,6 +34,15 @@ def by_key(rows, key, column):
     return dict(pairs)
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def tables_read(rows):
+    """The names of the source tables that a DataFrame scans."""
+    return {Path(file).parent.stem for file in rows.inputFiles()}
+
+
 def bag(rows):
     """Dict rows as a multiset, for comparing results whose order does not matter."""
     return Counter(map(_frozen, rows))

@@ -156,6 +156,12 @@ def write_source(folder, rows):
     return str(folder)
 
 
+def rewrite_table(folder, table, change):
+    """Replace the content of each file of a table, in place, by what `change` makes of it."""
+    for file in (Path(folder) / f"{table}.parquet").iterdir():
+        pq.write_table(change(pq.read_table(file)), file)
+
+
 def read_source(folder, table):
     """The rows of one table of an extract, in the form that `write_source` takes."""
     return [(table, row) for row in pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()]
