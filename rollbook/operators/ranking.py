@@ -9,11 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import lookup
 from rollbook.storage.scratch import materialize
 
 # Values that differ only in this many low bits are counted in one task.
 _BAND_BITS = 17
 
+_STRIDE = 1 << 16
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], keep: Sequence[str] = ()
@@ -58,29 +61,47 @@ def number_groups(
     return NumberedGroups(number_rows(rows, [group, *order], keep and [group, *keep]), group)
 
 
+def rows_between(
+    ranges: DataFrame, numbered: DataFrame, chunk_bits: int, on: Sequence[str] = ()
+) -> DataFrame:
+    """Each of the `ranges` with every row whose `position` lies from its `first` to its `last`.
+
+    The two meet in an equi-join on chunks of 2 ** `chunk_bits` positions, and on the columns `on`.
+    """
+    low, high = (f"shiftright({end}, {chunk_bits})" for end in ("first", "last"))
+    # A huge range is unfolded in two steps, so that no list of chunks is longer than one stride.
+    strides = F.expr(f"explode(sequence({low}, {high}, {_STRIDE}))")
+    steps = F.expr(f"explode(sequence(chunk, least(chunk + {_STRIDE - 1}, {high})))")
+    chunks = ranges.where("first <= last").withColumn("chunk", strides).withColumn("chunk", steps)
+    rows = numbered.withColumn("chunk", F.shiftright("position", chunk_bits))
+    paired = lookup(materialize(chunks, "chunks"), rows, [*on, "chunk"])
+    return paired.where("position BETWEEN first AND last").drop("chunk")
+
+
 def count_greater(rows: DataFrame, probes: DataFrame, group: str, value: str) -> DataFrame:
     """For each distinct (`group`, `value`) of `probes`, the number of `rows` above it: `greater`.
 
-    Rows and probes are never paired. Whole-number values are cut into bands, and the answer is
-    the sum of two running totals: of the higher bands, and of the higher values in the band.
+    Rows and probes are never paired. Whole-number values are cut into bands, and the answer is the
+    sum of two running totals: of the higher values in the band, and of the higher bands. The latter
+    sees one row per band, however many rows and probes there are.
     """
-    band = f"shiftright({value}, {_BAND_BITS})"
-    levels = f"stack(2, NULL, {band}, {band}, {value}) AS (band, step)"
-    tallies = (
-        rows.selectExpr(group, levels, "bigint(NULL) AS probe", "1 AS weight")
-        .unionByName(probes.selectExpr(group, levels, f"{value} AS probe", "0 AS weight"))
-        .groupBy(group, "band", "step", "probe")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    # A probe sorts before the rows of its own step, which therefore are not counted.
-    from_the_top = Window.partitionBy("band", group).orderBy(
-        F.desc("step"), F.asc_nulls_last("probe")
+    tallies = materialize(
+        rows.selectExpr(group, value, "1 AS weight")
+        .unionByName(probes.selectExpr(group, value, "0 AS weight"))
+        .groupBy(group, F.shiftright(value, _BAND_BITS).alias("band"), value)
+        .agg(F.sum("weight").alias("weight"), F.expr("min(weight) = 0 AS is_probed")),
+        "tallies",
     )
-    return (
-        tallies.withColumn("above", F.sum("weight").over(from_the_top))
-        .where("probe IS NOT NULL")
-        .groupBy(group, F.col("probe").alias(value))
-        .agg(F.sum("above").alias("greater"))
+
+    def weight_above(step: str, *within: str) -> Column:
+        downwards = Window.partitionBy(*within).orderBy(F.desc(step))
+        return F.sum("weight").over(downwards) - F.col("weight")
+
+    bands = tallies.groupBy(group, "band").agg(F.sum("weight").alias("weight"))
+    above_band = bands.select(group, "band", weight_above("band", group).alias("above_band"))
+    in_band = tallies.withColumn("in_band", weight_above(value, group, "band")).where("is_probed")
+    return lookup(in_band, above_band, [group, "band"]).selectExpr(
+        group, value, "above_band + in_band AS greater"
     )
 
 

@@ -10,6 +10,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Spark reads at least this much per task, and an entity is worth a task far below that.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTHWHILE_TASK_BYTES = 48 << 10
+# So much stored input grows to what one task can sort in memory.
+_SORT_TASK_BYTES = 16 << 20
+_UNKNOWN_BYTES = 1 << 60
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -39,6 +42,14 @@ def task_slots(rows: DataFrame) -> int:
     return max(cores(rows), int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def sort_tasks(rows: DataFrame) -> int:
+    """Among how many tasks to sort `rows`. The number grows with the input."""
+    size = input_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return task_slots(rows)
+    return max(1, min(cores(rows), size // _WORTHWHILE_TASK_BYTES), size // _SORT_TASK_BYTES)
+
+
 def fills_all_cores(rows: DataFrame) -> bool:
     """Whether the input is so large that reading it keeps most cores busy."""
     return 2 * (1 + input_bytes(rows) // _SMALLEST_SPLIT_BYTES) > cores(rows)
