@@ -9,6 +9,7 @@ from rollbook.entities.catalog import ENROLLMENTS
 from rollbook.functions.documents import provenance
 from rollbook.functions.ids import class_id, enrollment_id, hashed, user_id
 from rollbook.functions.links import link
+from rollbook.operators.id_order import sort_by_id
 from rollbook.operators.joins import lookup
 from rollbook.operators.sizing import spread
 from rollbook.sources.extract import Extract
@@ -50,11 +51,17 @@ def build_enrollments(extract: Extract, repair_links: bool = False) -> DataFrame
     return with_links(enrollment_facts(seats(extract)), repair_links=repair_links)
 
 
+def ordered_enrollments(extract: Extract, repair_links: bool = False) -> DataFrame:
+    """The same rows in id order. They are sorted as seats, which are a fifth of the size."""
+    ordered = sort_by_id(seats(extract).withColumn("sourcedId", enrollment_id()))
+    return with_links(enrollment_facts(ordered), repair_links=repair_links)
+
+
 def enrollment_facts(taken: DataFrame, *extra: str) -> DataFrame:
     """The plain entity columns of the seats in `taken`, the keys of their links, and `extra`."""
     is_staff = F.col("person_type") == "staff"
     return taken.select(
-        enrollment_id().alias("sourcedId"),
+        "sourcedId" if "sourcedId" in taken.columns else enrollment_id().alias("sourcedId"),
         F.col("last_modified_date").alias("dateLastModified"),
         class_role().alias("role"),
         F.expr("string(begin_date) AS beginDate"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +14,14 @@ from rollbook.entities.catalog import COLLECTIONS, ENTITIES, SUBSETS, Entity
 from rollbook.entities.classes import build_classes
 from rollbook.entities.courses import build_courses
 from rollbook.entities.demographics import build_demographics
-from rollbook.entities.enrollments import build_enrollments
+from rollbook.entities.enrollments import build_enrollments, ordered_enrollments
 from rollbook.entities.orgs import build_orgs
 from rollbook.entities.users import build_users
 from rollbook.operators.grouping import stack
+from rollbook.operators.id_order import sort_by_id
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract
-from rollbook.storage.tables import Store
+from rollbook.storage.tables import Store, open_store
 
 _BUILDERS = {
     "academicSessions": build_academic_sessions,
@@ -32,15 +33,36 @@ _BUILDERS = {
     "users": build_users,
 }
 
+_CODES = ("descriptors", "descriptor_mappings")
+
+# The source tables that each entity is built from.
+SOURCE_TABLES = {
+    "academicSessions": (*_CODES, "education_orgs", "school_sessions", "calendar_dates"),
+    "classes": ("education_orgs", "course_offerings", "sections"),
+    "courses": ("education_orgs", "course_catalog", "course_offerings"),
+    "demographics": (*_CODES, "people", "person_records"),
+    "enrollments": ("sections", "people", "section_associations"),
+    "orgs": ("education_orgs",),
+    "users": (*_CODES, "education_orgs", "people", "person_records", "section_associations"),
+}
+
 # The entities that have a link which leads nowhere unless it is repaired.
 REPAIRABLE = ("classes", "enrollments", "orgs")
 
 
 class Roster:
-    """The twelve collections by name. `load` is asked for an entity when it is first used."""
+    """The twelve collections by name. `load` is asked for an entity when it is first used.
+
+    `load_ordered` may give an entity's rows in id order more cheaply than by sorting all columns.
+    """
 
-    def __init__(self, load: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        load_ordered: Mapping[str, Callable[[], DataFrame]] | None = None,
+    ) -> None:
         self._load = cache(load)
+        self._load_ordered = load_ordered or {}
 
     @classmethod
     def live(cls, extract: Extract, repair_links: bool = False) -> Roster:
@@ -48,7 +70,8 @@ class Roster:
         builders = dict(_BUILDERS)
         for name in REPAIRABLE:
             builders[name] = partial(builders[name], repair_links=repair_links)
-        return cls(lambda name: builders[name](extract))
+        ordered = {"enrollments": partial(ordered_enrollments, extract, repair_links)}
+        return cls(lambda name: builders[name](extract), ordered)
 
     @classmethod
     def published(cls, store: Store) -> Roster:
@@ -60,6 +83,11 @@ class Roster:
         rows = self._load(collection.entity.name)
         return rows if name in ENTITIES else rows.where(collection.condition)
 
+    def in_id_order(self, entity: str) -> DataFrame:
+        """The rows of `entity` as `sort_by_id` arranges them."""
+        shortcut = self._load_ordered.get(entity)
+        return shortcut() if shortcut else sort_by_id(self[entity])
+
     def create_views(self, names: Iterable[str] = COLLECTIONS) -> None:
         """Make collections readable by name in Spark SQL, with the fields a listing shows."""
         for name in names:
@@ -85,6 +113,13 @@ def live_roster(spark: SparkSession, source_dir: str) -> Roster:
     return Roster.live(read_extract(spark, source_dir))
 
 
+def open_roster(spark: SparkSession, source_dir: str, published_dir: str | None) -> Roster:
+    """The roster that is published in `published_dir`; without one, that of the extract."""
+    if published_dir:
+        return Roster.published(open_store(spark, published_dir))
+    return live_roster(spark, source_dir)
+
+
 def memberships(entity: Entity) -> Column:
     """A `collection` column that repeats an entity row for each collection that holds it.
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.concurrency import map_concurrently
 from rollbook.entities.catalog import ENTITIES
-from rollbook.entities.roster import Roster, live_roster
+from rollbook.entities.roster import SOURCE_TABLES, Roster, live_roster
 from rollbook.operators.grouping import stack, with_every_label
 from rollbook.sources.parquet import check_schemas
 from rollbook.storage.tables import Store, Version, open_store
@@ -19,8 +20,14 @@ from rollbook.storage.tables import Store, Version, open_store
 logger = logging.getLogger(__name__)
 
 
-def refresh_entity(roster: Roster, store: Store, entity: str, run_id: str | None = None) -> Version:
-    """Replace one entity's snapshot.
+def refresh_entity(
+    roster: Roster,
+    store: Store,
+    entity: str,
+    run_id: str | None = None,
+    as_of: datetime | None = None,
+) -> Version:
+    """Replace one entity's snapshot. `as_of` records when the roster's source was taken.
 
     A scheduler that retries under the same `run_id` pays only for what is missing: a snapshot
     which that run has published is kept, and one which it has staged is committed.
@@ -32,18 +39,28 @@ def refresh_entity(roster: Roster, store: Store, entity: str, run_id: str | None
             return current
         if pending and pending.label == run_id:
             return table.commit(pending)
-    return table.publish(roster[entity], label=run_id)
+    return table.publish(roster.in_id_order(entity), label=run_id, as_of=as_of)
 
 
 def refresh(
-    roster: Roster, store: Store, entities: Iterable[str] = ENTITIES, run_id: str | None = None
+    roster: Roster,
+    store: Store,
+    entities: Iterable[str] = ENTITIES,
+    run_id: str | None = None,
+    as_of: datetime | None = None,
+    source_dir: str | None = None,
 ) -> dict[str, Version]:
-    """Refresh `entities` side by side. If one fails, the others are still published."""
+    """Refresh `entities` side by side. If one fails, the others are still published.
+
+    Given the roster's `source_dir`, each entity first checks the schemas of its own tables there.
+    """
 
     def timed_refresh(entity: str) -> Version:
         started = time.monotonic()
         try:
-            version = refresh_entity(roster, store, entity, run_id)
+            if source_dir:
+                check_schemas(store.folder.spark, source_dir, SOURCE_TABLES[entity])
+            version = refresh_entity(roster, store, entity, run_id, as_of)
         except Exception:
             logger.exception("refreshing %s failed; its last snapshot stays in place", entity)
             raise
@@ -72,11 +89,11 @@ def refresh_full(
     output_dir: str | None = None,
     entities: Iterable[str] = ENTITIES,
     run_id: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Rebuild and publish the entity snapshots, and describe them as they read back."""
-    check_schemas(spark, source_dir)
-    roster = live_roster(spark, source_dir)
-    versions = refresh(roster, open_store(spark, output_dir), entities, run_id)
+    roster, store = live_roster(spark, source_dir), open_store(spark, output_dir)
+    versions = refresh(roster, store, entities, run_id, as_of, source_dir)
     published = stack(
         version.read().selectExpr(f"'{entity}' AS entity", "sourcedId", "dateLastModified")
         for entity, version in versions.items()
@@ -124,5 +141,5 @@ def users(spark: SparkSession, source_dir: str, output_dir: str | None = None) -
 def _publish(
     entity: str, spark: SparkSession, source_dir: str, output_dir: str | None
 ) -> DataFrame:
-    roster = live_roster(spark, source_dir)
-    return refresh_entity(roster, open_store(spark, output_dir), entity).read()
+    roster, store = live_roster(spark, source_dir), open_store(spark, output_dir)
+    return refresh(roster, store, [entity], source_dir=source_dir)[entity].read()

@@ -20,7 +20,7 @@ def interrupted_refresh(old: Roster, new: Roster, store: Store, entity: str) ->
     """
     refresh_entity(old, store, entity)
     run_id = uuid.uuid4().hex
-    store[entity].stage(new[entity], label=run_id)
+    store[entity].stage(new.in_id_order(entity), label=run_id)
     stopped = store[entity].read()
 
     refresh_entity(new, store, entity, run_id)
@@ -33,12 +33,12 @@ def interrupted_refresh(old: Roster, new: Roster, store: Store, entity: str) ->
 def refresh_staged_swap(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Swap in the posted sessions through staging, and show each read on the way."""
+    """Swap in the posted sessions through staging, in `drill/`, and show each read on the way."""
     extract = read_extract(spark, source_dir)
     reads = interrupted_refresh(
         Roster.live(extract),
         Roster.live(SESSIONS.preview(extract)),
-        open_store(spark, output_dir),
+        open_store(spark, output_dir).area("drill"),
         "academicSessions",
     )
     return reads.drop("status", "parent", "metadata")

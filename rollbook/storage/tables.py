@@ -45,6 +45,7 @@ class Version:
 
     `label` lets a job recognize its own work, for example by a run id. `builds_on` lists the
     earlier versions that this one adds to, and is empty if it holds the whole table.
+    `refreshed_at` is when it was written, and `as_of` when its source was taken, if that is known.
     """
 
     table_folder: Folder
@@ -53,6 +54,7 @@ class Version:
     refreshed_at: datetime = field(default_factory=utc_now)
     label: str | None = None
     builds_on: Sequence[str] = ()
+    as_of: datetime | None = None
 
     @property
     def path(self) -> str:
@@ -147,6 +149,7 @@ class Table:
             "refreshed_at": version.refreshed_at.isoformat(),
             "label": version.label,
             "builds_on": version.builds_on,
+            "as_of": version.as_of and version.as_of.isoformat(),
             "schema": version.schema.jsonValue(),
         }
         self.folder.write_text(version.name + _STAGED, json.dumps(manifest))
@@ -161,6 +164,7 @@ class Table:
             datetime.fromisoformat(manifest["refreshed_at"]),
             manifest["label"],
             tuple(manifest["builds_on"]),
+            manifest.get("as_of") and datetime.fromisoformat(manifest["as_of"]),
         )
 
 
@@ -173,6 +177,10 @@ class Store:
     def __getitem__(self, name: str) -> Table:
         return Table(self.folder / name)
 
+    def area(self, name: str) -> Store:
+        """An output area within this one, whose tables replace none of those outside it."""
+        return Store(self.folder / name)
+
 
 def open_store(spark: SparkSession, output_dir: str | None = None) -> Store:
     """The output area at `output_dir`; without one, a scratch area for a trial run."""
