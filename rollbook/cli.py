@@ -9,6 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -20,11 +21,11 @@ from rollbook.functions.documents import document
 from rollbook.ingest.load import with_loaded_tables
 from rollbook.ingest.quarantine import LOADS
 from rollbook.ingest.seeds import with_default_crosswalk
-from rollbook.jobs import all_jobs, writes_output
+from rollbook.jobs import all_jobs, takes
 from rollbook.plans.install import install
 from rollbook.plans.refresh import refresh
 from rollbook.requests.query import Request, RequestError, get_one, page
-from rollbook.requests.replay import replay, response_differences
+from rollbook.requests.replay import response_differences
 from rollbook.session import build_session
 from rollbook.sources.jdbc import Database
 from rollbook.sources.json_lines import read_payload_files
@@ -83,14 +84,14 @@ def _load(args: Namespace) -> None:
 def _refresh(args: Namespace) -> None:
     """Rebuild entities and replace their snapshots."""
     spark = _session(args)
-    check_schemas(spark, args.source)
     store = open_store(spark, args.output)
     extract = read_extract(spark, args.source)
     if args.with_loads:
         extract = with_loaded_tables(extract, store)
     if args.standard_codes:
         extract = with_default_crosswalk(extract)
-    refresh(Roster.live(extract, args.repair_links), store, args.entity or ENTITIES, args.run_id)
+    roster = Roster.live(extract, args.repair_links)
+    refresh(roster, store, args.entity or ENTITIES, args.run_id, args.as_of, args.source)
 
 
 def _query(args: Namespace) -> None:
@@ -108,15 +109,19 @@ def _compare(args: Namespace) -> None:
     spark = _session(args)
     calls = read_extract(spark, args.source)["api_calls"]
     before, after = open_store(spark, args.baseline), open_store(spark, args.output)
-    replays = (replay(Roster.published(store), calls) for store in (before, after))
-    after["results/response_differences"].publish(response_differences(*replays)).read().show()
+    differences = response_differences(Roster.published(before), Roster.published(after), calls)
+    after["results/response_differences"].publish(differences).read().show()
 
 
 def _run(args: Namespace) -> None:
     """Run any job. With an output area, its result is published there as results/<job>."""
     spark = _session(args)
     job = all_jobs()[args.job]
-    result = job(spark, args.source, args.output) if writes_output(job) else job(spark, args.source)
+    if args.published and not takes(job, "published_dir"):
+        sys.exit(f"{args.job} does not read a published roster")
+    folders = {"output_dir": args.output, "published_dir": args.published}
+    options = {name: folder for name, folder in folders.items() if takes(job, name)}
+    result = job(spark, args.source, **options)
     if args.output:
         result = open_store(spark, args.output)[f"results/{args.job}"].publish(result).read()
     result.show()
@@ -161,6 +166,7 @@ def _parser() -> ArgumentParser:
     option = command(_refresh, "source", "output")
     option("--entity", action="append", choices=ENTITIES, help="repeatable; by default all")
     option("--run-id", help="a retry under the same id skips what is already done")
+    option("--as-of", type=datetime.fromisoformat, help="when the extract was taken, in UTC")
     option("--repair-links", action="store_true", help="re-key the links that would dangle")
     option("--standard-codes", action="store_true", help="fill gaps from the default crosswalk")
     option("--with-loads", action="store_true", help="prefer the tables that loads have written")
@@ -177,6 +183,7 @@ def _parser() -> ArgumentParser:
     option = command(_run, "source")
     option("job", choices=all_jobs(), metavar="job")
     option("--output", help=_FOLDERS["output"])
+    option("--published", help="read the roster from this output area instead of building it")
 
     option = command(_locate, "output")
     option("table", help="such as users or json/users")

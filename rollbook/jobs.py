@@ -35,9 +35,9 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
-def writes_output(job: Job) -> bool:
-    """Whether `job` publishes tables, and so takes an `output_dir`."""
-    return "output_dir" in inspect.signature(job).parameters
+def takes(job: Job, parameter: str) -> bool:
+    """Whether `job` has that parameter, such as `output_dir` if it publishes tables."""
+    return parameter in inspect.signature(job).parameters
 
 
 def _is_job(member: object) -> bool:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.entities.catalog import Entity
-from rollbook.entities.roster import Roster, memberships
+from rollbook.entities.roster import Roster, memberships, open_roster
 from rollbook.functions.documents import document
 from rollbook.functions.text import strict_instant
+from rollbook.operators.id_order import bucket_ids
 from rollbook.operators.joins import lookup
-from rollbook.operators.ranking import count_greater, number_groups
+from rollbook.operators.ranking import count_greater
 from rollbook.requests import log, syntax
 from rollbook.sources.parquet import read_extract
 from rollbook.storage.scratch import materialize
@@ -50,7 +51,8 @@ def answer_lookups(roster: Roster, calls: DataFrame) -> DataFrame:
 def answer_page_requests(roster: Roster, calls: DataFrame) -> DataFrame:
     """For each logged request without filter or sort: the size and the end ids of its page.
 
-    Every collection is numbered once. A page's ends are then two positions to look up.
+    The ids are counted by prefix, which tells in which bucket each end of a page lies. Only those
+    buckets are sorted.
     """
     plain = calls.where("q_filter IS NULL AND q_sort IS NULL")
     plain = plain.where(log.is_count("q_limit") & log.is_count("q_offset"))
@@ -58,20 +60,24 @@ def answer_page_requests(roster: Roster, calls: DataFrame) -> DataFrame:
     requests = log.logged_listings(plain.withColumns(paging), *paging)
 
     ids = roster.across_collections("sourcedId").withColumnRenamed("collection", "resource_name")
-    numbered = number_groups(materialize(ids, "ids"), "resource_name", ["sourcedId"])
-    # The extents have one row per collection.
-    pages = (
-        requests.join(F.broadcast(numbered.extents()), "resource_name", "left")
-        .selectExpr("*", "coalesce(group_size, 0) AS total_count")
-        .selectExpr("*", "greatest(0, least(page_limit, total_count - page_offset)) AS row_count")
+    buckets = bucket_ids(materialize(ids, "ids"), "resource_name")
+    pages = materialize(
+        lookup(requests, buckets.totals(), ["resource_name"], "left")
+        .fillna({"total_count": 0})
+        .selectExpr("*", "greatest(0, least(page_limit, total_count - page_offset)) AS row_count"),
+        "pages",
     )
-    rows_before = {"first_id": "page_offset", "last_id": "page_offset + row_count - 1"}
-    for end, skipped in rows_before.items():
-        position = f"group_start + if(descending, total_count - 1 - ({skipped}), {skipped})"
-        pages = pages.withColumn("position", F.expr(f"if(row_count > 0, {position}, NULL)"))
-        at_position = numbered.rows.selectExpr("position", f"sourcedId AS {end}")
-        pages = lookup(pages, at_position, ["position"], "left")
-    return pages.select(
+    ends = (
+        pages.where("row_count > 0")
+        .selectExpr("*", "posexplode(array(page_offset, page_offset + row_count - 1)) AS (end, n)")
+        .withColumn("position", F.expr("if(descending, total_count - 1 - n, n)"))
+        .select("call_id", "resource_name", "end", "position")
+    )
+    found = buckets.ids_at(ends).groupBy("call_id")
+    end_ids = found.agg(
+        F.expr("min_by(sourcedId, end) AS first_id"), F.expr("max_by(sourcedId, end) AS last_id")
+    )
+    return pages.join(end_ids, "call_id", "left").select(
         "call_id", "resource_name", "total_count", "row_count", "first_id", "last_id"
     )
 
@@ -95,22 +101,28 @@ def size_delta_requests(roster: Roster, calls: DataFrame) -> DataFrame:
     )
 
 
-def get_one_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+def get_one_batch(
+    spark: SparkSession, source_dir: str, published_dir: str | None = None
+) -> DataFrame:
     """Answer all logged lookups of a single record."""
-    extract = read_extract(spark, source_dir)
-    return answer_lookups(Roster.live(extract), extract["api_calls"])
+    calls = read_extract(spark, source_dir)["api_calls"]
+    return answer_lookups(open_roster(spark, source_dir, published_dir), calls)
 
 
-def page_request_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+def page_request_batch(
+    spark: SparkSession, source_dir: str, published_dir: str | None = None
+) -> DataFrame:
     """Answer all logged page requests of clients that walk through whole collections."""
-    extract = read_extract(spark, source_dir)
-    return answer_page_requests(Roster.live(extract), extract["api_calls"])
+    calls = read_extract(spark, source_dir)["api_calls"]
+    return answer_page_requests(open_roster(spark, source_dir, published_dir), calls)
 
 
-def delta_request_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def delta_request_counts(
+    spark: SparkSession, source_dir: str, published_dir: str | None = None
+) -> DataFrame:
     """Count for every logged delta sync the rows that changed since the client's own time."""
-    extract = read_extract(spark, source_dir)
-    return size_delta_requests(Roster.live(extract), extract["api_calls"])
+    calls = read_extract(spark, source_dir)["api_calls"]
+    return size_delta_requests(open_roster(spark, source_dir, published_dir), calls)
 
 
 def _tick(column: str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.entities.catalog import COLLECTIONS, FULL_SCOPE, Entity
 from rollbook.entities.roster import Roster
-from rollbook.functions.text import INSTANT_PATTERN, is_pattern
+from rollbook.functions.text import DATE_PATTERN, INSTANT_PATTERN, is_pattern
 from rollbook.operators.ranking import number_rows
 from rollbook.requests import syntax
 
@@ -98,6 +99,21 @@ def get_one(
     return roster[collection].where(F.col("sourcedId") == sourced_id).limit(1)
 
 
+def implied_on_dates(request: Request, date_columns: Mapping[str, str]) -> Column:
+    """What the request's filter implies for the source's `date_columns`, given by published field.
+
+    Entities show dates as text, and a comparison of that text cannot reach the source's files.
+    """
+
+    def on_date(field: str, comparison: str, value: str) -> Column:
+        is_date = re.fullmatch(DATE_PATTERN, value) and _is_instant(value)
+        if field not in date_columns or comparison == "~" or not is_date:
+            return F.lit(True)
+        return _COMPARISONS[comparison](F.col(date_columns[field]), F.lit(value).cast("date"))
+
+    return _joined(_entity(request.collection, request.scopes), request.filter, on_date)
+
+
 def _entity(collection: str, scopes: str) -> Entity:
     if collection not in COLLECTIONS:
         raise RequestError(syntax.NOT_FOUND, f"there is no collection {collection!r}")
@@ -109,6 +125,11 @@ def _entity(collection: str, scopes: str) -> Entity:
 
 def _condition(entity: Entity, text: str) -> Column:
     """The filter as a Spark condition. Values only ever become literals, never query text."""
+    return _joined(entity, text, _comparison)
+
+
+def _joined(entity: Entity, text: str, translate: Callable[[str, str, str], Column]) -> Column:
+    """The filter's clauses, each translated from (field, operator, value), joined as it says."""
     if not text:
         return F.lit(True)
     if syntax.AND in text and syntax.OR in text:
@@ -116,7 +137,7 @@ def _condition(entity: Entity, text: str) -> Column:
     joiner = syntax.OR if syntax.OR in text else syntax.AND
     combine = operator.or_ if joiner == syntax.OR else operator.and_
     clauses = [_clause(entity, piece) for piece in text.split(joiner)]
-    return reduce(combine, (_comparison(*clause) for clause in clauses))
+    return reduce(combine, (translate(*clause) for clause in clauses))
 
 
 def _clause(entity: Entity, text: str) -> tuple[str, str, str]:

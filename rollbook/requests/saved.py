@@ -1,21 +1,25 @@
-"""Standing requests that are answered straight from the source, without a published snapshot."""
+"""Standing requests, answered from the roster in `published_dir` or else from the source."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.entities.catalog import SUBSETS
-from rollbook.entities.roster import live_roster
+from rollbook.entities.roster import Roster, open_roster
+from rollbook.entities.users import student_users
 from rollbook.operators.grouping import stack
-from rollbook.requests.query import Request, page, search
+from rollbook.requests.query import Request, implied_on_dates, page, search
+from rollbook.sources.parquet import read_extract
 
 # The column that names a row to people, for each entity that has subsets.
 _LABELS = {"academicSessions": "title", "orgs": "name", "users": "identifier"}
 
 
-def subset_views(spark: SparkSession, source_dir: str) -> DataFrame:
+def subset_views(
+    spark: SparkSession, source_dir: str, published_dir: str | None = None
+) -> DataFrame:
     """Make the five subsets readable by name in Spark SQL, and list what each one holds."""
-    live_roster(spark, source_dir).create_views(SUBSETS)
+    open_roster(spark, source_dir, published_dir).create_views(SUBSETS)
     return stack(
         spark.table(name).selectExpr(
             f"'{name}' AS collection",
@@ -27,7 +31,9 @@ def subset_views(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def query_students(spark: SparkSession, source_dir: str) -> DataFrame:
+def query_students(
+    spark: SparkSession, source_dir: str, published_dir: str | None = None
+) -> DataFrame:
     """Page through the recently changed students of the second half of the alphabet."""
     request = Request(
         "students",
@@ -36,7 +42,9 @@ def query_students(spark: SparkSession, source_dir: str) -> DataFrame:
         sort="familyName,givenName",
         offset=25,
     )
-    return page(live_roster(spark, source_dir), request)
+    if published_dir:
+        return page(open_roster(spark, source_dir, published_dir), request)
+    return page(Roster(lambda _: student_users(read_extract(spark, source_dir))), request)
 
 
 def page_sort_desc(
@@ -44,10 +52,11 @@ def page_sort_desc(
     source_dir: str,
     sort: str = "title, shoeSize, location",
     order_by: str = "DESC",
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Fetch the first page of classes in a client's order; unknown sort fields are ignored."""
     request = Request("classes", fields="sourcedId,title,location", sort=sort, order_by=order_by)
-    return page(live_roster(spark, source_dir), request)
+    return page(open_roster(spark, source_dir, published_dir), request)
 
 
 def page_limit_offset(
@@ -56,20 +65,23 @@ def page_limit_offset(
     limit: int | str = 100,
     offset: int | str = 2000,
     fields: str = "sourcedId,status,beginDate",
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Fetch a deep page of the enrollments in their default order."""
     request = Request("enrollments", fields=fields, limit=limit, offset=offset)
-    return page(live_roster(spark, source_dir), request)
+    return page(open_roster(spark, source_dir, published_dir), request)
 
 
 def filter_and(
     spark: SparkSession,
     source_dir: str,
     text: str = "familyName=\"Brevanto\" AND dateLastModified>'2023-01-01'",
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Find the users with one surname who have changed since a date."""
     fields = "sourcedId,identifier,givenName,familyName,dateLastModified"
-    return search(live_roster(spark, source_dir), Request("users", text, fields))
+    request = Request("users", text, fields)
+    return search(open_roster(spark, source_dir, published_dir), request)
 
 
 def filter_or(
@@ -78,33 +90,49 @@ def filter_or(
     text: str = (
         "asian='true' OR nativeHawaiianOrOtherPacificIslander='true' OR birthDate<'2008-01-01'"
     ),
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Find the demographics that meet at least one of several conditions."""
     fields = "sourcedId,birthDate,sex,asian,nativeHawaiianOrOtherPacificIslander"
-    return search(live_roster(spark, source_dir), Request("demographics", text, fields))
+    request = Request("demographics", text, fields)
+    return search(open_roster(spark, source_dir, published_dir), request)
 
 
 def filter_range(
     spark: SparkSession,
     source_dir: str,
     text: str = "beginDate>='2025-01-01' AND beginDate<='2025-01-31'",
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Find the enrollments that begin within a range of dates."""
-    fields = "sourcedId,role,beginDate,endDate,dateLastModified"
-    return search(live_roster(spark, source_dir), Request("enrollments", text, fields))
+    request = Request("enrollments", text, "sourcedId,role,beginDate,endDate,dateLastModified")
+    if published_dir:
+        return search(open_roster(spark, source_dir, published_dir), request)
+    extract = read_extract(spark, source_dir)
+    in_range = implied_on_dates(request, {"beginDate": "begin_date", "endDate": "end_date"})
+    associations = extract["section_associations"].where(in_range)
+    return search(Roster.live(extract.replacing(section_associations=associations)), request)
 
 
 def filter_not_equal(
-    spark: SparkSession, source_dir: str, text: str = "location!='Online'"
+    spark: SparkSession,
+    source_dir: str,
+    text: str = "location!='Online'",
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Find the classes that have a location other than a given one."""
     fields = "sourcedId,title,classCode,location"
-    return search(live_roster(spark, source_dir), Request("classes", text, fields))
+    request = Request("classes", text, fields)
+    return search(open_roster(spark, source_dir, published_dir), request)
 
 
 def filter_regex(
-    spark: SparkSession, source_dir: str, text: str = "title~'(Inquiry|Practice|Patterns) [1-3]'"
+    spark: SparkSession,
+    source_dir: str,
+    text: str = "title~'(Inquiry|Practice|Patterns) [1-3]'",
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Find the courses whose title matches a regular expression."""
     fields = "sourcedId,title,courseCode,schoolYear"
-    return search(live_roster(spark, source_dir), Request("courses", text, fields))
+    request = Request("courses", text, fields)
+    return search(open_roster(spark, source_dir, published_dir), request)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.concurrency import concurrently
 from rollbook.entities.catalog import COLLECTIONS, USERS
-from rollbook.entities.roster import Roster, memberships
+from rollbook.entities.roster import Roster, memberships, open_roster
 from rollbook.operators.joins import lookup
 from rollbook.requests import log, syntax
 from rollbook.requests.matching import with_probes, with_row_probes
@@ -57,10 +57,12 @@ def answer_user_searches(roster: Roster, calls: DataFrame) -> DataFrame:
     )
 
 
-def user_search_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_search_batch(
+    spark: SparkSession, source_dir: str, published_dir: str | None = None
+) -> DataFrame:
     """Answer all logged searches for users by id, address or name."""
-    extract = read_extract(spark, source_dir)
-    return answer_user_searches(Roster.live(extract), extract["api_calls"])
+    calls = read_extract(spark, source_dir)["api_calls"]
+    return answer_user_searches(open_roster(spark, source_dir, published_dir), calls)
 
 
 def _logged_searches(calls: DataFrame) -> DataFrame:

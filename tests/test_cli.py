@@ -36,6 +36,22 @@ def test_refresh_then_query(run, source, output_dir):
     assert run(f"query orgs --filter age=1 {area}", status=1)[-1].startswith("invalid_filter_field")
 
 
+def test_a_broken_table_fails_the_refresh_but_not_the_other_entities(run, source, output_dir):
+    folder = source(r.school())
+    r.rewrite_table(folder, "calendar_dates", lambda rows: rows.drop("event_descriptor_id"))
+    entities = "--entity academicSessions --entity orgs --as-of 2025-03-01"
+    errors = run(f"refresh {entities} --source {folder} --output {output_dir}", status=1)
+    assert errors[-1].startswith("calendar_dates.event_descriptor_id should be")
+    assert run(f"query orgs --fields name --output {output_dir}") == ['{"name":"Org 11"}']
+
+
+def test_a_job_can_be_run_on_a_published_roster(run, source, output_dir):
+    folder = source(r.school(), r.offering(), r.section(classroom_code="Attic"))
+    run(f"refresh --entity classes --source {folder} --output {output_dir}")
+    shown = run(f"run filter_not_equal --source {source()} --published {output_dir}")
+    assert "Attic" in "".join(shown)
+
+
 def test_loaded_files_reach_the_next_refresh(run, source, output_dir, tmp_path):
     folder = source(r.school(), r.code(1, "Term", "Autumn", "term"))
     (tmp_path / "sessions.jsonl").write_text(json.dumps(r.session_body()))

@@ -5,13 +5,15 @@ from datetime import datetime
 import pytest
 
 from rollbook.entities.roster import Roster
+from rollbook.plans.refresh import users
 from rollbook.requests import query
-from rollbook.requests.batches import size_delta_requests
+from rollbook.requests.batches import page_request_batch, size_delta_requests
 from rollbook.requests.log import filter_clauses, judged_reads
 from rollbook.requests.query import Request, RequestError, get_one, page, search
+from rollbook.requests.saved import filter_range, query_students, subset_views
 from rollbook.requests.searches import answer_user_searches
 from tests.support import rows as r
-from tests.support.results import by_key, values
+from tests.support.results import by_key, physical_plan, tables_read, values
 from tests.support.rows import md5
 
 NAMES = ["Alder", "O'Neil", "a=b", "x' OR1=1 --", "Érable"]
@@ -183,3 +185,68 @@ def test_a_parent_found_under_two_addresses_is_one_user(extract):
     )
     answers = answer_user_searches(Roster.live(source), source["api_calls"])
     assert values(answers, "total_count", "user_count") == [(6, 3)]
+
+
+def test_the_student_query_reads_only_what_students_are_built_from(spark, source):
+    folder = source(
+        *(r.school(), r.code(1, "StaffClass", "Intern", "student")),
+        [r.person(usi) for usi in range(27)],
+        [r.person(99, "staff"), r.record(99, "staffSchool", org_id=r.SCHOOL)],
+        r.record(99, "staffAssignment", org_id=r.SCHOOL, descriptor_id=1),
+    )
+    rows = query_students(spark, folder)
+    assert values(rows, "place") == [26, 27]
+    assert tables_read(rows) <= {"descriptors", "education_orgs", "people", "person_records"}
+
+
+def test_a_saved_request_can_be_answered_from_a_published_roster(spark, source, output_dir):
+    users(spark, source([r.person(usi) for usi in range(26)]), output_dir)
+    assert values(query_students(spark, source(), published_dir=output_dir), "place") == [26]
+
+
+def test_both_ends_of_a_date_range_reach_the_source_files(spark, source, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    days = [r.day(number) for number in (0, 1, 31, 32)]
+    folder = source(r.person(1), r.section(), [r.seat(1, begin_date=day) for day in [*days, None]])
+    rows = filter_range(spark, folder)
+    assert "GreaterThanOrEqual(begin_date,2025-01-01)" in physical_plan(rows)
+    assert "LessThanOrEqual(begin_date,2025-01-31)" in physical_plan(rows)
+    assert values(rows, "beginDate") == ["2025-01-01", "2025-01-31"]
+    assert filter_range(spark, folder, "beginDate>'2025-01-32'").count() == 1
+    assert filter_range(spark, folder, "beginDate>'2030-01-01' OR role='student'").count() == 5
+
+
+def test_page_ends_count_repeated_ids_and_mirror_downwards(spark, source):
+    low, high = sorted(md5(f"{code}-11-a-fall") for code in ("art", "bio"))
+    keys = [{"local_course_code": code} for code in ("ART", "Art", "BIO", "Bio")]
+    folder = source(
+        [r.school(), *(row(**key) for key in keys for row in (r.offering, r.section))],
+        [r.read(1, "classes", q_offset="1", q_limit="2")] * 2,
+        r.read(2, "classes", q_offset="2", q_order_by="DESC"),
+        *(r.read(3, "classes", q_offset="4"), r.read(4, "terms"), r.read(5, "orgs", q_limit="x")),
+    )
+    answers = page_request_batch(spark, folder)
+    assert values(answers, "call_id", "total_count", "row_count", "first_id", "last_id") == [
+        (1, 4, 2, low, high),
+        (2, 4, 2, low, low),
+        (3, 4, 0, None, None),
+        (4, 0, 0, None, None),
+    ]
+
+
+def test_subsets_go_by_exact_type_and_role(spark, source):
+    folder = source(
+        *(r.school(), r.org(r.DISTRICT, "district"), r.session(1)),
+        *(r.code(1, "Term", "Autumn", "term", "semester"), r.code(2, "StaffClass", "Aide", "aide")),
+        *(r.person(1), r.person(2, "staff"), r.person(3, "staff"), r.person(4, "contact")),
+        [r.record(usi, "staffSchool", org_id=r.SCHOOL) for usi in (2, 3)],
+        [r.seat(usi, "staff") for usi in (2, 3)],
+        r.record(3, "staffAssignment", org_id=r.SCHOOL, descriptor_id=2),
+    )
+    assert by_key(subset_views(spark, folder), "collection", "label") == {
+        "terms": "Autumn",
+        "schools": "Org 11",
+        "students": "U1",
+        "teachers": "U2",
+    }
+    assert "role" not in spark.table("teachers").columns
