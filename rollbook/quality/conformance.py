@@ -1,74 +1,76 @@
-"""Validating entity rows against the roster format, with a quarantine for those that fail."""
+"""Validating entity rows against the roster schema, with a quarantine for those that fail."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.concurrency import map_concurrently
 from rollbook.entities.catalog import ENTITIES, Entity
-from rollbook.entities.roster import Roster, live_roster
+from rollbook.entities.roster import Roster, open_roster
 from rollbook.functions.documents import document
 from rollbook.operators.grouping import stack
-from rollbook.quality.format_rules import RULES
+from rollbook.quality.format_rules import Rule, country_codes, schema_rules
 from rollbook.sources.parquet import SchemaError
 from rollbook.storage.scratch import materialize
 from rollbook.storage.tables import Store, open_store
 
 
-def findings(entity: Entity, rows: DataFrame) -> DataFrame:
-    """What is wrong with `rows`: the `broken` rules and the number of `copies` of that finding.
+def findings(entity: Entity, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each row that breaks `rules`, with its `failed_fields` and its number of `copies`.
 
-    Rows with an error keep their sourcedId and document. The rest are only counted, so the
-    result is small when the entity is sound. Wrong column types fail the whole entity.
+    The sound rows are only counted, in one row without a document. Wrong column types fail the
+    whole entity.
     """
     if dict(rows.dtypes) != entity.columns:
         raise SchemaError(f"{entity.name} should have {entity.columns} but has {rows.dtypes}")
-    judged = rows.withColumns({kind: _broken(entity, kind) for kind in ("error", "warning")})
-    has_error = F.col("error") != ""
-    found = judged.groupBy(
-        F.when(has_error, F.col("sourcedId")).alias("sourcedId"),
-        F.when(has_error, document(list(entity.columns))).alias("doc"),
-        F.concat_ws(",", "error", "warning").alias("broken"),
-    ).agg(F.count("*").alias("copies"))
-    return found.withColumn("broken", F.array_remove(F.split("broken", ","), ""))
+    failed = (F.expr(f"if(({rule.condition}) IS FALSE, '{rule.field}', NULL)") for rule in rules)
+    fails = F.col("failed_fields") != ""
+    return (
+        rows.withColumn("failed_fields", F.concat_ws(",", *failed))
+        .groupBy(
+            F.when(fails, F.col("sourcedId")).alias("sourcedId"),
+            F.when(fails, document(list(entity.columns))).alias("doc"),
+            "failed_fields",
+        )
+        .agg(F.count("*").alias("copies"))
+        .withColumn("failed_fields", F.array_remove(F.split("failed_fields", ","), ""))
+    )
 
 
 def audit_conformance(roster: Roster, store: Store) -> DataFrame:
-    """Publish the rows with errors in `quarantine/entities` and count the failures per rule."""
+    """Publish the failing rows in `quarantine/entities` and count the failures per rule."""
+    rules = schema_rules(country_codes(store.folder.spark))
 
     def check(name: str) -> DataFrame:
-        found = findings(ENTITIES[name], roster[name]).selectExpr(f"'{name}' AS entity", "*")
-        return materialize(found, "findings")
+        found = findings(ENTITIES[name], roster[name], rules[name])
+        return materialize(found.selectExpr(f"'{name}' AS entity", "*"), "findings")
 
     found = map_concurrently(check, ENTITIES)
     store["quarantine/entities"].publish(stack(found.values()).where("doc IS NOT NULL"))
-    return stack(_failures_per_rule(name, rows) for name, rows in found.items())
+    return stack(_failures_per_rule(name, rows, rules[name]) for name, rows in found.items())
 
 
 def entity_conformance(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    published_dir: str | None = None,
 ) -> DataFrame:
-    """Validate every entity row against the roster format and quarantine those that fail."""
-    return audit_conformance(live_roster(spark, source_dir), open_store(spark, output_dir))
-
-
-def _broken(entity: Entity, severity: str) -> Column:
-    """The names of the broken rules of one severity, separated by commas."""
-    names = "".join(
-        f", if(({rule.condition}) IS FALSE, '{rule.name}', NULL)"
-        for rule in RULES[entity.name]
-        if rule.severity == severity
-    )
-    return F.expr(f"concat_ws(','{names})")
+    """Validate every entity row against the roster schema and quarantine those that fail."""
+    roster = open_roster(spark, source_dir, published_dir)
+    return audit_conformance(roster, open_store(spark, output_dir))
 
 
-def _failures_per_rule(entity: str, found: DataFrame) -> DataFrame:
+def _failures_per_rule(entity: str, found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     results = ", ".join(
-        f"struct('{rule.field}' AS field, '{rule.check}' AS rule, '{rule.severity}' AS severity, "
-        "coalesce(sum(copies), 0) AS checked_rows, "
-        f"coalesce(sum(if(array_contains(broken, '{rule.name}'), copies, 0)), 0) AS failed_rows)"
-        for rule in RULES[entity]
+        f"struct('{rule.field}' AS field, '{rule.kind}' AS rule, 'error' AS severity, "
+        "zeroifnull(sum(copies)) AS checked_rows, "
+        f"zeroifnull(sum(copies) FILTER (WHERE array_contains(failed_fields, '{rule.field}'))) "
+        "AS failed_rows)"
+        for rule in rules
     )
     return found.selectExpr(f"array({results}) AS results").selectExpr(
         f"'{entity}' AS entity", "inline(results)"

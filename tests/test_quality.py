@@ -5,17 +5,20 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from rollbook.entities.catalog import DEMOGRAPHICS, ORGS
+from rollbook.entities.catalog import ENROLLMENTS
 from rollbook.entities.roster import Roster
+from rollbook.plans.refresh import refresh_full
 from rollbook.quality.conformance import entity_conformance, findings
 from rollbook.quality.duplicates import duplicate_students
-from rollbook.quality.format_rules import RULES
+from rollbook.quality.format_rules import country_codes, schema_rules
 from rollbook.quality.integrity import source_integrity
 from rollbook.quality.links import link_health
+from rollbook.quality.reconciliation import reconcile_counts, reconcile_published
 from rollbook.sources.parquet import SchemaError
 from tests.support import rows as r
-from tests.support.results import by_key, dicts, only, values
+from tests.support.results import dicts, only, values
 
 
 def edit_distance(a, b):
@@ -75,42 +78,77 @@ def test_repair_mends_the_three_miskeyed_links(extract, repair_links, broken):
     assert values(health.where("dangling > 0"), "link") == broken
 
 
-def test_conformance_quarantines_errors_and_only_counts_warnings(spark, source, store, output_dir):
+def test_conformance_quarantines_every_breach_and_nothing_else(spark, source, store, output_dir):
+    def student(usi, country, state, grade):
+        born = {"country_descriptor_id": country, "state_descriptor_id": state}
+        stay = {"org_id": r.SCHOOL, "descriptor_id": grade, "school_year": 2025}
+        return [r.person(usi, **born), r.record(usi, "studentSchool", **stay)]
+
     folder = source(
-        *(r.school(), r.code(1, "Term", "Autumn", "fortnight"), r.session(1)),
-        *(r.offering(local_course_title="Art"), r.section()),
-        *(r.person(1), r.record(1, "studentSchool", org_id=r.SCHOOL), r.person(2, "staff")),
-        r.seat(1),
-        [r.seat(1, begin_date=r.day(9), end_date=r.day(2))] * 2,
+        *(r.school(), r.code(1, "Term", "Autumn", "Term", "Term"), r.session(1)),
+        *(r.code(2, "Country", "CA"), r.code(3, "Country", "AB"), r.code(4, "State", "FR")),
+        *(r.code(5, "Grade", "09"), r.code(6, "Grade", "9")),
+        *(student(1, 2, 2, 5), student(2, 3, 4, 5), student(3, None, None, 6), r.person(4)),
+        # A class without a title and an enrollment that ends before it begins break no rule.
+        *(r.offering(), r.section(), r.seat(1, begin_date=r.day(9), end_date=r.day(2))),
     )
     report = dicts(entity_conformance(spark, folder, output_dir))
-    assert len(report) == sum(map(len, RULES.values()))
+    assert len({(row["entity"], row["field"]) for row in report}) == len(report) == 42
     assert sorted(tuple(row.values()) for row in report if row["failed_rows"]) == [
-        ("academicSessions", "type", "enumeration", "error", 1, 1),
-        ("enrollments", "endDate", "order", "error", 3, 2),
-        ("users", "roles", "required", "error", 2, 1),
-        ("users", "username", "required", "warning", 2, 2),
+        ("academicSessions", "type", "enum", "error", 2, 2),
+        ("demographics", "countryOfBirthCode", "enum", "error", 4, 1),
+        ("demographics", "stateOfBirthAbbreviation", "enum", "error", 4, 1),
+        ("users", "grades", "enum", "error", 4, 1),
+    ]
+    assert values(store["quarantine/entities"].read(), "failed_fields", "sourcedId", "copies") == [
+        (["countryOfBirthCode", "stateOfBirthAbbreviation"], r.md5("STU-U2"), 1),
+        (["grades"], r.md5("STU-U3"), 1),
+        (["type"], r.md5("11-Fall"), 2),
     ]
-    quarantined = by_key(store["quarantine/entities"].read(), "entity", "copies")
-    assert quarantined == {"academicSessions": 1, "enrollments": 2, "users": 1}
 
 
-def test_conformance_checks_links_and_column_types(extract):
-    orgs = Roster.live(extract(r.org(1, "district", state_id=9)))["orgs"]
-    mislinked = orgs.withColumn("parent", orgs["parent"].withField("href", orgs["name"]))
-    assert only(findings(ORGS, orgs))["broken"] == []
-    assert only(findings(ORGS, mislinked))["broken"] == ["parent: link"]
+def test_all_assigned_country_codes_are_known(spark):
+    assert len(set(country_codes(spark))) == 249
+
+
+def test_conformance_checks_formats_and_column_types(extract):
+    rows = Roster.live(extract(r.person(1), r.section(), r.seat(1)))["enrollments"]
+    rules = schema_rules(["CA"])["enrollments"]
+    faults = {"metadata": "[1]", "primary": "True", "beginDate": "2025-02-30", "endDate": "2025-1"}
+    damaged = rows.withColumns({field: F.lit(value) for field, value in faults.items()})
+    assert only(findings(ENROLLMENTS, rows, rules))["failed_fields"] == []
+    assert only(findings(ENROLLMENTS, damaged, rules))["failed_fields"] == list(faults)
     with pytest.raises(SchemaError):
-        findings(ORGS, orgs.withColumn("identifier", orgs["identifier"].cast("int")))
+        findings(ENROLLMENTS, rows.withColumn("primary", F.lit(False)), rules)
 
 
-def test_birthplaces_outside_the_code_lists_are_warnings(extract):
-    source = extract(
-        *(r.code(1, "Country", "CA"), r.code(2, "Country", "XA")),
-        [r.person(n, country_descriptor_id=n, state_descriptor_id=n) for n in (1, 2)],
+def test_counting_finds_a_snapshot_that_is_one_id_short(spark, source, output_dir):
+    refresh_full(spark, source(r.person(1, "staff")), output_dir)
+    report = reconcile_counts(spark, source(r.person(1, "staff"), r.person(2, "staff")), output_dir)
+    assert values(report.where("NOT ok"), "entity", "expected", "actual") == [("users", 2, 1)]
+
+
+def test_missing_surplus_and_stale_ids_are_named(spark, source, store, output_dir):
+    methods = {2: "POST", 3: "DELETE", 4: "POST"}
+    folder = source(
+        [r.section(), *(r.person(usi) for usi in (1, 2, 3, 4))],
+        [r.seat(usi, begin_date=r.day(1)) for usi in (1, 1, 2, 3)],
+        [
+            r.write(usi, "studentSectionAssociations", r.seat_body(usi), http_method=method)
+            for usi, method in methods.items()
+        ],
     )
-    found = findings(DEMOGRAPHICS, Roster.live(source)["demographics"])
-    assert values(found, "doc", "broken") == [
-        (None, []),
-        (None, ["countryOfBirthCode: enumeration", "stateOfBirthAbbreviation: enumeration"]),
+    problems = reconcile_published(spark, folder, output_dir)
+    assert values(problems, "entity", "problem", "source_modified", "published_modified") == [
+        ("classes", "missing", r.TIME, None),
+        ("enrollments", "missing", r.SENT.replace(minute=4), None),
+        ("enrollments", "stale", r.SENT.replace(minute=2), r.TIME),
+        ("enrollments", "surplus", None, r.TIME),
+    ]
+    counts = store["reconciliation/counts"].read().where("expected > 0")
+    assert values(counts, "entity", "expected", "published", "ok") == [
+        ("classes", 1, 0, False),
+        ("demographics", 4, 4, True),
+        ("enrollments", 3, 3, True),
+        ("users", 4, 4, True),
     ]
