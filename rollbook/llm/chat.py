@@ -89,12 +89,12 @@ CHATML = ChatTemplate()
 
 
 def render_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """Each row of (conv_id, turn, role, text), `rendered` with the least escaping that parses back.
+    """Each row's `role` and `text`, `rendered` with the least escaping that parses back.
 
     `text_bytes` is the length of the text as it was rendered, and `escaped` tells whether anything
-    had to be. A null role or text is an empty one. Other columns are ignored. Nothing is shuffled.
+    had to be. These replace columns of the same names. A null role or text becomes an empty one.
     """
-    plain = turns.select("conv_id", "turn", *(or_empty(name).alias(name) for name in _FIELDS))
+    plain = turns.withColumns({name: or_empty(name) for name in _FIELDS})
     role, text = map(F.col, _FIELDS)
 
     def if_it_parses_back(spelling: Column) -> Column:
@@ -114,15 +114,23 @@ def render_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     return with_fields(plain, F.coalesce(*(let(each, if_it_parses_back) for each in spellings)))
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = CHATML, turns_per_record: int | None = None
+) -> DataFrame:
     """One training record for each `conv_id`; rows without one form a conversation together.
 
     `formatted` has the rows in the order of `turn`, null last, ties by role and text. A repeated
     row is rendered each time. `loss_spans` are the (start, length) in UTF-8 bytes, from 0, of the
     texts to be learned. `round_trip` confirms that the whole record parses back to its source.
-    A record has to fit in one row, like any document; `render_turns` has no such limit.
+
+    A record has to fit in one row, like any document. With `turns_per_record`, a conversation of
+    any length is cut by its turn numbers into several, which `record_no` spreads over tasks.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *_FIELDS)
+    key, turns = ["conv_id"], turns.select("conv_id", "turn", *_FIELDS)
+    if turns_per_record:
+        key.append("record_no")
+        turns = turns.withColumn("record_no", F.floor(F.col("turn") / turns_per_record))
+    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_last("turn"), *_FIELDS)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     text_end = F.sum(F.octet_length("rendered")).over(so_far) - len(f"{template.end}\n".encode())
     span = F.struct(
@@ -137,16 +145,16 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
     )
     # Rendering doubles a row, so it comes after the only shuffle.
     gathered = (
-        render_turns(turns.repartition("conv_id"), template)
+        render_turns(turns.repartition(*key), template)
         .withColumn("part", part)
-        .groupBy("conv_id")
+        .groupBy(*key)
         .agg(
             F.sort_array(F.collect_list("part")).alias("parts"),
             F.count_if("escaped").alias("n_escaped"),
         )
     )
     return gathered.withColumn("formatted", F.concat_ws("", "parts.rendered")).select(
-        "conv_id",
+        *key,
         "formatted",
         F.array_compact("parts.span").alias("loss_spans"),
         "n_escaped",

@@ -92,6 +92,14 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert format_conversations(turns.limit(0)).isEmpty()
 
 
+def test_a_long_conversation_can_be_cut_into_records(spark):
+    turns = frame(spark, [(1, n, "assistant", f"turn {n}") for n in range(25)], TURN)
+    records = with_learned_texts(format_conversations(turns, turns_per_record=10))
+    numbers, texts, learned = zip(*values(records, "record_no", "formatted", "learned"))
+    assert (numbers, learned[2][0]) == ((0, 1, 2), "turn 20")
+    assert "".join(texts) == only(format_conversations(turns))["formatted"]
+
+
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
     good = "<|im_start|>user\nhi<|im_end|>\n"
     broken = [f"x{good}", f"{good}x", good[:-1], good.replace("\n", " ", 1), good + good[12:], None]
