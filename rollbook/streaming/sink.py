@@ -11,6 +11,14 @@ from rollbook.operators.sizing import SHUFFLE_PARTITIONS, cores, task_slots
 from rollbook.storage.keyed import KeyedTable
 from rollbook.storage.tables import Store
 
+# The streams accept rows however late they are, so their state outgrows the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drain(
     stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object]
@@ -26,7 +34,7 @@ def drain(
         .foreachBatch(lambda batch, _: handle(batch))
         .trigger(availableNow=True)
     )
-    with _state_sized_to_cluster(stream):
+    with _state_defaults(stream):
         query = writer.start()
     query.awaitTermination()
     if store[name].current() is None:
@@ -41,19 +49,21 @@ def maintain(aggregates: DataFrame, store: Store, name: str, key: Sequence[str])
 
 
 @contextmanager
-def _state_sized_to_cluster(stream: DataFrame) -> Iterator[None]:
-    """Start a stream with one state partition per core, unless the session names a number.
+def _state_defaults(stream: DataFrame) -> Iterator[None]:
+    """While a stream starts, fill in the state settings that the session does not name.
 
-    A stream keeps its first number for good. A cluster may still be growing at the start, so it
-    never gets fewer than Spark's default.
+    A stream keeps its first number of state partitions for good. A cluster may still be growing at
+    the start, so it never gets fewer than Spark's default; one machine gets one per core.
     """
     settings = stream.sparkSession.conf
-    if settings.get(SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
     on_one_machine = stream.sparkSession.sparkContext.master.startswith("local")
-    settings.set(SHUFFLE_PARTITIONS, cores(stream) if on_one_machine else task_slots(stream))
+    partitions = cores(stream) if on_one_machine else task_slots(stream)
+    wanted = {**STATE_ON_DISK, SHUFFLE_PARTITIONS: partitions}
+    unset = [name for name in wanted if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, wanted[name])
     try:
         yield
     finally:
-        settings.unset(SHUFFLE_PARTITIONS)
+        for name in unset:
+            settings.unset(name)

@@ -10,6 +10,7 @@ from rollbook.session import build_session
 from rollbook.sources.parquet import read_extract
 from rollbook.storage.tables import open_store
 from tests.support.rows import write_source
+from tests.support.settings import AS_ON_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -76,10 +78,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Plan small tables like huge ones: nothing is broadcast and no shuffle is merged away."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    """Plan small tables like huge ones."""
+    configure(AS_ON_A_CLUSTER)
