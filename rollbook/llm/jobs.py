@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from rollbook.llm.additive_model import AdditiveModel
 from rollbook.llm.batches import by_batch
 from rollbook.llm.bpe import decode, encode, load_vocabulary
+from rollbook.llm.chat import format_conversations
 from rollbook.llm.classifier import KEEP_THRESHOLD, quality_score, train_classifier
 from rollbook.llm.columns import in_fold
 from rollbook.llm.html_text import extract_main_text
 from rollbook.llm.language_model import score_texts, train_language_model
 from rollbook.llm.mixing import Mix, plan_mix
-from rollbook.llm.rules import BASE_POLICY, apply_policy, build_ledger
+from rollbook.llm.rules import BASE_POLICY, ablate, apply_policy, build_ledger
 from rollbook.llm.simhash import near_duplicate_groups
+from rollbook.llm.sketches import distinct_shingles, sketch
 from rollbook.storage.scratch import materialize
 
 
@@ -62,6 +64,11 @@ def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def rule_ablation(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many documents each rule rejects, and how many only that rule rejects."""
+    return ablate(rule_verdicts(spark, corpus_dir))
+
+
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's learned quality. The labels of a quarter are `held_out` of training."""
     score = quality_score("text", corpus_classifier(spark, corpus_dir))
@@ -94,6 +101,32 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, corpus_dir, "pages"))
 
 
+def document_sketches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch, and its estimated number of distinct shingles."""
+    docs = read_table(spark, corpus_dir, "documents")
+    sketched = docs.select("doc_id", sketch("text").alias("sketch"))
+    return sketched.withColumn("distinct_shingles", distinct_shingles("sketch"))
+
+
+def chat_records(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every conversation as a training record with its loss spans."""
+    return format_conversations(read_table(spark, corpus_dir, "conversations"))
+
+
+JOBS = (
+    page_texts,
+    rule_verdicts,
+    rule_ablation,
+    quality_scores,
+    language_model_scores,
+    simhash_groups,
+    document_sketches,
+    source_mix,
+    chat_records,
+    token_digests,
+)
+
+
 def corpus_classifier(spark: SparkSession, corpus_dir: str) -> AdditiveModel:
     """The quality model of the corpus, learned from the labels that are not held out."""
     labels = read_table(spark, corpus_dir, "labels").where(~_label_is_held_out())
