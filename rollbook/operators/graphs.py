@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
-from rollbook.storage.scratch import materialize_and_test
+from rollbook.storage.scratch import materialize_and_sum, materialize_and_test
 
 # How many Arrow batches of edges a task holds in memory at a time: about a million edges.
 _BATCHES_PER_CHUNK = 100
+_EDGES_PER_TASK = 1_000_000
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -47,19 +48,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every task collapses the edges that it happens to hold. A node that several tasks
     gave different roots ties those roots together, and only these ties go on to the next pass.
-    No step gathers a node's neighbours, so a node may have any number of them.
+    No step gathers a node's neighbours, so a node may have any number of them. The number of
+    tasks shrinks with the ties, since edges that are spread thinly hardly collapse at all.
     """
     passes = []
-    any_ties = True
-    while any_ties:
+    while True:
         seed = len(passes)
         roots = _local_roots(edges, seed).groupBy("node").agg(
             F.expr(f"min_by(root, xxhash64({seed}, root)) AS component"),
             F.collect_set("root").alias("roots"),
         )
-        roots, any_ties = materialize_and_test(roots, "components", "size(roots) > 1")
+        roots, ties = materialize_and_sum(roots, "components", "size(roots) - 1")
         passes.append(roots.drop("roots"))
-        edges = roots.selectExpr("component AS a", "explode(roots) AS b").where("a != b").distinct()
+        if not ties:
+            break
+        edges = roots.selectExpr("component AS a", "explode(roots) AS b").where("a != b")
+        edges = edges.repartition(1 + ties // _EDGES_PER_TASK)
 
     components = passes.pop()
     for earlier in reversed(passes):

@@ -31,12 +31,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_sum(rows: DataFrame, purpose: str, amount: str) -> tuple[DataFrame, int]:
+    """Materialize `rows` and add up, in the same pass, the SQL expression `amount`."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, F.sum(F.expr(amount)).alias("total")), purpose)
+    return written, seen.get["total"] or 0
+
+
 def materialize_and_test(rows: DataFrame, purpose: str, condition: str) -> tuple[DataFrame, bool]:
     """Materialize `rows` and tell, from the same pass, whether any of them meets `condition`."""
-    seen = Observation()
-    matches = F.count_if(F.expr(condition)).alias("matches")
-    written = materialize(rows.observe(seen, matches), purpose)
-    return written, seen.get["matches"] > 0
+    written, matches = materialize_and_sum(rows, purpose, f"int({condition})")
+    return written, matches > 0
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -1,16 +1,18 @@
 """The shared operators against brute force, on data where one key holds a third of the rows."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators import id_order
 from rollbook.operators.graphs import ancestors, connected_components
 from rollbook.operators.joins import fan_out, lookup
 from rollbook.operators.merge import compare
-from rollbook.operators.ranking import count_greater, number_groups, number_rows
-from rollbook.operators.sizing import broadcast_if_small
-from tests.support.results import by_key, values
+from rollbook.operators.ranking import count_greater, number_groups, number_rows, rows_between
+from rollbook.operators.sizing import broadcast_if_small, sort_tasks
+from tests.support.results import by_key, physical_plan, values
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -91,6 +93,34 @@ def test_count_greater_agrees_with_counting(spark):
     ]
 
 
+def test_the_window_over_a_whole_group_sees_only_band_totals(spark):
+    rows = spark.range(10).selectExpr("'a' AS kind", "id AS value")
+    plan = physical_plan(count_greater(rows, rows, "kind", "value"))
+    below_window = plan.partition("AS above_band")[2]
+    assert re.search(r"HashAggregate\(keys=\[kind#\d+, band#\d+L\]", below_window)
+    assert "value#" not in below_window
+
+
+def test_ranges_find_their_rows_across_chunks(spark):
+    numbered = spark.range(200_000).withColumnRenamed("id", "position")
+    limits = [(0, 0), (5, 4), (3, 150_000), (199_990, 300_000)]
+    found = rows_between(spark.createDataFrame(limits, "first bigint, last bigint"), numbered, 1)
+    sizes = found.groupBy("first").count()
+    assert by_key(sizes, "first", "count") == {0: 1, 3: 149_998, 199_990: 10}
+
+
+def test_positions_in_id_order_agree_with_sorting(spark, monkeypatch):
+    monkeypatch.setattr(id_order, "_BUCKET_BITS", 8)
+    ids = skewed(spark, 30_000).selectExpr("'all' AS kind", "md5(string(key)) AS sourcedId")
+    in_order = list(enumerate(values(ids, "sourcedId")))
+    numbered = id_order.with_positions(id_order.sort_by_id(ids))
+    assert values(numbered, "position", "sourcedId") == in_order
+    wanted = spark.range(0, 30_000, 97).selectExpr("'all' AS kind", "id AS position")
+    found = id_order.bucket_ids(ids, "kind").ids_at(wanted)
+    assert values(found, "position", "sourcedId") == in_order[::97]
+    assert 1 < sort_tasks(ids) < sort_tasks(spark.range(10**9)) < sort_tasks(spark.range(10**10))
+
+
 def test_compare_treats_null_as_equal_only_to_null(spark):
     def side(rows):
         return spark.createDataFrame(rows, "id int, time int, note string")
@@ -117,7 +147,9 @@ def test_ancestors_follow_long_chains_into_cycles(spark):
     assert values(found, "node", "depth", "ancestor") == sorted(walked)
 
 
-def test_components_span_tasks_for_chains_and_hubs_alike(spark):
+@pytest.mark.parametrize("edges_per_task", [50, 1_000_000])
+def test_components_span_tasks_for_chains_and_hubs_alike(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr("rollbook.operators.graphs._EDGES_PER_TASK", edges_per_task)
     chain = [(node, node + 1) for node in range(300)]
     hub = [(-1, node) for node in range(1000, 1300)]
     pairs = [(node, node + 1) for node in range(2000, 2100, 2)] * 2
