@@ -60,10 +60,9 @@ def near_duplicate_groups(
     the whole group has no id. Null and empty texts are copies of each other. Repeated rows are
     returned each time, and other columns are ignored.
     """
-    prints, leaders = _group(docs, shingle_words, max_distance)
-    return lookup(prints, leaders, ["fingerprint"]).select(
-        "key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
-    )
+    members = materialize(_with_components(docs, shingle_words, max_distance), "near-copies")
+    names = members.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))
+    return lookup(members, names, ["component"]).select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -73,9 +72,8 @@ def drop_near_duplicates(
 
     A null id comes last, and a digest of the row decides between equal ids.
     """
-    _, leaders = _group(docs, shingle_words, max_distance)
-    kept = leaders.where("least_key = leader").select(F.col("leader").alias("key"))
-    return fetch_rows(docs, kept).select("row.*")
+    groups = _with_components(docs, shingle_words, max_distance).groupBy("component")
+    return fetch_rows(docs, groups.agg(F.min("key").alias("key"))).select("row.*")
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 1024) -> DataFrame:
@@ -97,21 +95,14 @@ def near_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 1024
     return _verified(candidates.select("a", "b"), max_distance)
 
 
-def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's `key` and `fingerprint`; each fingerprint's `least_key` and group `leader`."""
+def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's `key` and `fingerprint`, and the fingerprint that names its `component`."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = materialize(docs.select(row_key(docs).alias("key"), fingerprint), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("least_key"))
-    distinct = materialize(distinct, "distinct-fingerprints")
-    components = connected_components(near_links(distinct, max_distance))
-    labelled = materialize(
-        distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-            "fingerprint", "least_key", F.coalesce("component", "fingerprint").alias("component")
-        ),
-        "near-copies",
-    )
-    leaders = labelled.groupBy("component").agg(F.min("least_key").alias("leader"))
-    return prints, lookup(labelled, leaders, ["component"])
+    distinct = materialize(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+    linked = connected_components(near_links(distinct, max_distance))
+    found = lookup(prints, linked.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
+    return found.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +159,7 @@ def _variants(cells: DataFrame, masks: list[list[int]], hidden_bit: int) -> Data
 
 
 def _verified(candidates: DataFrame, max_distance: int) -> DataFrame:
-    """For each two lists of fingerprints, a spanning forest of the pairs that are within reach."""
+    """For each batch of two lists of fingerprints, a spanning forest of the pairs within reach."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,11 +169,17 @@ def _verified(candidates: DataFrame, max_distance: int) -> DataFrame:
                 distances = np.bitwise_count((a[:, None] ^ b).view(np.uint64))
                 rows, columns = np.nonzero(distances <= max_distance)
                 if len(rows):
-                    nodes, node_no = np.unique(np.r_[a, b], return_inverse=True)
-                    ends = node_no[np.stack([rows, len(a) + columns])]
-                    roots = nodes[least_connected(len(nodes), ends)]
-                    forests.append(np.stack([roots, nodes])[:, roots != nodes])
-            yield pa.record_batch(dict(zip("ab", np.hstack(forests))))
+                    forests.append(_forest(np.r_[a, b], np.stack([rows, len(a) + columns])))
+            ends = np.hstack(forests).ravel()
+            roots, nodes = _forest(ends, np.arange(len(ends)).reshape(2, -1))
+            yield pa.record_batch({"a": roots, "b": nodes})
 
     bound_batches(candidates.sparkSession)
-    return candidates.mapInArrow(verify, "a bigint, b bigint").distinct()
+    return candidates.mapInArrow(verify, "a bigint, b bigint")
+
+
+def _forest(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The fewest edges that connect `values` as the 2 x n `ends`, which index them, do."""
+    nodes, node_no = np.unique(values, return_inverse=True)
+    roots = nodes[least_connected(len(nodes), node_no[ends])]
+    return np.stack([roots, nodes])[:, roots != nodes]
