@@ -60,9 +60,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the `text` of all `docs`, each of which takes part in one of the `passes`.
 
-    There are `classes` classes of as many members, and 2 ** `hash_bits` (at least 2 ** 10) rows of
-    weights. Tasks hold at most `max_frequent` tokens. A null text counts as an empty one, which is
-    just an end token, and a repeated row counts each time. With no rows, all tokens are unseen.
+    There is an even number of `classes`, each of as many members, and 2 ** `hash_bits` (at least
+    2 ** 10) rows of weights. Tasks hold at most `max_frequent` tokens. A null text counts as an
+    empty one, which is just an end token, and a repeated row counts each time. With no rows, all
+    tokens are unseen.
     """
     counts = count_tokens(docs)
     train_tokens, distinct_tokens = counts.agg(F.sum("count"), F.count("*")).first()

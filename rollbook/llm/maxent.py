@@ -20,6 +20,8 @@ _STEP_TOKENS = 4096
 _LEARNING_RATE = 0.5
 # A row starts as if it had been visited this often, which damps the steps of rare features.
 _PRIOR_VISITS = 30
+# Within this, neither the odds nor their ratios leave the range of single precision.
+_MAX_LOGIT = 40
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,6 +51,8 @@ class MaxEnt:
     @classmethod
     def untrained(cls, prior: np.ndarray, hash_bits: int) -> MaxEnt:
         """The model that predicts `prior` whatever the history."""
+        if len(prior) % 2:
+            raise ValueError("the number of classes must be even")
         return cls(np.zeros((1 << hash_bits, len(prior)), np.float32), prior)
 
     def log10_probabilities(self, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
@@ -56,8 +60,8 @@ class MaxEnt:
         total = np.zeros(len(outputs))
         for start in range(0, len(outputs), _STEP_TOKENS):
             step = slice(start, start + _STEP_TOKENS)
-            for _, logits, chosen in self._factors(features[:, step], outputs[step]):
-                total[step] += logits[chosen] - np.log(np.exp(logits).sum(axis=1))
+            for _, odds, chosen in self._factors(features[:, step], outputs[step]):
+                total[step] += np.log(odds.take(chosen) / _row_sums(odds))
         return total / np.log(10)
 
     def learn(self, features: np.ndarray, outputs: np.ndarray, visits: np.ndarray) -> None:
@@ -66,33 +70,43 @@ class MaxEnt:
         A row's step shrinks with the square root of the number of its visits.
         """
         order = np.random.default_rng(0).permutation(len(outputs))
-        width = len(self.prior)
+        # Scattering costs by the element, so two weights at a time move as one complex number.
+        weight_pairs = self.weights.reshape(-1).view(np.complex64)
+        row_length = len(self.prior) // 2
+        columns = np.tile(np.arange(row_length), _STEP_TOKENS)
         for start in range(0, len(order), _STEP_TOKENS):
             step = order[start : start + _STEP_TOKENS]
-            for rows, logits, chosen in self._factors(features.take(step, axis=1), outputs[step]):
-                gradient = np.exp(logits)
-                gradient /= -gradient.sum(axis=1, keepdims=True)
-                gradient[chosen] += 1
+            for rows, odds, chosen in self._factors(features.take(step, axis=1), outputs[step]):
+                gradient = odds * (-1 / _row_sums(odds))[:, None]
+                gradient.reshape(-1)[chosen] += 1
                 np.add.at(visits, rows.ravel(), 1)
-                rates = (_LEARNING_RATE / np.sqrt(visits[rows] + _PRIOR_VISITS)).astype(np.float32)
-                for row, rate in zip(rows, rates):
-                    cells = row[:, None] * width + np.arange(width)
+                seen = visits.take(rows).astype(np.float32)
+                for row, rate in zip(rows, _LEARNING_RATE / np.sqrt(seen + _PRIOR_VISITS)):
+                    cells = np.repeat(row * row_length, row_length)
+                    cells += columns[: len(cells)]
                     change = gradient * rate[:, None]
-                    np.add.at(self.weights.reshape(-1), cells.ravel(), change.ravel())
+                    np.add.at(weight_pairs, cells, change.reshape(-1).view(np.complex64))
 
     def _factors(self, features: np.ndarray, outputs: np.ndarray) -> Iterator[tuple]:
-        """For the class and then the member: the weight rows, the logits and the true cells."""
+        """For the class and then the member: the weight rows, the odds and the true cells."""
         classes, members = np.divmod(outputs, len(self.prior))
-        class_prior = np.log(self.prior.sum(axis=1), dtype=np.float32)
-        member_prior = np.log(self.prior, dtype=np.float32).take(classes, axis=0)
+        class_masses = self.prior.sum(axis=1)
+        class_prior = np.log(class_masses / class_masses.sum(), dtype=np.float32)
+        member_prior = np.log(self.prior / class_masses[:, None], dtype=np.float32)
         for hashes, prior, truth in (
             (features, class_prior, classes),
-            (features + 1 + classes, member_prior, members),
+            (features + 1 + classes, member_prior.take(classes, axis=0), members),
         ):
             rows = hashes & (len(self.weights) - 1)
-            logits = self.weights.take(rows, axis=0).sum(axis=0) + prior
-            logits -= logits.max(axis=1, keepdims=True)
-            yield rows, logits, (np.arange(len(truth)), truth)
+            logits = self.weights.take(rows[0], axis=0) + prior
+            for row in rows[1:]:
+                logits += self.weights.take(row, axis=0)
+            odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+            yield rows, odds, np.arange(len(truth)) * len(self.prior) + truth
+
+
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij->i", matrix)
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
