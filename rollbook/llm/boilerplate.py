@@ -1,9 +1,7 @@
-"""Finding the template in the pages of one host.
+"""Evidence of a template: the text that distinct pages of one host have in common.
 
-The pages' token streams are concatenated, and a suffix array finds the long substrings that
-distinct pages share. A block that they cover is boilerplate if it is on most pages, or if it
-stands in a slot of the layout that holds little else than shared text, as rotating adverts do. A
-passage that a few articles quote is neither, and stays with the unique runs around it.
+The pages' token streams are concatenated, and a suffix array finds the long substrings that occur
+more than once. They are then counted by page and laid over the blocks that they cover.
 """
 
 from __future__ import annotations
@@ -17,28 +15,47 @@ from rollbook.llm.html_blocks import ARTICLE, FURNITURE
 from rollbook.llm.suffix_array import repeats
 
 # The share of a block, a slot or a host's pages that counts as most of it.
-_MOST = 0.75
-# Text that is marked as an article is removed only on the evidence of this many distinct pages.
-_PAGES_TO_OVERRULE_MARKUP = 8
+MOST = 0.75
 
+EVIDENCE = "block bigint, reach bigint, witnesses bigint, slot_surplus double, in_article boolean"
 
-def template_flags(pages: pa.ListArray, repeat_tokens: int) -> pa.ListArray:
-    """For every block of these parsed pages, whether it belongs to their template."""
+
+def repeated_blocks(pages: pa.ListArray, block_ids: np.ndarray, repeat_tokens: int) -> pa.Table:
+    """The `EVIDENCE` on each distinct block of these parsed pages that could be boilerplate.
+
+    Only the `witnesses` count: distinct pages with a block of their own. Otherwise the near copies
+    of a page would make its article a template. Most of a block is covered by substrings that
+    `reach` witnesses have. `slot_surplus` is positive if most words in its slot are repeated.
+    """
     host = _HostText(pages, repeat_tokens)
-    sizes, zones, slots = host.sizes, host.zones, host.slots
+    sizes, slots = host.sizes, host.slots
 
-    # Only a page with a block of its own is evidence; near copies would make an article a template.
-    own_words = sizes - host.shared_words(np.ones(len(sizes), bool), least_pages=2)
-    is_original = (zones != FURNITURE) & (own_words >= np.maximum(repeat_tokens, sizes / 2))
+    own_words = sizes - host.count_by_block(host.pages_sharing(np.ones(len(sizes), bool)) > 1)
+    is_original = (host.zones != FURNITURE) & (own_words >= np.maximum(repeat_tokens, sizes / 2))
     witnesses = np.unique(host.page_identities[is_original])
     counted = np.isin(host.page_identities, witnesses)
 
-    repeated = host.shared_words(counted, least_pages=2)
-    everywhere = host.shared_words(counted, least_pages=max(2, _MOST * len(witnesses)))
-    slot_is_shared = np.bincount(slots, counted * (repeated - _MOST * sizes)) > 0
-    covered = (everywhere >= _MOST * sizes) | ((repeated >= _MOST * sizes) & slot_is_shared[slots])
-    removable = (zones != ARTICLE) | (len(witnesses) >= _PAGES_TO_OVERRULE_MARKUP)
-    return pa.ListArray.from_arrays(offsets(list_sizes(pages)), covered & removable)
+    sharing = host.pages_sharing(counted)
+    repeated = host.count_by_block(sharing > 1)
+    slot_words = np.bincount(slots, counted * sizes)[slots]
+    slot_repeats = np.bincount(slots, counted * repeated)[slots]
+
+    # A block that stands alone in a slot full of repeats may well recur on the host's other pages.
+    may_recur = counted & (sizes + 1 >= repeat_tokens) & (2 * slot_repeats > slot_words)
+    is_covered = repeated >= MOST * sizes
+    reach = may_recur.astype(np.int64)
+    reach[is_covered] = _reached_by_most(sharing[np.repeat(is_covered, sizes)], sizes[is_covered])
+
+    by_reach = np.argsort(-reach, kind="stable")[: np.count_nonzero(reach)]
+    best = by_reach[np.unique(block_ids[by_reach], return_index=True)[1]]
+    evidence = {
+        "block": block_ids,
+        "reach": reach,
+        "witnesses": np.full(len(sizes), len(witnesses)),
+        "slot_surplus": slot_repeats - MOST * slot_words,
+        "in_article": host.zones == ARTICLE,
+    }
+    return pa.table(evidence).take(best)
 
 
 class _HostText:
@@ -69,16 +86,28 @@ class _HostText:
         stream[slot_places] = len(words) + self.slots
         stream[page_ends] = -1 - np.arange(len(page_ends))
 
-        self._block_of_token, self._repeat_tokens = owners(extents), repeat_tokens
+        self._repeat_tokens = repeat_tokens
         self._starts, self._substrings = repeats(stream, repeat_tokens)
+        self._starting_blocks = owners(extents)[self._starts]
 
-    def shared_words(self, counted: np.ndarray, least_pages: float) -> np.ndarray:
-        """By block, its words within substrings that `counted` blocks of enough pages have."""
-        blocks = self._block_of_token[self._starts]
+    def pages_sharing(self, counted: np.ndarray) -> np.ndarray:
+        """For each word, the most pages with a repeat around it, among the `counted` blocks."""
+        blocks = self._starting_blocks
         sightings = (self._substrings << 32 | self.page_identities[blocks])[counted[blocks]]
         pages = np.bincount(pc.unique(sightings).to_numpy() >> 32, minlength=len(self._starts))
-        starts = self._starts[pages[self._substrings] >= least_pages]
-        covered = np.zeros(len(self._is_word), bool)
-        for step in range(self._repeat_tokens):
-            covered[starts + step] = True
-        return np.bincount(self._block_of_token[covered & self._is_word], minlength=len(counted))
+        starting = np.zeros(len(self._is_word), np.int32)
+        starting[self._starts] = pages[self._substrings]
+        covering = starting.copy()
+        for step in range(1, self._repeat_tokens):
+            np.maximum(covering[step:], starting[:-step], out=covering[step:])
+        return covering[self._is_word]
+
+    def count_by_block(self, word_flags: np.ndarray) -> np.ndarray:
+        """How many words of each block are flagged."""
+        return np.diff(offsets(word_flags)[offsets(self.sizes)])
+
+
+def _reached_by_most(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For consecutive runs of `counts` with these `sizes`, the highest that most of a run reach."""
+    in_order = counts[np.argsort((owners(sizes) << 32) - counts, kind="stable")]
+    return in_order[offsets(sizes)[:-1] + np.ceil(MOST * sizes).astype(np.int64) - 1]

@@ -1,27 +1,33 @@
 """The main text of web pages: what remains when the template of their host is taken away.
 
-The template is found by repetition (see `boilerplate`). That cannot expose what a host shows only
-once, such as reader comments or all the furniture of a lone page, so the unique runs are then held
-against the markup (see `html_blocks`).
+A block that long repeated substrings cover (see `boilerplate`) belongs to the template if it is on
+most pages, or if it stands in a slot of the layout that holds little else than repeats, as rotating
+adverts do. A passage that a few articles quote is neither, and stays with the unique runs.
+
+Repetition cannot expose what a host shows only once, such as reader comments or all the furniture
+of a lone page. So the unique runs are then held against the markup (see `html_blocks`).
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rollbook.llm.batches import by_batch
-from rollbook.llm.boilerplate import template_flags
+from rollbook.llm.boilerplate import EVIDENCE, MOST, repeated_blocks
 from rollbook.llm.columns import let, or_empty
 from rollbook.llm.html_blocks import ARTICLE, BLOCKS, BODY, FURNITURE, MAIN, TITLED, parse_pages
 from rollbook.operators.joins import lookup
 from rollbook.storage.scratch import materialize
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
+_SHARD = ["host", "shard"]
 # What even an empty page takes up in a shard.
 _ROW_BYTES = 256
+# Text that is marked as an article is removed only on the evidence of this many distinct pages.
+_PAGES_TO_OVERRULE_MARKUP = 8
 
 
 def extract_main_text(
@@ -32,27 +38,31 @@ def extract_main_text(
     `n_chars` counts its code points and `template_chars` those that repetition removed. Null or
     blank html gives an empty text. Pages without a host in their url are treated as one host.
     Null ids and repeated rows are returned as they are, and other columns are ignored.
+
+    Substrings count from `repeat_tokens` words and tags. A host with more than `shard_bytes` of
+    html is dealt into shards of that size, each with a suffix array of its own.
     """
-    marked = mark_boilerplate(pages, repeat_tokens, shard_bytes)
-    unique = F.filter("blocks", lambda _, at: ~F.col("is_template")[at])
-    template = F.filter("blocks", lambda _, at: F.col("is_template")[at])
-    text = F.concat_ws("\n\n", _main_blocks(unique)["text"])
-    return marked.withColumn("text", text).select(
+    sharded = _parsed_in_shards(pages, shard_bytes)
+    # Both sides read the same shuffle, so the pages are parsed and moved only once.
+    marked = sharded.join(_templates(sharded, repeat_tokens), _SHARD, "left").withColumn(
+        "template", F.array_intersect("block_ids", F.coalesce("template", F.array()))
+    )
+
+    def is_template(_: Column, at: Column) -> Column:
+        return F.array_contains("template", F.col("block_ids")[at])
+
+    unique = F.filter("blocks", lambda block, at: ~is_template(block, at))
+    return marked.withColumn("text", F.concat_ws("\n\n", _main_blocks(unique)["text"])).select(
         "page_id",
         "url",
         "text",
         F.length("text").cast("bigint").alias("n_chars"),
-        _characters(template).alias("template_chars"),
+        _characters(F.filter("blocks", is_template)).alias("template_chars"),
     )
 
 
-def mark_boilerplate(pages: DataFrame, repeat_tokens: int, shard_bytes: int) -> DataFrame:
-    """The `blocks` of each page, and for each of them whether it `is_template`.
-
-    Substrings count from `repeat_tokens` words and tags. A host with more than `shard_bytes` of
-    html is dealt at random into shards of that size, each with a suffix array of its own: a
-    template is on most pages of the host, and so on most pages of every shard.
-    """
+def _parsed_in_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """The `blocks` of each page and their `block_ids`, partitioned by `host` and `shard`."""
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     weight = F.octet_length(or_empty("html")) + _ROW_BYTES
@@ -67,18 +77,43 @@ def mark_boilerplate(pages: DataFrame, repeat_tokens: int, shard_bytes: int) ->
         F.xxhash64("page_id", "url", "html").alias("draw"),
         by_batch(parse_pages, from_arrow_type(BLOCKS).simpleString(), "html").alias("blocks"),
     )
-    sharded = (
+    return (
         lookup(parsed, large_hosts, ["host"], "left")
-        .withColumn("shard", F.pmod("draw", "shards"))
-        .select("host", "shard", "page_id", "url", "blocks")
+        .withColumn("shard", F.zeroifnull(F.pmod("draw", "shards")))
+        .select(*_SHARD, "page_id", "url", "blocks")
+        .repartition(*_SHARD)
+        .withColumn("block_ids", F.expr("transform(blocks, b -> xxhash64(b.slot, b.text))"))
     )
 
-    def mark(shard: pa.Table) -> pa.Table:
-        flags = template_flags(shard["blocks"].combine_chunks(), repeat_tokens)
-        return shard.append_column("is_template", flags)
 
-    schema = sharded.withColumn("is_template", F.lit(None).cast("array<boolean>")).schema
-    return sharded.groupBy("host", "shard").applyInArrow(mark, schema).drop("shard")
+def _templates(sharded: DataFrame, repeat_tokens: int) -> DataFrame:
+    """For each shard, the ids of its blocks that belong to the `template`.
+
+    The evidence of all shards that have a block is added up, so it has one verdict on its host.
+    """
+
+    def search(shard: pa.Table) -> pa.Table:
+        ids = shard["block_ids"].combine_chunks().flatten().to_numpy()
+        found = repeated_blocks(shard["blocks"].combine_chunks(), ids, repeat_tokens)
+        for name in _SHARD:
+            found = found.append_column(name, pa.repeat(shard[name][0], len(found)))
+        return found
+
+    def on_host(figure: str) -> Column:
+        return F.sum(figure).over(Window.partitionBy("host", "block"))
+
+    # Rows that are equal throughout all draw the same shard, where only one of them is loaded.
+    shards = sharded.distinct().groupBy(*_SHARD)
+    evidence = shards.applyInArrow(search, f"{EVIDENCE}, host string, shard bigint")
+    reach, witnesses = on_host("reach"), on_host("witnesses")
+    is_template = (reach > 1) & ((reach >= MOST * witnesses) | (on_host("slot_surplus") > 0))
+    is_certain = ~F.col("in_article") | (witnesses >= _PAGES_TO_OVERRULE_MARKUP)
+    return (
+        evidence.withColumn("removed", is_template & is_certain)
+        .where("removed")
+        .groupBy(*_SHARD)
+        .agg(F.collect_list("block").alias("template"))
+    )
 
 
 def _main_blocks(unique: Column) -> Column:

@@ -12,7 +12,7 @@ from rollbook.llm.html_text import extract_main_text
 from rollbook.llm.jobs import page_texts, read_table
 from rollbook.llm.suffix_array import repeats, suffix_array
 from tests.llm.support import frame, prose, with_clashing_columns
-from tests.support.results import by_key, values
+from tests.support.results import by_key, physical_plan, values
 
 PAGE = "page_id bigint, url string, html string"
 
@@ -91,6 +91,23 @@ def test_repetition_alone_removes_templates_but_not_a_quoted_passage(spark, shar
     assert texts_of(spark, pages, shard_bytes=shard_bytes) == wanted
 
 
+def test_an_advert_shown_once_in_each_of_two_shards_is_found(spark):
+    def advert(number):
+        return 10 + number // 2 if number < 20 else number % 2
+
+    pages = [("big.example", unmarked_page(article(n), advert=advert(n))) for n in range(300)]
+    wanted = ["\n\n".join(article(n)) for n in range(300)]
+    assert texts_of(spark, pages, shard_bytes=60_000) == wanted
+
+
+def test_pages_are_parsed_and_shuffled_once(spark, data_dir):
+    found = page_texts(spark, str(data_dir / "sf0.1"))
+    found.collect()
+    final_plan = physical_plan(found).partition("Initial Plan")[0]
+    assert final_plan.count("parse_pages") == 1
+    assert "ReusedExchange" in final_plan
+
+
 def test_what_only_other_hosts_repeat_is_no_template(spark):
     pages = [(f"host{n}.example", unmarked_page(article(n))) for n in range(5)]
     assert all(sentence(-1, 12) in text for text in texts_of(spark, pages))
