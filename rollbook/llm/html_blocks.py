@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
+# A name such as has-sidebar tells what an element contains, not what it is.
+_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_A-Z]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -216,4 +218,5 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
 
 
 def _name_words(names: str | None) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(names)] if names else []
+    words = _NAME_WORD.findall(_DESCRIPTION.sub("", names)) if names else []
+    return [word.lower() for word in words]

@@ -32,6 +32,7 @@ LONE_PAGES = {
     ),
     "<div><h1>Title</h1><p>the long story</p></div><div>ad</div>": "Title\n\nthe long story",
     "<table><tr><td>a<td>b</table></div></b><p>cut <a href=": "a\n\nb\n\ncut",
+    '<div class="page-with-sidebar noAds"><p>yes</p><div class="sidebar">no</div></div>': "yes",
     "<div>" * 5000 + "deep": "deep",
 }
 
