@@ -19,5 +19,7 @@ def row_key(docs: DataFrame) -> Column:
 
 def fetch_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each row of `wanted` with the document that its `key` names, as the struct `row`."""
-    keyed = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
+    # If the two keys differed even in nullability, the join would shuffle the texts a second time.
+    key = row_key(docs).cast(wanted.schema["key"].dataType)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return keyed.dropDuplicates(["key"]).join(wanted, "key")

@@ -11,7 +11,7 @@ from rollbook.llm.jobs import standard_mix
 from rollbook.llm.mixing import plan_mix
 from rollbook.llm.prefix_sums import with_totals_before
 from tests.llm.support import DOCUMENT, ODD_TEXTS, documents, frame, with_clashing_columns, words_of
-from tests.support.results import by_key, dicts, values
+from tests.support.results import by_key, dicts, physical_plan, values
 
 LONGEST = 30
 
@@ -92,6 +92,11 @@ def test_only_the_seed_changes_the_mix(spark, mix):
     assert first == same != other
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_fetching_the_documents_shuffles_each_side_once(mix):
+    assert physical_plan(mix.documents()).count("Exchange") == 2
+
+
 def test_a_table_of_weights_leaves_out_what_it_does_not_name(spark):
     listed = [("B", 1.0), ("B", 2.0), (None, 1.0), ("a", 0.0), ("b", None), ("absent", 9.0)]
     weights = frame(spark, listed, "source string, weight double")

@@ -1,6 +1,7 @@
 """SimHash groups against hashing in plain Python and comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -17,7 +18,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support.results import by_key, values
+from tests.support.results import by_key, physical_plan, values
 
 ALL_BITS = (1 << 64) - 1
 
@@ -97,6 +98,7 @@ def test_the_job_agrees_with_brute_force(spark, sample_dir):
     ]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_exactly_one_row_of_each_group_stays_whatever_its_id(spark):
     long, other, third = (prose(seed, 3000) for seed in range(3))
     rows = [
@@ -112,6 +114,7 @@ def test_exactly_one_row_of_each_group_stays_whatever_its_id(spark):
     ]
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key#", physical_plan(kept))) == 2
     assert values(kept, "doc_id", "source") == [(None, "d"), (3, "b"), (5, None), (5, "e")]
 
 
