@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import sys
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -16,6 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rollbook.llm.batches import bound_batches, by_batch, list_sizes, offsets
 
@@ -24,6 +28,7 @@ _PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+_SOME_SIGN = "\ufffd"
 _ID_BYTES = 4
 _REMEMBERED_PIECES = 600_000
 _LONGEST_REMEMBERED_PIECE = 32
@@ -34,7 +39,8 @@ class BpeVocabulary:
     """The tables of a tokenizer. `spellings[id]` are a token's bytes.
 
     `ranks[left][right]` is the rank of the merge of two ids, which makes the token `merged[rank]`.
-    The last entry of `ranks` stands for no token and is empty.
+    The last entry of `ranks` stands for no token and is empty. `unknown_letters` are the letters
+    and digits that are too new for the tokenizer, which splits them like other signs.
     """
 
     spellings: list[bytes]
@@ -42,6 +48,7 @@ class BpeVocabulary:
     ranks: list[dict[int, int]]
     merged: list[int]
     special_ids: dict[str, int]
+    unknown_letters: str
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece, in O(n log n) for n bytes.
@@ -83,23 +90,32 @@ class Encoder:
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
         self._pieces = _PieceMemory(vocabulary)
+        self._as_signs = dict.fromkeys(map(ord, vocabulary.unknown_letters), _SOME_SIGN)
+        self._may_be_unknown = f"[{_SOME_SIGN}{vocabulary.unknown_letters}]"
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
+        contents = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+        doubtful = pc.match_substring_regex(texts, self._may_be_unknown).to_pylist()
         packed = [
-            b"".join(self._packed_parts(raw.decode(errors="replace")))
-            for raw in texts.cast(pa.binary()).fill_null(b"").to_pylist()
+            b"".join(self._packed_parts(raw.decode(errors="replace"), is_doubtful))
+            for raw, is_doubtful in zip(contents, doubtful)
         ]
         sizes = np.fromiter(map(len, packed), np.int64) // _ID_BYTES
         return pa.ListArray.from_arrays(offsets(sizes), np.frombuffer(b"".join(packed), np.int32))
 
-    def _packed_parts(self, text: str) -> Iterator[bytes]:
+    def _packed_parts(self, text: str, is_doubtful: bool) -> Iterator[bytes]:
         for number, part in enumerate(self._special.split(text) if self._special_ids else [text]):
             if number % 2:
                 yield array("i", [self._special_ids[part]]).tobytes()
             else:
-                pieces = _PIECE.findall(part, concurrent=False)
-                yield b"".join(map(self._pieces.__getitem__, pieces))
+                yield b"".join(map(self._pieces.__getitem__, self._split(part, is_doubtful)))
+
+    def _split(self, text: str, is_doubtful: bool) -> list[str]:
+        if not is_doubtful:
+            return _PIECE.findall(text, concurrent=False)
+        found = _PIECE.finditer(text.translate(self._as_signs))
+        return [text[piece.start() : piece.end()] for piece in found]
 
 
 def load_vocabulary(path: str | None = None) -> BpeVocabulary:
@@ -125,7 +141,8 @@ def load_vocabulary(path: str | None = None) -> BpeVocabulary:
         left, right = pair.split(" ") if isinstance(pair, str) else pair
         ranks[ids[left]][ids[right]] = rank
         merged.append(ids[left + right])
-    return BpeVocabulary(spellings, [ids[letter] for letter in byte_of], ranks, merged, special_ids)
+    byte_ids = [ids[letter] for letter in byte_of]
+    return BpeVocabulary(spellings, byte_ids, ranks, merged, special_ids, _unknown_letters())
 
 
 def encode(text: Column | str, vocabulary: BpeVocabulary, match_special: bool = True) -> Column:
@@ -182,6 +199,18 @@ def _byte_alphabet() -> list[str]:
     return [own if own.isprintable() and own != " " else next(stand_ins) for own in letters]
 
 
+@cache
+def _unknown_letters() -> str:
+    """The letters and digits that `regex` knows and the Unicode tables of `tokenizers` lack.
+
+    Such a character stays in one piece with a sign before it. Only recent ones need to be tried.
+    """
+    splitter = ByteLevel(add_prefix_space=False)
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = (letter for letter in letters if unicodedata.category(letter) == "Cn")
+    return "".join(letter for letter in recent if len(splitter.pre_tokenize_str(f"!{letter}")) == 1)
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
