@@ -31,11 +31,12 @@ def fan_out(
 
     Adaptive execution judges skew by a join's input and so misses keys whose output is huge.
     Here `rows` are salted by `spread_by`, and a table row is copied only to the salts that its
-    key really has, so ordinary keys are hardly copied at all. A small table needs no salt.
+    key really has, so ordinary keys are hardly copied at all. A table from small sources needs no
+    salt; Spark broadcasts it if the table itself turns out to be small too.
     """
     if fits_broadcast(table):
         shared = rows if fills_all_cores(rows) else rows.repartition(cores(rows), *spread_by)
-        return shared.join(F.broadcast(table), list(on))
+        return shared.join(table, list(on))
     tasks = task_slots(rows)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(tasks)))
     copies = lookup(table, salted.select(*on, "salt").distinct(), on)

@@ -58,6 +58,16 @@ def test_fan_out_shares_the_output_of_a_hot_key_among_tasks(spark, configure, br
     assert largest_share(joined) < 0.5
 
 
+def test_fan_out_does_not_broadcast_a_large_table_made_from_small_ones(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20KB"})
+    small = skewed(spark, 900)
+    large = small.join(small.withColumnRenamed("id", "other").hint("merge"), "key")
+    table = large.select("key", F.xxhash64("id", "other").alias("payload"))
+    joined = fan_out(skewed(spark, 30_000).where("id < 3"), table, ["key"], spread_by=["id"])
+    assert len(joined.collect()) == table.where("key < 3").count()
+    assert "BuildRight" not in physical_plan(joined)
+
+
 def test_only_tables_within_the_limit_are_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
     small, large = spark.range(10), spark.range(10_000).where("id = 1")
