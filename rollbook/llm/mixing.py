@@ -32,6 +32,7 @@ class Mix:
     sizes: DataFrame
     targets: DataFrame
     schedule: DataFrame
+    budget: float
 
     def account(self) -> DataFrame:
         """For each input row: its `size`, its source's size and `target`, and the words `taken`."""
@@ -54,8 +55,20 @@ class Mix:
         Every partition is a random share of the stream in the stream's order, so each output file
         is well mixed on its own and the texts are shuffled only once.
         """
-        fetched = fetch_rows(self.docs, self.schedule.select("key", "offset"))
-        return fetched.sortWithinPartitions("offset").select("row.*")
+        return self._fetched().sortWithinPartitions("offset").select("row.*")
+
+    def stream(self, parts: int) -> DataFrame:
+        """The same rows in the exact order of the stream, for a second shuffle of the texts.
+
+        Partition n holds the n-th of `parts` stretches of equally many words, so a trainer that
+        reads the files in turn sees the target proportions wherever it stops.
+        """
+        part = (F.col("offset") / self.budget * parts).cast("int")
+        stretches = self._fetched().repartitionById(parts, part)
+        return stretches.sortWithinPartitions("offset").select("row.*")
+
+    def _fetched(self) -> DataFrame:
+        return fetch_rows(self.docs, self.schedule.select("key", "offset"))
 
 
 def plan_mix(
@@ -88,7 +101,8 @@ def plan_mix(
 
     timed = _finish_times(sizes, targets, seed)
     stream = with_totals_before(timed, ["finish", "queue"], offset=F.col("size"))
-    return Mix(docs, sizes, targets, stream.where(F.col("offset") + F.col("size") <= budget))
+    schedule = stream.where(F.col("offset") + F.col("size") <= budget)
+    return Mix(docs, sizes, targets, schedule, budget)
 
 
 def _queue() -> Column:

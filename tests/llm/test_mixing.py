@@ -97,6 +97,14 @@ def test_fetching_the_documents_shuffles_each_side_once(mix):
     assert physical_plan(mix.documents()).count("Exchange") == 2
 
 
+def test_the_stream_has_the_schedules_order_in_parts_of_equal_size(mix):
+    found = dicts(mix.stream(5).withColumn("part", F.spark_partition_id()))
+    scheduled = values(mix.schedule, "offset", "key.doc_id")
+    assert [row["doc_id"] for row in found] == [doc_id for _, doc_id in scheduled]
+    sizes = Counter(row["part"] for row in found for _ in words_of(row["text"]))
+    assert dict(sizes) == pytest.approx(dict.fromkeys(range(5), mix.budget / 5), abs=2 * LONGEST)
+
+
 def test_a_table_of_weights_leaves_out_what_it_does_not_name(spark):
     listed = [("B", 1.0), ("B", 2.0), (None, 1.0), ("a", 0.0), ("b", None), ("absent", 9.0)]
     weights = frame(spark, listed, "source string, weight double")
@@ -118,5 +126,7 @@ def test_odd_rows_are_documents_like_any_other(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_nothing_is_taken_from_no_words(spark, texts):
-    account = standard_mix(documents(spark, texts)).account()
+    nothing = standard_mix(documents(spark, texts))
+    assert nothing.stream(2).isEmpty()
+    account = nothing.account()
     assert values(account, "size", "source_size", "target", "taken") == [(0, 0, 0, 0)] * len(texts)
