@@ -6,7 +6,8 @@ equality join on all one-wildcard variants misses no pair. For k = 4 the keys ha
 where five exact segments would have only 12 or 13.
 
 Copies cost nothing, because only distinct fingerprints are searched. Those that share a segment are
-indexed together as cells of a bounded size, and two cells yield a spanning forest, not all pairs.
+sorted and indexed together as cells of a bounded size. Two cells are opened only if the bits that
+all their members share leave them within reach, and then yield a spanning forest, not all pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from rollbook.llm.batches import bound_batches, by_batch, concatenated, offsets,
 from rollbook.llm.rows import fetch_rows, row_key
 from rollbook.operators.graphs import connected_components, least_connected
 from rollbook.operators.joins import lookup
+from rollbook.operators.sizing import spread
 from rollbook.storage.scratch import materialize
 
 _HASH_SEED = 42
@@ -78,21 +80,28 @@ def drop_near_duplicates(
 
 def near_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 1024) -> DataFrame:
     """Edges (a, b) that connect distinct `fingerprint`s just as all pairs within reach would."""
+    return _verified(candidate_cells(fingerprints, max_distance, cell_size), max_distance)
+
+
+def candidate_cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """Lists `a` and `b` of fingerprints, such that every pair within reach meets in some row."""
     masks = _segment_masks(max_distance // 2 + 1)
     cells = materialize(_cells(fingerprints, masks, cell_size), "simhash-cells")
 
     # Of two segments that differ in one bit, one has a 0 there and the other a 1.
     a, b = (_variants(cells, masks, bit).alias(side) for bit, side in enumerate("ab"))
     once = F.expr("a.wildcard != 0 OR a.cell <= b.cell")
-    distance = F.expr("bit_count(a.cell.least ^ b.cell.least)")
-    may_link = ~F.expr("a.lone AND b.lone") | distance.between(1, max_distance)
-    candidates = a.join(b, F.expr("a.signature = b.signature") & once & may_link).selectExpr(
+    surely_differ = F.expr("bit_count((a.ones & b.zeros) | (a.zeros & b.ones))")
+    surely_agree = F.expr("bit_count((a.ones & b.ones) | (a.zeros & b.zeros))")
+    may_link = (surely_differ <= max_distance) & (surely_agree < 64)
+    paired = a.join(b, F.expr("a.signature = b.signature") & once & may_link).selectExpr(
         "a.cell AS cell_a", "b.cell AS cell_b"
     )
+    candidates = spread(paired, "cell_a", "cell_b")
     for side in "ab":
         members = cells.selectExpr(f"cell AS cell_{side}", f"members AS {side}")
         candidates = lookup(candidates, members, [f"cell_{side}"])
-    return _verified(candidates.select("a", "b"), max_distance)
+    return candidates.select("a", "b")
 
 
 def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -128,30 +137,54 @@ def _segment_masks(segments: int) -> list[list[int]]:
 
 
 def _cells(fingerprints: DataFrame, masks: list[list[int]], cell_size: int) -> DataFrame:
-    """The `members` that have the same `value` in a segment, salted into lists of `cell_size`."""
-    on = ["segment", "value"]
-    values = F.array(*(F.col("fingerprint").bitwiseAND(sum(bits)) for bits in masks))
-    segments = fingerprints.select("fingerprint", F.posexplode(values).alias(*on))
-    crowded = segments.groupBy(*on).agg(F.ceil(F.count("*") / cell_size).alias("cells"))
-    salt = F.pmod(F.xxhash64("fingerprint"), F.col("cells"))
+    """Sorted runs of about `cell_size` `members` that have the same `value` in a segment.
+
+    All members have the bits `ones` and none has the bits `zeros`. The more fingerprints share a
+    value, the longer are the prefixes that these cover.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            segments, values, prints = (column.to_numpy() for column in batch.columns)
+            is_new = np.r_[True, (segments[1:] != segments[:-1]) | (values[1:] != values[:-1])]
+            starts = np.flatnonzero(is_new | _breaks_between_prefixes(prints, cell_size))
+            yield pa.record_batch(
+                {
+                    "segment": segments[starts],
+                    "value": values[starts],
+                    "ones": np.bitwise_and.reduceat(prints, starts),
+                    "zeros": np.bitwise_and.reduceat(~prints, starts),
+                    "members": pa.ListArray.from_arrays(np.r_[starts, len(prints)], prints),
+                }
+            )
+
+    parts = F.array(*(F.col("fingerprint").bitwiseAND(sum(bits)) for bits in masks))
+    indexed = fingerprints.select(F.posexplode(parts).alias("segment", "value"), "fingerprint")
+    columns = "segment int, value bigint, ones bigint, zeros bigint, members array<bigint>"
     return (
-        lookup(segments, crowded.where("cells > 1"), on, "left")
-        .groupBy(*on, salt)
-        .agg(F.min("fingerprint").alias("least"), F.collect_list("fingerprint").alias("members"))
-        .select(F.struct("segment", "least").alias("cell"), "value", "members")
+        indexed.sort(*indexed.columns)
+        .mapInArrow(cut, columns)
+        .withColumn("cell", F.struct("segment", F.col("members")[0].alias("least")))
     )
 
 
+def _breaks_between_prefixes(prints: np.ndarray, stretch: int) -> np.ndarray:
+    """In each `stretch` of sorted `prints`, which one shares least with its predecessor."""
+    steps = (prints ^ np.roll(prints, 1)).view(np.uint64)
+    widest = np.maximum.reduceat(steps, np.arange(0, len(prints), stretch))
+    return steps == widest[np.arange(len(prints)) // stretch]
+
+
 def _variants(cells: DataFrame, masks: list[list[int]], hidden_bit: int) -> DataFrame:
     """A `signature` of each cell's segment as it is, and one for each `hidden_bit` in it."""
     wildcards = F.array(*(F.lit([0, *bits]).cast("array<bigint>") for bits in masks))
     return (
-        cells.withColumn("lone", F.size("members") == 1)
-        .withColumn("wildcard", F.explode(wildcards[F.col("cell.segment")]))
+        cells.withColumn("wildcard", F.explode(wildcards[F.col("cell.segment")]))
         .where(f"value & wildcard = wildcard * {hidden_bit}")
         .selectExpr(
             "cell",
-            "lone",
+            "ones",
+            "zeros",
             "wildcard",
             "xxhash64(cell.segment, wildcard, value & ~wildcard) AS signature",
         )

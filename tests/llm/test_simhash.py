@@ -1,5 +1,6 @@
 """SimHash groups against hashing in plain Python and comparing all pairs."""
 
+import math
 import random
 import re
 from itertools import combinations
@@ -8,7 +9,13 @@ import pytest
 import xxhash
 
 from rollbook.llm.jobs import read_table, simhash_groups
-from rollbook.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash
+from rollbook.llm.simhash import (
+    candidate_cells,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    near_links,
+    simhash,
+)
 from tests.llm.support import (
     DOCUMENT,
     ODD_TEXTS,
@@ -87,6 +94,17 @@ def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs(spark):
     assert len(found) < len(pairs_within(prints, 4)) / 20
 
 
+def test_most_pairs_in_a_crowded_segment_are_never_compared_yet_no_link_is_lost(spark):
+    prints = [bits << 30 for bits in random.Random(0).sample(range(1 << 24), 3000)]
+    rows = frame(spark, [(value,) for value in prints], "fingerprint bigint")
+    sizes = candidate_cells(rows, 4, cell_size=3).selectExpr("size(a) AS a", "size(b) AS b")
+    compared, largest_cell = sizes.selectExpr("sum(a * b)", "max(greatest(a, b))").first()
+    assert compared < math.comb(len(prints), 2) / 2
+    assert largest_cell < 2 * 3
+    found = links_of(spark, prints, 4, cell_size=16)
+    assert least_reachable(prints, found) == least_reachable(prints, pairs_within(prints, 4))
+
+
 def test_the_job_agrees_with_brute_force(spark, sample_dir):
     texts = by_key(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     prints = {doc_id: plain_simhash(text) for doc_id, text in texts.items()}
