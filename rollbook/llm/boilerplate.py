@@ -1,7 +1,11 @@
 """Evidence of a template: the text that distinct pages of one host have in common.
 
-The pages' token streams are concatenated, and a suffix array finds the long substrings that occur
-more than once. They are then counted by page and laid over the blocks that they cover.
+The token streams of a shard's pages are concatenated, and a suffix array groups their equal
+*windows*, the substrings of a fixed length. Shards compare windows by a 64-bit hash, so every count
+is one over the whole host, however its pages were dealt. The counts are then laid over the blocks.
+
+Only *witnesses* count: distinct pages with a block of their own. Otherwise the near copies of a
+page would make its article a template.
 """
 
 from __future__ import annotations
@@ -10,101 +14,172 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rollbook.llm.batches import list_sizes, offsets, owners, split_words
+from rollbook.llm.batches import list_sizes, offsets, owners, split_words, text_hashes
 from rollbook.llm.html_blocks import ARTICLE, FURNITURE
 from rollbook.llm.suffix_array import repeats
 
 # The share of a block, a slot or a host's pages that counts as most of it.
 MOST = 0.75
 
-EVIDENCE = "block bigint, reach bigint, witnesses bigint, slot_surplus double, in_article boolean"
-
-
-def repeated_blocks(pages: pa.ListArray, block_ids: np.ndarray, repeat_tokens: int) -> pa.Table:
-    """The `EVIDENCE` on each distinct block of these parsed pages that could be boilerplate.
-
-    Only the `witnesses` count: distinct pages with a block of their own. Otherwise the near copies
-    of a page would make its article a template. Most of a block is covered by substrings that
-    `reach` witnesses have. `slot_surplus` is positive if most words in its slot are repeated.
-    """
-    host = _HostText(pages, repeat_tokens)
-    sizes, slots = host.sizes, host.slots
-
-    own_words = sizes - host.count_by_block(host.pages_sharing(np.ones(len(sizes), bool)) > 1)
-    is_original = (host.zones != FURNITURE) & (own_words >= np.maximum(repeat_tokens, sizes / 2))
-    witnesses = np.unique(host.page_identities[is_original])
-    counted = np.isin(host.page_identities, witnesses)
-
-    sharing = host.pages_sharing(counted)
-    repeated = host.count_by_block(sharing > 1)
-    slot_words = np.bincount(slots, counted * sizes)[slots]
-    slot_repeats = np.bincount(slots, counted * repeated)[slots]
-
-    # A block that stands alone in a slot full of repeats may well recur on the host's other pages.
-    may_recur = counted & (sizes + 1 >= repeat_tokens) & (2 * slot_repeats > slot_words)
-    is_covered = repeated >= MOST * sizes
-    reach = may_recur.astype(np.int64)
-    reach[is_covered] = _reached_by_most(sharing[np.repeat(is_covered, sizes)], sizes[is_covered])
-
-    by_reach = np.argsort(-reach, kind="stable")[: np.count_nonzero(reach)]
-    best = by_reach[np.unique(block_ids[by_reach], return_index=True)[1]]
-    evidence = {
-        "block": block_ids,
-        "reach": reach,
-        "witnesses": np.full(len(sizes), len(witnesses)),
-        "slot_surplus": slot_repeats - MOST * slot_words,
-        "in_article": host.zones == ARTICLE,
-    }
-    return pa.table(evidence).take(best)
+WINDOWS = "bucket bigint, windows array<bigint>, pages array<bigint>"
+SHARED = "shard bigint, windows array<bigint>"
+SIGHTINGS = "page bigint, is_original boolean, windows array<bigint>"
+EVIDENCE = (
+    "block bigint, slot bigint, reach bigint, witnesses bigint, surplus double, in_article boolean"
+)
+
+# In place of the page that has a window.
+_SEVERAL_PAGES = 0
+# Every page has the empty window, so its count is the number of witnesses.
+_EMPTY_WINDOW = 0
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _HostText:
-    """The blocks of all pages, and the repeats in the stream of their slots and words."""
+class ShardText:
+    """The blocks of a shard's parsed pages, and the windows in the stream of slots and words."""
 
-    def __init__(self, pages: pa.ListArray, repeat_tokens: int) -> None:
+    def __init__(self, shard: pa.Table, repeat_tokens: int) -> None:
+        pages = shard["blocks"].combine_chunks()
         blocks, page_of_block = pages.flatten(), owners(list_sizes(pages))
-        words, self.sizes = split_words(blocks.field("text"))
-        self.zones = blocks.field("zone").to_numpy()
-        self.slots = np.unique(blocks.field("slot").to_numpy(), return_inverse=True)[1]
+        words, self._sizes = split_words(blocks.field("text"))
+        self._zones, self._slots = (blocks.field(name).to_numpy() for name in ("zone", "slot"))
+        self._block_ids = _flat(shard["block_ids"])
+        self._shards = shard["shards"][0].as_py()
+        self._repeat_tokens = repeat_tokens
 
         # Pages that differ only in their furniture are one page.
-        is_content = self.zones != FURNITURE
+        is_content = self._zones != FURNITURE
         starts = offsets(np.bincount(page_of_block[is_content], minlength=len(pages)))
         contents = pa.ListArray.from_arrays(starts, blocks.field("text").filter(is_content))
-        identities = pc.binary_join(contents, "\n").dictionary_encode().indices.to_numpy()
-        self.page_identities = identities[page_of_block]
+        self._pages = text_hashes(pc.binary_join(contents, "\n")).view(np.int64)[page_of_block]
 
         # A token that occurs nowhere else ends each page, so no repeat spans two pages.
         ends_page = np.diff(page_of_block, append=-1) != 0
-        extents = 1 + self.sizes + ends_page
+        extents = 1 + self._sizes + ends_page
         borders = offsets(extents)
         slot_places, page_ends = borders[:-1], borders[1:][ends_page] - 1
+        self._blocks = owners(extents)
         self._is_word = np.ones(borders[-1], bool)
         self._is_word[np.r_[slot_places, page_ends]] = False
-        stream = np.empty(borders[-1], np.int32)
-        stream[self._is_word] = words.dictionary_encode().indices.to_numpy()
-        stream[slot_places] = len(words) + self.slots
-        stream[page_ends] = -1 - np.arange(len(page_ends))
-
-        self._repeat_tokens = repeat_tokens
-        self._starts, self._substrings = repeats(stream, repeat_tokens)
-        self._starting_blocks = owners(extents)[self._starts]
-
-    def pages_sharing(self, counted: np.ndarray) -> np.ndarray:
-        """For each word, the most pages with a repeat around it, among the `counted` blocks."""
-        blocks = self._starting_blocks
-        sightings = (self._substrings << 32 | self.page_identities[blocks])[counted[blocks]]
-        pages = np.bincount(pc.unique(sightings).to_numpy() >> 32, minlength=len(self._starts))
-        starting = np.zeros(len(self._is_word), np.int32)
-        starting[self._starts] = pages[self._substrings]
-        covering = starting.copy()
+        coded = words.dictionary_encode()
+        slots, slot_codes = np.unique(self._slots, return_inverse=True)
+        self._stream = np.empty(borders[-1], np.int32)
+        self._stream[self._is_word] = coded.indices.to_numpy()
+        self._stream[slot_places] = len(coded.dictionary) + slot_codes
+        self._stream[page_ends] = -1 - np.arange(len(page_ends))
+
+        by_code = np.r_[text_hashes(coded.dictionary), slots.view(np.uint64)]
+        tokens = by_code[np.maximum(self._stream, 0)]
+        in_page = self._stream >= 0
+        hashes, self._starts_window = tokens.copy(), in_page.copy()
+        for step in range(1, repeat_tokens):
+            hashes *= _MULTIPLIER
+            hashes[:-step] += tokens[step:]
+            self._starts_window[:-step] &= in_page[step:]
+        self._hashes = hashes.view(np.int64)
+
+    def windows(self) -> pa.Table:
+        """The distinct `WINDOWS` and the page of each, in as many buckets as there are shards."""
+        starts, numbers = repeats(self._stream, self._repeat_tokens)
+        firsts = starts[np.diff(numbers, prepend=-1) != 0]
+        pages = self._pages[self._blocks]
+        pages[firsts[numbers[pages[starts] != pages[firsts[numbers]]]]] = _SEVERAL_PAGES
+        is_listed = self._starts_window.copy()
+        is_listed[starts] = False
+        is_listed[firsts] = True
+        if self._shards == 1:
+            # No other shard can have a second page for a window.
+            is_listed &= pages == _SEVERAL_PAGES
+        windows = self._hashes[is_listed]
+        return _lists_by("bucket", windows % self._shards, windows=windows, pages=pages[is_listed])
+
+    def sightings(self, shared: pa.Table) -> pa.Table:
+        """The `SIGHTINGS` of `shared` windows by distinct page, and if it has a block of its own.
+
+        A page is also listed as a window of itself, whose count tells whether it is a witness.
+        """
+        is_shared = pc.is_in(self._hashes, pa.array(_flat(shared["windows"])))
+        is_shared = is_shared.to_numpy(zero_copy_only=False) & self._starts_window
+        own_words = self._sizes - self._count_by_block(self._around_words(is_shared))
+        is_ample = own_words >= np.maximum(self._repeat_tokens, self._sizes / 2)
+        originals = self._pages[is_ample & (self._zones != FURNITURE)]
+
+        pages = np.unique(self._pages)
+        seen_on = np.r_[self._pages[self._blocks[is_shared]], pages, pages]
+        windows = np.r_[self._hashes[is_shared], pages, np.full_like(pages, _EMPTY_WINDOW)]
+        pairs = pa.table({"page": seen_on, "window": windows})
+        pairs = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+        found = _lists_by("page", pairs["page"].to_numpy(), windows=pairs["window"].to_numpy())
+        return found.append_column("is_original", pa.array(np.isin(pages, originals)))
+
+    def evidence(self, counts: pa.Table) -> pa.Table:
+        """The `EVIDENCE` on each distinct block, given the host's `witnesses` of each `window`.
+
+        Most of a block is covered by windows that `reach` witnesses have. Its `surplus`, added up
+        over a slot, is positive if most words in that slot are repeated.
+        """
+
+        def witnesses(windows: np.ndarray) -> np.ndarray:
+            places = pc.index_in(windows, counts["window"].combine_chunks())
+            return counts["witnesses"].take(places).fill_null(0).to_numpy()
+
+        sizes = self._sizes
+        sharing = self._around_words(witnesses(self._hashes) * self._starts_window)
+        repeated = self._count_by_block(sharing > 1)
+        covered = repeated >= MOST * sizes
+        reach = np.zeros(len(sizes), np.int64)
+        reach[covered] = _reached_by_most(sharing[np.repeat(covered, sizes)], sizes[covered])
+
+        ids, firsts, kinds = np.unique(self._block_ids, return_index=True, return_inverse=True)
+        best_reach, surplus = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+        np.maximum.at(best_reach, kinds, reach)
+        np.add.at(surplus, kinds, witnesses(self._pages) * (repeated - MOST * sizes))
+        evidence = {
+            "block": ids,
+            "slot": self._slots[firsts],
+            "reach": best_reach,
+            "witnesses": witnesses(np.full_like(ids, _EMPTY_WINDOW)),
+            "surplus": surplus,
+            "in_article": np.isin(ids, self._block_ids[self._zones == ARTICLE]),
+        }
+        return pa.table(evidence)
+
+    def _around_words(self, by_start: np.ndarray) -> np.ndarray:
+        """For each word, the highest value among the windows that contain it."""
+        covering = by_start.copy()
         for step in range(1, self._repeat_tokens):
-            np.maximum(covering[step:], starting[:-step], out=covering[step:])
+            np.maximum(covering[step:], by_start[:-step], out=covering[step:])
         return covering[self._is_word]
 
-    def count_by_block(self, word_flags: np.ndarray) -> np.ndarray:
-        """How many words of each block are flagged."""
-        return np.diff(offsets(word_flags)[offsets(self.sizes)])
+    def _count_by_block(self, word_flags: np.ndarray) -> np.ndarray:
+        return np.diff(offsets(word_flags)[offsets(self._sizes)])
+
+
+def shared_windows(bucket: pa.Table) -> pa.Table:
+    """For each shard, its `WINDOWS` of one bucket that are `SHARED` by distinct pages."""
+    windows, pages = _flat(bucket["windows"]), _flat(bucket["pages"])
+    shards = np.repeat(bucket["shard"].to_numpy(), list_sizes(bucket["windows"]))
+    kinds = pa.array(windows).dictionary_encode().indices.to_numpy()
+    some_page = np.empty_like(pages)
+    some_page[kinds] = pages
+    is_shared = np.zeros(len(pages), bool)
+    is_shared[kinds[(pages != some_page[kinds]) | (pages == _SEVERAL_PAGES)]] = True
+    return _lists_by("shard", shards[is_shared[kinds]], windows=windows[is_shared[kinds]])
+
+
+def _lists_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row for each distinct key in ascending order, with its values of `columns` as lists."""
+    order = np.argsort(keys, kind="stable")
+    distinct, sizes = np.unique(keys, return_counts=True)
+    lists = {
+        column: pa.ListArray.from_arrays(offsets(sizes), values[order])
+        for column, values in columns.items()
+    }
+    return pa.table({name: distinct, **lists})
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
 
 
 def _reached_by_most(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -10,20 +10,30 @@ of a lone page. So the unique runs are then held against the markup (see `html_b
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rollbook.llm.batches import by_batch
-from rollbook.llm.boilerplate import EVIDENCE, MOST, repeated_blocks
+from rollbook.llm.boilerplate import (
+    EVIDENCE,
+    MOST,
+    SHARED,
+    SIGHTINGS,
+    WINDOWS,
+    ShardText,
+    shared_windows,
+)
 from rollbook.llm.columns import let, or_empty
 from rollbook.llm.html_blocks import ARTICLE, BLOCKS, BODY, FURNITURE, MAIN, TITLED, parse_pages
 from rollbook.operators.joins import lookup
 from rollbook.storage.scratch import materialize
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
-_SHARD = ["host", "shard"]
+_SHARD = ["host", "shards", "shard"]
 # What even an empty page takes up in a shard.
 _ROW_BYTES = 256
 # Text that is marked as an article is removed only on the evidence of this many distinct pages.
@@ -40,10 +50,10 @@ def extract_main_text(
     Null ids and repeated rows are returned as they are, and other columns are ignored.
 
     Substrings count from `repeat_tokens` words and tags. A host with more than `shard_bytes` of
-    html is dealt into shards of that size, each with a suffix array of its own.
+    html is dealt into shards of that size, which bounds a task's memory and changes no result.
     """
     sharded = _parsed_in_shards(pages, shard_bytes)
-    # Both sides read the same shuffle, so the pages are parsed and moved only once.
+    # All steps read the same shuffle, so the pages are parsed and moved only once.
     marked = sharded.join(_templates(sharded, repeat_tokens), _SHARD, "left").withColumn(
         "template", F.array_intersect("block_ids", F.coalesce("template", F.array()))
     )
@@ -80,6 +90,7 @@ def _parsed_in_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     return (
         lookup(parsed, large_hosts, ["host"], "left")
         .withColumn("shard", F.zeroifnull(F.pmod("draw", "shards")))
+        .withColumn("shards", F.coalesce("shards", F.lit(1)))
         .select(*_SHARD, "page_id", "url", "blocks")
         .repartition(*_SHARD)
         .withColumn("block_ids", F.expr("transform(blocks, b -> xxhash64(b.slot, b.text))"))
@@ -89,33 +100,72 @@ def _parsed_in_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
 def _templates(sharded: DataFrame, repeat_tokens: int) -> DataFrame:
     """For each shard, the ids of its blocks that belong to the `template`.
 
-    The evidence of all shards that have a block is added up, so it has one verdict on its host.
+    Every figure is one of the whole host, so a block has one verdict there.
     """
 
-    def search(shard: pa.Table) -> pa.Table:
-        ids = shard["block_ids"].combine_chunks().flatten().to_numpy()
-        found = repeated_blocks(shard["blocks"].combine_chunks(), ids, repeat_tokens)
-        for name in _SHARD:
-            found = found.append_column(name, pa.repeat(shard[name][0], len(found)))
-        return found
-
     def on_host(figure: str) -> Column:
-        return F.sum(figure).over(Window.partitionBy("host", "block"))
+        return F.max(figure).over(Window.partitionBy("host", "block"))
 
-    # Rows that are equal throughout all draw the same shard, where only one of them is loaded.
-    shards = sharded.distinct().groupBy(*_SHARD)
-    evidence = shards.applyInArrow(search, f"{EVIDENCE}, host string, shard bigint")
-    reach, witnesses = on_host("reach"), on_host("witnesses")
-    is_template = (reach > 1) & ((reach >= MOST * witnesses) | (on_host("slot_surplus") > 0))
-    is_certain = ~F.col("in_article") | (witnesses >= _PAGES_TO_OVERRULE_MARKUP)
+    evidence = _evidence(sharded, repeat_tokens)
+    slots = evidence.groupBy("host", "slot").agg(F.sum("surplus").alias("slot_surplus"))
+    reach, witnesses = on_host("reach"), F.col("witnesses")
+    is_template = (reach > 1) & ((reach >= MOST * witnesses) | (F.col("slot_surplus") > 0))
+    is_certain = ~on_host("in_article") | (witnesses >= _PAGES_TO_OVERRULE_MARKUP)
     return (
-        evidence.withColumn("removed", is_template & is_certain)
+        lookup(evidence, slots, ["host", "slot"])
+        .withColumn("removed", is_template & is_certain)
         .where("removed")
         .groupBy(*_SHARD)
         .agg(F.collect_list("block").alias("template"))
     )
 
 
+def _evidence(sharded: DataFrame, repeat_tokens: int) -> DataFrame:
+    """The `EVIDENCE` on the blocks of each shard. Only hashes and counts pass between shards."""
+
+    def list_windows(shard: pa.Table) -> pa.Table:
+        return _with_key(ShardText(shard, repeat_tokens).windows(), shard, _SHARD)
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        return _with_key(shared_windows(bucket), bucket, ["host", "shards"])
+
+    def on_shards(step: Callable, news: DataFrame, schema: str) -> DataFrame:
+        def apply(shard: pa.Table, own_news: pa.Table) -> pa.Table:
+            return _with_key(step(ShardText(shard, repeat_tokens), own_news), shard, _SHARD)
+
+        return shards.cogroup(news.groupBy(*_SHARD)).applyInArrow(apply, f"{schema}, {key}")
+
+    key = "host string, shards bigint, shard bigint"
+    # Rows that are equal throughout all draw the same shard, where only one of them is loaded.
+    shards = sharded.distinct().groupBy(*_SHARD)
+    buckets = shards.applyInArrow(list_windows, f"{WINDOWS}, {key}").groupBy("host", "bucket")
+    shared = buckets.applyInArrow(compare, f"{SHARED}, host string, shards bigint")
+    sightings = on_shards(ShardText.sightings, shared, SIGHTINGS)
+    return on_shards(ShardText.evidence, _witness_counts(sightings), EVIDENCE)
+
+
+def _witness_counts(sightings: DataFrame) -> DataFrame:
+    """For each shard and `window` seen in it, how many `witnesses` of the host have that window."""
+    is_witness = F.max("is_original").over(Window.partitionBy("host", "page"))
+    # A page with copies in several shards counts in the first of them.
+    first_shard = F.min("shard").over(Window.partitionBy("host", "page", "window"))
+    on_host = F.sum("in_shard").over(Window.partitionBy("host", "window"))
+    return (
+        sightings.withColumn("is_witness", is_witness)
+        .select(*_SHARD, "page", "is_witness", F.explode("windows").alias("window"))
+        .withColumn("counts", F.col("is_witness") & (F.col("shard") == first_shard))
+        .groupBy(*_SHARD, "window")
+        .agg(F.count_if("counts").alias("in_shard"))
+        .select(*_SHARD, "window", on_host.alias("witnesses"))
+    )
+
+
+def _with_key(found: pa.Table, group: pa.Table, key: list[str]) -> pa.Table:
+    for name in key:
+        found = found.append_column(name, pa.repeat(group[name][0], len(found)))
+    return found
+
+
 def _main_blocks(unique: Column) -> Column:
     """The blocks of the innermost zone that has the title or a fair part of the text."""
 

@@ -101,6 +101,26 @@ def test_an_advert_shown_once_in_each_of_two_shards_is_found(spark):
     assert texts_of(spark, pages, shard_bytes=60_000) == wanted
 
 
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 10_000])
+def test_more_adverts_than_a_shard_has_pages_are_found(spark, shard_bytes):
+    # Each advert ends in a word of its own page, so that only parts of the blocks repeat.
+    def page(number):
+        advert = sentence(500 + number % 40, 10)
+        plain = unmarked_page(article(number), advert=number % 40)
+        return plain.replace(advert, f"{advert} offer{number}")
+
+    pages = [("big.example", page(n)) for n in range(120)]
+    wanted = ["\n\n".join(article(n)) for n in range(120)]
+    assert texts_of(spark, pages, shard_bytes=shard_bytes) == wanted
+
+
+def test_copies_in_different_shards_are_not_several_witnesses(spark):
+    first, *rest = article(0)
+    articles = [[f"{first} edit{n}", *rest] for n in range(8)] + [article(1)] * 8 + [article(2)]
+    pages = [("a.example", unmarked_page(each)) for each in articles]
+    assert texts_of(spark, pages, shard_bytes=500) == ["\n\n".join(each) for each in articles]
+
+
 def test_pages_are_parsed_and_shuffled_once(spark, data_dir):
     found = page_texts(spark, str(data_dir / "sf0.1"))
     found.collect()
