@@ -1,7 +1,8 @@
 """Scoring texts with a hashed maximum-entropy language model that is trained on the corpus.
 
-A token's probability is that of its output given the history (see `maxent`), times its share of
-that output's smoothed count (see `vocabulary`). Untrained, this is a unigram model.
+A token's probability is that of its output (see `vocabulary`) and of every choice from there down
+to its leaf (see `word_tree`), each given the words before it (see `maxent`). Rare tokens that hash
+to the same leaf divide it by their smoothed counts.
 
 Training mixes parameters: in each pass every task takes gradient steps over its own documents,
 starting from the shared weights, and the tasks' changes are averaged in a shuffle. Tasks hold only
@@ -21,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import by_batch, offsets, owners
-from rollbook.llm.maxent import MaxEnt, history_features
+from rollbook.llm.batches import by_batch, offsets, owners, text_hashes
+from rollbook.llm.maxent import Descent, MaxEnt, history_features
 from rollbook.llm.vocabulary import (
     SMOOTHING,
     Tokens,
@@ -31,11 +32,10 @@ from rollbook.llm.vocabulary import (
     count_tokens,
     tokenize,
 )
+from rollbook.llm.word_tree import WordTree, build_word_tree
 from rollbook.operators.joins import lookup
 from rollbook.storage.scratch import materialize
 
-# In a history, so many of the most frequent tokens stand for themselves, the rest for their output.
-_CONTEXT_TOKENS = 1024
 # Weight changes are shuffled in this many blocks of rows.
 _BLOCKS = 1024
 
@@ -48,6 +48,7 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
     vocabulary: Vocabulary
+    tree: WordTree
     maxent: MaxEnt
 
 
@@ -69,10 +70,11 @@ def train_language_model(
     train_tokens, distinct_tokens = counts.agg(F.sum("count"), F.count("*")).first()
     vocabulary = build_vocabulary(counts, classes * classes, max_frequent)
     maxent = MaxEnt.untrained(vocabulary.masses.reshape(classes, classes), hash_bits)
+    tree = build_word_tree(vocabulary, classes)
     for number in range(passes):
         share = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
-        maxent = _averaged(_local_changes(share, vocabulary, maxent), maxent)
-    return LanguageModel(counts, train_tokens or 0, distinct_tokens, vocabulary, maxent)
+        maxent = _averaged(_local_changes(share, vocabulary, tree, maxent), maxent)
+    return LanguageModel(counts, train_tokens or 0, distinct_tokens, vocabulary, tree, maxent)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -83,22 +85,25 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text is scored as an empty one. Other columns are ignored.
     """
     row_no = F.monotonically_increasing_id().alias("row_no")
-    sums = _sums_without_rare_counts(model.vocabulary, model.maxent).alias("sums")
+    sums = _sums_without_rare_counts(model.vocabulary, model.tree, model.maxent).alias("sums")
     partial = materialize(
         docs.select("doc_id", sums).select("doc_id", row_no, "sums.*"), "partial-scores"
     )
-    rare = partial.select("row_no", F.explode("rare").alias("token"))
+    rare = partial.select("row_no", F.inline("rare"))
+    count = F.try_element_at("counts", "token")
+    share = (F.zeroifnull(count) + SMOOTHING) / F.col("mass")
     corrections = (
-        lookup(rare, model.counts, ["token"])
+        lookup(rare, _rare_cells(model.counts, model.vocabulary, model.tree), ["leaf"])
         .groupBy("row_no")
         .agg(
-            F.count("*").alias("rare_known"),
-            F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_gain"),
+            F.count(count).alias("rare_known"),
+            F.sum(F.log10(count / SMOOTHING + 1)).alias("rare_gain"),
+            F.sum(F.log10(share)).alias("log_shares"),
         )
     )
     log_counts = F.col("log_counts") + F.zeroifnull("rare_gain")
     whole_mass = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
-    score = log_counts + F.col("log_per_count")
+    score = F.col("log_leaves") + F.zeroifnull("log_shares")
     return partial.join(corrections, "row_no", "left").select(
         "doc_id",
         "n_tokens",
@@ -109,26 +114,43 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _examples(tokens: Tokens, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features, output and rank of every token of a batch."""
-    ranks = vocabulary.ranks(tokens.distinct)
-    outputs = vocabulary.outputs(tokens.distinct, ranks)
-    stands_alone = ranks < min(_CONTEXT_TOKENS, len(vocabulary.frequent))
-    context_ids = np.where(stands_alone, ranks, _CONTEXT_TOKENS + outputs)
+def _rare_cells(counts: DataFrame, vocabulary: Vocabulary, tree: WordTree) -> DataFrame:
+    """Each `leaf` with rare tokens: their `counts`, and their `mass` with one unseen token."""
+
+    def place(tokens: pa.Array) -> pa.Array:
+        ranks = vocabulary.ranks(tokens)
+        return pa.array(tree.leaves(ranks, vocabulary.outputs(tokens, ranks), text_hashes(tokens)))
+
+    cells = counts.groupBy(by_batch(place, "bigint", "token").alias("leaf")).agg(
+        F.map_from_entries(F.collect_list(F.struct("token", "count"))).alias("counts"),
+        (F.sum(F.col("count") + SMOOTHING) + SMOOTHING).alias("mass"),
+    )
+    return materialize(cells, "token-cells").where(F.col("leaf") >= len(vocabulary.frequent))
+
+
+def _examples(
+    tokens: Tokens, vocabulary: Vocabulary, tree: WordTree
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, Descent]:
+    """The features, output and leaf of every token of a batch, and the descent to the leaves."""
+    ranks, hashes = vocabulary.ranks(tokens.distinct), text_hashes(tokens.distinct)
+    by_code = vocabulary.outputs(tokens.distinct, ranks)
+    outputs, leaves = by_code[tokens.codes], tree.leaves(ranks, by_code, hashes)[tokens.codes]
     places = np.arange(len(tokens.codes)) - np.repeat(offsets(tokens.sizes)[:-1], tokens.sizes)
-    features = history_features(context_ids[tokens.codes], places)
-    return features, outputs[tokens.codes], ranks[tokens.codes]
+    features = history_features(hashes[tokens.codes], places)
+    return features, outputs, leaves, lambda step: tree.choices(outputs[step], leaves[step])
 
 
-def _local_changes(texts: DataFrame, vocabulary: Vocabulary, shared: MaxEnt) -> DataFrame:
+def _local_changes(
+    texts: DataFrame, vocabulary: Vocabulary, tree: WordTree, shared: MaxEnt
+) -> DataFrame:
     """By task and block of rows: how training on the task's texts visits and changes them."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = MaxEnt(shared.weights.astype(np.float32), shared.prior)
         visits = np.zeros(len(local.weights), np.int64)
         for batch in batches:
-            features, outputs, _ = _examples(tokenize(batch["text"]), vocabulary)
-            local.learn(features, outputs, visits)
+            features, outputs, _, descent = _examples(tokenize(batch["text"]), vocabulary, tree)
+            local.learn(features, outputs, visits, descent)
         visits = visits.reshape(_BLOCKS, -1).astype(np.float32)
         change = (local.weights - shared.weights).reshape(_BLOCKS, -1).astype(np.float16)
         blocks = np.flatnonzero(visits.any(axis=1))
@@ -165,29 +187,30 @@ def _packed(rows: np.ndarray | list[np.ndarray]) -> pa.Array:
     return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
-def _sums_without_rare_counts(vocabulary: Vocabulary, maxent: MaxEnt) -> Column:
+def _sums_without_rare_counts(vocabulary: Vocabulary, tree: WordTree, maxent: MaxEnt) -> Column:
     """The sums over each `text` as if its `rare` tokens, which are listed, were all unseen.
 
-    A token's log probability is the log of its smoothed count plus its `log_per_count`.
+    `log_leaves` is the log probability of the tokens' leaves.
     """
     log_counts = np.log10(np.r_[vocabulary.counts, 0] + SMOOTHING)
-    log_masses = np.log10(vocabulary.masses)
 
     def score(texts: pa.Array) -> pa.Array:
         tokens = tokenize(texts)
-        features, outputs, ranks = _examples(tokens, vocabulary)
-        per_count = maxent.log10_probabilities(features, outputs) - log_masses[outputs]
+        features, outputs, leaves, descent = _examples(tokens, vocabulary, tree)
+        log_leaves = maxent.log10_probabilities(features, outputs, descent)
+        ranks = np.minimum(leaves, len(vocabulary.frequent))
         text_no, is_rare = owners(tokens.sizes), ranks == len(vocabulary.frequent)
         n_rare = np.bincount(text_no[is_rare], minlength=len(texts))
-        rare = tokens.distinct.take(tokens.codes[is_rare])
+        rare_tokens = tokens.distinct.take(tokens.codes[is_rare])
+        rare = pa.StructArray.from_arrays([rare_tokens, leaves[is_rare]], ["token", "leaf"])
         sums = {
             "n_tokens": tokens.sizes,
             "n_frequent": tokens.sizes - n_rare,
             "log_counts": np.bincount(text_no, log_counts[ranks]),
-            "log_per_count": np.bincount(text_no, per_count),
+            "log_leaves": np.bincount(text_no, log_leaves),
             "rare": pa.ListArray.from_arrays(offsets(n_rare), rare),
         }
         return pa.record_batch(sums).to_struct_array()
 
-    fields = "n_tokens bigint, n_frequent bigint, log_counts double, log_per_count double"
-    return by_batch(score, f"{fields}, rare array<string>", "text")
+    fields = "n_tokens bigint, n_frequent bigint, log_counts double, log_leaves double"
+    return by_batch(score, f"{fields}, rare array<struct<token: string, leaf: bigint>>", "text")

@@ -1,15 +1,16 @@
 """The arithmetic of a hashed maximum-entropy model, on one batch of tokens.
 
 The model predicts one of `width` x `width` outputs as P(class | history) times
-P(member | class, history). Each factor is a softmax over a fixed prior plus one row of weights per
-feature. Features are hashed to rows, so the model's size does not depend on the corpus, and a
-token touches only a handful of rows.
+P(member | class, history), and the word within the output by further `Choices`. Each factor is a
+softmax over a fixed prior plus one row of weights per feature. Features are hashed to rows, so the
+model's size does not depend on the corpus, and a token touches only a handful of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -41,6 +42,19 @@ def history_features(context_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
     return features.view(np.int64)
 
 
+class Choices(NamedTuple):
+    """The tokens `at` some positions take these `branches` out of these `nodes`."""
+
+    at: np.ndarray
+    nodes: np.ndarray
+    log_priors: np.ndarray
+    branches: np.ndarray
+
+
+# For a selection of a batch's tokens, their choices below the outputs, by position in it.
+Descent = Callable[[np.ndarray], Iterable[Choices]]
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """`weights` has a power of two of rows. `prior` has the outputs' masses by class and member."""
@@ -55,16 +69,24 @@ class MaxEnt:
             raise ValueError("the number of classes must be even")
         return cls(np.zeros((1 << hash_bits, len(prior)), np.float32), prior)
 
-    def log10_probabilities(self, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-        """Of each output, given its features."""
+    def log10_probabilities(
+        self, features: np.ndarray, outputs: np.ndarray, descent: Descent | None = None
+    ) -> np.ndarray:
+        """Of each output and the `descent` from it, given its features."""
         total = np.zeros(len(outputs))
         for start in range(0, len(outputs), _STEP_TOKENS):
-            step = slice(start, start + _STEP_TOKENS)
-            for _, odds, chosen in self._factors(features[:, step], outputs[step]):
-                total[step] += np.log(odds.take(chosen) / _row_sums(odds))
+            step = np.arange(start, min(start + _STEP_TOKENS, len(outputs)))
+            for at, _, odds, chosen in self._factors(features, outputs, descent, step):
+                total[step[at]] += np.log(odds.take(chosen) / _row_sums(odds))
         return total / np.log(10)
 
-    def learn(self, features: np.ndarray, outputs: np.ndarray, visits: np.ndarray) -> None:
+    def learn(
+        self,
+        features: np.ndarray,
+        outputs: np.ndarray,
+        visits: np.ndarray,
+        descent: Descent | None = None,
+    ) -> None:
         """Climb the log-likelihood in shuffled mini-batches, changing the weights and `visits`.
 
         A row's step shrinks with the square root of the number of its visits.
@@ -76,7 +98,7 @@ class MaxEnt:
         columns = np.tile(np.arange(row_length), _STEP_TOKENS)
         for start in range(0, len(order), _STEP_TOKENS):
             step = order[start : start + _STEP_TOKENS]
-            for rows, odds, chosen in self._factors(features.take(step, axis=1), outputs[step]):
+            for _, rows, odds, chosen in self._factors(features, outputs, descent, step):
                 gradient = odds * (-1 / _row_sums(odds))[:, None]
                 gradient.reshape(-1)[chosen] += 1
                 np.add.at(visits, rows.ravel(), 1)
@@ -87,22 +109,29 @@ class MaxEnt:
                     change = gradient * rate[:, None]
                     np.add.at(weight_pairs, cells, change.reshape(-1).view(np.complex64))
 
-    def _factors(self, features: np.ndarray, outputs: np.ndarray) -> Iterator[tuple]:
-        """For the class and then the member: the weight rows, the odds and the true cells."""
-        classes, members = np.divmod(outputs, len(self.prior))
+    def _factors(
+        self, features: np.ndarray, outputs: np.ndarray, descent: Descent | None, step: np.ndarray
+    ) -> Iterator[tuple]:
+        """By level: which tokens of `step` reach it, their weight rows, odds and true cells."""
+        features = features.take(step, axis=1)
+        classes, members = np.divmod(outputs[step], len(self.prior))
         class_masses = self.prior.sum(axis=1)
         class_prior = np.log(class_masses / class_masses.sum(), dtype=np.float32)
         member_prior = np.log(self.prior / class_masses[:, None], dtype=np.float32)
-        for hashes, prior, truth in (
-            (features, class_prior, classes),
-            (features + 1 + classes, member_prior.take(classes, axis=0), members),
-        ):
+        levels = [
+            (slice(None), features, class_prior, classes),
+            (slice(None), features + 1 + classes, member_prior.take(classes, axis=0), members),
+        ]
+        for at, nodes, log_priors, branches in descent(step) if descent else ():
+            shifts = _scrambled(nodes.view(np.uint64) + _GOLDEN_RATIO).view(np.int64)
+            levels.append((at, features.take(at, axis=1) + shifts, log_priors, branches))
+        for at, hashes, prior, truth in levels:
             rows = hashes & (len(self.weights) - 1)
             logits = self.weights.take(rows[0], axis=0) + prior
             for row in rows[1:]:
                 logits += self.weights.take(row, axis=0)
             odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-            yield rows, odds, np.arange(len(truth)) * len(self.prior) + truth
+            yield at, rows, odds, np.arange(len(truth)) * len(self.prior) + truth
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:

@@ -63,7 +63,8 @@ class Vocabulary:
 
     The first `own_outputs` tokens have an output each. All others, seen or not, share the
     remaining outputs by their ending, which hints at language, word class and punctuation.
-    `masses` are the outputs' smoothed counts, including one unseen token in each shared output.
+    `masses` are the outputs' smoothed counts, including one unseen token in each shared output,
+    and `sizes` their numbers of distinct seen tokens.
     """
 
     frequent: pa.Array
@@ -71,6 +72,7 @@ class Vocabulary:
     own_outputs: int
     output_by_ending: np.ndarray
     masses: np.ndarray
+    sizes: np.ndarray
 
     def ranks(self, tokens: pa.Array) -> np.ndarray:
         """Each token's place among the frequent ones; one past the last if it is rare."""
@@ -88,10 +90,13 @@ def build_vocabulary(counts: DataFrame, outputs: int, max_frequent: int) -> Voca
     own = frequent.slice(0, outputs // 2)
     own_masses = own["count"].to_numpy() + SMOOTHING
 
-    totals = counts.groupBy("ending").agg(F.sum(F.col("count") + SMOOTHING).alias("mass")).toArrow()
-    by_ending = np.zeros(_ENDINGS)
+    mass = F.sum(F.col("count") + SMOOTHING).alias("mass")
+    totals = counts.groupBy("ending").agg(mass, F.count("*").alias("size")).toArrow()
+    by_ending, sizes = np.zeros(_ENDINGS), np.zeros(_ENDINGS)
     by_ending[totals["ending"].to_numpy()] = totals["mass"].to_numpy()
     np.subtract.at(by_ending, own["ending"].to_numpy(), own_masses)
+    sizes[totals["ending"].to_numpy()] = totals["size"].to_numpy()
+    np.subtract.at(sizes, own["ending"].to_numpy(), 1)
 
     # Dealing the endings out by falling mass keeps the common ones apart.
     shared = outputs - len(own)
@@ -103,6 +108,7 @@ def build_vocabulary(counts: DataFrame, outputs: int, max_frequent: int) -> Voca
         len(own),
         len(own) + dealt,
         np.r_[own_masses, shared_masses],
+        np.r_[np.ones(len(own)), np.bincount(dealt, sizes, shared)].astype(np.int64),
     )
 
 

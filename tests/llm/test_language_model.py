@@ -98,6 +98,40 @@ def test_tasks_together_learn_a_dependency_that_skips_a_word(spark):
     assert scores[0] > base[0] + 50
 
 
+@pytest.mark.parametrize("max_frequent", [0, 1 << 18])
+def test_an_uncommon_word_predicts_another_with_the_same_ending(spark, max_frequent):
+    # Made-up pairs of equally common words with one ending, outranked by 1,100 other words.
+    def pairs(shift):
+        return [f"a{n}ing b{(n + shift) % 40}ing" for n in range(40)]
+
+    common = " ".join(f"w{n}" for n in range(1100))
+    training = documents(spark, pairs(0) * 50 + [common] * 60)
+    model = train_language_model(training, max_frequent=max_frequent)
+    found = score_texts(documents(spark, pairs(0) + pairs(7)), model)
+    right, wrong = np.reshape([score for _, score in values(found, "doc_id", "score")], (2, -1))
+    assert right.mean() > wrong.mean() + 0.5
+
+
+def test_leaves_add_up_to_one_after_any_history(spark):
+    docs = documents(spark, [prose(seed, 500) for seed in range(20)])
+    model = train_language_model(docs, classes=4, hash_bits=12, max_frequent=300)
+    vocabulary, tree = model.vocabulary, model.tree
+    held = vocabulary.outputs(vocabulary.frequent, np.arange(len(vocabulary.frequent)))
+    outputs = np.r_[held, np.repeat(np.arange(16), np.diff(tree.first_cells))]
+    assert len(outputs) >= model.distinct_tokens
+    # An output that stands for a single token has no rare ones.
+    leaves = np.arange(len(outputs))
+    leaves = leaves[(leaves < len(held)) | (outputs >= vocabulary.own_outputs)]
+    outputs = outputs[leaves]
+    for history in history_features(np.arange(3), np.arange(3)).T:
+        every_leaf = model.maxent.log10_probabilities(
+            np.tile(history[:, None], len(leaves)),
+            outputs,
+            lambda step: tree.choices(outputs[step], leaves[step]),
+        )
+        assert (10**every_leaf).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_null_ids_and_repeated_rows_are_each_scored(spark):
     rows = [(None, "a b", None), (1, "a b", None), (1, "a b", None), (1, "rare", None)]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENT), "score", "row_no", "sums", "token")
