@@ -25,7 +25,8 @@ WINDOWS = "bucket bigint, windows array<bigint>, pages array<bigint>"
 SHARED = "shard bigint, windows array<bigint>"
 SIGHTINGS = "page bigint, is_original boolean, windows array<bigint>"
 EVIDENCE = (
-    "block bigint, slot bigint, reach bigint, witnesses bigint, surplus double, in_article boolean"
+    "block bigint, slot bigint, reach bigint, witnesses bigint, surplus double, "
+    "in_article boolean, unique_runs string, trimmed string"
 )
 
 # In place of the page that has a window.
@@ -41,7 +42,7 @@ class ShardText:
     def __init__(self, shard: pa.Table, repeat_tokens: int) -> None:
         pages = shard["blocks"].combine_chunks()
         blocks, page_of_block = pages.flatten(), owners(list_sizes(pages))
-        words, self._sizes = split_words(blocks.field("text"))
+        self._words, self._sizes = split_words(blocks.field("text"))
         self._zones, self._slots = (blocks.field(name).to_numpy() for name in ("zone", "slot"))
         self._block_ids = _flat(shard["block_ids"])
         self._shards = shard["shards"][0].as_py()
@@ -61,7 +62,7 @@ class ShardText:
         self._blocks = owners(extents)
         self._is_word = np.ones(borders[-1], bool)
         self._is_word[np.r_[slot_places, page_ends]] = False
-        coded = words.dictionary_encode()
+        coded = self._words.dictionary_encode()
         slots, slot_codes = np.unique(self._slots, return_inverse=True)
         self._stream = np.empty(borders[-1], np.int32)
         self._stream[self._is_word] = coded.indices.to_numpy()
@@ -70,12 +71,11 @@ class ShardText:
 
         by_code = np.r_[text_hashes(coded.dictionary), slots.view(np.uint64)]
         tokens = by_code[np.maximum(self._stream, 0)]
-        in_page = self._stream >= 0
-        hashes, self._starts_window = tokens.copy(), in_page.copy()
+        hashes = tokens.copy()
         for step in range(1, repeat_tokens):
             hashes *= _MULTIPLIER
             hashes[:-step] += tokens[step:]
-            self._starts_window[:-step] &= in_page[step:]
+        self._starts_window = self._fill_window(self._stream >= 0)
         self._hashes = hashes.view(np.int64)
 
     def windows(self) -> pa.Table:
@@ -113,10 +113,12 @@ class ShardText:
         return found.append_column("is_original", pa.array(np.isin(pages, originals)))
 
     def evidence(self, counts: pa.Table) -> pa.Table:
-        """The `EVIDENCE` on each distinct block, given the host's `witnesses` of each `window`.
+        """The `EVIDENCE` on the blocks, given the host's `witnesses` of each `window`.
 
         Most of a block is covered by windows that `reach` witnesses have. Its `surplus`, added up
-        over a slot, is positive if most words in that slot are repeated.
+        over a slot, is positive if most words in that slot are repeated. A covered block has the
+        `unique_runs` that are as long as a window. A block that contains a run which most witnesses
+        have is also given `trimmed` of it.
         """
 
         def witnesses(windows: np.ndarray) -> np.ndarray:
@@ -124,25 +126,46 @@ class ShardText:
             return counts["witnesses"].take(places).fill_null(0).to_numpy()
 
         sizes = self._sizes
-        sharing = self._around_words(witnesses(self._hashes) * self._starts_window)
+        by_start = witnesses(self._hashes) * self._starts_window
+        sharing = self._around_words(by_start)
         repeated = self._count_by_block(sharing > 1)
         covered = repeated >= MOST * sizes
         reach = np.zeros(len(sizes), np.int64)
         reach[covered] = _reached_by_most(sharing[np.repeat(covered, sizes)], sizes[covered])
 
-        ids, firsts, kinds = np.unique(self._block_ids, return_index=True, return_inverse=True)
-        best_reach, surplus = np.zeros(len(ids), np.int64), np.zeros(len(ids))
-        np.maximum.at(best_reach, kinds, reach)
-        np.add.at(surplus, kinds, witnesses(self._pages) * (repeated - MOST * sizes))
-        evidence = {
-            "block": ids,
-            "slot": self._slots[firsts],
-            "reach": best_reach,
-            "witnesses": witnesses(np.full_like(ids, _EMPTY_WINDOW)),
-            "surplus": surplus,
-            "in_article": np.isin(ids, self._block_ids[self._zones == ARTICLE]),
+        on_host = witnesses(np.array([_EMPTY_WINDOW]))[0]
+        # A window that reaches in from a neighbour would cut a common first word off an article.
+        is_notice = (by_start > 1) & (by_start >= MOST * on_host) & self._fill_window(self._is_word)
+        in_notice = self._around_words(is_notice)
+        is_unique = self._is_word.copy()
+        is_unique[self._is_word] = sharing <= 1
+        in_unique_run = self._around_words(self._fill_window(is_unique))
+        kinds = {
+            "block": self._block_ids,
+            "slot": self._slots,
+            "reach": reach,
+            "witnesses": np.full(len(sizes), on_host),
+            "in_article": self._zones == ARTICLE,
+            "unique_runs": self._texts(covered, in_unique_run),
+            "trimmed": self._texts(self._count_by_block(in_notice) > 0, ~in_notice),
         }
-        return pa.table(evidence)
+        surplus = witnesses(self._pages) * (repeated - MOST * sizes)
+        alike = pa.table(kinds | {"surplus": surplus}).group_by([*kinds], use_threads=False)
+        return alike.aggregate([("surplus", "sum")]).rename_columns({"surplus_sum": "surplus"})
+
+    def _texts(self, block_flags: np.ndarray, word_flags: np.ndarray) -> pa.Array:
+        """The flagged words of each flagged block, and null for the other blocks."""
+        kept = word_flags & np.repeat(block_flags, self._sizes)
+        starts = offsets(self._count_by_block(kept))
+        texts = pc.binary_join(pa.ListArray.from_arrays(starts, self._words.filter(kept)), " ")
+        return pc.if_else(block_flags, texts, None)
+
+    def _fill_window(self, token_flags: np.ndarray) -> np.ndarray:
+        """For each token, whether the whole window that starts there is flagged."""
+        filled = token_flags.copy()
+        for step in range(1, self._repeat_tokens):
+            filled[:-step] &= token_flags[step:]
+        return filled
 
     def _around_words(self, by_start: np.ndarray) -> np.ndarray:
         """For each word, the highest value among the windows that contain it."""

@@ -2,7 +2,8 @@
 
 A block that long repeated substrings cover (see `boilerplate`) belongs to the template if it is on
 most pages, or if it stands in a slot of the layout that holds little else than repeats, as rotating
-adverts do. A passage that a few articles quote is neither, and stays with the unique runs.
+adverts do. A passage that a few articles quote is neither, and stays with the unique runs. Where
+template and article share a block, runs that most pages have are cut and long unique runs are kept.
 
 Repetition cannot expose what a host shows only once, such as reader comments or all the furniture
 of a lone page. So the unique runs are then held against the markup (see `html_blocks`).
@@ -54,20 +55,25 @@ def extract_main_text(
     """
     sharded = _parsed_in_shards(pages, shard_bytes)
     # All steps read the same shuffle, so the pages are parsed and moved only once.
-    marked = sharded.join(_templates(sharded, repeat_tokens), _SHARD, "left").withColumn(
-        "template", F.array_intersect("block_ids", F.coalesce("template", F.array()))
-    )
+    marked = sharded.join(_templates(sharded, repeat_tokens), _SHARD, "left")
+
+    def without(template: Column) -> Column:
+        def remainder(block: Column, at: Column) -> Column:
+            block_id = F.col("block_ids")[at]
+            rest = F.coalesce(F.try_element_at("rests", block_id), block["text"])
+            return F.when(~F.array_contains(template, block_id), block.withField("text", rest))
 
-    def is_template(_: Column, at: Column) -> Column:
-        return F.array_contains("template", F.col("block_ids")[at])
+        return F.array_compact(F.transform("blocks", remainder))
 
-    unique = F.filter("blocks", lambda block, at: ~is_template(block, at))
-    return marked.withColumn("text", F.concat_ws("\n\n", _main_blocks(unique)["text"])).select(
+    on_page = F.array_intersect("block_ids", F.coalesce("template", F.array()))
+    cut = marked.withColumn("unique", let(on_page, without))
+    unique = F.col("unique")
+    return cut.withColumn("text", F.concat_ws("\n\n", _main_blocks(unique)["text"])).select(
         "page_id",
         "url",
         "text",
         F.length("text").cast("bigint").alias("n_chars"),
-        _characters(F.filter("blocks", is_template)).alias("template_chars"),
+        (_characters(F.col("blocks")) - _characters(unique)).alias("template_chars"),
     )
 
 
@@ -98,25 +104,31 @@ def _parsed_in_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def _templates(sharded: DataFrame, repeat_tokens: int) -> DataFrame:
-    """For each shard, the ids of its blocks that belong to the `template`.
+    """For each shard, the ids of the blocks that are all `template`, and the `rests` of cut ones.
 
     Every figure is one of the whole host, so a block has one verdict there.
     """
+    same_block = Window.partitionBy("host", "block")
 
     def on_host(figure: str) -> Column:
-        return F.max(figure).over(Window.partitionBy("host", "block"))
+        return F.max(figure).over(same_block)
 
     evidence = _evidence(sharded, repeat_tokens)
     slots = evidence.groupBy("host", "slot").agg(F.sum("surplus").alias("slot_surplus"))
     reach, witnesses = on_host("reach"), F.col("witnesses")
     is_template = (reach > 1) & ((reach >= MOST * witnesses) | (F.col("slot_surplus") > 0))
     is_certain = ~on_host("in_article") | (witnesses >= _PAGES_TO_OVERRULE_MARKUP)
+    # What is unique in a block can depend on its neighbours. The least of it is kept.
+    runs = F.when(F.isnotnull("unique_runs"), F.struct(F.length("unique_runs"), "unique_runs"))
+    rest = F.when(is_template, F.min(runs).over(same_block)["unique_runs"])
+    is_gone = F.col("rest") == ""
+    rests = F.map_from_entries(F.collect_set(F.when(~is_gone, F.struct("block", "rest"))))
     return (
         lookup(evidence, slots, ["host", "slot"])
-        .withColumn("removed", is_template & is_certain)
-        .where("removed")
+        .withColumn("rest", F.when(is_certain, F.coalesce(rest, "trimmed")))
+        .where("rest IS NOT NULL")
         .groupBy(*_SHARD)
-        .agg(F.collect_list("block").alias("template"))
+        .agg(F.collect_set(F.when(is_gone, F.col("block"))).alias("template"), rests.alias("rests"))
     )
 
 

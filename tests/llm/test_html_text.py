@@ -121,6 +121,17 @@ def test_copies_in_different_shards_are_not_several_witnesses(spark):
     assert texts_of(spark, pages, shard_bytes=500) == ["\n\n".join(each) for each in articles]
 
 
+def test_a_notice_is_cut_out_of_a_block_that_it_shares_with_the_article(spark):
+    def page(number, notice):
+        first, second, third = article(number)
+        return unmarked_page([first, f"{second} <span>{notice}</span>", third])
+
+    # The notice is the smaller part of its block on one host, and most of it on the other.
+    notices = {"a.example": sentence(7, 12), "b.example": sentence(8, 100)}
+    pages = [(host, page(n, notice)) for host, notice in notices.items() for n in range(6)]
+    assert texts_of(spark, pages) == ["\n\n".join(article(n)) for n in range(6)] * 2
+
+
 def test_pages_are_parsed_and_shuffled_once(spark, data_dir):
     found = page_texts(spark, str(data_dir / "sf0.1"))
     found.collect()
