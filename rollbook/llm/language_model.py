@@ -34,10 +34,13 @@ from rollbook.llm.vocabulary import (
 )
 from rollbook.llm.word_tree import WordTree, build_word_tree
 from rollbook.operators.joins import lookup
+from rollbook.operators.sizing import cores
 from rollbook.storage.scratch import materialize
 
 # Weight changes are shuffled in this many blocks of rows.
 _BLOCKS = 1024
+# Even a small task changes, and so sends, nearly all weights. Tasks are merged up to this size.
+_TASK_TOKENS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -71,9 +74,10 @@ def train_language_model(
     vocabulary = build_vocabulary(counts, classes * classes, max_frequent)
     maxent = MaxEnt.untrained(vocabulary.masses.reshape(classes, classes), hash_bits)
     tree = build_word_tree(vocabulary, classes)
+    tasks = max(cores(docs), (train_tokens or 0) // (max(passes, 1) * _TASK_TOKENS))
     for number in range(passes):
         share = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
-        maxent = _averaged(_local_changes(share, vocabulary, tree, maxent), maxent)
+        maxent = _averaged(_local_changes(share.coalesce(tasks), vocabulary, tree, maxent), maxent)
     return LanguageModel(counts, train_tokens or 0, distinct_tokens, vocabulary, tree, maxent)
 
 
