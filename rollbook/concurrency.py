@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,10 @@ def map_concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> d
     items = list(items)
     in_callers_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        calls = {item: pool.submit(in_callers_job_group(work), item) for item in items}
+        calls = {
+            item: pool.submit(copy_context().run, in_callers_job_group(work), item)
+            for item in items
+        }
     return {item: call.result() for item, call in calls.items()}
 
 

@@ -47,12 +47,16 @@ class Folder:
         if not self._file_system.rename((self / name)._location, (self / new_name)._location):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, to last until the application ends."""
+    def create(self) -> OwnFolder:
+        """Create this folder, which must be new."""
         if self._file_system.exists(self._location):
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        return OwnFolder(self.spark, self.path)
+
+    def qualified(self) -> str:
+        """The path with the scheme and authority of the file system on which Spark finds it."""
+        return self._file_system.makeQualified(self._location).toString()
 
     @cached_property
     def _location(self) -> JavaObject:
@@ -61,3 +65,16 @@ class Folder:
     @cached_property
     def _file_system(self) -> JavaObject:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Folder):
+    """A folder that this run has created. No other kind can be removed."""
+
+    def remove(self) -> None:
+        """Delete the folder with all that is in it, unless it is gone already."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Let the folder last no longer than the application."""
+        self._file_system.deleteOnExit(self._location)

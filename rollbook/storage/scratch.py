@@ -4,31 +4,54 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.storage.folder import Folder
+from rollbook.storage.folder import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OPEN_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder that every executor can reach and that goes when the application ends."""
-    folder = Folder(spark, _checkpoint_root(spark)) / f"rollbook-{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary()
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder that every executor can reach.
+
+    It goes at the end of the enclosing `scratch_scope`, or else when the application ends.
+    """
+    name = f"rollbook-{purpose}-{uuid.uuid4().hex}"
+    folder = (Folder(spark, _checkpoint_root(spark)) / name).create()
+    folder.remove_at_exit()
+    if scope := _OPEN_SCOPE.get():
+        scope.callback(folder.remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken within the block when it ends. Nothing may read it later."""
+    with ExitStack() as scope:
+        scope.callback(_OPEN_SCOPE.reset, _OPEN_SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     The result is computed once, outlives any executor, and has a short plan and a true size.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, purpose) / "rows").path
+    return materialize_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+def materialize_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    """Materialize `rows` in an empty `folder`, which may outlast the current `scratch_scope`."""
+    path = (folder / "rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_and_sum(rows: DataFrame, purpose: str, amount: str) -> tuple[DataFrame, int]:
