@@ -24,6 +24,7 @@ from rollbook.llm.mixing import Mix, plan_mix
 from rollbook.llm.rules import BASE_POLICY, ablate, apply_policy, build_ledger
 from rollbook.llm.simhash import near_duplicate_groups
 from rollbook.llm.sketches import distinct_shingles, sketch
+from rollbook.llm.substring_dedup import remove_repeats
 from rollbook.storage.scratch import materialize
 
 
@@ -113,6 +114,17 @@ def chat_records(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return format_conversations(read_table(spark, corpus_dir, "conversations"))
 
 
+def repeat_removal(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that repeat, and what remains."""
+    return remove_repeats(read_table(spark, corpus_dir, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 JOBS = (
     page_texts,
     rule_verdicts,
@@ -120,6 +132,7 @@ JOBS = (
     quality_scores,
     language_model_scores,
     simhash_groups,
+    repeat_removal,
     document_sketches,
     source_mix,
     chat_records,
