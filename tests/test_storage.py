@@ -77,6 +77,6 @@ def test_a_condition_is_tested_while_writing(spark, size, found):
     assert materialize_and_test(spark.range(size).distinct(), "numbers", "id > 7")[1] is found
 
 
-def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
+def test_an_existing_folder_is_never_taken_for_one_of_this_run(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        Folder(spark, str(tmp_path)).create_temporary()
+        Folder(spark, str(tmp_path)).create()
