@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,9 +75,14 @@ class Roster:
         return cls(lambda name: builders[name](extract), ordered)
 
     @classmethod
-    def published(cls, store: Store) -> Roster:
-        """The roster as it was last published in `store`."""
-        return cls(lambda name: store[name].read().select(*ENTITIES[name].columns))
+    def published(cls, store: Store, at: datetime | None = None) -> Roster:
+        """The roster as it was last published in `store`, or as readers saw it `at` some time."""
+
+        def read(name: str) -> DataFrame:
+            version = store[name].current_at(at) if at else store[name].require_current()
+            return version.read().select(*ENTITIES[name].columns)
+
+        return cls(read)
 
     def __getitem__(self, name: str) -> DataFrame:
         collection = COLLECTIONS[name]

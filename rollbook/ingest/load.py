@@ -59,10 +59,13 @@ class Load:
         """The logged calls, judged against the tables of `extract`."""
         return self.judge(extract, spread(self.calls(extract["api_calls"]), "call_id"))
 
+    def loaded(self, extract: Extract) -> DataFrame:
+        """The table as it would be after this load. Nothing is published."""
+        return self.apply(extract[self.table], accepted(self.payloads(extract)))
+
     def preview(self, extract: Extract) -> Extract:
-        """The extract as it would be after this load. Nothing is published."""
-        table = self.apply(extract[self.table], accepted(self.payloads(extract)))
-        return extract.replacing(**{self.table: table})
+        """The extract with the `loaded` table."""
+        return extract.replacing(**{self.table: self.loaded(extract)})
 
     def run(self, extract: Extract, store: Store) -> DataFrame:
         """Publish the loaded table and the quarantine in `store`, and return the table."""

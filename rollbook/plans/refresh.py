@@ -15,7 +15,7 @@ from rollbook.entities.catalog import ENTITIES
 from rollbook.entities.roster import SOURCE_TABLES, Roster, live_roster
 from rollbook.operators.grouping import stack, with_every_label
 from rollbook.sources.parquet import check_schemas
-from rollbook.storage.tables import Store, Version, open_store
+from rollbook.storage.tables import Store, Version, open_store, utc_now
 
 logger = logging.getLogger(__name__)
 
@@ -26,9 +26,11 @@ def refresh_entity(
     entity: str,
     run_id: str | None = None,
     as_of: datetime | None = None,
+    refreshed_at: datetime | None = None,
 ) -> Version:
     """Replace one entity's snapshot. `as_of` records when the roster's source was taken.
 
+    The old snapshot counts as replaced at `refreshed_at`, which by default is the time of day.
     A scheduler that retries under the same `run_id` pays only for what is missing: a snapshot
     which that run has published is kept, and one which it has staged is committed.
     """
@@ -39,7 +41,8 @@ def refresh_entity(
             return current
         if pending and pending.label == run_id:
             return table.commit(pending)
-    return table.publish(roster.in_id_order(entity), label=run_id, as_of=as_of)
+    rows = roster.in_id_order(entity)
+    return table.publish(rows, label=run_id, as_of=as_of, refreshed_at=refreshed_at or utc_now())
 
 
 def refresh(
@@ -49,6 +52,7 @@ def refresh(
     run_id: str | None = None,
     as_of: datetime | None = None,
     source_dir: str | None = None,
+    refreshed_at: datetime | None = None,
 ) -> dict[str, Version]:
     """Refresh `entities` side by side. If one fails, the others are still published.
 
@@ -60,7 +64,7 @@ def refresh(
         try:
             if source_dir:
                 check_schemas(store.folder.spark, source_dir, SOURCE_TABLES[entity])
-            version = refresh_entity(roster, store, entity, run_id, as_of)
+            version = refresh_entity(roster, store, entity, run_id, as_of, refreshed_at)
         except Exception:
             logger.exception("refreshing %s failed; its last snapshot stays in place", entity)
             raise

@@ -8,6 +8,9 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this run has brought into being and not yet removed.
+_OWN_PATHS: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -47,13 +50,23 @@ class Folder:
         if not self._file_system.rename((self / name)._location, (self / new_name)._location):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def create(self) -> OwnFolder:
-        """Create this folder, which must be new."""
+    def claim(self) -> OwnFolder:
+        """Take this folder, which must not exist yet, for something that this run will write."""
         if self._file_system.exists(self._location):
             raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._location)
+        _OWN_PATHS.add(self.path)
         return OwnFolder(self.spark, self.path)
 
+    def create(self) -> OwnFolder:
+        """Create this folder, which must be new."""
+        folder = self.claim()
+        self._file_system.mkdirs(self._location)
+        return folder
+
+    def if_own(self) -> OwnFolder | None:
+        """This folder, if it was this run that claimed or created it."""
+        return OwnFolder(self.spark, self.path) if self.path in _OWN_PATHS else None
+
     def qualified(self) -> str:
         """The path with the scheme and authority of the file system on which Spark finds it."""
         return self._file_system.makeQualified(self._location).toString()
@@ -74,6 +87,7 @@ class OwnFolder(Folder):
         """Delete the folder with all that is in it, unless it is gone already."""
         self._file_system.cancelDeleteOnExit(self._location)
         self._file_system.delete(self._location, True)
+        _OWN_PATHS.discard(self.path)
 
     def remove_at_exit(self) -> None:
         """Let the folder last no longer than the application."""

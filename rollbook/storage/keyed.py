@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.grouping import last_per_key, stack
+from rollbook.operators.joins import lookup
 from rollbook.operators.sizing import input_bytes
 from rollbook.storage.tables import Table, Version
 
@@ -65,5 +66,17 @@ class KeyedTable:
             self.table.publish(self._winners(upserts), builds_on=on_base)
 
     def _winners(self, parts: Sequence[DataFrame]) -> DataFrame:
-        rows = stack(part.withColumn("part_no", F.lit(number)) for number, part in enumerate(parts))
-        return last_per_key(rows, self.key, [*self.order, "part_no"]).drop("part_no")
+        return last_per_key(_numbered(parts), self.key, [*self.order, "part_no"]).drop("part_no")
+
+
+class GroupedTable(KeyedTable):
+    """A table with any number of rows per `key`. An upsert replaces all rows of each of its keys."""
+
+    def _winners(self, parts: Sequence[DataFrame]) -> DataFrame:
+        rows = _numbered(parts)
+        latest = rows.groupBy(*self.key).agg(F.max("part_no").alias("part_no"))
+        return lookup(rows, latest, latest.columns, "left_semi").select(*parts[0].columns)
+
+
+def _numbered(parts: Sequence[DataFrame]) -> DataFrame:
+    return stack(part.withColumn("part_no", F.lit(number)) for number, part in enumerate(parts))

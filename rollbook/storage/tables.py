@@ -1,9 +1,10 @@
 """Published tables, which are replaced in one step while readers keep reading.
 
 Every write goes to a new version folder, followed by a small manifest beside it. Renaming that
-manifest from `.staged` to `.published` makes the version current. No data is moved or removed,
-so a job may stop at any point, and a table may be rebuilt from its own current version.
-A table has one writer at a time.
+manifest from `.staged` to `.published` makes the version current. No data is moved, so a job may
+stop at any point, and a table may be rebuilt from its own current version. Retention works the same
+way: the manifest becomes `.removed` first, and only then do files go. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from itertools import pairwise
+from posixpath import splitext
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,7 @@ from rollbook.storage.scratch import scratch_folder
 
 _STAGED = ".staged"
 _PUBLISHED = ".published"
+_REMOVED = ".removed"
 
 # For tables with entity columns: a lookup by id can skip nearly all row groups, and no time goes
 # into dictionaries for values that hardly repeat.
@@ -70,6 +74,22 @@ class Version:
         return [replace(self, name=name).read() for name in (*self.builds_on, self.name)]
 
 
+@dataclass(frozen=True)
+class Publication:
+    """A version that readers have seen, until it was `replaced_at` the next one's refresh."""
+
+    version: Version
+    replaced_at: datetime | None
+    is_readable: bool
+
+    @property
+    def state(self) -> str:
+        """'current', 'retained' for readers that still use it, or 'removed'."""
+        if not self.is_readable:
+            return "removed"
+        return "retained" if self.replaced_at else "current"
+
+
 @dataclass(frozen=True)
 class Table:
     """The versions of one table."""
@@ -133,12 +153,61 @@ class Table:
         needed = tuple(current.builds_on)
         return [(self.folder / name).path for name in older if not name.startswith(needed)]
 
+    def publications(self) -> list[Publication]:
+        """All versions that were ever current, oldest first."""
+        manifests = [name for name in self._entries() if name.endswith((_PUBLISHED, _REMOVED))]
+        versions = [self._load(*splitext(name)) for name in manifests]
+        replacements = [*(version.refreshed_at for version in versions[1:]), None]
+        is_readable = (name.endswith(_PUBLISHED) for name in manifests)
+        return list(map(Publication, versions, replacements, is_readable))
+
+    def current_at(self, time: datetime) -> Version:
+        """The version that was current at `time`. Fails if there was none or it is removed."""
+        earlier = [own for own in self.publications() if own.version.refreshed_at <= time]
+        if not earlier or not earlier[-1].is_readable:
+            raise FileNotFoundError(f"{self.folder.path} keeps no version for {time}")
+        return earlier[-1].version
+
+    def expired(self, now: datetime, grace: timedelta) -> list[Version]:
+        """The readable versions that were replaced at least `grace` before `now`."""
+        successions = pairwise(self.readable())
+        return [old for old, new in successions if new.refreshed_at + grace <= now]
+
+    def readable(self) -> list[Version]:
+        """The current version and the replaced ones that are not retired, oldest first."""
+        manifests = [name for name in self._entries() if name.endswith(_PUBLISHED)]
+        return [self._load(*splitext(name)) for name in manifests]
+
+    def retire(self, version: Version) -> None:
+        """Take a replaced version away from readers. `free` then deals with its files."""
+        if version.name == self._newest(_PUBLISHED):
+            raise ValueError(f"{version.path} is the current version")
+        self.folder.rename(version.name + _PUBLISHED, version.name + _REMOVED)
+
+    def free(self) -> list[str]:
+        """Delete the files of retired and abandoned versions that no readable one builds on.
+
+        Only what this run wrote itself is ever deleted. The paths of the rest are returned.
+        """
+        needed = {name for own in self.readable() for name in (*own.builds_on, own.name)}
+        current = self._newest(_PUBLISHED)
+        older = [name for name in self._entries() if "." not in name and name < current]
+        left = []
+        for folder in (self.folder / name for name in older if name not in needed):
+            if own := folder.if_own():
+                own.remove()
+            else:
+                left.append(folder.path)
+        return left
+
     def _entries(self) -> list[str]:
         return [name for name in self.folder.names() if name[:8].isdigit()]
 
     def _next_name(self) -> str:
         last_number = max((int(name[:8]) for name in self._entries()), default=0)
-        return f"{last_number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        name = f"{last_number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        (self.folder / name).claim()
+        return name
 
     def _newest(self, state: str) -> str:
         manifests = [name for name in self._entries() if name.endswith(state)]

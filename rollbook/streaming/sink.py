@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from rollbook.operators.sizing import SHUFFLE_PARTITIONS, cores, task_slots
+from rollbook.session import default_settings
 from rollbook.storage.keyed import KeyedTable
+from rollbook.storage.scratch import scratch_scope
 from rollbook.storage.tables import Store
 
 # The streams accept rows however late they are, so their state outgrows the heap.
@@ -26,15 +27,21 @@ def drain(
     """Pass everything that has arrived since the last run to `handle`, batch by batch.
 
     Progress is kept in `store`, with the table `name` that it belongs to. If nothing has ever
-    arrived, `handle` gets one empty batch, so that this table exists.
+    arrived, `handle` gets one empty batch, so that this table exists. The scratch space of a batch
+    is freed as soon as it is handled.
     """
+
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            handle(batch)
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (store.folder / "checkpoints" / name).path)
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle_batch)
         .trigger(availableNow=True)
     )
-    with _state_defaults(stream):
+    with default_settings(stream.sparkSession, _state_settings(stream)):
         query = writer.start()
     query.awaitTermination()
     if store[name].current() is None:
@@ -48,22 +55,12 @@ def maintain(aggregates: DataFrame, store: Store, name: str, key: Sequence[str])
     return table.read()
 
 
-@contextmanager
-def _state_defaults(stream: DataFrame) -> Iterator[None]:
-    """While a stream starts, fill in the state settings that the session does not name.
+def _state_settings(stream: DataFrame) -> dict[str, str | int]:
+    """Where and in how many partitions to keep state, unless the session says otherwise.
 
     A stream keeps its first number of state partitions for good. A cluster may still be growing at
     the start, so it never gets fewer than Spark's default; one machine gets one per core.
     """
-    settings = stream.sparkSession.conf
     on_one_machine = stream.sparkSession.sparkContext.master.startswith("local")
     partitions = cores(stream) if on_one_machine else task_slots(stream)
-    wanted = {**STATE_ON_DISK, SHUFFLE_PARTITIONS: partitions}
-    unset = [name for name in wanted if settings.get(name, None) is None]
-    for name in unset:
-        settings.set(name, wanted[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            settings.unset(name)
+    return {**STATE_ON_DISK, SHUFFLE_PARTITIONS: partitions}
