@@ -7,14 +7,16 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.entities.catalog import COLLECTIONS, FULL_SCOPE, Entity
 from rollbook.entities.roster import Roster
-from rollbook.functions.text import DATE_PATTERN, INSTANT_PATTERN, is_pattern
+from rollbook.functions.locales import collation_of
+from rollbook.functions.posix import PatternError, to_java
+from rollbook.functions.text import DATE_PATTERN, INSTANT_PATTERN
 from rollbook.operators.ranking import number_rows
 from rollbook.requests import syntax
 
@@ -28,7 +30,6 @@ _COMPARISONS = {
     ">=": operator.ge,
     "<": operator.lt,
     "<=": operator.le,
-    "~": F.rlike,
 }
 
 
@@ -45,8 +46,11 @@ class Request:
     """A read of a collection, with its parameters as a client would send them.
 
     `filter` holds clauses like `familyName='Ng'`, joined either by AND or by OR. The operators
-    are = != > >= < <= and ~ (regular expression). `fields` and `sort` are comma-separated.
+    are = != > >= < <= and ~ (POSIX regular expression). `fields` and `sort` are comma-separated.
     `scopes` are the rights of the client, separated by spaces.
+
+    With a `locale` such as en or sv-SE, the filter and the sort compare text as a dictionary of
+    that language does. Without one, and always for ids and patterns, text goes by code point.
     """
 
     collection: str
@@ -57,40 +61,49 @@ class Request:
     limit: int | str = syntax.DEFAULT_LIMIT
     offset: int | str = 0
     scopes: str = FULL_SCOPE
+    locale: str = ""
 
 
 def search(roster: Roster, request: Request) -> DataFrame:
     """The selected fields of all rows that match the filter, neither sorted nor paged."""
-    entity = _entity(request.collection, request.scopes)
-    condition = _condition(entity, request.filter)
-    fields = _selection(entity, request.fields)
+    condition, fields, _ = _listing(request)
     return roster[request.collection].where(condition).select(*fields)
 
 
 def page(roster: Roster, request: Request) -> DataFrame:
     """One page of the matching rows, each with its `place` among all matches, from 1."""
-    entity = _entity(request.collection, request.scopes)
-    condition = _condition(entity, request.filter)
-    fields = _selection(entity, request.fields)
+    condition, fields, order = _listing(request)
     limit, offset = _count(request.limit), _count(request.offset)
-    keys = [field for field in _names(request.sort) if field in entity.sort_fields] or ["sourcedId"]
-    direction = F.desc_nulls_first if request.order_by.lower() == "desc" else F.asc_nulls_last
-    # Rows may share an id, so their content settles the last ties and pages never overlap.
-    order = [*map(direction, keys), "sourcedId", F.xxhash64(*fields)]
-
-    needed = dict.fromkeys([*keys, "sourcedId", *fields])
-    matches = roster[request.collection].where(condition).select(*needed)
+    matches = roster[request.collection].where(condition)
     if offset + limit <= TOP_K_DEPTH:
         leading = matches.orderBy(*order).limit(offset + limit)
         # The limit bounds this window, which has no partitions.
         placed = leading.withColumn("place", F.row_number().over(Window.orderBy(*order)))
     else:
-        placed = number_rows(matches, order).withColumn("place", F.col("position") + 1)
+        placed = number_rows(matches, order, fields).withColumn("place", F.col("position") + 1)
     place = F.col("place").cast("bigint")
     on_page = placed.where(place.between(offset + 1, offset + limit)).orderBy("place")
     return on_page.select(place, *fields)
 
 
+def all_pages(roster: Roster, request: Request) -> DataFrame:
+    """The request's page and all that follow it, each row with its `place` and `page_offset`.
+
+    The matches are sorted once, by all tasks together, where paging would sort them for each page.
+    """
+    condition, fields, order = _listing(request)
+    limit, offset = _count(request.limit), _count(request.offset)
+    if not limit:
+        raise RequestError(syntax.INVALID_PAGING, "pages without rows never come to an end")
+    numbered = number_rows(roster[request.collection].where(condition), order, fields)
+    position = F.col("position")
+    return numbered.where(position >= offset).select(
+        (position + 1).alias("place"),
+        (position - (position - offset) % limit).alias("page_offset"),
+        *fields,
+    )
+
+
 def get_one(
     roster: Roster, collection: str, sourced_id: str, scopes: str = FULL_SCOPE
 ) -> DataFrame:
@@ -123,9 +136,24 @@ def _entity(collection: str, scopes: str) -> Entity:
     return entity
 
 
-def _condition(entity: Entity, text: str) -> Column:
-    """The filter as a Spark condition. Values only ever become literals, never query text."""
-    return _joined(entity, text, _comparison)
+def _listing(request: Request) -> tuple[Column, list[str], list[Column | str]]:
+    """The request's condition, fields and order. Values become literals, never query text."""
+    entity = _entity(request.collection, request.scopes)
+    collation = request.locale and collation_of(request.locale)
+    if request.locale and not collation:
+        raise RequestError(syntax.INVALID_LOCALE, f"no order is known for {request.locale!r}")
+
+    def comparable(field: str) -> Column:
+        is_wording = collation and field not in ("sourcedId", syntax.TIME_FIELD)
+        return F.collate(field, collation) if is_wording else F.col(field)
+
+    condition = _joined(entity, request.filter, partial(_comparison, comparable))
+    fields = _selection(entity, request.fields)
+    keys = [field for field in _names(request.sort) if field in entity.sort_fields] or ["sourcedId"]
+    direction = F.desc_nulls_first if request.order_by.lower() == "desc" else F.asc_nulls_last
+    # Rows may share an id, so their content settles the last ties and pages never overlap.
+    order = [*map(direction, map(comparable, keys)), "sourcedId", F.xxhash64(*fields)]
+    return condition, fields, order
 
 
 def _joined(entity: Entity, text: str, translate: Callable[[str, str, str], Column]) -> Column:
@@ -153,16 +181,22 @@ def _clause(entity: Entity, text: str) -> tuple[str, str, str]:
     return field, comparison, value
 
 
-def _comparison(field: str, comparison: str, value: str) -> Column:
+def _comparison(
+    comparable: Callable[[str], Column], field: str, comparison: str, value: str
+) -> Column:
     literal = F.lit(value)
     if field == syntax.TIME_FIELD:
         if comparison == "~" or not _is_instant(value):
             detail = f"{field} needs a comparison with a date or time, not {comparison} {value!r}"
             raise RequestError(syntax.INVALID_FILTER_VALUE, detail)
         literal = literal.cast("timestamp_ntz")
-    elif comparison == "~" and not _is_pattern(value):
-        raise RequestError(syntax.INVALID_FILTER_VALUE, f"{value!r} is no regular expression")
-    return _COMPARISONS[comparison](F.col(field), literal)
+    if comparison != "~":
+        return _COMPARISONS[comparison](comparable(field), literal)
+    try:
+        return F.col(field).rlike(to_java(value))
+    except PatternError as error:
+        detail = f"{value!r} is no regular expression: {error}"
+        raise RequestError(syntax.INVALID_FILTER_VALUE, detail) from error
 
 
 def _is_instant(text: str) -> bool:
@@ -173,10 +207,6 @@ def _is_instant(text: str) -> bool:
     return re.fullmatch(INSTANT_PATTERN, text) is not None
 
 
-def _is_pattern(text: str) -> bool:
-    return SparkSession.active().range(1).select(is_pattern(F.lit(text))).first()[0]
-
-
 def _selection(entity: Entity, text: str) -> list[str]:
     if text == syntax.ALL_FIELDS:
         return entity.listed_fields

@@ -8,12 +8,21 @@ from rollbook.entities.catalog import SUBSETS
 from rollbook.entities.roster import Roster, open_roster
 from rollbook.entities.users import student_users
 from rollbook.operators.grouping import stack
-from rollbook.requests.query import Request, implied_on_dates, page, search
+from rollbook.requests.query import Request, all_pages, implied_on_dates, page, search
 from rollbook.sources.parquet import read_extract
 
 # The column that names a row to people, for each entity that has subsets.
 _LABELS = {"academicSessions": "title", "orgs": "name", "users": "identifier"}
 
+# The volume D to O of the English student directory.
+STUDENT_DIRECTORY = Request(
+    "students",
+    filter="familyName>='d' AND familyName<'P'",
+    fields="sourcedId,givenName,familyName",
+    sort="familyName,givenName",
+    locale="en",
+)
+
 
 def subset_views(
     spark: SparkSession, source_dir: str, published_dir: str | None = None
@@ -42,9 +51,18 @@ def query_students(
         sort="familyName,givenName",
         offset=25,
     )
-    if published_dir:
-        return page(open_roster(spark, source_dir, published_dir), request)
-    return page(Roster(lambda _: student_users(read_extract(spark, source_dir))), request)
+    return page(_student_roster(spark, source_dir, published_dir), request)
+
+
+def dictionary_order_pages(
+    spark: SparkSession,
+    source_dir: str,
+    request: Request = STUDENT_DIRECTORY,
+    published_dir: str | None = None,
+) -> DataFrame:
+    """List students page by page as a dictionary would: de la Cruz under D, Émile under E."""
+    opened = _student_roster if request.collection == "students" else open_roster
+    return all_pages(opened(spark, source_dir, published_dir), request)
 
 
 def page_sort_desc(
@@ -136,3 +154,10 @@ def filter_regex(
     fields = "sourcedId,title,courseCode,schoolYear"
     request = Request("courses", text, fields)
     return search(open_roster(spark, source_dir, published_dir), request)
+
+
+def _student_roster(spark: SparkSession, source_dir: str, published_dir: str | None) -> Roster:
+    """A roster for reading students, which builds no other users from the source."""
+    if published_dir:
+        return open_roster(spark, source_dir, published_dir)
+    return Roster(lambda _: student_users(read_extract(spark, source_dir)))

@@ -14,6 +14,7 @@ DEFAULT_LIMIT = 100
 # What can be wrong with a request, in the order in which it is checked.
 NOT_FOUND = "not_found"
 FORBIDDEN = "forbidden"
+INVALID_LOCALE = "invalid_locale"
 INVALID_FILTER_FIELD = "invalid_filter_field"
 INVALID_FILTER_VALUE = "invalid_filter_value"
 INVALID_SELECTION_FIELD = "invalid_selection_field"
