@@ -85,17 +85,21 @@ def rejects(payloads: DataFrame) -> DataFrame:
     return refused.select("call_id", "resource_name", "client_key", "reason", "body").distinct()
 
 
-def _with_payload(calls: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add `payload`: the declared `fields` of the body if it is exactly one JSON object, else null.
+def is_one_object() -> Column:
+    """Whether `body` is exactly one JSON object.
 
     The body is tried as the first element of a list whose second is the body's own hash. That hash
     is only reached if the body is one whole value.
     """
     digest = F.xxhash64("body").cast("string")
     framed = F.from_json(F.format_string("[%s,%s]", "body", digest), "array<string>", _STRICT_JSON)
-    is_one_object = F.col("body").rlike(r"^\s*\{") & (F.get(framed, 1) == digest)
+    return F.col("body").rlike(r"^\s*\{") & (F.get(framed, 1) == digest)
+
+
+def _with_payload(calls: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add `payload`: the declared `fields` of the body if it is one JSON object, else null."""
     payload = F.from_json("body", _schema([field.path for field in fields]), _STRICT_JSON)
-    return calls.withColumn("payload", _computed_once(F.when(is_one_object, payload)))
+    return calls.withColumn("payload", _computed_once(F.when(is_one_object(), payload)))
 
 
 def _schema(paths: Sequence[str]) -> str:

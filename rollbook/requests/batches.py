@@ -54,9 +54,7 @@ def answer_page_requests(roster: Roster, calls: DataFrame) -> DataFrame:
     The ids are counted by prefix, which tells in which bucket each end of a page lies. Only those
     buckets are sorted.
     """
-    plain = calls.where("q_filter IS NULL AND q_sort IS NULL")
-    plain = plain.where(log.is_count("q_limit") & log.is_count("q_offset"))
-    paging = log.paging()
+    plain, paging = calls.where(log.is_plain_page()), log.paging()
     requests = log.logged_listings(plain.withColumns(paging), *paging)
 
     ids = roster.across_collections("sourcedId").withColumnRenamed("collection", "resource_name")
