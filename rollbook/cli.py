@@ -6,24 +6,30 @@ import inspect
 import json
 import logging
 import sys
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.entities.catalog import COLLECTIONS, ENTITIES
-from rollbook.entities.roster import Roster
+from rollbook.entities.roster import SOURCE_TABLES, Roster
 from rollbook.functions.documents import document
 from rollbook.ingest.load import with_loaded_tables
 from rollbook.ingest.quarantine import LOADS
 from rollbook.ingest.seeds import with_default_crosswalk
 from rollbook.jobs import all_jobs, takes
+from rollbook.plans.history import HISTORY_TABLE, enrollments_as_of
 from rollbook.plans.install import install
+from rollbook.plans.people import refresh_people, start_people
+from rollbook.plans.propagation import changes_between
 from rollbook.plans.refresh import refresh
+from rollbook.plans.schedule import GRACE_PERIOD, scheduled_refresh, version_report
+from rollbook.requests.patterns import SEARCH, answer_searches, logged_searches
 from rollbook.requests.query import Request, RequestError, get_one, page
 from rollbook.requests.replay import response_differences
 from rollbook.session import build_session
@@ -33,7 +39,7 @@ from rollbook.sources.normalized import stack_normalized
 from rollbook.sources.parquet import SchemaError, check_schemas, read_extract, write_extract
 from rollbook.sources.schemas import TABLES
 from rollbook.sources.standard_codes import standard_calls
-from rollbook.storage.tables import open_store
+from rollbook.storage.tables import open_store, utc_now
 
 _FOLDERS = {"source": "folder of the extract", "output": "folder of the published tables"}
 _REQUEST_OPTIONS = [option for option in fields(Request) if option.name != "collection"]
@@ -94,9 +100,55 @@ def _refresh(args: Namespace) -> None:
     refresh(roster, store, args.entity or ENTITIES, args.run_id, args.as_of, args.source)
 
 
+def _schedule(args: Namespace) -> None:
+    """Refresh all entities with the writes logged so far, and retire the expired snapshots."""
+    spark = _session(args)
+    store, grace = open_store(spark, args.output), timedelta(hours=args.grace_hours)
+    while True:
+        check_schemas(spark, args.source, TABLES)
+        scheduled_refresh(read_extract(spark, args.source), store, args.now or utc_now(), grace)
+        if args.pause_minutes is None:
+            return
+        time.sleep(60 * args.pause_minutes)
+
+
+def _versions(args: Namespace) -> None:
+    """Print every entity snapshot ever published, with its state and size, as JSON lines."""
+    report = version_report(open_store(_session(args), args.output))
+    _print_documents(report.orderBy("entity", "refreshed_at"))
+
+
+def _merge(args: Namespace) -> None:
+    """Bring the merged users and demographics from the previous extract up to this one."""
+    spark = _session(args)
+    store = open_store(spark, args.output)
+    for folder in (args.previous, args.source):
+        check_schemas(spark, folder, SOURCE_TABLES["users"])
+    previous, source = read_extract(spark, args.previous), read_extract(spark, args.source)
+    start_people(store, previous)
+    refresh_people(store, source, changes_between(previous, source))
+
+
+def _search(args: Namespace) -> None:
+    """Answer the logged pattern searches, or those in files, and publish the ids that they find."""
+    spark = _session(args)
+    store = open_store(spark, args.output)
+    if args.files:
+        searches = spark.read.json(args.files, ", ".join(f"{name} string" for name in SEARCH))
+    else:
+        searches = logged_searches(read_extract(spark, args.source)["api_calls"])
+    found = answer_searches(Roster.published(store), searches)
+    store["results/pattern_searches"].publish(found).read().show()
+
+
 def _query(args: Namespace) -> None:
     """Print one page or one record of a published collection as JSON lines."""
-    roster = Roster.published(open_store(_session(args), args.output))
+    store = open_store(_session(args), args.output)
+    roster = Roster.published(store, args.at)
+    if args.valid_at and args.collection != "enrollments":
+        sys.exit("only enrollments have a history")
+    if args.valid_at:
+        roster = Roster(lambda _: enrollments_as_of(store[HISTORY_TABLE].read(), args.valid_at))
     if args.id:
         _print_documents(get_one(roster, args.collection, args.id, args.scopes))
     else:
@@ -171,7 +223,22 @@ def _parser() -> ArgumentParser:
     option("--standard-codes", action="store_true", help="fill gaps from the default crosswalk")
     option("--with-loads", action="store_true", help="prefer the tables that loads have written")
 
+    option = command(_schedule, "source", "output")
+    option("--now", type=datetime.fromisoformat, help="the time of the refresh, in UTC")
+    option("--grace-hours", type=float, default=GRACE_PERIOD / timedelta(hours=1))
+    option("--pause-minutes", type=float, help="keep refreshing, with this pause in between")
+
+    command(_versions, "output")
+
+    option = command(_merge, "source", "output")
+    option("--previous", required=True, help="folder of the extract that was merged last")
+
+    option = command(_search, "source", "output")
+    option("--files", help="JSON lines with resource_name, field and pattern")
+
     option = command(_query, "output")
+    option("--at", type=datetime.fromisoformat, help="read the snapshot that was current then")
+    option("--valid-at", type=datetime.fromisoformat, help="read the enrollments' history instead")
     option("collection", choices=COLLECTIONS)
     option("--id", help="the sourcedId of a single record")
     for parameter in _REQUEST_OPTIONS:

@@ -7,7 +7,9 @@ import pytest
 
 from rollbook import cli
 from rollbook.jobs import all_jobs
+from rollbook.plans.people import PersonSnapshot
 from tests.support import rows as r
+from tests.support.results import values
 
 
 @pytest.fixture
@@ -80,3 +82,29 @@ def test_a_second_export_replaces_the_first(run, source, output_dir):
 def test_every_job_is_listed_with_its_purpose(run):
     listed = dict(line.split(maxsplit=1) for line in run("jobs"))
     assert listed.keys() == all_jobs().keys() >= {"refresh_full", "stream_enrollments"}
+
+
+def test_people_are_merged_from_one_extract_to_the_next(run, source, store, output_dir):
+    previous, latest = (source(r.person(1, first_name=name)) for name in ("Ada", "Bo"))
+    run(f"merge --previous {previous} --source {latest} --output {output_dir}")
+    assert values(PersonSnapshot(store, "users").read(), "givenName") == ["Bo"]
+
+
+def test_a_scheduled_roster_is_read_by_time_locale_and_pattern(run, source, output_dir):
+    schools = [r.school(n, org_name=name) for n, name in enumerate(["Zed 7", "école"])]
+    folder = source(schools, r.read(1, "schools", q_filter="name~'[[:digit:]]'"))
+    area = f"--output {output_dir}"
+    run(f"schedule --now 2025-03-01 --source {folder} {area}")
+    assert [json.loads(line)["state"] for line in run(f"versions {area}")] == ["current"] * 7
+    listed = run(f"query schools --at 2025-03-02 --fields name --sort name --locale fr {area}")
+    assert listed == ['{"name":"école"}', '{"name":"Zed 7"}']
+    assert "no version" in run(f"query schools --at 2025-02-28 {area}", status=1)[-1]
+    assert r.md5(0)[:10] in "".join(run(f"search --source {folder} {area}"))
+
+
+def test_enrollments_are_read_from_their_history(run, source, output_dir):
+    joins = r.write(1, "studentSectionAssociations", r.seat_body(1))
+    area = f"--output {output_dir}"
+    run(f"run enrollment_history --source {source(r.section(), r.person(1), joins)} {area}")
+    assert run(f"query enrollments --valid-at 2025-03-02 {area}") == []
+    assert len(run(f"query enrollments --valid-at 2025-03-03 {area}")) == 1
