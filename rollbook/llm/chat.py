@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import let, or_empty, with_fields
+from rollbook.llm.pieces import split_long_groups
 
 _FIELDS = ("role", "text")
 
@@ -115,22 +116,37 @@ def render_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = CHATML, turns_per_record: int | None = None
+    turns: DataFrame,
+    template: ChatTemplate = CHATML,
+    turns_per_record: int | None = None,
+    piece_rows: int = 1024,
 ) -> DataFrame:
     """One training record for each `conv_id`; rows without one form a conversation together.
 
     `formatted` has the rows in the order of `turn`, null last, ties by role and text. A repeated
     row is rendered each time. `loss_spans` are the (start, length) in UTF-8 bytes, from 0, of the
-    texts to be learned. `round_trip` confirms that the whole record parses back to its source.
+    texts to be learned. `round_trip` confirms that the record parses back to its source. Texts of
+    any length are rendered whole, other columns are ignored, and no rows give no records.
 
-    A record has to fit in one row, like any document. With `turns_per_record`, a conversation of
-    any length is cut by its turn numbers into several, which `record_no` spreads over tasks.
+    A record of more than `piece_rows` rows is rendered and parsed back in pieces, by many tasks,
+    and only the finished pieces are joined. It still has to fit in one row, like any document. With
+    `turns_per_record`, a conversation is cut by its turn numbers into several, each a `record_no`.
     """
-    key, turns = ["conv_id"], turns.select("conv_id", "turn", *_FIELDS)
+    key = ["conv_id"]
     if turns_per_record:
-        key.append("record_no")
-        turns = turns.withColumn("record_no", F.floor(F.col("turn") / turns_per_record))
-    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_last("turn"), *_FIELDS)
+        key.append(F.floor(F.col("turn") / turns_per_record).alias("record_no"))
+    rows = turns.select(F.struct(*key).alias("record"), "turn", *_FIELDS)
+    rows = rows.withColumns({name: or_empty(name) for name in _FIELDS})
+    split = split_long_groups(rows, "record", _turn_order(), piece_rows)
+    records = _formatted(split.short, ["record"], template)
+    if split.long is not None:
+        records = records.union(_joined(_formatted(split.long, ["record", "piece"], template)))
+    return records.select("record.*", *records.columns[1:])
+
+
+def _formatted(turns: DataFrame, key: list[str], template: ChatTemplate) -> DataFrame:
+    """The record of each `key`, which has a bounded number of `turns`."""
+    in_order = Window.partitionBy(*key).orderBy(*_turn_order())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     text_end = F.sum(F.octet_length("rendered")).over(so_far) - len(f"{template.end}\n".encode())
     span = F.struct(
@@ -139,11 +155,11 @@ def format_conversations(
     )
     part = F.struct(
         F.row_number().over(in_order).alias("place"),
-        _turn(*map(F.col, _FIELDS)).alias("source"),
+        F.xxhash64(_turn(*map(F.col, _FIELDS))).alias("source"),
         "rendered",
         F.when(F.col("role").isin(*template.loss_roles), span).alias("span"),
     )
-    # Rendering doubles a row, so it comes after the only shuffle.
+    # Rendering doubles a row, so it comes after the shuffle.
     gathered = (
         render_turns(turns.repartition(*key), template)
         .withColumn("part", part)
@@ -153,12 +169,40 @@ def format_conversations(
             F.count_if("escaped").alias("n_escaped"),
         )
     )
+    read_back = F.transform(template.parse(F.col("formatted")), lambda turn: F.xxhash64(turn))
     return gathered.withColumn("formatted", F.concat_ws("", "parts.rendered")).select(
         *key,
         "formatted",
         F.array_compact("parts.span").alias("loss_spans"),
         "n_escaped",
-        template.parse(F.col("formatted")).eqNullSafe(F.col("parts.source")).alias("round_trip"),
+        read_back.eqNullSafe(F.col("parts.source")).alias("round_trip"),
+    )
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """The records of finished `pieces`. A row of whole turns parses if each of its pieces does."""
+    size = F.octet_length("formatted")
+    before = F.sum(size).over(Window.partitionBy("record").orderBy("piece")) - size
+
+    def shifted(span: Column) -> Column:
+        return span.withField("start", (span["start"] + F.col("before")).cast("int"))
+
+    part = F.struct("piece", "formatted", F.transform("loss_spans", shifted).alias("spans"))
+    return (
+        pieces.withColumn("before", before)
+        .groupBy("record")
+        .agg(
+            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.sum("n_escaped").alias("n_escaped"),
+            F.bool_and("round_trip").alias("round_trip"),
+        )
+        .select(
+            "record",
+            F.concat_ws("", "parts.formatted").alias("formatted"),
+            F.flatten("parts.spans").alias("loss_spans"),
+            "n_escaped",
+            "round_trip",
+        )
     )
 
 
@@ -176,3 +220,7 @@ def loss_texts(formatted: Column, spans: Column, template: ChatTemplate = CHATML
 
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), *_FIELDS]

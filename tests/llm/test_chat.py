@@ -7,6 +7,7 @@ from urllib.parse import unquote_plus
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm import chat
 from rollbook.llm.chat import CHATML, ChatTemplate, format_conversations, loss_texts, render_turns
 from tests.llm.support import ODD_TEXTS, frame, prose, runs_python, with_clashing_columns
 from tests.support.results import by_key, dicts, only, physical_plan, values
@@ -100,6 +101,28 @@ def test_a_long_conversation_can_be_cut_into_records(spark):
     assert "".join(texts) == only(format_conversations(turns))["formatted"]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_conversation_with_a_third_of_the_rows_is_rendered_by_many_tasks(spark, monkeypatch):
+    chance, rendered = random.Random(1), []
+
+    def row(conv_id):
+        text = chance.choice([None, "".join(chance.choices(FRAGMENTS, k=3))])
+        return conv_id, chance.choice([None, 0, 1]), chance.choice([None, *ROLES]), text
+
+    def noting(*arguments):
+        rendered.append(render_turns(*arguments))
+        return rendered[-1]
+
+    turns = frame(spark, [row(number % 3 and number // 9 + 1) for number in range(1800)], TURN)
+    whole = format_conversations(turns)
+    monkeypatch.setattr(chat, "render_turns", noting)
+    in_pieces = format_conversations(turns, piece_rows=20)
+    assert values(in_pieces, *whole.columns) == values(whole, *whole.columns)
+    assert not runs_python(in_pieces)
+    by_task = rendered[-1].groupBy(F.spark_partition_id()).count()
+    assert sum(values(by_task, "count")) == 600 and max(values(by_task, "count")) <= 200
+
+
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
     good = "<|im_start|>user\nhi<|im_end|>\n"
     broken = [f"x{good}", f"{good}x", good[:-1], good.replace("\n", " ", 1), good + good[12:], None]
