@@ -49,12 +49,13 @@ def write_token_files(
     Returns each row's `doc_id`, its `file` and its `doc_no` there, from 0. A null text is written
     as an empty document. A text that quotes the separator is encoded as ordinary text, so it stays
     one document. Null ids and repeated rows are written like any others, and other columns are
-    ignored. A file gets its name only when it is whole, so a task can be run again.
+    ignored. No rows give no files. A file gets its name only when it is whole, so a task can be run
+    again.
     """
     spark = docs.sparkSession
     if Folder(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
-    system, path = _locate(folder)
+    system, path = _locate(spark, folder)
     system.create_dir(path)
     encoder = Encoder(vocabulary, match_special=False)
 
@@ -119,7 +120,7 @@ def _document_ends(
 ) -> DataFrame:
     """The offset at which each document ends, with its `place` and predecessor in its block."""
     width = np.dtype(layout.dtype).itemsize
-    system, path = _locate(folder)
+    system, path = _locate(spark, folder)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -155,5 +156,6 @@ def _document_ends(
     return dealt.mapInArrow(search, f"file string, block bigint, {columns}")
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, safe="/:@"))
+def _locate(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
+    """Arrow's way to the folder that Spark means: without a scheme, that need not be a local one."""
+    return FileSystem.from_uri(quote(Folder(spark, folder).qualified(), safe="/:@"))
