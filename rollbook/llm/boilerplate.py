@@ -1,8 +1,9 @@
-"""Evidence of a template: the text that distinct pages of one host have in common.
+"""The template of a host: the text that its distinct pages have in common.
 
-The token streams of a shard's pages are concatenated, and a suffix array groups their equal
-*windows*, the substrings of a fixed length. Shards compare windows by a 64-bit hash, so every count
-is one over the whole host, however its pages were dealt. The counts are then laid over the blocks.
+The token streams of a shard's pages are concatenated, and a suffix array finds the *windows*, the
+substrings of a fixed length, that several of its pages have. The shards of a large host also swap a
+sample of short fingerprints, which tells them what else they may share. Only for those windows are
+counts then added up over the host, so no result depends on how its pages were dealt.
 
 Only *witnesses* count: distinct pages with a block of their own. Otherwise the near copies of a
 page would make its article a template.
@@ -15,24 +16,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from rollbook.llm.batches import list_sizes, offsets, owners, split_words, text_hashes
-from rollbook.llm.html_blocks import ARTICLE, FURNITURE
+from rollbook.llm.html_blocks import ARTICLE, FURNITURE, unpack_pages
 from rollbook.llm.suffix_array import repeats
 
 # The share of a block, a slot or a host's pages that counts as most of it.
 MOST = 0.75
 
-WINDOWS = "bucket bigint, windows array<bigint>, pages array<bigint>"
-SHARED = "shard bigint, windows array<bigint>"
-SIGHTINGS = "page bigint, is_original boolean, windows array<bigint>"
-EVIDENCE = (
-    "block bigint, slot bigint, reach bigint, witnesses bigint, surplus double, "
-    "in_article boolean, unique_runs string, trimmed string"
-)
-
-# In place of the page that has a window.
-_SEVERAL_PAGES = 0
-# Every page has the empty window, so its count is the number of witnesses.
-_EMPTY_WINDOW = 0
+FINGERPRINTS = "bucket bigint, prints binary"
+NEWS = "key bigint, amount bigint"
+SIGHTINGS = f"{NEWS}, is_page boolean"
+
+# Two articles may well quote the same source, so the markup yields only to a third.
+_PAGES_TO_OVERRULE_MARKUP = 3
+# Keys of the counts that are not about a window. Those of a slot are added to its 32-bit hash.
+_WITNESSES, _SLOT_PAGES, _SLOT_SURPLUS = -1, 0, 1 << 32
+_PRINT_MASK = (1 << 26) - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,26 +38,27 @@ class ShardText:
     """The blocks of a shard's parsed pages, and the windows in the stream of slots and words."""
 
     def __init__(self, shard: pa.Table, repeat_tokens: int) -> None:
-        pages = shard["blocks"].combine_chunks()
-        blocks, page_of_block = pages.flatten(), owners(list_sizes(pages))
+        self._repeat_tokens = repeat_tokens
+        self._shards = shard["shards"][0].as_py()
+        # Rows with the same html are one variant, and variants with the same content one page.
+        self._variants, firsts, self._variant_of_row = np.unique(
+            shard["variant"].to_numpy(), return_index=True, return_inverse=True
+        )
+        self._parsed = unpack_pages(shard["blocks"].take(firsts))
+        blocks, self._owners = self._parsed.flatten(), owners(list_sizes(self._parsed))
         self._words, self._sizes = split_words(blocks.field("text"))
         self._zones, self._slots = (blocks.field(name).to_numpy() for name in ("zone", "slot"))
-        self._block_ids = _flat(shard["block_ids"])
-        self._shards = shard["shards"][0].as_py()
-        self._repeat_tokens = repeat_tokens
-
-        # Pages that differ only in their furniture are one page.
         is_content = self._zones != FURNITURE
-        starts = offsets(np.bincount(page_of_block[is_content], minlength=len(pages)))
+        starts = offsets(np.bincount(self._owners[is_content], minlength=len(firsts)))
         contents = pa.ListArray.from_arrays(starts, blocks.field("text").filter(is_content))
-        self._pages = text_hashes(pc.binary_join(contents, "\n")).view(np.int64)[page_of_block]
+        self._pages = text_hashes(pc.binary_join(contents, "\n")).view(np.int64)
 
         # A token that occurs nowhere else ends each page, so no repeat spans two pages.
-        ends_page = np.diff(page_of_block, append=-1) != 0
+        ends_page = np.diff(self._owners, append=-1) != 0
         extents = 1 + self._sizes + ends_page
         borders = offsets(extents)
         slot_places, page_ends = borders[:-1], borders[1:][ends_page] - 1
-        self._blocks = owners(extents)
+        self._token_owners = np.repeat(self._owners, extents)
         self._is_word = np.ones(borders[-1], bool)
         self._is_word[np.r_[slot_places, page_ends]] = False
         coded = self._words.dictionary_encode()
@@ -70,95 +69,115 @@ class ShardText:
         self._stream[page_ends] = -1 - np.arange(len(page_ends))
 
         by_code = np.r_[text_hashes(coded.dictionary), slots.view(np.uint64)]
-        tokens = by_code[np.maximum(self._stream, 0)]
-        hashes = tokens.copy()
-        for step in range(1, repeat_tokens):
-            hashes *= _MULTIPLIER
-            hashes[:-step] += tokens[step:]
+        self._tokens = by_code[np.maximum(self._stream, 0)]
+        self._hashes = self._run_hashes(repeat_tokens)
         self._starts_window = self._fill_window(self._stream >= 0)
-        self._hashes = hashes.view(np.int64)
 
-    def windows(self) -> pa.Table:
-        """The distinct `WINDOWS` and the page of each, in as many buckets as there are shards."""
+    def fingerprints(self) -> pa.Table:
+        """The distinct `FINGERPRINTS` of the windows, in as many buckets as the host has shards."""
+        prints = np.sort(pc.unique(self._prints()[self._starts_window]).to_numpy())
+        buckets, starts = np.unique(prints >> 32, return_index=True)
+        packed = [_packed(own) for own in np.split(prints & _PRINT_MASK, starts)[1:]]
+        return pa.table({"bucket": buckets, "prints": pa.array(packed, pa.binary())})
+
+    def sightings(self, elsewhere: pa.Table) -> pa.Table:
+        """`SIGHTINGS` of each page with a variant, and of some windows with up to two pages.
+
+        Those are the windows of several pages here, and those with a fingerprint seen `elsewhere`.
+        """
+        pages = self._pages[self._token_owners]
         starts, numbers = repeats(self._stream, self._repeat_tokens)
-        firsts = starts[np.diff(numbers, prepend=-1) != 0]
-        pages = self._pages[self._blocks]
-        pages[firsts[numbers[pages[starts] != pages[firsts[numbers]]]]] = _SEVERAL_PAGES
-        is_listed = self._starts_window.copy()
-        is_listed[starts] = False
-        is_listed[firsts] = True
-        if self._shards == 1:
-            # No other shard can have a second page for a window.
-            is_listed &= pages == _SEVERAL_PAGES
-        windows = self._hashes[is_listed]
-        return _lists_by("bucket", windows % self._shards, windows=windows, pages=pages[is_listed])
-
-    def sightings(self, shared: pa.Table) -> pa.Table:
-        """The `SIGHTINGS` of `shared` windows by distinct page, and if it has a block of its own.
-
-        A page is also listed as a window of itself, whose count tells whether it is a witness.
+        firsts = starts[np.diff(numbers, prepend=-1) != 0][numbers]
+        on_other_page = pages[starts] != pages[firsts]
+        is_listed = np.zeros(len(pages), bool)
+        if len(elsewhere):
+            is_listed = (_amounts(elsewhere, self._prints()) > 0) & self._starts_window
+        is_listed[starts[on_other_page]] = is_listed[firsts[on_other_page]] = True
+
+        seen = pa.table({"key": self._hashes[is_listed], "page": pages[is_listed]})
+        ends = seen.group_by("key", use_threads=False).aggregate([("page", "min"), ("page", "max")])
+        keys, least, greatest = (ends[name].to_numpy() for name in ("key", "page_min", "page_max"))
+        differ = least != greatest
+        all_keys = np.r_[self._pages, keys, keys[differ]]
+        amounts = np.r_[self._variants, least, greatest[differ]]
+        is_page = np.arange(len(all_keys)) < len(self._pages)
+        return pa.table({"key": all_keys, "amount": amounts, "is_page": is_page})
+
+    def tallies(self, marks: pa.Table) -> pa.Table:
+        """What this shard's witnesses add to the counts of its shared windows and of its slots.
+
+        `marks` name the windows of several pages, and the one variant that speaks for each page.
+        The surplus of a slot is positive if most of the words in it are shared.
         """
-        is_shared = pc.is_in(self._hashes, pa.array(_flat(shared["windows"])))
-        is_shared = is_shared.to_numpy(zero_copy_only=False) & self._starts_window
-        own_words = self._sizes - self._count_by_block(self._around_words(is_shared))
-        is_ample = own_words >= np.maximum(self._repeat_tokens, self._sizes / 2)
-        originals = self._pages[is_ample & (self._zones != FURNITURE)]
-
-        pages = np.unique(self._pages)
-        seen_on = np.r_[self._pages[self._blocks[is_shared]], pages, pages]
-        windows = np.r_[self._hashes[is_shared], pages, np.full_like(pages, _EMPTY_WINDOW)]
-        pairs = pa.table({"page": seen_on, "window": windows})
+        is_shared = (_amounts(marks, self._hashes) > 0) & self._starts_window
+        shared_words = self._count_by_block(self._around_words(is_shared))
+        is_ample = self._sizes - shared_words >= np.maximum(self._repeat_tokens, self._sizes / 2)
+        weights = np.zeros(len(self._variants), np.int64)
+        weights[self._owners[is_ample & (self._zones != FURNITURE)]] = 1
+        weights *= _amounts(marks, self._variants)
+
+        keys = np.r_[self._hashes[is_shared], self._slots + _SLOT_PAGES]
+        pairs = pa.table({"key": keys, "on": np.r_[self._token_owners[is_shared], self._owners]})
         pairs = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
-        found = _lists_by("page", pairs["page"].to_numpy(), windows=pairs["window"].to_numpy())
-        return found.append_column("is_original", pa.array(np.isin(pages, originals)))
+        surplus = weights[self._owners] * (100 * shared_words - round(100 * MOST) * self._sizes)
+        parts = {
+            "key": np.r_[pairs["key"].to_numpy(), self._slots + _SLOT_SURPLUS, _WITNESSES],
+            "amount": np.r_[weights[pairs["on"].to_numpy()], surplus, weights.sum()],
+        }
+        sums = pa.table(parts).group_by("key", use_threads=False).aggregate([("amount", "sum")])
+        return sums.rename_columns({"amount_sum": "amount"})
 
-    def evidence(self, counts: pa.Table) -> pa.Table:
-        """The `EVIDENCE` on the blocks, given the host's `witnesses` of each `window`.
+    def without_template(self, totals: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
+        """For each row, the blocks that the host's `totals` leave and the characters that they cut.
 
-        Most of a block is covered by windows that `reach` witnesses have. Its `surplus`, added up
-        over a slot, is positive if most words in that slot are repeated. A covered block has the
-        `unique_runs` that are as long as a window. A block that contains a run which most witnesses
-        have is also given `trimmed` of it.
+        Of a template block, only unique runs as long as a window remain. Any other block loses the
+        runs that most witnesses have.
         """
-
-        def witnesses(windows: np.ndarray) -> np.ndarray:
-            places = pc.index_in(windows, counts["window"].combine_chunks())
-            return counts["witnesses"].take(places).fill_null(0).to_numpy()
-
-        sizes = self._sizes
-        by_start = witnesses(self._hashes) * self._starts_window
+        sizes, most = self._sizes, MOST * _amounts(totals, np.array([_WITNESSES]))[0]
+        by_start = _amounts(totals, self._hashes) * self._starts_window
         sharing = self._around_words(by_start)
-        repeated = self._count_by_block(sharing > 1)
-        covered = repeated >= MOST * sizes
-        reach = np.zeros(len(sizes), np.int64)
-        reach[covered] = _reached_by_most(sharing[np.repeat(covered, sizes)], sizes[covered])
+        least = np.where(self._zones == ARTICLE, _PAGES_TO_OVERRULE_MARKUP, 2)
+        is_common_slot = _amounts(totals, self._slots + _SLOT_PAGES) >= most
+        rotates = is_common_slot & (_amounts(totals, self._slots + _SLOT_SURPLUS) > 0)
+        on_most = np.maximum(least, most)
+        needed = np.repeat(np.where(rotates, least, on_most), sizes)
+        is_template = self._count_by_block(sharing >= needed) >= MOST * sizes
 
-        on_host = witnesses(np.array([_EMPTY_WINDOW]))[0]
-        # A window that reaches in from a neighbour would cut a common first word off an article.
-        is_notice = (by_start > 1) & (by_start >= MOST * on_host) & self._fill_window(self._is_word)
-        in_notice = self._around_words(is_notice)
         is_unique = self._is_word.copy()
         is_unique[self._is_word] = sharing <= 1
         in_unique_run = self._around_words(self._fill_window(is_unique))
-        kinds = {
-            "block": self._block_ids,
-            "slot": self._slots,
-            "reach": reach,
-            "witnesses": np.full(len(sizes), on_host),
-            "in_article": self._zones == ARTICLE,
-            "unique_runs": self._texts(covered, in_unique_run),
-            "trimmed": self._texts(self._count_by_block(in_notice) > 0, ~in_notice),
-        }
-        surplus = witnesses(self._pages) * (repeated - MOST * sizes)
-        alike = pa.table(kinds | {"surplus": surplus}).group_by([*kinds], use_threads=False)
-        return alike.aggregate([("surplus", "sum")]).rename_columns({"surplus_sum": "surplus"})
-
-    def _texts(self, block_flags: np.ndarray, word_flags: np.ndarray) -> pa.Array:
-        """The flagged words of each flagged block, and null for the other blocks."""
-        kept = word_flags & np.repeat(block_flags, self._sizes)
-        starts = offsets(self._count_by_block(kept))
-        texts = pc.binary_join(pa.ListArray.from_arrays(starts, self._words.filter(kept)), " ")
-        return pc.if_else(block_flags, texts, None)
+        # A window that reaches in from a neighbour would cut a common first word off an article.
+        within_block = self._around_words(by_start * self._fill_window(self._is_word))
+        outside_notice = within_block < np.repeat(on_most, sizes)
+        return self._keeping(np.where(np.repeat(is_template, sizes), in_unique_run, outside_notice))
+
+    def _keeping(self, word_flags: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+        blocks, borders = self._parsed.flatten(), offsets(list_sizes(self._parsed))
+        starts = offsets(self._count_by_block(word_flags))
+        texts = pc.binary_join(pa.ListArray.from_arrays(starts, self._words.filter(word_flags)), " ")
+        cut = pc.subtract(pc.utf8_length(blocks.field("text")), pc.utf8_length(texts)).to_numpy()
+        rests = pa.StructArray.from_arrays([texts, *blocks.flatten()[1:]], fields=list(blocks.type))
+        by_variant = pa.ListArray.from_arrays(borders, rests), np.diff(offsets(cut)[borders])
+        return tuple(values.take(self._variant_of_row) for values in by_variant)
+
+    def _prints(self) -> np.ndarray:
+        """For each window, the least hash of its shorter runs, which its neighbours tend to share.
+
+        The upper half is a bucket and the lower one a few more bits of the hash.
+        """
+        length = self._repeat_tokens // 2 + 1
+        runs = self._run_hashes(length)
+        least = runs.copy()
+        for step in range(1, self._repeat_tokens - length + 1):
+            np.minimum(least[:-step], runs[step:], out=least[:-step])
+        return (least >> 32) % self._shards << 32 | least & _PRINT_MASK
+
+    def _run_hashes(self, length: int) -> np.ndarray:
+        hashes = self._tokens.copy()
+        for step in range(1, length):
+            hashes *= _MULTIPLIER
+            hashes[:-step] += self._tokens[step:]
+        return hashes.view(np.int64)
 
     def _fill_window(self, token_flags: np.ndarray) -> np.ndarray:
         """For each token, whether the whole window that starts there is flagged."""
@@ -178,34 +197,26 @@ class ShardText:
         return np.diff(offsets(word_flags)[offsets(self._sizes)])
 
 
-def shared_windows(bucket: pa.Table) -> pa.Table:
-    """For each shard, its `WINDOWS` of one bucket that are `SHARED` by distinct pages."""
-    windows, pages = _flat(bucket["windows"]), _flat(bucket["pages"])
-    shards = np.repeat(bucket["shard"].to_numpy(), list_sizes(bucket["windows"]))
-    kinds = pa.array(windows).dictionary_encode().indices.to_numpy()
-    some_page = np.empty_like(pages)
-    some_page[kinds] = pages
-    is_shared = np.zeros(len(pages), bool)
-    is_shared[kinds[(pages != some_page[kinds]) | (pages == _SEVERAL_PAGES)]] = True
-    return _lists_by("shard", shards[is_shared[kinds]], windows=windows[is_shared[kinds]])
+def seen_elsewhere(bucket: pa.Table) -> pa.Table:
+    """As `NEWS` for each shard, its `FINGERPRINTS` of one bucket that another shard has too."""
+    own = [_unpacked(data) for data in bucket["prints"].to_pylist()]
+    prints = np.concatenate(own) | bucket["bucket"][0].as_py() << 32
+    shards = np.repeat(bucket["shard"].to_numpy(), [len(each) for each in own])
+    kinds = pa.array(prints).dictionary_encode().indices.to_numpy()
+    amounts = np.bincount(kinds)[kinds]
+    return pa.table({"shard": shards, "key": prints, "amount": amounts}).filter(amounts > 1)
 
 
-def _lists_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row for each distinct key in ascending order, with its values of `columns` as lists."""
-    order = np.argsort(keys, kind="stable")
-    distinct, sizes = np.unique(keys, return_counts=True)
-    lists = {
-        column: pa.ListArray.from_arrays(offsets(sizes), values[order])
-        for column, values in columns.items()
-    }
-    return pa.table({name: distinct, **lists})
+def _amounts(news: pa.Table, keys: np.ndarray) -> np.ndarray:
+    places = pc.index_in(keys, news["key"].combine_chunks()).fill_null(len(news)).to_numpy()
+    return np.r_[news["amount"].to_numpy(), 0][places]
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
+def _packed(ascending: np.ndarray) -> bytes:
+    """The gaps between the numbers, byte by byte, so that the shuffle compresses the high bytes."""
+    return np.diff(ascending, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _reached_by_most(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For consecutive runs of `counts` with these `sizes`, the highest that most of a run reach."""
-    in_order = counts[np.argsort((owners(sizes) << 32) - counts, kind="stable")]
-    return in_order[offsets(sizes)[:-1] + np.ceil(MOST * sizes).astype(np.int64) - 1]
+def _unpacked(data: bytes) -> np.ndarray:
+    gaps = np.frombuffer(data, np.uint8).reshape(4, -1).T.tobytes()
+    return np.frombuffer(gaps, "<u4").cumsum(dtype=np.int64)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import accumulate
 
 import pyarrow as pa
+import zstandard
 
 # Where a block stands: in the page's furniture, nowhere special, in <main>, in the innermost
-# element that has the title and most of the content, or in <article>.
+# element that has the title and most of the content, or in the main <article>.
 FURNITURE, BODY, MAIN, TITLED, ARTICLE = range(5)
 
 BLOCKS = pa.list_(
@@ -31,34 +34,61 @@ _UNSEEN_TAGS = frozenset(
 )
 _CLOSED_BY_A_SIBLING = frozenset("dd dt li td th".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role that name furniture.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A class, id or role names furniture if it has one of these words, and besides only layout words.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
     navbar navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
-# A name such as has-sidebar tells what an element contains, not what it is.
-_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_A-Z]\S*")
+_LAYOUT_WORDS = frozenset(
+    """area article articles author bar block body bottom box button buttons container content entry
+    form global icons inline inner item items label left link links list main media meta mobile outer
+    page panel post posts primary reader right secondary section signup site slot stories story text
+    thread tools top unit user wrap wrapper""".split()
+)
+# With one of these words, a header is that of the article and not that of the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-def parse_pages(documents: pa.Array) -> pa.ListArray:
-    """The `BLOCKS` of each page, with references decoded and white space made single spaces.
+def parse_pages(documents: pa.Array) -> pa.Array:
+    """The packed `BLOCKS` of each page, with references decoded and white space as single spaces.
 
     A block's `slot` is a hash of the tags and classes around it, which is the same on all pages of
     one layout. Unclosed and stray tags are tolerated, and a null page has no blocks.
     """
-    pages = []
+    pages, compressor = [], zstandard.ZstdCompressor()
     for html in documents.cast(pa.binary()).fill_null(b"").to_pylist():
         reader = _BlockReader()
-        reader.feed(html.decode("utf-8-sig", "replace"))
+        # Eight digits are already beyond Unicode, and thousands would be beyond `int`.
+        reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.decode("utf-8-sig", "replace")))
         # What is left of a page that was cut off inside a tag would be taken for text.
         if not reader.rawdata.startswith("<"):
             reader.close()
-        pages.append(reader.blocks())
-    return pa.array(pages, BLOCKS)
+        pages.append(compressor.compress(pickle.dumps(reader.blocks())))
+    return pa.array(pages, pa.binary())
+
+
+def unpack_pages(packed: pa.Array) -> pa.ListArray:
+    """The `BLOCKS` that `parse_pages` has packed."""
+    expand = zstandard.ZstdDecompressor().decompress
+    return pa.array([pickle.loads(expand(page)) for page in packed.to_pylist()], BLOCKS)
+
+
+def main_text(blocks: list[dict]) -> str:
+    """The text of the innermost zone that has the title or a fair part of all content."""
+    content = [block for block in blocks if block["text"] and block["zone"] != FURNITURE]
+    characters = sum(len(block["text"]) for block in content)
+    for zone in (ARTICLE, TITLED, MAIN, BODY):
+        inside = [block for block in content if block["zone"] >= zone]
+        has_title = any(block["is_title"] for block in inside)
+        if has_title or 4 * sum(len(block["text"]) for block in inside) >= characters:
+            break
+    return "\n\n".join(block["text"] for block in inside)
 
 
 @dataclass
@@ -69,15 +99,20 @@ class _Region:
     has_landmark: bool = False
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
+    """An open element. It is `muted` if it is inline furniture, whose text its block leaves out."""
+
     tag: str = ""
     block_tag: str = ""
     slot: int = 0
     zone: int = BODY
     region: _Region | None = None
+    article: object = None
     unseen: bool = False
     in_link: bool = False
+    in_code: bool = False
+    muted: bool = False
     first_block: int = 0
 
 
@@ -114,6 +149,11 @@ class _BlockReader(HTMLParser):
         self._end_block()
         characters = sum(len(block.text) for block in self._found)
         zones = [block.marked_zone(characters) for block in self._found]
+        own = (None, self._main_article(zones))
+        zones = [
+            zone if block.element.article in own else FURNITURE
+            for block, zone in zip(self._found, zones)
+        ]
         for at in self._titled_span(zones):
             if zones[at] != FURNITURE:
                 zones[at] = max(zones[at], TITLED)
@@ -140,11 +180,25 @@ class _BlockReader(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unseen:
+        if not (self._stack[-1].unseen or self._stack[-1].muted):
             self._parts.append(data)
             self._linked += len(data.strip()) * self._stack[-1].in_link
             self._after_break &= data.isspace()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read whatever starts with `<![` as a comment."""
+        return self.parse_bogus_comment(i, report)
+
+    def _main_article(self, zones: list[int]) -> object:
+        """The longest article with a title, or else the longest of all. The others are teasers."""
+        sizes, titled = Counter(), set()
+        for block, zone in zip(self._found, zones):
+            if zone == ARTICLE:
+                sizes[block.element.article] += len(block.text)
+                if block.is_title:
+                    titled.add(block.element.article)
+        return max(sizes, key=lambda article: (article in titled, sizes[article]), default=None)
+
     def _titled_span(self, zones: list[int]) -> range:
         """The blocks of the innermost element with a title and two thirds of the other content."""
         sizes = (
@@ -190,33 +244,47 @@ class _BlockReader(HTMLParser):
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
     hidden = "hidden" in attributes or bool(_STYLED_AWAY.search(attributes.get("style") or ""))
-    unseen = parent.unseen or tag in _UNSEEN_TAGS or (hidden and tag not in ("html", "body"))
-    in_link = parent.in_link or (tag == "a" and "href" in attributes)
-    element = _Element(tag, parent.block_tag, parent.slot, parent.zone, parent.region)
-    element.unseen, element.in_link = unseen, in_link
-    if tag not in _BLOCK_TAGS or unseen:
-        return element
-
-    classes, ids, roles = (_name_words(attributes.get(name)) for name in ("class", "id", "role"))
-    element.block_tag = tag
-    element.slot = zlib.crc32(" ".join([tag, *classes]).encode(), parent.slot)
-    if tag == "article" or "article" in roles:
-        element.zone = ARTICLE
-    elif tag == "main" or "main" in roles:
-        element.zone = max(parent.zone, MAIN)
-
-    if element.zone == parent.zone and tag != "body":
-        hints = (_FURNITURE_WORDS & {*classes, *ids, *roles}) | (_FURNITURE_TAGS & {tag})
-        # An article has a header of its own, and an article inside it is a reader's comment.
-        if parent.zone == ARTICLE:
-            hints = (hints - {"header"}) | ({"article"} & {tag})
-        if hints:
-            element.region = _Region()
-    if element.region and tag in ("h1", "main"):
-        element.region.has_landmark = True
-    return element
-
-
-def _name_words(names: str | None) -> list[str]:
-    words = _NAME_WORD.findall(_DESCRIPTION.sub("", names)) if names else []
-    return [word.lower() for word in words]
+    child = _Element(tag, parent.block_tag, parent.slot, parent.zone, parent.region, parent.article)
+    child.unseen = parent.unseen or tag in _UNSEEN_TAGS or (hidden and tag not in ("html", "body"))
+    child.in_link = parent.in_link or (tag == "a" and "href" in attributes)
+    child.in_code = parent.in_code or tag in ("code", "pre")
+    if child.unseen or tag == "html":
+        return child
+
+    classes, role = attributes.get("class") or "", attributes.get("role") or ""
+    # The id of a heading or of a piece of text is an anchor that spells its words.
+    has_own_id = tag in _BLOCK_TAGS and tag not in _HEADINGS
+    hints = _furniture_words(classes, role, has_own_id and attributes.get("id") or "")
+    if tag not in _BLOCK_TAGS:
+        # In a listing, classes such as `comment` only colour the code.
+        child.muted = parent.muted or (bool(hints) and not child.in_code)
+        return child
+
+    words = _name_words(classes)
+    child.block_tag = tag
+    child.slot = zlib.crc32(" ".join([tag, *words]).encode(), parent.slot)
+    hints |= _FURNITURE_TAGS & {tag}
+    is_article = "article" in (tag, role)
+    if is_article and parent.zone != ARTICLE:
+        child.zone, child.article = ARTICLE, object()
+    elif "main" in (tag, role):
+        child.zone, hints = max(parent.zone, MAIN), frozenset()
+    if parent.zone != BODY or _ARTICLE_WORDS.intersection(words):
+        hints -= {"header"}
+    # An article inside an article is a reader's comment.
+    if (hints or parent.muted or (is_article and parent.zone == ARTICLE)) and tag != "body":
+        child.region = _Region()
+    if child.region and tag in ("h1", "main"):
+        child.region.has_landmark = True
+    return child
+
+
+@lru_cache(1 << 12)
+def _furniture_words(*attributes: str) -> frozenset[str]:
+    """The words by which whole names, such as ad-slot but not related-work, denote furniture."""
+    names = (set(_name_words(name)) - _LAYOUT_WORDS for name in " ".join(attributes).split())
+    return frozenset().union(*(words for words in names if words <= _FURNITURE_WORDS))
+
+
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)]

@@ -1,9 +1,9 @@
 """The main text of web pages: what remains when the template of their host is taken away.
 
 A block that long repeated substrings cover (see `boilerplate`) belongs to the template if it is on
-most pages, or if it stands in a slot of the layout that holds little else than repeats, as rotating
-adverts do. A passage that a few articles quote is neither, and stays with the unique runs. Where
-template and article share a block, runs that most pages have are cut and long unique runs are kept.
+most pages, or if it stands in a slot that most pages have and fill with little else than repeats, as
+rotating adverts do. A passage that a few articles quote is neither, and stays. Where template and
+article share a block, runs that most pages have are cut and long unique runs are kept.
 
 Repetition cannot expose what a host shows only once, such as reader comments or all the furniture
 of a lone page. So the unique runs are then held against the markup (see `html_blocks`).
@@ -14,31 +14,23 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from rollbook.llm.batches import by_batch
-from rollbook.llm.boilerplate import (
-    EVIDENCE,
-    MOST,
-    SHARED,
-    SIGHTINGS,
-    WINDOWS,
-    ShardText,
-    shared_windows,
-)
-from rollbook.llm.columns import let, or_empty
-from rollbook.llm.html_blocks import ARTICLE, BLOCKS, BODY, FURNITURE, MAIN, TITLED, parse_pages
+from rollbook.llm.boilerplate import FINGERPRINTS, NEWS, SIGHTINGS, ShardText, seen_elsewhere
+from rollbook.llm.columns import or_empty
+from rollbook.llm.html_blocks import main_text, parse_pages
 from rollbook.operators.joins import lookup
+from rollbook.operators.sizing import task_slots
 from rollbook.storage.scratch import materialize
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
-_SHARD = ["host", "shards", "shard"]
+_SHARD = ["host", "shard"]
+_SHARD_COLUMNS = "host bigint, shard bigint"
 # What even an empty page takes up in a shard.
 _ROW_BYTES = 256
-# Text that is marked as an article is removed only on the evidence of this many distinct pages.
-_PAGES_TO_OVERRULE_MARKUP = 8
+_TASK_BYTES = 4 << 20
 
 
 def extract_main_text(
@@ -47,154 +39,93 @@ def extract_main_text(
     """For each row of (page_id, url, html): the main `text`, its blocks joined by empty lines.
 
     `n_chars` counts its code points and `template_chars` those that repetition removed. Null or
-    blank html gives an empty text. Pages without a host in their url are treated as one host.
-    Null ids and repeated rows are returned as they are, and other columns are ignored.
+    blank html gives an empty text, and a page is read whole, however long or broken it is. Pages
+    without a host in their url are treated as one host. Null ids and repeated rows are returned as
+    they are, other columns are ignored, and no rows give no rows.
 
     Substrings count from `repeat_tokens` words and tags. A host with more than `shard_bytes` of
     html is dealt into shards of that size, which bounds a task's memory and changes no result.
     """
-    sharded = _parsed_in_shards(pages, shard_bytes)
     # All steps read the same shuffle, so the pages are parsed and moved only once.
-    marked = sharded.join(_templates(sharded, repeat_tokens), _SHARD, "left")
+    shards = _parsed_in_shards(pages, shard_bytes).groupBy(*_SHARD)
 
-    def without(template: Column) -> Column:
-        def remainder(block: Column, at: Column) -> Column:
-            block_id = F.col("block_ids")[at]
-            rest = F.coalesce(F.try_element_at("rests", block_id), block["text"])
-            return F.when(~F.array_contains(template, block_id), block.withField("text", rest))
+    def on_shards(step: Callable, news: DataFrame, columns: str) -> DataFrame:
+        def apply(shard: pa.Table, own_news: pa.Table) -> pa.Table:
+            return _with_key(step(ShardText(shard, repeat_tokens), own_news), shard, _SHARD)
 
-        return F.array_compact(F.transform("blocks", remainder))
+        paired = shards.cogroup(news.groupBy(*_SHARD))
+        return paired.applyInArrow(apply, f"{columns}, {_SHARD_COLUMNS}")
 
-    on_page = F.array_intersect("block_ids", F.coalesce("template", F.array()))
-    cut = marked.withColumn("unique", let(on_page, without))
-    unique = F.col("unique")
-    return cut.withColumn("text", F.concat_ws("\n\n", _main_blocks(unique)["text"])).select(
-        "page_id",
-        "url",
-        "text",
-        F.length("text").cast("bigint").alias("n_chars"),
-        (_characters(F.col("blocks")) - _characters(unique)).alias("template_chars"),
-    )
+    def sample(shard: pa.Table) -> pa.Table:
+        # A host of one shard has nobody to swap fingerprints with.
+        if shard["shards"][0].as_py() == 1:
+            return pa.table({})
+        return _with_key(ShardText(shard, repeat_tokens).fingerprints(), shard, _SHARD)
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        return _with_key(seen_elsewhere(bucket), bucket, ["host"])
+
+    def extract(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        blocks, cut = ShardText(shard, repeat_tokens).without_template(totals)
+        texts = pa.array(map(main_text, blocks.to_pylist()), pa.string())
+        found = shard.select(["page_id", "url"]).append_column("text", texts)
+        return found.append_column("template_chars", pa.array(cut))
+
+    prints = shards.applyInArrow(sample, f"{FINGERPRINTS}, {_SHARD_COLUMNS}")
+    elsewhere = prints.groupBy("host", "bucket").applyInArrow(compare, f"{NEWS}, {_SHARD_COLUMNS}")
+    marks = _marks(on_shards(ShardText.sightings, elsewhere, SIGHTINGS))
+    totals = _totals(on_shards(ShardText.tallies, marks, NEWS))
+    columns = f"{pages.select('page_id', 'url').schema.toDDL()}, text string, template_chars bigint"
+    found = shards.cogroup(totals.groupBy(*_SHARD)).applyInArrow(extract, columns)
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return found.select("page_id", "url", "text", n_chars, "template_chars")
 
 
 def _parsed_in_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """The `blocks` of each page and their `block_ids`, partitioned by `host` and `shard`."""
-    host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))
+    """The packed `blocks` of each page and a hash of its html, partitioned by `host` and `shard`."""
+    host = F.xxhash64(F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    weight = F.octet_length(or_empty("html")) + _ROW_BYTES
-    needed = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / shard_bytes).alias("shards"))
+    weight = F.sum(F.octet_length(or_empty("html")) + _ROW_BYTES).alias("weight")
+    seen = Observation()
+    weights = hosted.groupBy("host").agg(weight).observe(seen, F.sum("weight").alias("total"))
+    needed = weights.select("host", F.ceil(F.col("weight") / shard_bytes).alias("shards"))
     large_hosts = materialize(needed.where("shards > 1"), "large-hosts")
+    tasks = max(task_slots(pages), (seen.get["total"] or 0) // _TASK_BYTES)
 
-    # Parsing comes before the shuffle because a page's text is far smaller than its html.
+    # Parsing comes before the shuffle because a page's packed text is far smaller than its html.
     parsed = hosted.select(
         "page_id",
         "url",
         "host",
-        F.xxhash64("page_id", "url", "html").alias("draw"),
-        by_batch(parse_pages, from_arrow_type(BLOCKS).simpleString(), "html").alias("blocks"),
+        F.xxhash64("html").alias("variant"),
+        by_batch(parse_pages, "binary", "html").alias("blocks"),
     )
     return (
         lookup(parsed, large_hosts, ["host"], "left")
-        .withColumn("shard", F.zeroifnull(F.pmod("draw", "shards")))
         .withColumn("shards", F.coalesce("shards", F.lit(1)))
-        .select(*_SHARD, "page_id", "url", "blocks")
-        .repartition(*_SHARD)
-        .withColumn("block_ids", F.expr("transform(blocks, b -> xxhash64(b.slot, b.text))"))
+        .withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "variant"), "shards"))
+        .repartition(tasks, *_SHARD)
     )
 
 
-def _templates(sharded: DataFrame, repeat_tokens: int) -> DataFrame:
-    """For each shard, the ids of the blocks that are all `template`, and the `rests` of cut ones.
-
-    Every figure is one of the whole host, so a block has one verdict there.
-    """
-    same_block = Window.partitionBy("host", "block")
-
-    def on_host(figure: str) -> Column:
-        return F.max(figure).over(same_block)
-
-    evidence = _evidence(sharded, repeat_tokens)
-    slots = evidence.groupBy("host", "slot").agg(F.sum("surplus").alias("slot_surplus"))
-    reach, witnesses = on_host("reach"), F.col("witnesses")
-    is_template = (reach > 1) & ((reach >= MOST * witnesses) | (F.col("slot_surplus") > 0))
-    is_certain = ~on_host("in_article") | (witnesses >= _PAGES_TO_OVERRULE_MARKUP)
-    # What is unique in a block can depend on its neighbours. The least of it is kept.
-    runs = F.when(F.isnotnull("unique_runs"), F.struct(F.length("unique_runs"), "unique_runs"))
-    rest = F.when(is_template, F.min(runs).over(same_block)["unique_runs"])
-    is_gone = F.col("rest") == ""
-    rests = F.map_from_entries(F.collect_set(F.when(~is_gone, F.struct("block", "rest"))))
-    return (
-        lookup(evidence, slots, ["host", "slot"])
-        .withColumn("rest", F.when(is_certain, F.coalesce(rest, "trimmed")))
-        .where("rest IS NOT NULL")
-        .groupBy(*_SHARD)
-        .agg(F.collect_set(F.when(is_gone, F.col("block"))).alias("template"), rests.alias("rests"))
-    )
+def _marks(sightings: DataFrame) -> DataFrame:
+    """For each shard, its windows that several pages have, and the least variant of each page."""
+    same_key = Window.partitionBy("host", "key")
+    own = F.struct("amount", "shard")
+    least, greatest = F.min(own).over(same_key), F.max("amount").over(same_key)
+    is_marked = F.when(F.col("is_page"), own == least).otherwise(least["amount"] != greatest)
+    marked = F.expr("if(is_page, amount, key) AS key")
+    marks = sightings.select(*_SHARD, marked, is_marked.cast("bigint").alias("amount"))
+    return marks.where("amount > 0")
 
 
-def _evidence(sharded: DataFrame, repeat_tokens: int) -> DataFrame:
-    """The `EVIDENCE` on the blocks of each shard. Only hashes and counts pass between shards."""
-
-    def list_windows(shard: pa.Table) -> pa.Table:
-        return _with_key(ShardText(shard, repeat_tokens).windows(), shard, _SHARD)
-
-    def compare(bucket: pa.Table) -> pa.Table:
-        return _with_key(shared_windows(bucket), bucket, ["host", "shards"])
-
-    def on_shards(step: Callable, news: DataFrame, schema: str) -> DataFrame:
-        def apply(shard: pa.Table, own_news: pa.Table) -> pa.Table:
-            return _with_key(step(ShardText(shard, repeat_tokens), own_news), shard, _SHARD)
-
-        return shards.cogroup(news.groupBy(*_SHARD)).applyInArrow(apply, f"{schema}, {key}")
-
-    key = "host string, shards bigint, shard bigint"
-    # Rows that are equal throughout all draw the same shard, where only one of them is loaded.
-    shards = sharded.distinct().groupBy(*_SHARD)
-    buckets = shards.applyInArrow(list_windows, f"{WINDOWS}, {key}").groupBy("host", "bucket")
-    shared = buckets.applyInArrow(compare, f"{SHARED}, host string, shards bigint")
-    sightings = on_shards(ShardText.sightings, shared, SIGHTINGS)
-    return on_shards(ShardText.evidence, _witness_counts(sightings), EVIDENCE)
-
-
-def _witness_counts(sightings: DataFrame) -> DataFrame:
-    """For each shard and `window` seen in it, how many `witnesses` of the host have that window."""
-    is_witness = F.max("is_original").over(Window.partitionBy("host", "page"))
-    # A page with copies in several shards counts in the first of them.
-    first_shard = F.min("shard").over(Window.partitionBy("host", "page", "window"))
-    on_host = F.sum("in_shard").over(Window.partitionBy("host", "window"))
-    return (
-        sightings.withColumn("is_witness", is_witness)
-        .select(*_SHARD, "page", "is_witness", F.explode("windows").alias("window"))
-        .withColumn("counts", F.col("is_witness") & (F.col("shard") == first_shard))
-        .groupBy(*_SHARD, "window")
-        .agg(F.count_if("counts").alias("in_shard"))
-        .select(*_SHARD, "window", on_host.alias("witnesses"))
-    )
+def _totals(tallies: DataFrame) -> DataFrame:
+    """For each shard, the host's sums of the counts that it has a part in."""
+    total = F.sum("amount").over(Window.partitionBy("host", "key"))
+    return tallies.withColumn("amount", total).where("amount > 0")
 
 
 def _with_key(found: pa.Table, group: pa.Table, key: list[str]) -> pa.Table:
     for name in key:
         found = found.append_column(name, pa.repeat(group[name][0], len(found)))
     return found
-
-
-def _main_blocks(unique: Column) -> Column:
-    """The blocks of the innermost zone that has the title or a fair part of the text."""
-
-    def choose(content: Column) -> Column:
-        def within(zone: Column | int) -> Column:
-            return F.filter(content, lambda block: block["zone"] >= zone)
-
-        def holds_article(zone: int) -> Column:
-            has_title = F.exists(within(zone), lambda block: block["is_title"])
-            return has_title | (4 * _characters(within(zone)) >= _characters(content))
-
-        candidates = (F.when(holds_article(zone), zone) for zone in (ARTICLE, TITLED, MAIN))
-        return let(F.coalesce(*candidates, F.lit(BODY)), within)
-
-    return let(F.filter(unique, lambda block: block["zone"] != FURNITURE), choose)
-
-
-def _characters(blocks: Column) -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(blocks, zero, lambda total, block: total + F.length(block["text"]))

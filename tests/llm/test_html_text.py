@@ -4,10 +4,13 @@ import html
 import random
 import re
 from collections import Counter
+from itertools import compress, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rollbook.llm.html_blocks import parse_pages, unpack_pages
 from rollbook.llm.html_text import extract_main_text
 from rollbook.llm.jobs import page_texts, read_table
 from rollbook.llm.suffix_array import repeats, suffix_array
@@ -34,6 +37,18 @@ LONE_PAGES = {
     "<table><tr><td>a<td>b</table></div></b><p>cut <a href=": "a\n\nb\n\ncut",
     '<div class="page-with-sidebar noAds"><p>yes</p><div class="sidebar">no</div></div>': "yes",
     "<div>" * 5000 + "deep": "deep",
+    "<p>a<![foo bar]>b<p>c<![ x": "ab\n\nc",
+    f"<p>a&#{'7' * 5000};b&#{'0' * 5000}233;": "a\ufffdbé",
+    '<article><section id="related-work">a</section><h2 id="social-history">b<h2 id="cookies">c': (
+        "a\n\nb\n\nc"
+    ),
+    '<h1>T</h1><div class="post tag-social"><p>story</div>': "T\n\nstory",
+    "<header><h1>no</h1></header><main><header><h1>T</h1></header><p>story": "T\n\nstory",
+    '<header class="entry-header"><h1>T</h1></header><p>story': "T\n\nstory",
+    '<article>yes</article><article class="comment">no no</article><article class="ad">no': "yes",
+    "<article>a long teaser</article><article><h1>T</h1>story</article>": "T\n\nstory",
+    '<p>a <span class="advert">no <b>no</b></span>b</p><a class="ad"><div>no</div></a>': "a b",
+    '<pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
 }
 
 
@@ -153,11 +168,98 @@ def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
     assert texts_of(spark, pages) == ["\n\n".join(each) for each in articles]
 
 
-@pytest.mark.parametrize(("pages", "removed"), [(3, False), (12, True)])
-def test_a_line_in_every_marked_article_goes_only_on_good_evidence(spark, pages, removed):
-    plea = sentence(5, 15)
-    site = [("a.example", f"<article><p>{article(n)[0]}<p>{plea}</article>") for n in range(pages)]
-    assert [plea not in text for text in texts_of(spark, site)] == [removed] * pages
+def test_a_plea_in_every_article_goes_and_a_quote_in_two_stays_at_any_host_size(spark):
+    plea, quote = sentence(5, 15), sentence(6, 30)
+    pages, wanted = [], []
+    for size in (3, 7, 8, 12, 100):
+        for number in range(size):
+            own, quoted = article(number)[0], quote * (number < 2)
+            page = f"<article><p>{own}<blockquote>{quoted}</blockquote><p>{plea}</article>"
+            pages.append((f"host{size}.example", page))
+            wanted.append(f"{own}\n\n{quoted}".strip())
+    pages += [("pair.example", page.replace(plea, "")) for _, page in pages[:2]]
+    assert texts_of(spark, pages) == wanted + wanted[:2]
+
+
+def test_no_broken_markup_stops_the_parser():
+    chance = random.Random(0)
+    parts = [*"<>/![]-&#;='\"? \x00é", "<![", "<!", "<!--", "&#x", "&#", "9" * 20, "CDATA[", "</"]
+    parts += "p a br article script title svg doctype class=ad hidden h1 li".split()
+    pages = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(20_000)]
+    parsed = unpack_pages(parse_pages(pa.array([f"<p>kept</p>{page}" for page in pages])))
+    assert all(blocks[0]["text"] == "kept" for blocks in parsed.to_pylist())
+
+
+def without_template(pages, length):
+    """The rule for the pages of one host, each a list of (slot, words), counted the plain way."""
+
+    def windows(page):
+        stream = [
+            (token, block, at)
+            for block, (slot, words) in enumerate(page)
+            for at, token in enumerate([f"<{slot}>", *words], -1)
+        ]
+        return [stream[start : start + length] for start in range(len(stream) - length + 1)]
+
+    def counted(some):
+        return Counter(t for page in some for t in {next(zip(*own)) for own in windows(page)})
+
+    def sharing(page, counts, within_block=False):
+        most = [[0] * len(words) for _, words in page]
+        for window in windows(page):
+            words = [(block, at) for _, block, at in window if at >= 0]
+            for block, at in words if len(words) == length or not within_block else ():
+                most[block][at] = max(most[block][at], counts[next(zip(*window))])
+        return most
+
+    distinct = list({repr(page): page for page in pages}.values())
+    on_pages, witnesses, surplus = counted(distinct), [], Counter()
+    for page in distinct:
+        own = [sum(count < 2 for count in block) for block in sharing(page, on_pages)]
+        if any(unique >= max(length, len(words) / 2) for unique, (_, words) in zip(own, page)):
+            witnesses.append(page)
+            for unique, (slot, words) in zip(own, page):
+                surplus[slot] += len(words) / 4 - unique
+    counts, most = counted(witnesses), max(0.75 * len(witnesses), 2)
+    slots = Counter(slot for page in witnesses for slot in {slot for slot, _ in page})
+    for page in pages:
+        kept = []
+        for (slot, words), shared, inner in zip(page, *(sharing(page, counts, b) for b in (0, 1))):
+            needed = 2 if surplus[slot] > 0 and slots[slot] >= 0.75 * len(witnesses) else most
+            flags = [count < most for count in inner]
+            if sum(count >= needed for count in shared) >= 0.75 * len(words):
+                runs = (list(run) for _, run in groupby(count < 2 for count in shared))
+                flags = [unique and len(run) >= length for run in runs for unique in run]
+            kept.append(" ".join(compress(words, flags)))
+        yield "\n\n".join(filter(None, kept))
+
+
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 2000])
+def test_the_repeat_rule_agrees_with_plain_counting(spark, shard_bytes):
+    chance = random.Random(0)
+
+    def words(most):
+        return [f"w{chance.randrange(30)}" for _ in range(chance.randint(1, most))]
+
+    def host(size):
+        fixed, rotating, notice = words(9), [words(12) for _ in range(4)], words(8)
+        layout = [
+            (0.9, lambda: ("a", fixed)),
+            (1.0, lambda: ("b", words(20) + notice * (chance.random() < 0.9) + words(2))),
+            (0.8, lambda: ("c", chance.choice(rotating) + words(6) * (chance.random() < 0.2))),
+            (0.3, lambda: ("d", rotating[0])),
+        ]
+        pages = [[make() for share, make in layout if chance.random() < share] for _ in range(size)]
+        return pages + [page + [("b", words(3))] * chance.randrange(2) for page in pages[:3]]
+
+    hosts = [host(size) for size in (1, 2, 4, 6, 9, 15, 25, 40)]
+    pages = [
+        (f"host{number}", "".join(f'<p class="{slot}">{" ".join(own)}' for slot, own in page))
+        for number, host_pages in enumerate(hosts)
+        for page in host_pages
+    ]
+    wanted = [text for host_pages in hosts for text in without_template(host_pages, 4)]
+    assert texts_of(spark, pages, repeat_tokens=4, shard_bytes=shard_bytes) == wanted
 
 
 @pytest.mark.usefixtures("small_batches")
