@@ -22,9 +22,10 @@ from rollbook.llm.suffix_array import repeats
 # The share of a block, a slot or a host's pages that counts as most of it.
 MOST = 0.75
 
+# Shards and buckets send each other whole lists, which take far less room than rows.
 FINGERPRINTS = "bucket bigint, prints binary"
-NEWS = "key bigint, amount bigint"
-SIGHTINGS = f"{NEWS}, is_page boolean"
+TO_BUCKET = "bucket bigint, keys array<bigint>, amounts array<bigint>"
+TO_SHARD = "shard bigint, keys array<bigint>, amounts array<bigint>"
 
 # Two articles may well quote the same source, so the markup yields only to a third.
 _PAGES_TO_OVERRULE_MARKUP = 3
@@ -75,15 +76,16 @@ class ShardText:
 
     def fingerprints(self) -> pa.Table:
         """The distinct `FINGERPRINTS` of the windows, in as many buckets as the host has shards."""
-        prints = np.sort(pc.unique(self._prints()[self._starts_window]).to_numpy())
-        buckets, starts = np.unique(prints >> 32, return_index=True)
+        prints = np.sort(self._prints()[self._starts_window])
+        prints = prints[np.diff(prints, prepend=-1) > 0]
+        starts = np.flatnonzero(np.diff(prints >> 32, prepend=-1))
         packed = [_packed(own) for own in np.split(prints & _PRINT_MASK, starts)[1:]]
-        return pa.table({"bucket": buckets, "prints": pa.array(packed, pa.binary())})
+        return pa.table({"bucket": prints[starts] >> 32, "prints": pa.array(packed, pa.binary())})
 
     def sightings(self, elsewhere: pa.Table) -> pa.Table:
-        """`SIGHTINGS` of each page with a variant, and of some windows with up to two pages.
+        """Some windows with up to two of their pages, and in buckets below 0 the pages' variants.
 
-        Those are the windows of several pages here, and those with a fingerprint seen `elsewhere`.
+        The windows are those of several pages here, and those with a fingerprint seen `elsewhere`.
         """
         pages = self._pages[self._token_owners]
         starts, numbers = repeats(self._stream, self._repeat_tokens)
@@ -98,10 +100,10 @@ class ShardText:
         ends = seen.group_by("key", use_threads=False).aggregate([("page", "min"), ("page", "max")])
         keys, least, greatest = (ends[name].to_numpy() for name in ("key", "page_min", "page_max"))
         differ = least != greatest
-        all_keys = np.r_[self._pages, keys, keys[differ]]
-        amounts = np.r_[self._variants, least, greatest[differ]]
-        is_page = np.arange(len(all_keys)) < len(self._pages)
-        return pa.table({"key": all_keys, "amount": amounts, "is_page": is_page})
+        windows = np.r_[keys, keys[differ]]
+        buckets = np.r_[windows % self._shards, ~(self._pages % self._shards)]
+        amounts = np.r_[least, greatest[differ], self._variants]
+        return _addressed("bucket", buckets, np.r_[windows, self._pages], amounts)
 
     def tallies(self, marks: pa.Table) -> pa.Table:
         """What this shard's witnesses add to the counts of its shared windows and of its slots.
@@ -125,7 +127,8 @@ class ShardText:
             "amount": np.r_[weights[pairs["on"].to_numpy()], surplus, weights.sum()],
         }
         sums = pa.table(parts).group_by("key", use_threads=False).aggregate([("amount", "sum")])
-        return sums.rename_columns({"amount_sum": "amount"})
+        keys, amounts = (sums[name].to_numpy() for name in ("key", "amount_sum"))
+        return _addressed("bucket", keys % self._shards, keys, amounts)
 
     def without_template(self, totals: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
         """For each row, the blocks that the host's `totals` leave and the characters that they cut.
@@ -153,8 +156,8 @@ class ShardText:
 
     def _keeping(self, word_flags: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
         blocks, borders = self._parsed.flatten(), offsets(list_sizes(self._parsed))
-        starts = offsets(self._count_by_block(word_flags))
-        texts = pc.binary_join(pa.ListArray.from_arrays(starts, self._words.filter(word_flags)), " ")
+        starts, words = offsets(self._count_by_block(word_flags)), self._words.filter(word_flags)
+        texts = pc.binary_join(pa.ListArray.from_arrays(starts, words), " ")
         cut = pc.subtract(pc.utf8_length(blocks.field("text")), pc.utf8_length(texts)).to_numpy()
         rests = pa.StructArray.from_arrays([texts, *blocks.flatten()[1:]], fields=list(blocks.type))
         by_variant = pa.ListArray.from_arrays(borders, rests), np.diff(offsets(cut)[borders])
@@ -165,7 +168,7 @@ class ShardText:
 
         The upper half is a bucket and the lower one a few more bits of the hash.
         """
-        length = self._repeat_tokens // 2 + 1
+        length = self._repeat_tokens - self._repeat_tokens // 4
         runs = self._run_hashes(length)
         least = runs.copy()
         for step in range(1, self._repeat_tokens - length + 1):
@@ -198,18 +201,60 @@ class ShardText:
 
 
 def seen_elsewhere(bucket: pa.Table) -> pa.Table:
-    """As `NEWS` for each shard, its `FINGERPRINTS` of one bucket that another shard has too."""
+    """For each shard, its `FINGERPRINTS` of one bucket that another shard has too."""
     own = [_unpacked(data) for data in bucket["prints"].to_pylist()]
     prints = np.concatenate(own) | bucket["bucket"][0].as_py() << 32
     shards = np.repeat(bucket["shard"].to_numpy(), [len(each) for each in own])
-    kinds = pa.array(prints).dictionary_encode().indices.to_numpy()
-    amounts = np.bincount(kinds)[kinds]
-    return pa.table({"shard": shards, "key": prints, "amount": amounts}).filter(amounts > 1)
+    kinds = _kinds(prints)
+    return _replies(shards, prints, np.bincount(kinds)[kinds] > 1)
 
 
-def _amounts(news: pa.Table, keys: np.ndarray) -> np.ndarray:
-    places = pc.index_in(keys, news["key"].combine_chunks()).fill_null(len(news)).to_numpy()
-    return np.r_[news["amount"].to_numpy(), 0][places]
+def marked(bucket: pa.Table) -> pa.Table:
+    """For each shard, its sighted windows of several pages, or the least variant of each page."""
+    shards, keys, amounts = _received(bucket)
+    kinds = _kinds(keys)
+    if bucket["bucket"][0].as_py() < 0:
+        order = np.lexsort((shards, amounts, kinds))
+        return _replies(shards[order], amounts[order], np.diff(kinds[order], prepend=-1))
+    some_page = np.empty_like(amounts)
+    some_page[kinds] = amounts
+    return _replies(shards, keys, np.bincount(kinds, amounts != some_page[kinds])[kinds] > 0)
+
+
+def summed(bucket: pa.Table) -> pa.Table:
+    """For each shard, the host's totals of the tallies that it has a part in."""
+    shards, keys, amounts = _received(bucket)
+    kinds, totals = _kinds(keys), np.zeros_like(amounts)
+    np.add.at(totals, kinds, amounts)
+    return _replies(shards, keys, totals[kinds])
+
+
+def _replies(shards: np.ndarray, keys: np.ndarray, amounts: np.ndarray) -> pa.Table:
+    sent = amounts > 0
+    return _addressed("shard", shards[sent], keys[sent], amounts[sent].astype(np.int64))
+
+
+def _addressed(name: str, receivers: np.ndarray, *keys_and_amounts: np.ndarray) -> pa.Table:
+    order = np.argsort(receivers, kind="stable")
+    distinct, sizes = np.unique(receivers, return_counts=True)
+    lists = (pa.ListArray.from_arrays(offsets(sizes), values[order]) for values in keys_and_amounts)
+    return pa.table([distinct, *lists], names=[name, "keys", "amounts"])
+
+
+def _received(messages: pa.Table) -> tuple[np.ndarray, ...]:
+    keys, amounts = (messages[name].combine_chunks() for name in ("keys", "amounts"))
+    shards = np.repeat(messages["shard"].to_numpy(), list_sizes(keys))
+    return shards, keys.flatten().to_numpy(), amounts.flatten().to_numpy()
+
+
+def _amounts(replies: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """What the `replies` say of each of `keys`; 0 if nothing."""
+    _, known, amounts = _received(replies)
+    return np.r_[amounts, 0][pc.index_in(keys, pa.array(known)).fill_null(len(known)).to_numpy()]
+
+
+def _kinds(keys: np.ndarray) -> np.ndarray:
+    return pa.array(keys).dictionary_encode().indices.to_numpy()
 
 
 def _packed(ascending: np.ndarray) -> bytes:

@@ -8,12 +8,16 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
+from rollbook.llm.batches import list_sizes, offsets, owners
+
 # Where a block stands: in the page's furniture, nowhere special, in <main>, in the innermost
 # element that has the title and most of the content, or in the main <article>.
 FURNITURE, BODY, MAIN, TITLED, ARTICLE = range(5)
@@ -44,9 +48,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _LAYOUT_WORDS = frozenset(
     """area article articles author bar block body bottom box button buttons container content entry
-    form global icons inline inner item items label left link links list main media meta mobile outer
-    page panel post posts primary reader right secondary section signup site slot stories story text
-    thread tools top unit user wrap wrapper""".split()
+    form global icons inline inner item items label left link links list main media meta mobile
+    outer page panel post posts primary reader right secondary section signup site slot stories
+    story text thread tools top unit user wrap wrapper""".split()
 )
 # With one of these words, a header is that of the article and not that of the site.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -54,6 +58,18 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# A tag with its name and attributes, a comment, or whatever else browsers skip like one. A page may
+# be cut off inside any of them.
+_MARKUP = re.compile(
+    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^=>]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+)
+           | !(?=--) .*? (?:--!?(?=>)|\Z)
+           | [!?/] [^>]*+ )
+        (?:>|\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?|(/)\Z""")
+_END_OF_CODE = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style")}
+
 
 def parse_pages(documents: pa.Array) -> pa.Array:
     """The packed `BLOCKS` of each page, with references decoded and white space as single spaces.
@@ -64,11 +80,7 @@ def parse_pages(documents: pa.Array) -> pa.Array:
     pages, compressor = [], zstandard.ZstdCompressor()
     for html in documents.cast(pa.binary()).fill_null(b"").to_pylist():
         reader = _BlockReader()
-        # Eight digits are already beyond Unicode, and thousands would be beyond `int`.
-        reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.decode("utf-8-sig", "replace")))
-        # What is left of a page that was cut off inside a tag would be taken for text.
-        if not reader.rawdata.startswith("<"):
-            reader.close()
+        reader.read(html.decode("utf-8-sig", "replace"))
         pages.append(compressor.compress(pickle.dumps(reader.blocks())))
     return pa.array(pages, pa.binary())
 
@@ -79,16 +91,24 @@ def unpack_pages(packed: pa.Array) -> pa.ListArray:
     return pa.array([pickle.loads(expand(page)) for page in packed.to_pylist()], BLOCKS)
 
 
-def main_text(blocks: list[dict]) -> str:
-    """The text of the innermost zone that has the title or a fair part of all content."""
-    content = [block for block in blocks if block["text"] and block["zone"] != FURNITURE]
-    characters = sum(len(block["text"]) for block in content)
-    for zone in (ARTICLE, TITLED, MAIN, BODY):
-        inside = [block for block in content if block["zone"] >= zone]
-        has_title = any(block["is_title"] for block in inside)
-        if has_title or 4 * sum(len(block["text"]) for block in inside) >= characters:
-            break
-    return "\n\n".join(block["text"] for block in inside)
+def main_texts(pages: pa.ListArray) -> pa.Array:
+    """Of each page's `BLOCKS`, those of the innermost zone with the title or a fair part of all."""
+    blocks, page_no = pages.flatten(), owners(list_sizes(pages))
+    sizes = pc.utf8_length(blocks.field("text")).to_numpy()
+    zones = np.where(sizes > 0, blocks.field("zone").to_numpy(), FURNITURE)
+    is_title = blocks.field("is_title").to_numpy(zero_copy_only=False)
+
+    def within(zone: int, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(page_no, amounts * (zones >= zone), len(pages))
+
+    chosen = np.full(len(pages), BODY)
+    for zone in (MAIN, TITLED, ARTICLE):
+        is_ample = 4 * within(zone, sizes) >= within(BODY, sizes)
+        chosen[is_ample | (within(zone, is_title) > 0)] = zone
+    is_kept = zones >= chosen[page_no]
+    starts = offsets(np.bincount(page_no[is_kept], minlength=len(pages)))
+    kept = pa.ListArray.from_arrays(starts, blocks.field("text").filter(is_kept))
+    return pc.binary_join(kept, "\n\n")
 
 
 @dataclass
@@ -133,9 +153,8 @@ class _Block:
         return FURNITURE if self.mostly_links and zone != ARTICLE and not self.is_title else zone
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
         self._stack = [_Element()]
         self._open = Counter()
         self._parts: list[str] = []
@@ -145,6 +164,23 @@ class _BlockReader(HTMLParser):
         self._last_title = -1
         self._titled_spans: list[range] = []
 
+    def read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            if at < markup.start():
+                self._add_text(html[at : markup.start()])
+            at, (is_end, name, attributes) = markup.end(), markup.groups()
+            if is_end:
+                self._close(name.lower())
+            elif name:
+                tag, named = name.lower(), _attributes(attributes) if attributes else {}
+                self._start(tag, named)
+                if "/" in named:
+                    self._close(tag)
+                elif tag in _END_OF_CODE:
+                    at = _END_OF_CODE[tag].search(html, at).start()
+        self._add_text(html[at:])
+
     def blocks(self) -> list[tuple[str, int, int, bool]]:
         self._end_block()
         characters = sum(len(block.text) for block in self._found)
@@ -162,7 +198,7 @@ class _BlockReader(HTMLParser):
             for block, zone in zip(self._found, zones)
         ]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if not self._stack[-1].unseen:
             if tag in _BLOCK_TAGS:
                 self._end_block()
@@ -172,22 +208,20 @@ class _BlockReader(HTMLParser):
             elif tag == "br":
                 self._line_break()
         if tag not in _VOID_TAGS:
-            self._stack.append(_child(self._stack[-1], tag, dict(attrs)))
+            self._stack.append(_child(self._stack[-1], tag, attributes))
             self._stack[-1].first_block = len(self._found)
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not (self._stack[-1].unseen or self._stack[-1].muted):
-            self._parts.append(data)
-            self._linked += len(data.strip()) * self._stack[-1].in_link
-            self._after_break &= data.isspace()
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read whatever starts with `<![` as a comment."""
-        return self.parse_bogus_comment(i, report)
+    def _add_text(self, text: str) -> None:
+        element = self._stack[-1]
+        if element.unseen or element.muted:
+            return
+        if "&" in text:
+            # Eight digits are already beyond Unicode, and thousands would be beyond `int`.
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        self._parts.append(text)
+        self._linked += len(text.strip()) * element.in_link
+        self._after_break &= text.isspace()
 
     def _main_article(self, zones: list[int]) -> object:
         """The longest article with a title, or else the longest of all. The others are teasers."""
@@ -232,7 +266,7 @@ class _BlockReader(HTMLParser):
                 self._titled_spans.append(range(closed.first_block, len(self._found)))
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
+        if self._parts and (text := " ".join("".join(self._parts).split())):
             block = _Block(text, self._stack[-1], 3 * self._linked > 2 * len(text))
             if block.is_title:
                 self._last_title = len(self._found)
@@ -242,8 +276,15 @@ class _BlockReader(HTMLParser):
         self._parts, self._linked = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    hidden = "hidden" in attributes or bool(_STYLED_AWAY.search(attributes.get("style") or ""))
+def _attributes(text: str) -> dict[str, str]:
+    """The values by name. A tag that closes itself also has the name '/'."""
+    found = reversed(_ATTRIBUTE.findall(text))
+    return {name.lower() or slash: "".join(value) for name, *value, slash in found}
+
+
+def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+    style = attributes.get("style")
+    hidden = "hidden" in attributes or bool(style and _STYLED_AWAY.search(style))
     child = _Element(tag, parent.block_tag, parent.slot, parent.zone, parent.region, parent.article)
     child.unseen = parent.unseen or tag in _UNSEEN_TAGS or (hidden and tag not in ("html", "body"))
     child.in_link = parent.in_link or (tag == "a" and "href" in attributes)
@@ -251,10 +292,10 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     if child.unseen or tag == "html":
         return child
 
-    classes, role = attributes.get("class") or "", attributes.get("role") or ""
+    classes, role = attributes.get("class", ""), attributes.get("role", "")
     # The id of a heading or of a piece of text is an anchor that spells its words.
     has_own_id = tag in _BLOCK_TAGS and tag not in _HEADINGS
-    hints = _furniture_words(classes, role, has_own_id and attributes.get("id") or "")
+    hints = _furniture_words(classes, role, attributes.get("id", "") if has_own_id else "")
     if tag not in _BLOCK_TAGS:
         # In a listing, classes such as `comment` only colour the code.
         child.muted = parent.muted or (bool(hints) and not child.in_code)
@@ -286,5 +327,6 @@ def _furniture_words(*attributes: str) -> frozenset[str]:
     return frozenset().union(*(words for words in names if words <= _FURNITURE_WORDS))
 
 
-def _name_words(names: str) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(names)]
+@lru_cache(1 << 12)
+def _name_words(names: str) -> tuple[str, ...]:
+    return tuple(word.lower() for word in _NAME_WORD.findall(names))

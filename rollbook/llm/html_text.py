@@ -1,9 +1,9 @@
 """The main text of web pages: what remains when the template of their host is taken away.
 
 A block that long repeated substrings cover (see `boilerplate`) belongs to the template if it is on
-most pages, or if it stands in a slot that most pages have and fill with little else than repeats, as
-rotating adverts do. A passage that a few articles quote is neither, and stays. Where template and
-article share a block, runs that most pages have are cut and long unique runs are kept.
+most pages, or if it stands in a slot that most pages have and fill with little else than repeats,
+as rotating adverts do. A passage that a few articles quote is neither, and stays. Where template
+and article share a block, runs that most pages have are cut and long unique runs are kept.
 
 Repetition cannot expose what a host shows only once, such as reader comments or all the furniture
 of a lone page. So the unique runs are then held against the markup (see `html_blocks`).
@@ -14,13 +14,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rollbook.llm import boilerplate
 from rollbook.llm.batches import by_batch
-from rollbook.llm.boilerplate import FINGERPRINTS, NEWS, SIGHTINGS, ShardText, seen_elsewhere
+from rollbook.llm.boilerplate import FINGERPRINTS, TO_BUCKET, TO_SHARD, ShardText
 from rollbook.llm.columns import or_empty
-from rollbook.llm.html_blocks import main_text, parse_pages
+from rollbook.llm.html_blocks import main_texts, parse_pages
 from rollbook.operators.joins import lookup
 from rollbook.operators.sizing import task_slots
 from rollbook.storage.scratch import materialize
@@ -49,12 +50,12 @@ def extract_main_text(
     # All steps read the same shuffle, so the pages are parsed and moved only once.
     shards = _parsed_in_shards(pages, shard_bytes).groupBy(*_SHARD)
 
-    def on_shards(step: Callable, news: DataFrame, columns: str) -> DataFrame:
+    def on_shards(step: Callable, news: DataFrame) -> DataFrame:
         def apply(shard: pa.Table, own_news: pa.Table) -> pa.Table:
             return _with_key(step(ShardText(shard, repeat_tokens), own_news), shard, _SHARD)
 
         paired = shards.cogroup(news.groupBy(*_SHARD))
-        return paired.applyInArrow(apply, f"{columns}, {_SHARD_COLUMNS}")
+        return paired.applyInArrow(apply, f"{TO_BUCKET}, {_SHARD_COLUMNS}")
 
     def sample(shard: pa.Table) -> pa.Table:
         # A host of one shard has nobody to swap fingerprints with.
@@ -62,19 +63,15 @@ def extract_main_text(
             return pa.table({})
         return _with_key(ShardText(shard, repeat_tokens).fingerprints(), shard, _SHARD)
 
-    def compare(bucket: pa.Table) -> pa.Table:
-        return _with_key(seen_elsewhere(bucket), bucket, ["host"])
-
     def extract(shard: pa.Table, totals: pa.Table) -> pa.Table:
         blocks, cut = ShardText(shard, repeat_tokens).without_template(totals)
-        texts = pa.array(map(main_text, blocks.to_pylist()), pa.string())
-        found = shard.select(["page_id", "url"]).append_column("text", texts)
+        found = shard.select(["page_id", "url"]).append_column("text", main_texts(blocks))
         return found.append_column("template_chars", pa.array(cut))
 
     prints = shards.applyInArrow(sample, f"{FINGERPRINTS}, {_SHARD_COLUMNS}")
-    elsewhere = prints.groupBy("host", "bucket").applyInArrow(compare, f"{NEWS}, {_SHARD_COLUMNS}")
-    marks = _marks(on_shards(ShardText.sightings, elsewhere, SIGHTINGS))
-    totals = _totals(on_shards(ShardText.tallies, marks, NEWS))
+    elsewhere = _on_buckets(boilerplate.seen_elsewhere, prints)
+    marks = _on_buckets(boilerplate.marked, on_shards(ShardText.sightings, elsewhere))
+    totals = _on_buckets(boilerplate.summed, on_shards(ShardText.tallies, marks))
     columns = f"{pages.select('page_id', 'url').schema.toDDL()}, text string, template_chars bigint"
     found = shards.cogroup(totals.groupBy(*_SHARD)).applyInArrow(extract, columns)
     n_chars = F.length("text").cast("bigint").alias("n_chars")
@@ -82,7 +79,7 @@ def extract_main_text(
 
 
 def _parsed_in_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """The packed `blocks` of each page and a hash of its html, partitioned by `host` and `shard`."""
+    """Each page's packed `blocks` and a hash of its html, partitioned by `host` and `shard`."""
     host = F.xxhash64(F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     weight = F.sum(F.octet_length(or_empty("html")) + _ROW_BYTES).alias("weight")
@@ -108,21 +105,11 @@ def _parsed_in_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     )
 
 
-def _marks(sightings: DataFrame) -> DataFrame:
-    """For each shard, its windows that several pages have, and the least variant of each page."""
-    same_key = Window.partitionBy("host", "key")
-    own = F.struct("amount", "shard")
-    least, greatest = F.min(own).over(same_key), F.max("amount").over(same_key)
-    is_marked = F.when(F.col("is_page"), own == least).otherwise(least["amount"] != greatest)
-    marked = F.expr("if(is_page, amount, key) AS key")
-    marks = sightings.select(*_SHARD, marked, is_marked.cast("bigint").alias("amount"))
-    return marks.where("amount > 0")
-
+def _on_buckets(step: Callable[[pa.Table], pa.Table], messages: DataFrame) -> DataFrame:
+    def apply(bucket: pa.Table) -> pa.Table:
+        return _with_key(step(bucket), bucket, ["host"])
 
-def _totals(tallies: DataFrame) -> DataFrame:
-    """For each shard, the host's sums of the counts that it has a part in."""
-    total = F.sum("amount").over(Window.partitionBy("host", "key"))
-    return tallies.withColumn("amount", total).where("amount > 0")
+    return messages.groupBy("host", "bucket").applyInArrow(apply, f"{TO_SHARD}, host bigint")
 
 
 def _with_key(found: pa.Table, group: pa.Table, key: list[str]) -> pa.Table:

@@ -37,6 +37,7 @@ LONE_PAGES = {
     "<table><tr><td>a<td>b</table></div></b><p>cut <a href=": "a\n\nb\n\ncut",
     '<div class="page-with-sidebar noAds"><p>yes</p><div class="sidebar">no</div></div>': "yes",
     "<div>" * 5000 + "deep": "deep",
+    "<P TITLE='a>b'>1 < 2<!--> <A HREF=/x/>and</A><SVG/> 3<SCRIPT>a<b</Script >": "1 < 2 and 3",
     "<p>a<![foo bar]>b<p>c<![ x": "ab\n\nc",
     f"<p>a&#{'7' * 5000};b&#{'0' * 5000}233;": "a\ufffdbé",
     '<article><section id="related-work">a</section><h2 id="social-history">b<h2 id="cookies">c': (
