@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.ids import row_digest
 from rollbook.storage.scratch import materialize
 
 
@@ -56,3 +57,24 @@ def compare(
         .selectExpr(*key, "if(change IN ('insert', 'update'), new, old) AS row", "change")
     )
     return merged.select(*key, "row.*", "change").select(*target.columns, "change")
+
+
+def differing_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `change` of each key whose rows differ, be it only in how often one of them occurs.
+
+    It is an 'insert', an 'update' or a 'delete'. Both sides may repeat a key, and only keys and
+    digests are shuffled.
+    """
+
+    def digests(rows: DataFrame, side: int) -> DataFrame:
+        return rows.select(*key, row_digest(rows).alias("digest"), F.lit(side).alias("side"))
+
+    by_row = digests(old, -1).union(digests(new, 1)).groupBy(*key, "digest")
+    tallies = by_row.agg(
+        F.min("side").alias("first"), F.max("side").alias("last"), F.sum("side").alias("balance")
+    )
+    change = F.expr(
+        """CASE WHEN min(first) > 0 THEN 'insert' WHEN max(last) < 0 THEN 'delete'
+            WHEN any(balance != 0) THEN 'update' END AS change"""
+    )
+    return tallies.groupBy(*key).agg(change).where("change IS NOT NULL")

@@ -53,7 +53,7 @@ def enrollment_versions(extract: Extract) -> DataFrame:
 
 
 def publish_history(extract: Extract, store: Store) -> DataFrame:
-    """Replace the history table. It follows from `extract` alone, so a second run changes no row."""
+    """Replace the history table. It follows from `extract` alone, so a rerun changes no row."""
     with scratch_scope():
         return store[HISTORY_TABLE].publish(sort_by_id(enrollment_versions(extract))).read()
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rollbook.concurrency import map_concurrently
 from rollbook.entities.catalog import ENTITIES
 from rollbook.entities.roster import Roster
-from rollbook.functions.ids import row_digest
 from rollbook.functions.text import utc_time
 from rollbook.operators.joins import lookup
+from rollbook.operators.merge import differing_keys
 from rollbook.plans.propagation import PERSON_ENTITIES
 from rollbook.sources.extract import Extract
 from rollbook.storage.keyed import GroupedTable
@@ -57,7 +57,7 @@ class PersonSnapshot:
         ids = materialize(entity.affected_ids(source, changes), "affected-ids")
         old = lookup(self.read(), ids, _ID, "left_semi")
         new = materialize(entity.rows_of(source, ids), "rebuilt")
-        verdicts, any_differs = materialize_and_test(_differences(old, new), "verdicts", "true")
+        verdicts, any_differs = materialize_and_test(differing_keys(old, new, _ID), "ids", "true")
         if any_differs:
             gone = lookup(old, verdicts.where("change = 'delete'"), _ID)
             tombstones = gone.withColumn("status", F.lit("tobedeleted"))
@@ -89,20 +89,3 @@ def refresh_people(
             lambda entity: PersonSnapshot(store, entity).merge(source, changes, time),
             PERSON_ENTITIES,
         )
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The `change` of each id whose rows differ, be it only in how often one of them occurs."""
-
-    def digests(rows: DataFrame, side: int) -> DataFrame:
-        return rows.select(*_ID, row_digest(rows).alias("digest"), F.lit(side).alias("side"))
-
-    by_row = digests(old, -1).union(digests(new, 1)).groupBy(*_ID, "digest")
-    tallies = by_row.agg(
-        F.min("side").alias("first"), F.max("side").alias("last"), F.sum("side").alias("balance")
-    )
-    change = F.expr(
-        """CASE WHEN min(first) > 0 THEN 'insert' WHEN max(last) < 0 THEN 'delete'
-            WHEN any(balance != 0) THEN 'update' END AS change"""
-    )
-    return tallies.groupBy(*_ID).agg(change).dropna()
