@@ -7,8 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.operators.sizing import SHUFFLE_PARTITIONS
+from rollbook.sources.parquet import read_extract
 from rollbook.sources.schemas import TABLES
 from rollbook.storage.keyed import KeyedTable
+from rollbook.storage.scratch import scratch_folder
+from rollbook.streaming.late_terms import SessionResolver, stream_late_terms
 from rollbook.streaming.memberships import stream_class_sizes, stream_enrollments
 from rollbook.streaming.students import stream_student_users
 from rollbook.streaming.writes import (
@@ -25,6 +28,7 @@ STREAMED_TABLES = {
     stream_student_users: "person_records",
     stream_academic_sessions: "api_calls",
     stream_association_changes: "api_calls",
+    stream_late_terms: "api_calls",
     stream_refresh_windows: "api_calls",
 }
 
@@ -119,3 +123,31 @@ def test_state_is_sized_to_the_cores_unless_the_session_says_otherwise(
     spark.conf.unset(SHUFFLE_PARTITIONS)
     assert state_partitions("unset") == spark.sparkContext.defaultParallelism
     assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
+def test_a_session_waits_for_its_term_and_then_takes_its_turn(spark, source, store, output_dir):
+    def posted(call_id, term, **changes):
+        body = r.session_body(termDescriptor=f"uri://core/Term#{term}", **changes)
+        return r.write(call_id, "sessions", body)
+
+    def term(number, code):
+        body = {"namespace": "uri://core/Term", "codeValue": code, "shortDescription": code}
+        body |= {"value": code, "mappedNamespace": "uri://roster/Term", "mappedValue": "semester"}
+        return [r.write(number, "descriptors", body), r.write(-number, "descriptorMappings", body)]
+
+    folder = source(r.school(), r.code(1, "Term", "Autumn", "term"), r.session(1))
+    scratch = Path(scratch_folder(spark, "marker").path.removeprefix("file:")).parent
+    in_use = set(scratch.iterdir())
+
+    def after(*calls):
+        published = stream_late_terms(spark, r.write_source(folder, calls), output_dir)
+        waiting = SessionResolver(read_extract(spark, folder), store).waiting()
+        return values(published, "title", "type"), values(waiting, "call_id")
+
+    nowhere = posted(3, "Late", schoolReference={"schoolId": 404})
+    assert after(posted(1, "Late"), posted(2, "No. #2"), nowhere) == ([("Autumn", "term")], [1, 2])
+    assert after(term(8, "No. #2")) == ([("No. #2", "semester")], [1])
+    assert after(term(9, "Late")) == ([("No. #2", "semester")], [])
+    quarantine = KeyedTable(store["quarantine/live/resolved_sessions"], ["call_id"])
+    assert values(quarantine.read(), "call_id") == [3]
+    assert set(scratch.iterdir()) == in_use
