@@ -16,6 +16,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.concurrency import map_concurrently
 from rollbook.entities.catalog import COLLECTIONS, ENTITIES
 from rollbook.entities.roster import SOURCE_TABLES, Roster
 from rollbook.functions.documents import document
@@ -23,6 +24,7 @@ from rollbook.ingest.load import with_loaded_tables
 from rollbook.ingest.quarantine import LOADS
 from rollbook.ingest.seeds import with_default_crosswalk
 from rollbook.jobs import all_jobs, takes
+from rollbook.plans.digests import changed_ids, digested
 from rollbook.plans.history import HISTORY_TABLE, enrollments_as_of
 from rollbook.plans.install import install
 from rollbook.plans.people import refresh_people, start_people
@@ -98,6 +100,8 @@ def _refresh(args: Namespace) -> None:
         extract = with_default_crosswalk(extract)
     roster = Roster.live(extract, args.repair_links)
     refresh(roster, store, args.entity or ENTITIES, args.run_id, args.as_of, args.source)
+    if args.digests:
+        map_concurrently(partial(digested, store), args.entity or ENTITIES)
 
 
 def _schedule(args: Namespace) -> None:
@@ -165,6 +169,14 @@ def _compare(args: Namespace) -> None:
     after["results/response_differences"].publish(differences).read().show()
 
 
+def _diff(args: Namespace) -> None:
+    """Publish the ids whose rows differ between two published rosters."""
+    spark = _session(args)
+    before, after = open_store(spark, args.baseline), open_store(spark, args.output)
+    changes = changed_ids(before, after, args.entity or list(ENTITIES))
+    after["results/changed_ids"].publish(changes).read().show()
+
+
 def _run(args: Namespace) -> None:
     """Run any job. With an output area, its result is published there as results/<job>."""
     spark = _session(args)
@@ -222,6 +234,7 @@ def _parser() -> ArgumentParser:
     option("--repair-links", action="store_true", help="re-key the links that would dangle")
     option("--standard-codes", action="store_true", help="fill gaps from the default crosswalk")
     option("--with-loads", action="store_true", help="prefer the tables that loads have written")
+    option("--digests", action="store_true", help="write each snapshot's digest tree with it")
 
     option = command(_schedule, "source", "output")
     option("--now", type=datetime.fromisoformat, help="the time of the refresh, in UTC")
@@ -247,6 +260,10 @@ def _parser() -> ArgumentParser:
     option = command(_compare, "source", "output")
     option("--baseline", required=True, help="folder of the roster to compare with")
 
+    option = command(_diff, "output")
+    option("--baseline", required=True, help="folder of the roster to compare with")
+    option("--entity", action="append", choices=ENTITIES, help="repeatable; by default all")
+
     option = command(_run, "source")
     option("job", choices=all_jobs(), metavar="job")
     option("--output", help=_FOLDERS["output"])

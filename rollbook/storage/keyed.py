@@ -70,7 +70,7 @@ class KeyedTable:
 
 
 class GroupedTable(KeyedTable):
-    """A table with any number of rows per `key`. An upsert replaces all rows of each of its keys."""
+    """A table with any number of rows per `key`. An upsert replaces all rows of its keys."""
 
     def _winners(self, parts: Sequence[DataFrame]) -> DataFrame:
         rows = _numbered(parts)

@@ -61,6 +61,11 @@ def school(org_id=SCHOOL, district_id=DISTRICT, **columns):
     return org(org_id, "school", district_id=district_id, **columns)
 
 
+def schools(names):
+    """Schools with these names, numbered from 0."""
+    return [school(number, org_name=name) for number, name in enumerate(names)]
+
+
 def session(term_descriptor_id, **columns):
     span = {"begin_date": day(1), "end_date": day(90), "total_instructional_days": 60}
     defaults = {**_SESSION, **span, "term_descriptor_id": term_descriptor_id}

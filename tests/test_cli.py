@@ -91,7 +91,7 @@ def test_people_are_merged_from_one_extract_to_the_next(run, source, store, outp
 
 
 def test_a_scheduled_roster_is_read_by_time_locale_and_pattern(run, source, output_dir):
-    schools = [r.school(n, org_name=name) for n, name in enumerate(["Zed 7", "école"])]
+    schools = r.schools(["Zed 7", "école"])
     folder = source(schools, r.read(1, "schools", q_filter="name~'[[:digit:]]'"))
     area = f"--output {output_dir}"
     run(f"schedule --now 2025-03-01 --source {folder} {area}")
@@ -108,3 +108,13 @@ def test_enrollments_are_read_from_their_history(run, source, output_dir):
     run(f"run enrollment_history --source {source(r.section(), r.person(1), joins)} {area}")
     assert run(f"query enrollments --valid-at 2025-03-02 {area}") == []
     assert len(run(f"query enrollments --valid-at 2025-03-03 {area}")) == 1
+
+
+def test_two_published_rosters_are_compared_by_their_digests(run, source, store, output_dir):
+    for area, schools in (("old", [r.school(11)]), ("new", [r.school(11), r.school(12)])):
+        folders = f"--source {source(schools)} --output {output_dir}/{area}"
+        run(f"refresh --entity orgs --digests {folders}")
+    assert store["new/digests/orgs"].current().label == store["new/orgs"].current().name
+    run(f"diff --entity orgs --baseline {output_dir}/old --output {output_dir}/new")
+    changes = store["new/results/changed_ids"].read()
+    assert values(changes, "sourcedId", "change") == [(r.md5(12), "insert")]

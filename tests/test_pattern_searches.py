@@ -14,7 +14,7 @@ from rollbook.requests.query import Request, search
 from tests.support import rows as r
 from tests.support.results import values
 
-# A pattern, a text that it matches, and one that it does not.
+# A pattern, a text that it matches, and one that it does not. The attack at the end is made up.
 DIALECT = [
     ("^[[:digit:]]+$", "2025", "dig:t"),
     ("[[:digit:]]", "7", "٧"),
@@ -54,11 +54,12 @@ def searches_of(spark, rows):
 
 
 def found_names(spark, extract, names, patterns):
-    """The (pattern, name) pairs that the searches find among schools with these names."""
-    roster = Roster.live(extract([r.school(n, org_name=name) for n, name in enumerate(names)]))
+    """The (pattern, name, rows) that the searches find among schools with these names."""
+    roster = Roster.live(extract(r.schools(names)))
     found = answer_searches(roster, searches_of(spark, [("orgs", "name", p) for p in patterns]))
     by_id = {r.md5(number): name for number, name in enumerate(names)}
-    return [(p, by_id.get(i), n) for p, i, n in values(found, "pattern", "sourcedId", "matching_rows")]
+    hits = values(found, "pattern", "sourcedId", "matching_rows")
+    return [(pattern, by_id.get(sourced_id), rows) for pattern, sourced_id, rows in hits]
 
 
 def random_pattern(chance, depth=2):
@@ -133,13 +134,14 @@ def test_searches_count_repeated_rows_within_their_collection(spark, extract):
         ("students", "familyName", "^Q", student, 2),
         ("teachers", "familyName", "^Q", None, 0),
         ("users", "dateLastModified", "2", None, None),
-        *sorted([("users", "familyName", "^Q", student, 2), ("users", "familyName", "^Q", parent, 1)]),
+        *(("users", "familyName", "^Q", *hit) for hit in sorted([(student, 2), (parent, 1)])),
         ("users", "middleName", "", student, 2),
         ("users", "sourcedId", parent, parent, 1),
     ]
     searches = searches_of(spark, [row[:3] for row in wanted])
     roster = Roster.live(extract(*people, years))
-    assert values(answer_searches(roster, searches), *SEARCH, "sourcedId", "matching_rows") == wanted
+    found = answer_searches(roster, searches)
+    assert values(found, *found.columns) == wanted
     assert answer_searches(roster, searches.limit(0)).isEmpty()
 
 
@@ -154,5 +156,5 @@ def test_a_logged_clause_is_a_search_whatever_else_its_call_holds(extract):
 
 def test_a_single_request_speaks_the_same_dialect(extract):
     names = ["No. 7", "No. 7\n", "digit"]
-    roster = Roster.live(extract([r.school(n, org_name=name) for n, name in enumerate(names)]))
+    roster = Roster.live(extract(r.schools(names)))
     assert values(search(roster, Request("orgs", "name~'[[:digit:]]$'")), "name") == ["No. 7"]

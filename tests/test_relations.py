@@ -2,7 +2,8 @@
 
 from rollbook.relations.accounts import school_members, user_roles, users_merged
 from rollbook.relations.courses import course_classes, school_courses
-from rollbook.relations.hierarchy import org_children
+from rollbook.relations.families import households
+from rollbook.relations.hierarchy import org_ancestors, org_children
 from rollbook.relations.rosters import class_rosters, user_classes
 from rollbook.relations.terms import term_classes, term_grading_periods
 from tests.support import rows as r
@@ -155,3 +156,30 @@ def test_merged_users_pool_values_without_nulls_or_case_folding(spark, source):
         ("parent", ["A", "a"], [], [], 6),
         ("student", [], [], [], 1),
     ]
+
+
+def test_households_join_through_shared_children_but_not_through_unlisted_ones(spark, source):
+    ties = [(5, 2), (5, 3), (6, 3), (6, 3), (6, 404), (7, 404), (8, 2), (8, 4)]
+    folder = source(
+        [r.person(usi) for usi in (2, 3, 4)] + [r.person(8, "staff")],
+        [r.person(usi, "contact") for usi in (5, 6, 7)],
+        [r.record(usi, "contactStudent", student_usi=child) for usi, child in ties],
+    )
+    assert values(households(spark, folder), "household_id", "usi", "students", "contacts") == [
+        *((2, usi, 2, 2) for usi in (2, 3, 5, 6)),
+        (4, 4, 1, 0),
+        (7, 7, 0, 1),
+    ]
+
+
+def test_ancestors_go_by_the_parent_district_before_the_state(spark, source):
+    folder = source(
+        *(r.school(11, district_id=1), r.school(12, district_id=404)),
+        r.org(1, "district", parent_district_id=2, state_id=8),
+        *(r.org(2, "district", state_id=9), r.org(8, "state"), r.org(9, "state")),
+    )
+    assert values(org_ancestors(spark, folder), "org_id", "depth", "ancestor_id") == [
+        *((1, 1, 2), (1, 2, 9)),
+        (2, 1, 9),
+        *((11, 1, 1), (11, 2, 2), (11, 3, 9)),
+    ]

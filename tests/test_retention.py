@@ -80,7 +80,7 @@ def test_files_that_another_run_wrote_are_listed_but_never_deleted(spark, store,
 def test_a_scope_frees_its_scratch_space_and_that_of_its_threads(spark):
     kept = materialize(spark.range(3), "numbers")
     with pytest.raises(InterruptedError), scratch_scope():
-        folders = [scratch_folder(spark, "own"), *concurrently(lambda: scratch_folder(spark, "its"))]
+        folders = [scratch_folder(spark, "a"), *concurrently(lambda: scratch_folder(spark, "b"))]
         assert all(local(folder.path).exists() for folder in folders)
         raise InterruptedError
     assert not any(local(folder.path).exists() for folder in folders)
