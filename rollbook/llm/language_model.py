@@ -4,10 +4,11 @@ A token's probability is that of its output (see `vocabulary`) and of every choi
 to its leaf (see `word_tree`), each given the words before it (see `maxent`). Rare tokens that hash
 to the same leaf divide it by their smoothed counts.
 
-Training mixes parameters: in each pass every task takes gradient steps over its own documents,
-starting from the shared weights, and the tasks' changes are averaged in a shuffle. Tasks hold only
-the frequent tokens. The counts of all others stay in a table that scoring joins, so counts are
-exact for a vocabulary of any size, and no frequent token is ever a join key.
+Training is synchronous. The documents are dealt to a few passes by their hash; in each pass the
+tasks' sparse gradients are summed in a shuffle, and the weights take one step. So the model is the
+same however many tasks there are. Tasks hold only the frequent tokens. The counts of all others
+stay in a table that scoring joins, so counts are exact for a vocabulary of any size, and no
+frequent token is ever a join key.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.batches import by_batch, offsets, owners, text_hashes
-from rollbook.llm.maxent import Descent, MaxEnt, history_features
+from rollbook.llm.maxent import Descent, Gradient, MaxEnt, history_features, weight_change
 from rollbook.llm.vocabulary import (
     SMOOTHING,
     Tokens,
@@ -37,10 +39,13 @@ from rollbook.operators.joins import lookup
 from rollbook.operators.sizing import cores
 from rollbook.storage.scratch import materialize
 
-# Weight changes are shuffled in this many blocks of rows.
-_BLOCKS = 1024
-# Even a small task changes, and so sends, nearly all weights. Tasks are merged up to this size.
-_TASK_TOKENS = 1 << 20
+# Gradients are shuffled in this many blocks of rows.
+_BLOCKS = 256
+# Even a small task touches, and so sends, most rows. Tasks are merged up to this size.
+_TASK_TOKENS = 1 << 22
+_GRADIENT = pa.schema(
+    {"block": pa.int64(), "touched": pa.binary(), "observed": pa.binary(), "expected": pa.binary()}
+)
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,7 @@ def train_language_model(
     docs: DataFrame,
     classes: int = 16,
     hash_bits: int = 18,
-    passes: int = 2,
+    passes: int = 4,
     max_frequent: int = 1 << 18,
 ) -> LanguageModel:
     """Learn from the `text` of all `docs`, each of which takes part in one of the `passes`.
@@ -77,7 +82,8 @@ def train_language_model(
     tasks = max(cores(docs), (train_tokens or 0) // (max(passes, 1) * _TASK_TOKENS))
     for number in range(passes):
         share = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
-        maxent = _averaged(_local_changes(share.coalesce(tasks), vocabulary, tree, maxent), maxent)
+        gradients = _gradients(share.coalesce(tasks), vocabulary, tree, maxent)
+        maxent = maxent.moved(_summed_step(gradients, maxent.weights.shape, number + 1))
     return LanguageModel(counts, train_tokens or 0, distinct_tokens, vocabulary, tree, maxent)
 
 
@@ -86,7 +92,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     `n_tokens` counts its words and its end, and `n_known` those seen in training. `score` is the
     model's log10 probability of the whole `text` and `base_score` that of smoothed unigram counts.
-    A null text is scored as an empty one. Other columns are ignored.
+    A null text is scored as an empty one. Other columns are ignored, and no rows give no rows.
     """
     row_no = F.monotonically_increasing_id().alias("row_no")
     sums = _sums_without_rare_counts(model.vocabulary, model.tree, model.maxent).alias("sums")
@@ -144,51 +150,56 @@ def _examples(
     return features, outputs, leaves, lambda step: tree.choices(outputs[step], leaves[step])
 
 
-def _local_changes(
-    texts: DataFrame, vocabulary: Vocabulary, tree: WordTree, shared: MaxEnt
+def _gradients(
+    texts: DataFrame, vocabulary: Vocabulary, tree: WordTree, model: MaxEnt
 ) -> DataFrame:
-    """By task and block of rows: how training on the task's texts visits and changes them."""
+    """By task and `block`: which rows its texts have `touched`, and the `Gradient` of those."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = MaxEnt(shared.weights.astype(np.float32), shared.prior)
-        visits = np.zeros(len(local.weights), np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gradient = Gradient(model)
         for batch in batches:
             features, outputs, _, descent = _examples(tokenize(batch["text"]), vocabulary, tree)
-            local.learn(features, outputs, visits, descent)
-        visits = visits.reshape(_BLOCKS, -1).astype(np.float32)
-        change = (local.weights - shared.weights).reshape(_BLOCKS, -1).astype(np.float16)
-        blocks = np.flatnonzero(visits.any(axis=1))
-        yield pa.record_batch(
-            {"block": blocks, "visits": _packed(visits[blocks]), "change": _packed(change[blocks])}
-        )
-
-    return texts.mapInArrow(train, "block bigint, visits binary, change binary")
-
-
-def _averaged(changes: DataFrame, shared: MaxEnt) -> MaxEnt:
-    """`shared` plus the mean change of each row, in which a task weighs as much as its visits."""
-    width = len(shared.prior)
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, totals = defaultdict(float), defaultdict(float)
-        for batch in batches:
-            for row in batch.to_pylist():
-                visits = np.frombuffer(row["visits"], np.float32).astype(np.float64)[:, None]
-                change = np.frombuffer(row["change"], np.float16).reshape(-1, width)
-                sums[row["block"]] += visits * change
-                totals[row["block"]] += visits
-        means = [(sums[block] / np.maximum(totals[block], 1)).astype(np.float32) for block in sums]
-        yield pa.record_batch({"block": pa.array([*sums], pa.int64()), "change": _packed(means)})
-
-    weights = shared.weights.copy()
-    means = changes.repartition("block").mapInArrow(average, "block bigint, change binary")
-    for block, change in means.collect():
-        weights.reshape(_BLOCKS, -1)[block] += np.frombuffer(change, np.float32)
-    return MaxEnt(weights, shared.prior)
-
-
-def _packed(rows: np.ndarray | list[np.ndarray]) -> pa.Array:
-    return pa.array([row.tobytes() for row in rows], pa.binary())
+            gradient.add(features, outputs, descent)
+        by_block = (_BLOCKS, -1, len(model.prior))
+        parts = zip(gradient.observed.reshape(by_block), gradient.expected.reshape(by_block))
+        for block, (observed, expected) in enumerate(parts):
+            if (touched := observed.any(axis=1)).any():
+                counts = ([_packed(own[touched])] for own in (observed, expected))
+                yield pa.record_batch([[block], [touched.tobytes()], *counts], _GRADIENT)
+
+    return texts.mapInArrow(count, from_arrow_schema(_GRADIENT))
+
+
+def _summed_step(gradients: DataFrame, shape: tuple[int, ...], step_no: int) -> np.ndarray:
+    """The change of all weights that the sum of the tasks' `gradients` calls for."""
+    change = np.zeros(shape, np.int16).reshape(_BLOCKS, -1, shape[-1])
+    block_shape = change.shape[1:]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros((2, *block_shape), np.uint64))
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            rows = np.flatnonzero(np.frombuffer(part["touched"], bool))
+            for total, name in zip(sums[part["block"]], ("observed", "expected")):
+                total[rows] += _unpacked(part[name], (len(rows), shape[-1]))
+        for block, totals in sums.items():
+            own = weight_change(*totals, step_no)
+            yield pa.record_batch({"block": [block], "change": [own.tobytes()]})
+
+    steps = gradients.repartition("block").mapInArrow(add_up, "block bigint, change binary")
+    for block, own in steps.collect():
+        change[block] = np.frombuffer(own, np.int16).reshape(block_shape)
+    return change.reshape(shape)
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """The lowest bytes of all `counts`, then the next, as far as any count has them."""
+    width = -(-int(counts.max()).bit_length() // 8)
+    return counts.view(np.uint8).reshape(counts.size, -1)[:, :width].T.tobytes()
+
+
+def _unpacked(data: bytes, shape: tuple[int, int]) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(-1, *shape)
+    return sum(plane.astype(np.uint64) << 8 * place for place, plane in enumerate(planes))
 
 
 def _sums_without_rare_counts(vocabulary: Vocabulary, tree: WordTree, maxent: MaxEnt) -> Column:

@@ -4,6 +4,8 @@ The model predicts one of `width` x `width` outputs as P(class | history) times
 P(member | class, history), and the word within the output by further `Choices`. Each factor is a
 softmax over a fixed prior plus one row of weights per feature. Features are hashed to rows, so the
 model's size does not depend on the corpus, and a token touches only a handful of rows.
+
+Weights and gradients are fixed-point numbers, so that sums are the same in whatever order.
 """
 
 from __future__ import annotations
@@ -17,12 +19,19 @@ import numpy as np
 # The distances back to the tokens that form a feature: a bigram, a trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-_STEP_TOKENS = 4096
-_LEARNING_RATE = 0.5
-# A row starts as if it had been visited this often, which damps the steps of rare features.
-_PRIOR_VISITS = 30
-# Within this, neither the odds nor their ratios leave the range of single precision.
-_MAX_LOGIT = 40
+# The integers that stand for a weight of 1 and for a probability of 1.
+WEIGHT_UNIT = 1 << 10
+PROBABILITY_UNIT = 1 << 12
+
+LEARNING_RATE = 0.5
+# A weight counts as if it had been in question this often more, which damps those of rare features.
+PRIOR_COUNT = 5
+
+# The weights of all features together fit 16 bits.
+_MAX_WEIGHT = (1 << 15) // len(FEATURES) - 1
+_STEP_TOKENS = 8192
+# So many probabilities, and those of one more step, add up within 32 bits.
+_PENDING_CHOICES = 1 << 19
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,7 +66,7 @@ Descent = Callable[[np.ndarray], Iterable[Choices]]
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """`weights` has a power of two of rows. `prior` has the outputs' masses by class and member."""
+    """`weights` has a table for each feature. `prior` has the masses by class and member."""
 
     weights: np.ndarray
     prior: np.ndarray
@@ -67,71 +76,102 @@ class MaxEnt:
         """The model that predicts `prior` whatever the history."""
         if len(prior) % 2:
             raise ValueError("the number of classes must be even")
-        return cls(np.zeros((1 << hash_bits, len(prior)), np.float32), prior)
+        rows = (1 << hash_bits) // len(FEATURES)
+        return cls(np.zeros((len(FEATURES), rows, len(prior)), np.int16), prior)
+
+    def moved(self, change: np.ndarray) -> MaxEnt:
+        """The model with `change` added to its weights."""
+        return MaxEnt((self.weights + change).clip(-_MAX_WEIGHT, _MAX_WEIGHT), self.prior)
 
     def log10_probabilities(
         self, features: np.ndarray, outputs: np.ndarray, descent: Descent | None = None
     ) -> np.ndarray:
         """Of each output and the `descent` from it, given its features."""
         total = np.zeros(len(outputs))
-        for start in range(0, len(outputs), _STEP_TOKENS):
-            step = np.arange(start, min(start + _STEP_TOKENS, len(outputs)))
-            for at, _, odds, chosen in self._factors(features, outputs, descent, step):
-                total[step[at]] += np.log(odds.take(chosen) / _row_sums(odds))
+        for at, _, odds, branches in self.softmaxes(features, outputs, descent):
+            total[at] += np.log(odds[np.arange(len(odds)), branches] / _row_sums(odds))
         return total / np.log(10)
 
-    def learn(
-        self,
-        features: np.ndarray,
-        outputs: np.ndarray,
-        visits: np.ndarray,
-        descent: Descent | None = None,
-    ) -> None:
-        """Climb the log-likelihood in shuffled mini-batches, changing the weights and `visits`.
-
-        A row's step shrinks with the square root of the number of its visits.
-        """
-        order = np.random.default_rng(0).permutation(len(outputs))
-        # Scattering costs by the element, so two weights at a time move as one complex number.
-        weight_pairs = self.weights.reshape(-1).view(np.complex64)
-        row_length = len(self.prior) // 2
-        columns = np.tile(np.arange(row_length), _STEP_TOKENS)
-        for start in range(0, len(order), _STEP_TOKENS):
-            step = order[start : start + _STEP_TOKENS]
-            for _, rows, odds, chosen in self._factors(features, outputs, descent, step):
-                gradient = odds * (-1 / _row_sums(odds))[:, None]
-                gradient.reshape(-1)[chosen] += 1
-                np.add.at(visits, rows.ravel(), 1)
-                seen = visits.take(rows).astype(np.float32)
-                for row, rate in zip(rows, _LEARNING_RATE / np.sqrt(seen + _PRIOR_VISITS)):
-                    cells = np.repeat(row * row_length, row_length)
-                    cells += columns[: len(cells)]
-                    change = gradient * rate[:, None]
-                    np.add.at(weight_pairs, cells, change.reshape(-1).view(np.complex64))
-
-    def _factors(
-        self, features: np.ndarray, outputs: np.ndarray, descent: Descent | None, step: np.ndarray
-    ) -> Iterator[tuple]:
-        """By level: which tokens of `step` reach it, their weight rows, odds and true cells."""
-        features = features.take(step, axis=1)
-        classes, members = np.divmod(outputs[step], len(self.prior))
+    def softmaxes(
+        self, features: np.ndarray, outputs: np.ndarray, descent: Descent | None
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For some tokens and one level at a time: their places, weight rows, odds and branches."""
         class_masses = self.prior.sum(axis=1)
         class_prior = np.log(class_masses / class_masses.sum(), dtype=np.float32)
         member_prior = np.log(self.prior / class_masses[:, None], dtype=np.float32)
-        levels = [
-            (slice(None), features, class_prior, classes),
-            (slice(None), features + 1 + classes, member_prior.take(classes, axis=0), members),
-        ]
-        for at, nodes, log_priors, branches in descent(step) if descent else ():
-            shifts = _scrambled(nodes.view(np.uint64) + _GOLDEN_RATIO).view(np.int64)
-            levels.append((at, features.take(at, axis=1) + shifts, log_priors, branches))
-        for at, hashes, prior, truth in levels:
-            rows = hashes & (len(self.weights) - 1)
-            logits = self.weights.take(rows[0], axis=0) + prior
-            for row in rows[1:]:
-                logits += self.weights.take(row, axis=0)
-            odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-            yield at, rows, odds, np.arange(len(truth)) * len(self.prior) + truth
+        for start in range(0, len(outputs), _STEP_TOKENS):
+            step = np.arange(start, min(start + _STEP_TOKENS, len(outputs)))
+            own = features[:, start : start + _STEP_TOKENS].copy()
+            classes, members = np.divmod(outputs[step], len(self.prior))
+            levels = [
+                (step, own, class_prior, classes),
+                (step, own + 1 + classes, member_prior.take(classes, axis=0), members),
+            ]
+            for at, nodes, log_priors, branches in descent(step) if descent else ():
+                shifts = _scrambled(nodes.view(np.uint64) + _GOLDEN_RATIO).view(np.int64)
+                levels.append((start + at, own.take(at, axis=1) + shifts, log_priors, branches))
+            for at, hashes, log_priors, branches in levels:
+                rows = hashes & (self.weights.shape[1] - 1)
+                sums = self.weights[0].take(rows[0], axis=0)
+                for table, row in zip(self.weights[1:], rows[1:]):
+                    sums += table.take(row, axis=0)
+                logits = sums.astype(np.float32)
+                logits *= 1 / WEIGHT_UNIT
+                logits += log_priors
+                yield at, rows, np.exp(logits, out=logits), branches
+
+
+class Gradient:
+    """How often the branch of each weight was `observed`, and how often `model` `expected` it.
+
+    The difference is the gradient of the log-likelihood.
+    """
+
+    def __init__(self, model: MaxEnt) -> None:
+        self._model = model
+        self.observed = np.zeros(model.weights.shape, np.uint32)
+        self.expected = np.zeros(model.weights.shape, np.uint64)
+
+    def add(
+        self, features: np.ndarray, outputs: np.ndarray, descent: Descent | None = None
+    ) -> None:
+        """Count the tokens of one batch."""
+        width = len(self._model.prior)
+        room = _PENDING_CHOICES + _STEP_TOKENS
+        rows, branches = np.empty((len(FEATURES), room), np.int64), np.empty(room, np.int64)
+        # Scattering costs by the element, so two probabilities at a time move as one number.
+        pairs, filled = np.empty((width // 2, room), np.uint64), 0
+        for _, own_rows, odds, own_branches in self._model.softmaxes(features, outputs, descent):
+            odds *= (PROBABILITY_UNIT / _row_sums(odds))[:, None]
+            odds += 0.5
+            new = slice(filled, filled := filled + len(odds))
+            rows[:, new], branches[new] = own_rows, own_branches
+            pairs[:, new] = odds.astype(np.int32).view(np.uint64).T
+            if filled >= _PENDING_CHOICES:
+                self._scatter(rows[:, :filled], branches[:filled], pairs[:, :filled])
+                filled = 0
+        self._scatter(rows[:, :filled], branches[:filled], pairs[:, :filled])
+
+    def _scatter(self, rows: np.ndarray, branches: np.ndarray, pairs: np.ndarray) -> None:
+        """One column of one table is filled at a time, since that fits the processor's cache."""
+        ones = np.ones(len(branches), np.uint32)
+        for observed, expected, own_rows in zip(self.observed, self.expected, rows):
+            np.add.at(observed.reshape(-1), own_rows * observed.shape[1] + branches, ones)
+            sums = np.zeros((len(pairs), len(expected)), np.uint64)
+            for column, values in zip(sums, pairs):
+                np.add.at(column, own_rows, values)
+            expected += np.ascontiguousarray(sums.T).view(np.uint32)
+
+
+def weight_change(observed: np.ndarray, expected: np.ndarray, step_no: int) -> np.ndarray:
+    """A step along the summed gradient, scaled like Adagrad's by how often a weight is in question.
+
+    The earlier steps, of which this is number `step_no` from 1, are taken to have seen as much.
+    """
+    expected = expected / PROBABILITY_UNIT
+    count = (observed + expected) / 2
+    scale = np.sqrt((count + PRIOR_COUNT) * (step_no * count + PRIOR_COUNT))
+    return np.rint(WEIGHT_UNIT * LEARNING_RATE * (observed - expected) / scale).astype(np.int16)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:

@@ -7,10 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
+from rollbook.llm import language_model
 from rollbook.llm.jobs import language_model_scores, read_table
 from rollbook.llm.language_model import score_texts, train_language_model
-from rollbook.llm.maxent import MaxEnt, history_features
+from rollbook.llm.maxent import FEATURES, Gradient, MaxEnt, history_features, weight_change
 from tests.llm.support import (
     DOCUMENT,
     ODD_TEXTS,
@@ -73,7 +75,9 @@ def test_outputs_add_up_to_one_after_any_history():
     model = MaxEnt.untrained(chance.random((4, 4)) + 0.1, hash_bits=10)
     outputs = chance.integers(0, 16, 5000)
     features = history_features(outputs, np.arange(len(outputs)))
-    model.learn(features, outputs, np.zeros(len(model.weights), np.int64))
+    gradient = Gradient(model)
+    gradient.add(features, outputs)
+    model = model.moved(weight_change(gradient.observed, gradient.expected, step_no=1))
     assert model.weights.any()
     for history in features.T[:5]:
         every_output = model.log10_probabilities(np.tile(history[:, None], 16), np.arange(16))
@@ -132,6 +136,87 @@ def test_leaves_add_up_to_one_after_any_history(spark):
         assert (10**every_leaf).sum() == pytest.approx(1, abs=1e-5)
 
 
+def plain_score(text, model, counts):
+    """The log10 probability of `text`, token by token and weight by weight."""
+    vocabulary, tree, maxent = model.vocabulary, model.tree, model.maxent
+    width, ranks = len(maxent.prior), {t: n for n, t in enumerate(vocabulary.frequent.to_pylist())}
+    first_cells, golden = tree.first_cells.tolist(), 0x9E3779B97F4A7C15
+
+    def scrambled(value):
+        spread = value * golden % 2**64
+        return spread ^ spread >> 32
+
+    def place_of(token):
+        """The token's output and, if it is rare, its cell there."""
+        if ranks.get(token, math.inf) < vocabulary.own_outputs:
+            return ranks[token], None
+        output = int(vocabulary.output_by_ending[int.from_bytes(f"  {token}".encode()[-2:])])
+        signed = int.from_bytes(xxhash.xxh3_64_digest(token.encode()), signed=True)
+        cell = signed % (first_cells[output + 1] - first_cells[output])
+        return output, None if token in ranks else cell
+
+    def choices(token):
+        output, cell = place_of(token)
+        yield 0, maxent.prior.sum(axis=1), output // width
+        yield 1 + output // width, maxent.prior[output // width], output % width
+        place = tree.places[ranks.get(token, len(ranks) + output)]
+        while place >= 0:
+            node, branch = divmod(int(place), width)
+            yield scrambled(node + golden), np.exp(tree.log_priors[node]), branch
+            place = tree.places[node - len(tree.log_priors)]
+        cells, span = first_cells[output + 1] - first_cells[output], 1
+        while cell is not None and span < cells:
+            start = cell - cell % (span * width)
+            node = -((first_cells[output] + start) * 64 + span.bit_length())
+            below = [min(max(cells - start - span * branch, 0), span) for branch in range(width)]
+            yield scrambled(node + golden), below, (cell - start) // span
+            span *= width
+
+    tokens, total = [token or "" for token in tokens_of(text)], 0
+    ids = [xxhash.xxh3_64_intdigest(token.encode()) + 1 for token in tokens]
+    for at, token in enumerate(tokens):
+        features = list(range(1, len(FEATURES) + 1))
+        for number, distances in enumerate(FEATURES):
+            for back in distances:
+                features[number] = scrambled(features[number]) + (back <= at and ids[at - back])
+        for shift, priors, branch in choices(token):
+            rows = [w[(scrambled(f) + shift) % len(w)] for w, f in zip(maxent.weights, features)]
+            odds = [prior * math.exp(weight / 1024) for prior, weight in zip(priors, sum(rows))]
+            total += math.log10(odds[branch] / sum(odds))
+        if token not in ranks:
+            mates = [n + 0.5 for other, n in counts.items() if place_of(other) == place_of(token)]
+            total += math.log10((counts[token] + 0.5) / (sum(mates) + 0.5))
+    return total
+
+
+def test_scores_are_those_of_a_plain_scorer_at_any_number_of_tasks(spark, monkeypatch):
+    training = [prose(seed, 150) for seed in range(64)]
+    probes = [*ODD_TEXTS, training[0], prose(99, 100)]
+    models = []
+    for tasks in (1, 4, 32):
+        monkeypatch.setattr(language_model, "cores", lambda _, tasks=tasks: tasks)
+        docs = documents(spark, training).repartition(tasks)
+        models.append(train_language_model(docs, 4, hash_bits=12, passes=2, max_frequent=300))
+    assert models[0].maxent.weights.any()
+    assert all((model.maxent.weights == models[0].maxent.weights).all() for model in models)
+
+    counts = Counter(token or "" for text in training for token in tokens_of(text))
+    assert values(score_texts(documents(spark, probes), models[2]), "doc_id", "score") == [
+        (number, pytest.approx(plain_score(text, models[0], counts), abs=1e-3))
+        for number, text in enumerate(probes)
+    ]
+
+
+def test_one_gradient_step_worked_by_hand():
+    gradient = Gradient(MaxEnt.untrained(np.ones((2, 2)), hash_bits=10))
+    gradient.add(np.zeros((len(FEATURES), 4), np.int64), np.array([0, 0, 0, 0]))
+    change = weight_change(gradient.observed, gradient.expected, step_no=1)
+    # The first branch was taken 4 times and the second never, where 2 each were expected.
+    by_hand = [round(1024 * 0.5 * 2 / (3 + 5)), round(1024 * 0.5 * -2 / (1 + 5))]
+    assert change[:, :2].tolist() == [[by_hand, by_hand]] * len(FEATURES)
+    assert not change[:, 2:].any()
+
+
 def test_null_ids_and_repeated_rows_are_each_scored(spark):
     rows = [(None, "a b", None), (1, "a b", None), (1, "a b", None), (1, "rare", None)]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENT), "score", "row_no", "sums", "token")
