@@ -1,8 +1,8 @@
 """Bounding the scores of one anchor by those of a near one, along a minimum spanning tree.
 
 Two anchors at a distance d score a candidate of norm n at most d * n apart. So the bounds that hold
-at a parent, widened by that much, hold at its child, and the child needs the exact score only of the
-candidates whose bounds overlap one of its windows. Those scores become its own, tight, bounds.
+at a parent, widened by that much, hold at its child, and the child needs the exact score only of
+the candidates whose bounds overlap one of its windows. Those scores become its own, tight, bounds.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 
 ROOT = -1
 
-# As a share of the longest anchor, this exceeds all rounding in an edge and in the bounds across it.
+# As a share of the longest anchor, this exceeds all rounding in an edge and in its bounds.
 _ROUNDING = 1e-9
 
 # Given an anchor and the lower and upper bounds of all candidates, which of them need a score.

@@ -26,7 +26,8 @@ def train_classifier(
     At most `max_examples` labelled ids are used, chosen by a hash of the id. That bounds what is
     broadcast and collected, and no text is shuffled. Labels that are null, have no id, have no
     document or contradict each other are ignored. An id gives one example however often it is
-    repeated. Without examples every score is 0.5.
+    repeated, and its text is read whole. Other columns of either table are ignored, whatever their
+    names. Without examples every score is 0.5.
     """
     sample = F.broadcast(_sample(labels, max_examples))
     features = by_batch(_feature_lists, "array<float>", "text")

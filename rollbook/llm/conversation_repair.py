@@ -1,9 +1,10 @@
 """Finding what is wrong with the structure of conversations, and mending it at the least cost.
 
 Conversations are worked on in *pieces* of a bounded number of rows; nearly all are a single piece.
-Spark finds the faults and applies the edits. The search (see `edit_search`) sees only one letter per
-row. The pieces of a long conversation are searched side by side, and their best moves are combined
-up a tree and chosen on the way down, which gives the same edits as one search over all its rows.
+Spark finds the faults and applies the edits. The search (see `edit_search`) sees only one letter
+per row. The pieces of a long conversation are searched side by side, and their best moves are
+combined up a tree and chosen on the way down, which gives the same edits as one search over all its
+rows.
 """
 
 from __future__ import annotations
@@ -157,9 +158,9 @@ def _best_moves() -> Column:
     """The cheapest ways through the `rows` of a piece. A whole conversation has exactly one."""
 
     def letter(row: Column) -> Column:
-        initial = _initial(row)
+        initial, fault = _initial(row), row["fault"]
         role = F.when(initial.isin(*search.ROLES), initial).otherwise(search.OTHER_ROLE)
-        usable = F.when(row["fault"].isNull(), role).when(row["fault"] == "truncated", F.upper(role))
+        usable = F.when(fault.isNull(), role).when(fault == "truncated", F.upper(role))
         return usable.otherwise(search.UNUSABLE)
 
     def search_rows(spelt: pa.Array) -> pa.Array:

@@ -2,8 +2,9 @@
 
 A well-formed conversation is empty, or has at most one system turn and then pairs of a user and an
 assistant turn. Reading it leads through a few *states*. Each row is a *step*, which offers *moves*
-from state to state at a cost, and the search picks one move of every step. Its answers for a stretch
-of steps form a step again, so a conversation of any length is solved in stretches of bounded size.
+from state to state at a cost, and the search picks one move of every step. Its answers for a
+stretch of steps form a step again, so a conversation of any length is solved in stretches of
+bounded size.
 
 Equal costs are settled by the least *audit*, which spells the edits: Delete, Insert, Keep, Rerole.
 Its letters are small while the assistant is due, so that they also tell which role an edit gives.
@@ -92,7 +93,7 @@ def cheapest(steps: Sequence[Step], bounds: Sequence[int], source: int, target:
 
 
 def suffix_bounds(steps: Sequence[Step]) -> list[int]:
-    """What the steps from each one on cost at least: the sum for single steps and disjoint pairs."""
+    """What the steps from each one on cost at least: a sum over lone steps and disjoint pairs."""
     bounds = [0] * (len(steps) + 1)
     for at in reversed(range(len(steps))):
         bounds[at] = steps[at][0].cost + bounds[at + 1]

@@ -1,8 +1,8 @@
 """Mining hard negatives: rows of another label that score almost as high as an anchor's positive.
 
-The search is exact. Anchors and candidates are both cut into blocks of a bounded size, and each pair
-of blocks is one *cell* of work, so nothing is broadcast and no label or vector can crowd a task.
-A cell returns only its best few rows per question, and Spark keeps the best of all cells.
+The search is exact. Anchors and candidates are both cut into blocks of a bounded size, and each
+pair of blocks is one *cell* of work, so nothing is broadcast and no label or vector can crowd a
+task. A cell returns only its best few rows per question, and Spark keeps the best of all cells.
 Positives are searched within their label. Negatives are searched along a spanning tree of each
 block's anchors (see `anchor_tree`), which saves the more scores the closer its anchors lie.
 """
@@ -69,8 +69,8 @@ def mine_hard_negatives(
     label and vector stands for all. Vectors may have any length; a shorter one is continued with
     zeros. Other columns are ignored, and no rows give no rows.
     """
-    seen = Observation()
-    usable = first_per_key(_quantized(vectors, is_anchor, mining.scale), ["id"], ["label", "vector"])
+    seen, quantized = Observation(), _quantized(vectors, is_anchor, mining.scale)
+    usable = first_per_key(quantized, ["id"], ["label", "vector"])
     rows = materialize(usable.observe(seen, F.count("*").alias("rows")), "vectors")
     blocks = -(-seen.get["rows"] // mining.candidate_block)
     found = _negatives(rows, _positives(rows, mining), max(blocks, 1), mining)

@@ -1,7 +1,8 @@
 """The text operators as jobs over a corpus folder, with their production settings.
 
 The folder holds `documents` (doc_id, text, source), `labels` (doc_id, quality), `pages` (page_id,
-url, html) and `conversations` (conv_id, turn, role, text), each as `<table>.parquet`.
+url, html), `conversations` (conv_id, turn, role, text) and `embeddings` (vec_id, embedding, label),
+each as `<table>.parquet`.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from rollbook.llm.bpe import decode, encode, load_vocabulary
 from rollbook.llm.chat import format_conversations
 from rollbook.llm.classifier import KEEP_THRESHOLD, quality_score, train_classifier
 from rollbook.llm.columns import in_fold
+from rollbook.llm.conversation_repair import repair_conversations
+from rollbook.llm.hard_negatives import mine_hard_negatives
 from rollbook.llm.html_text import extract_main_text
 from rollbook.llm.language_model import score_texts, train_language_model
 from rollbook.llm.mixing import Mix, plan_mix
@@ -125,6 +128,17 @@ def repeat_removal(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def repaired_conversations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every conversation with its faults counted and its turns made to alternate."""
+    return repair_conversations(read_table(spark, corpus_dir, "conversations"))
+
+
+def training_triples(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Hard negatives for the best positives of every embedding whose id is divisible by 50."""
+    vectors = read_table(spark, corpus_dir, "embeddings")
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
 JOBS = (
     page_texts,
     rule_verdicts,
@@ -135,8 +149,10 @@ JOBS = (
     repeat_removal,
     document_sketches,
     source_mix,
+    repaired_conversations,
     chat_records,
     token_digests,
+    training_triples,
 )
 
 

@@ -86,7 +86,8 @@ def plan_mix(
 
     Null is a source like any other, and comes last. A source without a positive weight is left
     out, as is a null or blank text. Null ids and repeated rows count as documents of their own.
-    The same rows and `seed` give the same mix, however they are partitioned.
+    The same rows and `seed` give the same mix, however they are partitioned. Other columns,
+    whatever their names, only take part in the shuffling. No rows give an empty mix.
     """
     measured = docs.select(
         row_key(docs).alias("key"),

@@ -70,7 +70,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """For each row of `docs`: `doc_id`, the measurements of its whole `text`, and `failures`.
 
     A null text measures as an empty one, and so has too few words. Null ids and repeated rows are
-    kept as they are, and other columns are ignored.
+    kept as they are, other columns are ignored, and no rows give no rows.
     """
     measured = with_fields(docs.select("doc_id", "text"), _measurements("text")).drop("text")
     return with_failures(measured)

@@ -35,7 +35,8 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     """The 64 bits that are each set in more than half of the XXH64 of the text's shingles.
 
     A-Z are read as lower case, and repeated shingles count each time. A shorter text is its own
-    only shingle. A null text or one without words has the fingerprint 0.
+    only shingle, and one of any length is read whole. A null text or one without words has the
+    fingerprint 0.
     """
 
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -58,7 +59,7 @@ def near_duplicate_groups(
 
     That is the least `doc_id` reached by steps of at most `max_distance` bits; it is null only if
     the whole group has no id. Null and empty texts are copies of each other. Repeated rows are
-    returned each time, and other columns are ignored.
+    returned each time, other columns are ignored, and no rows give no rows.
     """
     members = materialize(_with_components(docs, shingle_words, max_distance), "near-copies")
     names = members.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))
@@ -70,7 +71,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each of the `near_duplicate_groups`: that with the least `doc_id`.
 
-    A null id comes last, and a digest of the row decides between equal ids.
+    A null id comes last, and a digest of the row decides between equal ids. All columns are kept,
+    whatever their names, and no rows give no rows.
     """
     groups = _with_components(docs, shingle_words, max_distance).groupBy("component")
     return fetch_rows(docs, groups.agg(F.min("key").alias("key"))).select("row.*")

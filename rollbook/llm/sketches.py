@@ -52,7 +52,8 @@ def merge_groups(
 ) -> DataFrame:
     """One merged sketch in `column` for each value of `keys`, null included.
 
-    A task passes on only its `k` least hashes of a group, so a group may be of any size.
+    A task passes on only its `k` least hashes of a group, so a group may be of any size. No rows
+    give no groups.
     """
     hashes = rows.select(F.struct(*keys).alias("group"), F.explode_outer(column).alias("hash"))
     place = F.row_number().over(Window.partitionBy("group").orderBy(F.asc_nulls_last("hash")))

@@ -157,5 +157,5 @@ def _document_ends(
 
 
 def _locate(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
-    """Arrow's way to the folder that Spark means: without a scheme, that need not be a local one."""
+    """Arrow's way to the folder that Spark means. Even without a scheme it need not be local."""
     return FileSystem.from_uri(quote(Folder(spark, folder).qualified(), safe="/:@"))

@@ -24,3 +24,9 @@ def test_jobs_write_one_row_for_each_of_their_subjects(spark, sample_dir, run):
     assert run("document_sketches").where("distinct_shingles > 0").count() == docs.count()
     assert run("chat_records").count() == turns.select("conv_id").distinct().count()
     assert run("rule_ablation").count() == len(RULES)
+    assert run("repaired_conversations").count() == turns.select("conv_id").distinct().count()
+
+
+def test_triples_are_written_for_every_fiftieth_embedding(spark, sample_dir, run):
+    anchors = read_table(spark, sample_dir, "embeddings").where("vec_id % 50 = 0")
+    assert run("training_triples").select("anchor_id").distinct().count() == anchors.count()

@@ -69,7 +69,7 @@ def brute_force(table):
 def random_turns(seed, conv_id, count):
     chance = random.Random(seed)
     roles = ["user", "assistant"] * 4 + ["system", "tool", "agent", "", None]
-    texts = [*ODD_TEXTS, *(f"Say {number}{end}" for number in range(30) for end in ("", ".", "? \n"))]
+    texts = [*ODD_TEXTS, *(f"Say {n}{end}" for n in range(30) for end in ("", ".", "? \n"))]
     turns = [None, *range(-2, count)]
     return [(conv_id, *map(chance.choice, (turns, roles, texts))) for _ in range(count)]
 

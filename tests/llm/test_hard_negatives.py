@@ -55,8 +55,8 @@ def test_both_ends_of_the_window_count_and_ties_go_to_the_smaller_id(spark):
 def test_odd_rows_whatever_the_size_of_the_blocks(spark, as_on_a_cluster, mining):
     chance = random.Random(1)
     rows = [
-        (n, [chance.gauss(0, 0.01) for _ in range(chance.choice([0, 3, 6, 6]))], chance.randrange(4))
-        for n in range(-20, 200)
+        (n, [chance.gauss(0, 0.01) for _ in range(length)], chance.randrange(4))
+        for n, length in enumerate(chance.choices([0, 3, 6, 6], k=220), -20)
     ]
     rows += [(n, [0.01, -0.01, 0.02], n % 2) for n in range(200, 300)]
     rows += [(n, [4e6 + n / 256, 1 / 256], n % 2) for n in range(300, 310)]
@@ -87,9 +87,11 @@ def test_bounds_spare_most_scores_of_close_anchors_and_lose_none():
     anchors = chance.integers(-100, 100, (4, 16)).repeat(50, 0) + chance.integers(-3, 3, (200, 16))
     order, parents = spanning_tree(anchors)
     least, greatest = 20_000, 30_000
-    visits = list(
-        walk(anchors[order], parents, candidates, lambda _, lo, hi: (lo <= greatest) & (hi >= least))
-    )
+
+    def overlap(_, low, high):
+        return (low <= greatest) & (high >= least)
+
+    visits = list(walk(anchors[order], parents, candidates, overlap))
     for exact, (rescored, scores) in zip(anchors[order] @ candidates.T, visits):
         assert (scores == exact[rescored]).all()
         assert set(np.flatnonzero((exact >= least) & (exact <= greatest))) <= set(rescored)

@@ -130,3 +130,25 @@ def test_nothing_is_taken_from_no_words(spark, texts):
     assert nothing.stream(2).isEmpty()
     account = nothing.account()
     assert values(account, "size", "source_size", "target", "taken") == [(0, 0, 0, 0)] * len(texts)
+
+
+def test_the_stream_is_exactly_that_of_plain_fair_queueing(mix):
+    targets = by_key(mix.targets, "queue.source", "target")
+    draws = mix.sizes.selectExpr("*", "explode(array(0L, 1L)) AS epoch").selectExpr(
+        "queue.source", "epoch", "xxhash64(key, epoch, 0) AS draw", "key.doc_id", "size"
+    )
+    served, queued = Counter(), []
+    for source, epoch, _, doc_id, size in values(draws, *draws.columns):
+        served[source] += size
+        queued.append((served[source] / targets[source], doc_id, size, source, epoch))
+    # A source offers a second epoch only if its target is more than the first one holds.
+    offered = [row[:3] for row in queued if row[4] * served[row[3]] / 2 < targets[row[3]]]
+
+    wanted, taken, offset = [], Counter(), 0
+    for _, doc_id, size in sorted(offered, key=lambda row: row[0]):
+        if offset + size <= mix.budget:
+            wanted.append((offset, doc_id))
+            taken[doc_id] += size
+        offset += size
+    assert values(mix.schedule, "offset", "key.doc_id") == wanted
+    assert by_key(mix.account().where("taken > 0"), "doc_id", "taken") == taken
