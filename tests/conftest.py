@@ -8,6 +8,7 @@ import pytest
 
 from rollbook.session import build_session
 from rollbook.sources.parquet import read_extract
+from rollbook.storage import scratch
 from rollbook.storage.tables import open_store
 from tests.support.rows import write_source
 from tests.support.settings import AS_ON_A_CLUSTER
@@ -61,6 +62,13 @@ def store(spark, output_dir):
     return open_store(spark, output_dir)
 
 
+@pytest.fixture
+def scratch_dir(tmp_path, monkeypatch):
+    """A scratch folder for one test alone; the session's may be shared with other applications."""
+    monkeypatch.setattr(scratch, "_checkpoint_root", lambda _: str(tmp_path / "scratch"))
+    return tmp_path / "scratch"
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

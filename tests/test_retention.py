@@ -88,15 +88,13 @@ def test_a_scope_frees_its_scratch_space_and_that_of_its_threads(spark):
 
 
 def test_a_schedule_that_is_stopped_during_a_removal_and_started_again(
-    spark, source, store, output_dir, monkeypatch
+    spark, source, store, output_dir, scratch_dir, monkeypatch
 ):
     folder = source(
         *(r.section(), r.person(1), r.person(2), r.person(3), [r.seat(1)] * 2),
         r.write(1, SEATS, r.seat_body(2), logged_at=march(3) - timedelta(microseconds=1)),
         r.write(2, SEATS, r.seat_body(3), logged_at=march(3)),
     )
-    scratch = local(scratch_folder(spark, "marker").path).parent
-    in_use = set(scratch.iterdir())
 
     def run():
         return refresh_retention(spark, folder, output_dir, [*map(march, (1, 3, 5))], 2 * DAY)
@@ -120,4 +118,4 @@ def test_a_schedule_that_is_stopped_during_a_removal_and_started_again(
     scheduled = store.area("scheduled")
     assert all(len(version_folders(scheduled[entity])) == 2 for entity in ENTITIES)
     assert Roster.published(scheduled, at=march(4))["enrollments"].count() == 2
-    assert set(scratch.iterdir()) == in_use
+    assert list(scratch_dir.iterdir()) == []

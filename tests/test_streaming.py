@@ -10,7 +10,6 @@ from rollbook.operators.sizing import SHUFFLE_PARTITIONS
 from rollbook.sources.parquet import read_extract
 from rollbook.sources.schemas import TABLES
 from rollbook.storage.keyed import KeyedTable
-from rollbook.storage.scratch import scratch_folder
 from rollbook.streaming.late_terms import SessionResolver, stream_late_terms
 from rollbook.streaming.memberships import stream_class_sizes, stream_enrollments
 from rollbook.streaming.students import stream_student_users
@@ -125,7 +124,9 @@ def test_state_is_sized_to_the_cores_unless_the_session_says_otherwise(
     assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
 
 
-def test_a_session_waits_for_its_term_and_then_takes_its_turn(spark, source, store, output_dir):
+def test_a_session_waits_for_its_term_and_then_takes_its_turn(
+    spark, source, store, output_dir, scratch_dir
+):
     def posted(call_id, term, **changes):
         body = r.session_body(termDescriptor=f"uri://core/Term#{term}", **changes)
         return r.write(call_id, "sessions", body)
@@ -136,8 +137,6 @@ def test_a_session_waits_for_its_term_and_then_takes_its_turn(spark, source, sto
         return [r.write(number, "descriptors", body), r.write(-number, "descriptorMappings", body)]
 
     folder = source(r.school(), r.code(1, "Term", "Autumn", "term"), r.session(1))
-    scratch = Path(scratch_folder(spark, "marker").path.removeprefix("file:")).parent
-    in_use = set(scratch.iterdir())
 
     def after(*calls):
         published = stream_late_terms(spark, r.write_source(folder, calls), output_dir)
@@ -150,4 +149,4 @@ def test_a_session_waits_for_its_term_and_then_takes_its_turn(spark, source, sto
     assert after(term(9, "Late")) == ([("No. #2", "semester")], [])
     quarantine = KeyedTable(store["quarantine/live/resolved_sessions"], ["call_id"])
     assert values(quarantine.read(), "call_id") == [3]
-    assert set(scratch.iterdir()) == in_use
+    assert list(scratch_dir.iterdir()) == []
