@@ -128,8 +128,9 @@ def _rare_cells(counts: DataFrame, vocabulary: Vocabulary, tree: WordTree) -> Da
     """Each `leaf` with rare tokens: their `counts`, and their `mass` with one unseen token."""
 
     def place(tokens: pa.Array) -> pa.Array:
-        ranks = vocabulary.ranks(tokens)
-        return pa.array(tree.leaves(ranks, vocabulary.outputs(tokens, ranks), text_hashes(tokens)))
+        hashes = text_hashes(tokens)
+        ranks = vocabulary.ranks(tokens, hashes)
+        return pa.array(tree.leaves(ranks, vocabulary.outputs(tokens, ranks), hashes))
 
     cells = counts.groupBy(by_batch(place, "bigint", "token").alias("leaf")).agg(
         F.map_from_entries(F.collect_list(F.struct("token", "count"))).alias("counts"),
@@ -142,7 +143,8 @@ def _examples(
     tokens: Tokens, vocabulary: Vocabulary, tree: WordTree
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, Descent]:
     """The features, output and leaf of every token of a batch, and the descent to the leaves."""
-    ranks, hashes = vocabulary.ranks(tokens.distinct), text_hashes(tokens.distinct)
+    hashes = text_hashes(tokens.distinct)
+    ranks = vocabulary.ranks(tokens.distinct, hashes)
     by_code = vocabulary.outputs(tokens.distinct, ranks)
     outputs, leaves = by_code[tokens.codes], tree.leaves(ranks, by_code, hashes)[tokens.codes]
     places = np.arange(len(tokens.codes)) - np.repeat(offsets(tokens.sizes)[:-1], tokens.sizes)

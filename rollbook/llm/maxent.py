@@ -29,7 +29,7 @@ PRIOR_COUNT = 5
 
 # The weights of all features together fit 16 bits.
 _MAX_WEIGHT = (1 << 15) // len(FEATURES) - 1
-_STEP_TOKENS = 8192
+_STEP_TOKENS = 1 << 14
 # So many probabilities, and those of one more step, add up within 32 bits.
 _PENDING_CHOICES = 1 << 19
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -41,18 +41,22 @@ def history_features(context_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
     `places` are the tokens' positions in their own texts; no feature reaches into another text.
     """
     ids = context_ids.astype(np.uint64) + np.uint64(1)
+    farthest = max(map(max, FEATURES))
+    earlier = {back: np.roll(ids, back) for back in range(1, farthest + 1)}
+    near_start = np.flatnonzero(places < farthest)
+    for back, own in earlier.items():
+        own[near_start[places[near_start] < back]] = 0
     features = np.empty((len(FEATURES), len(ids)), np.uint64)
     for number, distances in enumerate(FEATURES):
-        features[number] = number + 1
+        feature = np.array([number + 1], np.uint64)
         for distance in distances:
-            earlier = np.roll(ids, distance) * (places >= distance)
-            features[number] = _scrambled(features[number]) + earlier
-        features[number] = _scrambled(features[number])
+            feature = _scrambled(feature) + earlier[distance]
+        features[number] = _scrambled(feature)
     return features.view(np.int64)
 
 
 class Choices(NamedTuple):
-    """The tokens `at` some positions take these `branches` out of these `nodes`."""
+    """The tokens `at` some positions take `branches` out of `nodes`. Priors need not sum to 1."""
 
     at: np.ndarray
     nodes: np.ndarray
@@ -89,7 +93,8 @@ class MaxEnt:
         """Of each output and the `descent` from it, given its features."""
         total = np.zeros(len(outputs))
         for at, _, odds, branches in self.softmaxes(features, outputs, descent):
-            total[at] += np.log(odds[np.arange(len(odds)), branches] / _row_sums(odds))
+            chosen = odds.take(np.arange(0, odds.size, len(self.prior)) + branches)
+            np.add.at(total, at, np.log(chosen / _row_sums(odds)).astype(np.float64))
         return total / np.log(10)
 
     def softmaxes(
@@ -102,7 +107,7 @@ class MaxEnt:
         for start in range(0, len(outputs), _STEP_TOKENS):
             step = np.arange(start, min(start + _STEP_TOKENS, len(outputs)))
             own = features[:, start : start + _STEP_TOKENS].copy()
-            classes, members = np.divmod(outputs[step], len(self.prior))
+            classes, members = divided(outputs.take(step), len(self.prior))
             levels = [
                 (step, own, class_prior, classes),
                 (step, own + 1 + classes, member_prior.take(classes, axis=0), members),
@@ -174,10 +179,17 @@ def weight_change(observed: np.ndarray, expected: np.ndarray, step_no: int) -> n
     return np.rint(WEIGHT_UNIT * LEARNING_RATE * (observed - expected) / scale).astype(np.int16)
 
 
+def divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `np.divmod`, which lacks the fast way of dividing by a constant."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij->i", matrix)
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
     spread = values * _GOLDEN_RATIO
-    return spread ^ (spread >> np.uint64(32))
+    spread ^= spread >> np.uint64(32)
+    return spread

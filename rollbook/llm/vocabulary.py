@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import bound_batches, concatenated, split_words
+from rollbook.llm.batches import bound_batches, concatenated, split_words, text_hashes
 from rollbook.storage.scratch import materialize
 
 # What every count is raised by, so that an unseen token is possible.
@@ -74,9 +75,26 @@ class Vocabulary:
     masses: np.ndarray
     sizes: np.ndarray
 
-    def ranks(self, tokens: pa.Array) -> np.ndarray:
+    def ranks(self, tokens: pa.Array, hashes: np.ndarray | None = None) -> np.ndarray:
         """Each token's place among the frequent ones; one past the last if it is rare."""
-        return pc.index_in(tokens, self.frequent).fill_null(len(self.frequent)).to_numpy()
+        hashes = text_hashes(tokens) if hashes is None else hashes
+        known, ranks = self._by_hash
+        # A search in ascending order stays in the processor's cache.
+        order = np.argsort(hashes)
+        places = np.searchsorted(known, hashes[order])
+        is_alike = known[places] == hashes[order]
+        alike, ranks = order[is_alike], ranks[places[is_alike]]
+        is_equal = pc.equal(tokens.take(alike), self.frequent.take(ranks))
+        found = np.full(len(tokens), len(self.frequent))
+        found[alike] = pc.if_else(is_equal, ranks, len(self.frequent))
+        return found
+
+    @cached_property
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """The frequent tokens' hashes, ascending and with one above all others, and their ranks."""
+        hashes = text_hashes(self.frequent)
+        ranks = np.argsort(hashes)
+        return np.append(hashes[ranks], ~np.uint64(0)), ranks
 
     def outputs(self, tokens: pa.Array, ranks: np.ndarray) -> np.ndarray:
         """The output of each token."""

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from rollbook.llm.batches import offsets
-from rollbook.llm.maxent import Choices
+from rollbook.llm.maxent import Choices, divided
 from rollbook.llm.vocabulary import SMOOTHING, Vocabulary
 
 _ROOT = -1
@@ -42,27 +42,30 @@ class WordTree:
         """All that has to be chosen between these outputs and leaves, a level at a time."""
         frequent, width = self.first_cells[0], self.log_priors.shape[1]
         first_node = len(self.places) - len(self.log_priors)
-        places = self.places[np.where(leaves < frequent, leaves, frequent + outputs)]
+        places = self.places.take(np.where(leaves < frequent, leaves, frequent + outputs))
         at = np.arange(len(leaves))
-        while len(at := at[places != _ROOT]):
-            nodes, branches = np.divmod(places[places != _ROOT], width)
+        while len(inner := np.flatnonzero(places != _ROOT)):
+            at, (nodes, branches) = at.take(inner), divided(places.take(inner), width)
             yield Choices(at, nodes, self.log_priors.take(nodes, axis=0), branches)
-            places = self.places[first_node + nodes]
+            places = self.places[first_node:].take(nodes)
         yield from self._digits(outputs, leaves)
 
     def _digits(self, outputs: np.ndarray, leaves: np.ndarray) -> Iterator[Choices]:
         """The choices among cells, with priors that make all cells of an output equally likely."""
         width = self.log_priors.shape[1]
-        firsts, sizes = self.first_cells[outputs], np.diff(self.first_cells)[outputs]
-        at, span = np.flatnonzero(leaves >= firsts), 1
-        while len(at := at[sizes[at] > span]):
-            cells = leaves[at] - firsts[at]
-            starts = cells - cells % (span * width)
-            below = np.minimum(sizes[at] - starts, span * width)
-            totals, kinds = np.unique(below, return_inverse=True)
-            priors = _log_shares((totals[:, None] - span * np.arange(width)).clip(0, span))
-            nodes = -((firsts[at] + starts) * 64 + span.bit_length())
-            yield Choices(at, nodes, priors.take(kinds, axis=0), (cells - starts) // span)
+        at, span = np.flatnonzero(leaves >= self.first_cells[0]), 1
+        firsts, sizes = self.first_cells[outputs[at]], np.diff(self.first_cells)[outputs[at]]
+        rare = np.stack([at, firsts, sizes, leaves[at] - firsts])
+        while (rare := rare.compress(rare[2] > span, axis=1)).size:
+            at, firsts, sizes, cells = rare
+            starts = cells // (span * width) * (span * width)
+            # Only the last node of a level has branches with different numbers of cells.
+            is_last = sizes - starts < span * width
+            below = (sizes - starts)[is_last, None] - span * np.arange(width)
+            log_priors = np.zeros((len(at), width), np.float32)
+            log_priors[is_last] = _log_shares(below.clip(0, span))
+            nodes = -((firsts + starts) * 64 + span.bit_length())
+            yield Choices(at, nodes, log_priors, (cells - starts) // span)
             span *= width
 
 
