@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.batches import bound_batches
 from rollbook.llm.sampled_suffixes import RUN, Sampling
 from rollbook.operators.grouping import stack
+from rollbook.session import default_settings
 from rollbook.storage.folder import OwnFolder
 from rollbook.storage.scratch import materialize_in, scratch_folder
 
@@ -29,6 +30,8 @@ from rollbook.storage.scratch import materialize_in, scratch_folder
 GROWTH = 1.5
 
 _LEVEL_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+# A batch's shuffle is as large as its level, and would otherwise stay until the driver's next GC.
+_FREE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -122,7 +125,8 @@ class SuffixIndex:
         suffixes = by_block.repartition(self._buckets, "head").select(
             "head", "run", is_first.alias("is_first"), (~(is_first & is_last)).alias("is_shared")
         )
-        return Level.write(suffixes, folder, self._buckets)
+        with default_settings(self._spark, _FREE_SHUFFLE):
+            return Level.write(suffixes, folder, self._buckets)
 
     def _merge_smallest(self) -> None:
         pair = self.levels[-2:]
