@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.grouping import last_per_key, stack
 from rollbook.operators.joins import lookup
 from rollbook.operators.sizing import input_bytes
-from rollbook.storage.tables import Table, Version
+from rollbook.storage.tables import Table, Version, utc_now
 
 # Versions are combined once a read would have to go through more than this many.
 MAX_PARTS = 16
@@ -19,6 +21,12 @@ MAX_PARTS = 16
 # The whole table is rewritten only if the upserts have grown to this share of its base.
 REWRITE_SHARE = 0.25
 
+# The session setting for how many hours a replaced version stays readable.
+GRACE_SETTING = "spark.rollbook.upserts.graceHours"
+_DEFAULT_GRACE_HOURS = "24"
+
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -27,6 +35,9 @@ class KeyedTable:
     An upsert writes only its own rows and leaves it to readers to pick the winners. Writing the
     same rows again changes nothing, so a step that was interrupted can simply be repeated.
     Key columns must not be null.
+
+    Whenever versions are combined, those replaced longer ago than `GRACE_SETTING` are retired.
+    Their files go once nothing builds on them, if this run wrote them; other folders are logged.
     """
 
     table: Table
@@ -44,6 +55,7 @@ class KeyedTable:
         earlier = (*current.builds_on, current.name) if current else ()
         added = self.table.publish(rows, builds_on=earlier)
         if len(earlier) >= MAX_PARTS:
+            self._retire_expired()
             self._compact(added)
         return added.read()
 
@@ -57,6 +69,13 @@ class KeyedTable:
         winners = self._winners([base.join(touched, key, "left_semi"), *upserts])
         return winners.unionByName(base.join(touched, key, "left_anti")).select(*base.columns)
 
+    def _retire_expired(self) -> None:
+        hours = self.table.folder.spark.conf.get(GRACE_SETTING, _DEFAULT_GRACE_HOURS)
+        for version in self.table.expired(utc_now(), timedelta(hours=float(hours))):
+            self.table.retire(version)
+        if left := self.table.free():
+            logger.warning("an earlier run wrote these unneeded folders; delete them: %s", left)
+
     def _compact(self, version: Version) -> None:
         base, *upserts = version.read_parts()
         if input_bytes(stack(upserts)) >= REWRITE_SHARE * input_bytes(base):

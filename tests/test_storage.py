@@ -9,6 +9,7 @@ from rollbook.storage import keyed
 from rollbook.storage.folder import Folder
 from rollbook.storage.keyed import KeyedTable
 from rollbook.storage.scratch import CHECKPOINT_SETTING, materialize, materialize_and_test
+from rollbook.storage.tables import open_store
 from tests.support.results import by_key, values
 
 
@@ -66,6 +67,40 @@ def test_upserts_win_by_order_then_by_recency_and_survive_compaction(
     assert len([path for path in store["state"].superseded() if Path(path).is_dir()]) == superseded
 
 
+@pytest.mark.parametrize(("grace_hours", "folders"), [("0", 4), ("1", 10)])
+def test_combined_versions_are_freed_once_their_grace_period_is_over(
+    spark, output_dir, monkeypatch, grace_hours, folders
+):
+    monkeypatch.setattr(keyed, "MAX_PARTS", 2)
+    monkeypatch.setattr(keyed, "REWRITE_SHARE", 0)
+    session = spark.newSession()
+    session.conf.set(keyed.GRACE_SETTING, grace_hours)
+    table = KeyedTable(open_store(session, output_dir)["state"], ["id"])
+    for number in range(7):
+        assert values(table.upsert(session.range(number, number + 1, 1, 1)), "id") == [number]
+    assert values(table.read(), "id") == list(range(7))
+    assert sum(entry.is_dir() for entry in Path(output_dir, "state").iterdir()) == folders
+    needed = {name for own in table.table.readable() for name in (*own.builds_on, own.name)}
+    assert all(Path(output_dir, "state", name).is_dir() for name in needed)
+
+
+def test_upserts_retire_but_never_delete_what_an_earlier_run_wrote(
+    spark, output_dir, monkeypatch, caplog
+):
+    monkeypatch.setattr(keyed, "MAX_PARTS", 1)
+    monkeypatch.setattr(keyed, "REWRITE_SHARE", 0)
+    session = spark.newSession()
+    session.conf.set(keyed.GRACE_SETTING, "0")
+    table = KeyedTable(open_store(session, output_dir)["state"], ["id"])
+    table.start_from(session.range(1))
+    inherited = table.table.current()
+    monkeypatch.setattr("rollbook.storage.folder._OWN_PATHS", set())
+    for size in (2, 3):
+        table.upsert(session.range(size))
+    assert inherited not in table.table.readable()
+    assert values(inherited.read(), "id") == [0] and inherited.path in caplog.text
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
