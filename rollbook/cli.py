@@ -27,10 +27,11 @@ from rollbook.jobs import all_jobs, takes
 from rollbook.plans.digests import changed_ids, digested
 from rollbook.plans.history import HISTORY_TABLE, enrollments_as_of
 from rollbook.plans.install import install
-from rollbook.plans.people import refresh_people, start_people
+from rollbook.plans.people import PersonSnapshot
 from rollbook.plans.propagation import changes_between
 from rollbook.plans.refresh import refresh
 from rollbook.plans.schedule import GRACE_PERIOD, scheduled_refresh, version_report
+from rollbook.plans.timetable import TimetableSnapshot
 from rollbook.requests.patterns import SEARCH, answer_searches, logged_searches
 from rollbook.requests.query import Request, RequestError, get_one, page
 from rollbook.requests.replay import response_differences
@@ -123,14 +124,16 @@ def _versions(args: Namespace) -> None:
 
 
 def _merge(args: Namespace) -> None:
-    """Bring the merged users and demographics from the previous extract up to this one."""
+    """Bring the merged people, or the timetable, from the previous extract up to this one."""
     spark = _session(args)
     store = open_store(spark, args.output)
+    snapshots = TimetableSnapshot if args.timetable else PersonSnapshot
+    tables = sorted({table for entity in snapshots.lineages for table in SOURCE_TABLES[entity]})
     for folder in (args.previous, args.source):
-        check_schemas(spark, folder, SOURCE_TABLES["users"])
+        check_schemas(spark, folder, tables)
     previous, source = read_extract(spark, args.previous), read_extract(spark, args.source)
-    start_people(store, previous)
-    refresh_people(store, source, changes_between(previous, source))
+    snapshots.start_all(store, previous, utc_now())
+    snapshots.merge_all(store, source, changes_between(previous, source), utc_now())
 
 
 def _search(args: Namespace) -> None:
@@ -245,6 +248,7 @@ def _parser() -> ArgumentParser:
 
     option = command(_merge, "source", "output")
     option("--previous", required=True, help="folder of the extract that was merged last")
+    option("--timetable", action="store_true", help="merge courses, classes and enrollments")
 
     option = command(_search, "source", "output")
     option("--files", help="JSON lines with resource_name, field and pattern")

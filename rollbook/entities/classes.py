@@ -61,7 +61,12 @@ def build_classes(extract: Extract, repair_links: bool = False) -> DataFrame:
 def classes_with_district(extract: Extract, repair_links: bool = False) -> DataFrame:
     """The class entity with one more column, the district_id of the class's school."""
     sections = spread(offered_sections(extract), *SECTION_KEY)
-    sections = lookup(sections, periods_by_identifier(extract), ["section_identifier"], "left")
+    return classes_of(sections, periods_by_identifier(extract), repair_links)
+
+
+def classes_of(offered: DataFrame, periods: DataFrame, repair_links: bool = False) -> DataFrame:
+    """The same rows for some `offered` sections, given the `periods` of their identifiers."""
+    sections = lookup(offered, periods, ["section_identifier"], "left")
     course = course_id("district_id" if repair_links else "course_org_id")
     classes = sections.select(
         class_id().alias("sourcedId"),

@@ -1,78 +1,27 @@
 """The incremental refresh of users and demographics, from the source rows that have changed.
 
-Only the ids that the changes can reach (see `propagation`) are rebuilt, and only those that then
-differ are written. An id may have several rows, which are always replaced together.
+Only the ids that the changes can reach (see `propagation`) are rebuilt.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from rollbook.concurrency import map_concurrently
-from rollbook.entities.catalog import ENTITIES
-from rollbook.entities.roster import Roster
-from rollbook.functions.text import utc_time
-from rollbook.operators.joins import lookup
-from rollbook.operators.merge import differing_keys
+from rollbook.plans.joined_snapshots import JoinedSnapshot
 from rollbook.plans.propagation import PERSON_ENTITIES
 from rollbook.sources.extract import Extract
-from rollbook.storage.keyed import GroupedTable
-from rollbook.storage.scratch import materialize, materialize_and_test, scratch_scope
 from rollbook.storage.tables import Store, utc_now
 
-_ID = ["sourcedId"]
-
 
-class PersonSnapshot:
+class PersonSnapshot(JoinedSnapshot):
     """The incrementally refreshed snapshot of users or demographics, in `merged/<entity>`."""
 
-    def __init__(self, store: Store, entity: str) -> None:
-        self._entity = entity
-        self._rows = GroupedTable(store[f"merged/{entity}"], _ID)
-
-    def start_from(self, source: Extract, refreshed_at: datetime) -> None:
-        """Build the snapshot in full from `source`, unless there is one."""
-        if self._rows.table.current() is None:
-            rows = Roster.live(source).in_id_order(self._entity)
-            self._write(rows.withColumn("change", F.lit("load")), refreshed_at)
-
-    def stored(self) -> DataFrame:
-        """All rows with the last `change` of their id and its time, `lastRefreshed`.
-
-        A change is the first 'load', an 'insert', an 'update' or a 'delete'. The rows of a deleted
-        id stay behind with the status 'tobedeleted', so that consumers learn of it.
-        """
-        return self._rows.read()
-
-    def read(self) -> DataFrame:
-        """The entity's rows, as a full build would give them."""
-        return self.stored().where("change != 'delete'").select(*ENTITIES[self._entity].columns)
-
-    def merge(self, source: Extract, changes: Extract, refreshed_at: datetime) -> None:
-        """Catch up with `source`, given at least its `changes` since the last refresh."""
-        entity = PERSON_ENTITIES[self._entity]
-        ids = materialize(entity.affected_ids(source, changes), "affected-ids")
-        old = lookup(self.read(), ids, _ID, "left_semi")
-        new = materialize(entity.rows_of(source, ids), "rebuilt")
-        verdicts, any_differs = materialize_and_test(differing_keys(old, new, _ID), "ids", "true")
-        if any_differs:
-            gone = lookup(old, verdicts.where("change = 'delete'"), _ID)
-            tombstones = gone.withColumn("status", F.lit("tobedeleted"))
-            self._write(lookup(new, verdicts, _ID).unionByName(tombstones), refreshed_at)
-
-    def _write(self, rows: DataFrame, refreshed_at: datetime) -> None:
-        self._rows.upsert(rows.withColumn("lastRefreshed", utc_time(refreshed_at)))
+    lineages = PERSON_ENTITIES
 
 
 def start_people(store: Store, source: Extract, refreshed_at: datetime | None = None) -> None:
     """Build the snapshots of users and demographics from `source`, where `store` has none yet."""
-    time = refreshed_at or utc_now()
-    map_concurrently(
-        lambda entity: PersonSnapshot(store, entity).start_from(source, time), PERSON_ENTITIES
-    )
+    PersonSnapshot.start_all(store, source, refreshed_at or utc_now())
 
 
 def refresh_people(
@@ -83,9 +32,4 @@ def refresh_people(
     Changes only tell where to look, so listing too many or applying them again does no harm. Each
     snapshot moves on in one step, and after a stop the same call finishes what is left.
     """
-    time = refreshed_at or utc_now()
-    with scratch_scope():
-        map_concurrently(
-            lambda entity: PersonSnapshot(store, entity).merge(source, changes, time),
-            PERSON_ENTITIES,
-        )
+    PersonSnapshot.merge_all(store, source, changes, refreshed_at or utc_now())

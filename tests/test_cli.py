@@ -8,6 +8,7 @@ import pytest
 from rollbook import cli
 from rollbook.jobs import all_jobs
 from rollbook.plans.people import PersonSnapshot
+from rollbook.plans.timetable import TimetableSnapshot
 from tests.support import rows as r
 from tests.support.results import values
 
@@ -84,6 +85,13 @@ def test_every_job_is_listed_with_its_purpose(run):
     assert listed.keys() == all_jobs().keys() >= {"refresh_full", "stream_enrollments"}
 
 
+def test_the_timetable_is_merged_on_request(run, source, store, output_dir):
+    previous, latest = source(), source(r.person(1), r.section(), r.seat(1))
+    run(f"merge --timetable --previous {previous} --source {latest} --output {output_dir}")
+    assert values(TimetableSnapshot(store, "enrollments").stored(), "change") == ["insert"]
+    assert store["merged/users"].current() is None
+
+
 def test_people_are_merged_from_one_extract_to_the_next(run, source, store, output_dir):
     previous, latest = (source(r.person(1, first_name=name)) for name in ("Ada", "Bo"))
     run(f"merge --previous {previous} --source {latest} --output {output_dir}")
