@@ -1,10 +1,13 @@
 """Jobs move and store few bytes per seat when no source table can be broadcast."""
 
+import gzip
 from pathlib import Path
 
 import pytest
 
+from rollbook.entities.catalog import ENROLLMENTS
 from rollbook.operators import joins, sizing
+from rollbook.plans import exports
 from rollbook.plans.refresh import enrollments
 from tests.support.results import values
 from tests.support.rows import offering, person, school, seat, section
@@ -48,3 +51,13 @@ def test_referring_rows_are_those_of_a_join_even_if_the_filter_is_full(
     table = spark.range(1200).where("id % 5 > 0").selectExpr("nullif(id % 900, 501) AS key")
     found = joins.referring_to(rows, table, ["key"])
     assert values(found, "id", "key") == values(rows.join(table, "key"), "id", "key")
+
+
+def test_a_large_json_export_is_gzipped(spark, crowded, output_dir, monkeypatch):
+    monkeypatch.setattr(exports, "PLAIN_SOURCE_BYTES", 0)
+    monkeypatch.setattr(exports, "ENTITIES", {"enrollments": ENROLLMENTS})
+    docs = values(exports.export_json(spark, crowded(), output_dir), "doc")
+    files = [file.read_bytes() for file in Path(output_dir).rglob("part-*")]
+    assert sorted(b"".join(map(gzip.decompress, files)).decode().splitlines()) == docs
+    assert len(docs) == SEATS
+    assert sum(map(len, files)) < 100 * SEATS
