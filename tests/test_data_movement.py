@@ -7,6 +7,7 @@ import pytest
 
 from rollbook.entities.catalog import ENROLLMENTS
 from rollbook.operators import joins, sizing
+from rollbook.operators.id_order import sort_by_id
 from rollbook.plans import exports
 from rollbook.plans.refresh import enrollments
 from tests.support.results import values
@@ -61,3 +62,11 @@ def test_a_large_json_export_is_gzipped(spark, crowded, output_dir, monkeypatch)
     assert sorted(b"".join(map(gzip.decompress, files)).decode().splitlines()) == docs
     assert len(docs) == SEATS
     assert sum(map(len, files)) < 100 * SEATS
+
+
+def test_pages_are_counted_without_moving_the_ids(spark):
+    ids = spark.range(SEATS).selectExpr("md5(string(nullif(id % 9000, 0))) AS sourcedId")
+    with traffic(spark) as seen:
+        paged = exports.paginate(sort_by_id(ids), 1, ids)
+    assert seen.shuffled < SEATS
+    assert values(paged, "page_offset", "sourcedId") == list(enumerate(values(ids, "sourcedId")))
