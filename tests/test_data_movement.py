@@ -10,6 +10,8 @@ from rollbook.operators import joins, sizing
 from rollbook.operators.id_order import sort_by_id
 from rollbook.plans import exports
 from rollbook.plans.refresh import enrollments
+from rollbook.quality.links import link_corrections
+from rollbook.sources.parquet import read_extract
 from tests.support.results import values
 from tests.support.rows import offering, person, school, seat, section
 from tests.support.traffic import traffic
@@ -70,3 +72,11 @@ def test_pages_are_counted_without_moving_the_ids(spark):
         paged = exports.paginate(sort_by_id(ids), 1, ids)
     assert seen.shuffled < SEATS
     assert values(paged, "page_offset", "sourcedId") == list(enumerate(values(ids, "sourcedId")))
+
+
+def test_link_corrections_move_no_digests_of_seats(spark, crowded):
+    extract = read_extract(spark, crowded(seat(1, section_identifier="S1")))
+    with traffic(spark) as seen:
+        corrections = link_corrections(extract).collect()
+    assert sum(row.link == "enrollments.user" for row in corrections) == SEATS
+    assert seen.shuffled < 60 * SEATS
