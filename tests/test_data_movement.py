@@ -6,14 +6,17 @@ from pathlib import Path
 import pytest
 
 from rollbook.entities.catalog import ENROLLMENTS
+from rollbook.functions.ids import packed, unpacked
 from rollbook.operators import joins, sizing
 from rollbook.operators.id_order import sort_by_id
 from rollbook.plans import exports
+from rollbook.plans.hybrid import EXTRACT_TIME
 from rollbook.plans.refresh import enrollments
+from rollbook.plans.releases import changed_records
 from rollbook.quality.links import link_corrections
 from rollbook.sources.parquet import read_extract
 from tests.support.results import values
-from tests.support.rows import offering, person, school, seat, section
+from tests.support.rows import offering, person, school, seat, section, write_source
 from tests.support.traffic import traffic
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -80,3 +83,32 @@ def test_link_corrections_move_no_digests_of_seats(spark, crowded):
         corrections = link_corrections(extract).collect()
     assert sum(row.link == "enrollments.user" for row in corrections) == SEATS
     assert seen.shuffled < 60 * SEATS
+
+
+@pytest.fixture(scope="module")
+def snapshot(spark, tmp_path_factory):
+    return enrollments(spark, write_source(tmp_path_factory.mktemp("school"), crowded_school()))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_gives_the_rows_of_a_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "_BLOCK_BITS", 1)
+    rows = spark.range(3000).selectExpr("id", "int(nullif(id % 1000, 7)) AS key")
+    table = spark.range(300).selectExpr("nullif(id % 200, 9) AS key", "id AS other")
+    found, joined = joins.sparse_lookup(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert values(found, *found.columns) == values(joined, *joined.columns)
+
+
+def test_any_text_survives_being_packed(spark):
+    texts = [None, "", "0a" * 16, "0A" * 16, "0a" * 16 + "\n", "abc", "é" * 8]
+    rows = spark.createDataFrame([(text,) for text in texts], "id string")
+    restored = rows.select(packed("id").alias("id")).select(unpacked("id"))
+    assert [text for (text,) in restored.collect()] == texts
+
+
+def test_a_delta_moves_only_the_records_that_changed(spark, snapshot):
+    new = snapshot.where("sourcedId >= '01'")
+    with traffic(spark) as seen:
+        changes = changed_records(ENROLLMENTS, snapshot, new, EXTRACT_TIME).collect()
+    assert [row.change for row in changes] == ["delete"] * (SEATS - new.count())
+    assert seen.shuffled < 100 * SEATS
