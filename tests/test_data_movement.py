@@ -15,7 +15,8 @@ from rollbook.plans.refresh import enrollments
 from rollbook.plans.releases import changed_records
 from rollbook.quality.links import link_corrections
 from rollbook.sources.parquet import read_extract
-from tests.support.results import values
+from rollbook.storage.keyed import GroupedTable
+from tests.support.results import by_key, values
 from tests.support.rows import offering, person, school, seat, section, write_source
 from tests.support.traffic import traffic
 
@@ -112,3 +113,14 @@ def test_a_delta_moves_only_the_records_that_changed(spark, snapshot):
         changes = changed_records(ENROLLMENTS, snapshot, new, EXTRACT_TIME).collect()
     assert [row.change for row in changes] == ["delete"] * (SEATS - new.count())
     assert seen.shuffled < 100 * SEATS
+
+
+def test_reading_a_merged_table_leaves_its_untouched_rows_in_place(spark, snapshot, store):
+    table = GroupedTable(store["merged"], ["sourcedId"])
+    table.start_from(snapshot)
+    changed = table.upsert(snapshot.where("sourcedId < '01'").replace("active", "tobedeleted"))
+    with traffic(spark) as seen:
+        statuses = by_key(table.read(), "sourcedId", "status")
+    first, later = (by_key(rows, "sourcedId", "status") for rows in (snapshot, changed))
+    assert statuses == first | later
+    assert seen.shuffled < 10 * SEATS
