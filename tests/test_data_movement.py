@@ -11,12 +11,12 @@ from rollbook.operators import joins, sizing
 from rollbook.operators.id_order import sort_by_id
 from rollbook.plans import exports
 from rollbook.plans.hybrid import EXTRACT_TIME
-from rollbook.plans.refresh import enrollments
+from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
 from rollbook.quality.links import link_corrections
 from rollbook.sources.parquet import read_extract
 from rollbook.storage.keyed import GroupedTable
-from tests.support.results import by_key, values
+from tests.support.results import by_key, only, values
 from tests.support.rows import offering, person, school, seat, section, write_source
 from tests.support.traffic import traffic
 
@@ -124,3 +124,10 @@ def test_reading_a_merged_table_leaves_its_untouched_rows_in_place(spark, snapsh
     first, later = (by_key(rows, "sourcedId", "status") for rows in (snapshot, changed))
     assert statuses == first | later
     assert seen.shuffled < 10 * SEATS
+
+
+def test_a_summary_moves_ids_as_bytes(spark, snapshot):
+    with traffic(spark) as seen:
+        summary = only(summarize(snapshot, "role", ["student"]))
+    assert summary["row_count"] == summary["id_count"] == SEATS
+    assert seen.shuffled < 30 * SEATS
