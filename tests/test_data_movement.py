@@ -10,6 +10,7 @@ from rollbook.functions.ids import packed, unpacked
 from rollbook.operators import joins, sizing
 from rollbook.operators.id_order import sort_by_id
 from rollbook.plans import exports
+from rollbook.plans.digests import changed_ids
 from rollbook.plans.hybrid import EXTRACT_TIME
 from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
@@ -131,3 +132,13 @@ def test_a_summary_moves_ids_as_bytes(spark, snapshot):
         summary = only(summarize(snapshot, "role", ["student"]))
     assert summary["row_count"] == summary["id_count"] == SEATS
     assert seen.shuffled < 30 * SEATS
+
+
+def test_changed_ids_are_found_without_moving_whole_rows(spark, snapshot, store):
+    old, new = store.area("old"), store.area("new")
+    old["enrollments"].publish(snapshot)
+    new["enrollments"].publish(snapshot.where("sourcedId NOT LIKE '%0'"))
+    with traffic(spark) as seen:
+        found = values(changed_ids(old, new, ["enrollments"]), "sourcedId")
+    assert found == values(snapshot.where("sourcedId LIKE '%0'"), "sourcedId")
+    assert seen.shuffled < 270 * SEATS
