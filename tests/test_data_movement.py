@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from rollbook.entities import roster
 from rollbook.entities.catalog import ENROLLMENTS
-from rollbook.functions.ids import packed, unpacked
+from rollbook.functions.ids import packed, row_digest, unpacked
 from rollbook.operators import joins, sizing
 from rollbook.operators.id_order import sort_by_id
 from rollbook.plans import exports
@@ -15,8 +16,10 @@ from rollbook.plans.hybrid import EXTRACT_TIME
 from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
 from rollbook.quality.links import link_corrections
+from rollbook.requests import replay
 from rollbook.sources.parquet import read_extract
 from rollbook.storage.keyed import GroupedTable
+from rollbook.storage.scratch import materialize
 from tests.support.results import by_key, only, values
 from tests.support.rows import offering, person, school, seat, section, write_source
 from tests.support.traffic import traffic
@@ -142,3 +145,14 @@ def test_changed_ids_are_found_without_moving_whole_rows(spark, snapshot, store)
         found = values(changed_ids(old, new, ["enrollments"]), "sourcedId")
     assert found == values(snapshot.where("sourcedId LIKE '%0'"), "sourcedId")
     assert seen.shuffled < 270 * SEATS
+
+
+def test_a_replay_moves_only_the_rows_that_it_shows(spark, snapshot, monkeypatch):
+    monkeypatch.setattr(roster, "ENTITIES", {"enrollments": ENROLLMENTS})
+    shown = snapshot.withColumn("content", row_digest(snapshot)).where("sourcedId < '01'")
+    hits = shown.selectExpr("sourcedId", "content", "'enrollments' AS entity", "'role' AS fields")
+    hits = materialize(hits, "hits")
+    with traffic(spark) as seen:
+        docs = values(replay._with_documents(hits, roster.Roster(lambda _: snapshot)), "doc")
+    assert docs == ['{"role":"student"}'] * hits.count()
+    assert seen.shuffled < 10 * SEATS
