@@ -156,3 +156,12 @@ def test_a_replay_moves_only_the_rows_that_it_shows(spark, snapshot, monkeypatch
         docs = values(replay._with_documents(hits, roster.Roster(lambda _: snapshot)), "doc")
     assert docs == ['{"role":"student"}'] * hits.count()
     assert seen.shuffled < 10 * SEATS
+
+
+def test_comparing_releases_moves_unchanged_records_once(spark, snapshot):
+    before = snapshot.selectExpr("'enrollments' AS collection", "sourcedId", "0L AS content")
+    after = before.where("sourcedId >= '01'")
+    with traffic(spark) as seen:
+        changed = values(replay._changed_records(before, after), "sourcedId")
+    assert changed == values(before.where("sourcedId < '01'"), "sourcedId")
+    assert seen.shuffled < 110 * SEATS
