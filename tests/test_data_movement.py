@@ -13,6 +13,7 @@ from rollbook.operators.id_order import sort_by_id
 from rollbook.plans import exports
 from rollbook.plans.digests import changed_ids
 from rollbook.plans.hybrid import EXTRACT_TIME
+from rollbook.plans.incremental import merge_enrollments
 from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
 from rollbook.quality.links import link_corrections
@@ -165,3 +166,9 @@ def test_comparing_releases_moves_unchanged_records_once(spark, snapshot):
         changed = values(replay._changed_records(before, after), "sourcedId")
     assert changed == values(before.where("sourcedId < '01'"), "sourcedId")
     assert seen.shuffled < 110 * SEATS
+
+
+def test_a_merge_moves_no_entity_rows_of_unchanged_ids(spark, crowded):
+    with traffic(spark) as seen:
+        assert merge_enrollments(spark, crowded()).collect() == []
+    assert seen.shuffled < 260 * SEATS
