@@ -10,7 +10,7 @@ from rollbook.entities.roster import Roster, memberships, open_roster
 from rollbook.functions.documents import document
 from rollbook.functions.text import strict_instant
 from rollbook.operators.id_order import bucket_ids
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, sparse_lookup
 from rollbook.operators.ranking import count_greater
 from rollbook.requests import log, syntax
 from rollbook.sources.parquet import read_extract
@@ -26,7 +26,8 @@ def answer_lookups(roster: Roster, calls: DataFrame) -> DataFrame:
     wanted = materialize(reads.selectExpr("resource_id AS sourcedId").distinct(), "wanted")
 
     def matches(entity: Entity, rows: DataFrame) -> DataFrame:
-        hits = lookup(rows, wanted, ["sourcedId"], "left_semi").select("*", memberships(entity))
+        hits = sparse_lookup(rows, wanted, ["sourcedId"], "left_semi")
+        hits = hits.select("*", memberships(entity))
         per_id = hits.groupBy("collection", "sourcedId").agg(
             F.count("*").alias("matches"),
             F.max("dateLastModified").alias("last_modified"),

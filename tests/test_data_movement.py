@@ -18,6 +18,7 @@ from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
 from rollbook.quality.links import link_corrections
 from rollbook.requests import replay
+from rollbook.requests.batches import answer_lookups
 from rollbook.sources.parquet import read_extract
 from rollbook.storage.keyed import GroupedTable
 from rollbook.storage.scratch import materialize
@@ -172,3 +173,17 @@ def test_a_merge_moves_no_entity_rows_of_unchanged_ids(spark, crowded):
     with traffic(spark) as seen:
         assert merge_enrollments(spark, crowded()).collect() == []
     assert seen.shuffled < 260 * SEATS
+
+
+def test_lookups_move_only_the_rows_that_are_asked_for(spark, snapshot, monkeypatch):
+    monkeypatch.setattr(roster, "ENTITIES", {"enrollments": ENROLLMENTS})
+    calls = snapshot.where("sourcedId < '01'").selectExpr(
+        "xxhash64(sourcedId) AS call_id",
+        "'GET' AS http_method",
+        "'enrollments' AS resource_name",
+        "sourcedId AS resource_id",
+    )
+    with traffic(spark) as seen:
+        matches = values(answer_lookups(roster.Roster(lambda _: snapshot), calls), "matches")
+    assert matches == [1] * calls.count()
+    assert seen.shuffled < 10 * SEATS
