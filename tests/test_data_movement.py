@@ -17,6 +17,7 @@ from rollbook.plans.incremental import merge_enrollments
 from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
 from rollbook.quality.links import link_corrections
+from rollbook.quality.reconciliation import compare_ids
 from rollbook.requests import replay
 from rollbook.requests.batches import answer_lookups
 from rollbook.sources.parquet import read_extract
@@ -187,3 +188,13 @@ def test_lookups_move_only_the_rows_that_are_asked_for(spark, snapshot, monkeypa
         matches = values(answer_lookups(roster.Roster(lambda _: snapshot), calls), "matches")
     assert matches == [1] * calls.count()
     assert seen.shuffled < 10 * SEATS
+
+
+def test_published_ids_are_compared_as_bytes(spark, crowded, snapshot, monkeypatch):
+    monkeypatch.setattr(roster, "ENTITIES", {"enrollments": ENROLLMENTS})
+    published = roster.Roster(lambda _: snapshot.where("sourcedId >= '01'"))
+    with traffic(spark) as seen:
+        problems, _ = compare_ids(read_extract(spark, crowded()), published)
+    missing = values(problems.where("entity = 'enrollments'"), "sourcedId")
+    assert missing == values(snapshot.where("sourcedId < '01'"), "sourcedId")
+    assert seen.shuffled < 75 * SEATS
