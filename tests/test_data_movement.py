@@ -198,3 +198,10 @@ def test_published_ids_are_compared_as_bytes(spark, crowded, snapshot, monkeypat
     missing = values(problems.where("entity = 'enrollments'"), "sourcedId")
     assert missing == values(snapshot.where("sourcedId < '01'"), "sourcedId")
     assert seen.shuffled < 75 * SEATS
+
+
+def test_a_district_manifest_adds_up_seats_before_it_finds_their_district(spark, crowded):
+    with traffic(spark) as seen:
+        manifest = only(exports.district_manifest(read_extract(spark, crowded())))
+    assert (manifest["enrollment_rows"], manifest["students"]) == (SEATS, STUDENTS)
+    assert seen.shuffled < 15 * SEATS
