@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.entities.enrollments import MEMBER_TYPES, enrollment_facts, seats, with_links
-from rollbook.functions.ids import enrollment_id
+from rollbook.functions.ids import class_id, enrollment_id
 from rollbook.functions.ordering import or_empty, sorted_list
 from rollbook.functions.text import utc_time
 from rollbook.ingest.associations import ASSOCIATIONS, as_associations
 from rollbook.ingest.payloads import accepted
 from rollbook.operators.grouping import last_per_key
 from rollbook.operators.id_order import sort_by_id
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, sparse_lookup
 from rollbook.operators.timelines import latest_events
 from rollbook.requests import log
 from rollbook.sources.extract import Extract
@@ -48,14 +48,17 @@ def enrollment_versions(extract: Extract) -> DataFrame:
     stored = extract.associations(*MEMBER_TYPES).distinct()
     posted = writes.where("NOT deleted").drop("deleted")
     begun = _with_version(stored.unionByName(posted, allowMissingColumns=True))
-    ended = lookup(begun, materialize(ends, "ends"), ["version"], "left").drop("seat", "version")
+    ended = sparse_lookup(begun, materialize(ends, "ends"), ["version"], "left")
+    ended = materialize(ended.drop("seat", "version"), "ended")
     return seats(extract, ended).withColumn("sourcedId", enrollment_id())
 
 
 def publish_history(extract: Extract, store: Store) -> DataFrame:
     """Replace the history table. It follows from `extract` alone, so a rerun changes no row."""
     with scratch_scope():
-        return store[HISTORY_TABLE].publish(sort_by_id(enrollment_versions(extract))).read()
+        ordered = sort_by_id(enrollment_versions(extract), enrollment_id())
+        # Both ids are made anew after the shuffle, which thus carries neither.
+        return store[HISTORY_TABLE].publish(ordered.withColumn("class_id", class_id())).read()
 
 
 def enrollments_as_of(history: DataFrame, time: datetime) -> DataFrame:
@@ -69,7 +72,8 @@ def versions_found(history: DataFrame, lookups: DataFrame) -> DataFrame:
     A lookup is not compared with all versions of its id. It takes its place among their starts,
     which names the only version of each association that can have held then.
     """
-    asked = lookup(history, lookups.select("sourcedId").distinct(), ["sourcedId"], "left_semi")
+    wanted = lookups.select("sourcedId").distinct()
+    asked = sparse_lookup(history, wanted, ["sourcedId"], "left_semi")
     asked = _with_version(asked).select("sourcedId", "seat", "version", "valid_from", "valid_to")
     asked = materialize(asked, "versions")
     probes = lookup(lookups, asked.select("sourcedId", "seat").distinct(), ["sourcedId"])
@@ -91,7 +95,7 @@ def enrollment_history(
     found = versions_found(history, lookups.withColumnRenamed("resource_id", "sourcedId"))
     answers = found.groupBy("version").agg(sorted_list("call_id").alias("lookup_ids"))
     versions = enrollment_facts(_with_version(history), "version", "valid_from", "valid_to")
-    answered = lookup(versions, materialize(answers, "answers"), ["version"], "left")
+    answered = sparse_lookup(versions, materialize(answers, "answers"), ["version"], "left")
     shown = ["sourcedId", "role", "beginDate", "endDate", "valid_from", "valid_to"]
     return answered.select(*shown, or_empty("lookup_ids"))
 

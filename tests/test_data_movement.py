@@ -12,6 +12,7 @@ from rollbook.operators import joins, sizing
 from rollbook.operators.id_order import sort_by_id
 from rollbook.plans import exports
 from rollbook.plans.digests import changed_ids
+from rollbook.plans.history import enrollment_history
 from rollbook.plans.hybrid import EXTRACT_TIME
 from rollbook.plans.incremental import merge_enrollments
 from rollbook.plans.refresh import enrollments, summarize
@@ -205,3 +206,9 @@ def test_a_district_manifest_adds_up_seats_before_it_finds_their_district(spark,
         manifest = only(exports.district_manifest(read_extract(spark, crowded())))
     assert (manifest["enrollment_rows"], manifest["students"]) == (SEATS, STUDENTS)
     assert seen.shuffled < 15 * SEATS
+
+
+def test_a_history_does_not_move_the_versions_that_nobody_asks_for(spark, crowded):
+    with traffic(spark) as seen:
+        assert len(enrollment_history(spark, crowded()).collect()) == SEATS
+    assert seen.shuffled < 120 * SEATS
