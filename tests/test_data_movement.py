@@ -18,7 +18,7 @@ from rollbook.plans.incremental import merge_enrollments
 from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
 from rollbook.quality.links import link_corrections
-from rollbook.quality.reconciliation import compare_ids
+from rollbook.quality.reconciliation import compare_ids, reconcile
 from rollbook.requests import replay
 from rollbook.requests.batches import answer_lookups
 from rollbook.sources.parquet import read_extract
@@ -212,3 +212,11 @@ def test_a_history_does_not_move_the_versions_that_nobody_asks_for(spark, crowde
     with traffic(spark) as seen:
         assert len(enrollment_history(spark, crowded()).collect()) == SEATS
     assert seen.shuffled < 120 * SEATS
+
+
+def test_ids_are_counted_as_bytes(spark, crowded, snapshot, monkeypatch):
+    monkeypatch.setattr(roster, "ENTITIES", {"enrollments": ENROLLMENTS})
+    counts = reconcile(read_extract(spark, crowded()), roster.Roster(lambda _: snapshot))
+    with traffic(spark) as seen:
+        assert ("enrollments", SEATS, SEATS, True) in counts.collect()
+    assert seen.shuffled < 72 * SEATS
