@@ -18,7 +18,7 @@ from rollbook.plans.incremental import merge_enrollments
 from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
 from rollbook.quality.links import link_corrections
-from rollbook.quality.reconciliation import compare_ids, reconcile
+from rollbook.quality.reconciliation import compare_ids, reconcile, shared_ids
 from rollbook.requests import replay
 from rollbook.requests.batches import answer_lookups
 from rollbook.sources.parquet import read_extract
@@ -220,3 +220,12 @@ def test_ids_are_counted_as_bytes(spark, crowded, snapshot, monkeypatch):
     with traffic(spark) as seen:
         assert ("enrollments", SEATS, SEATS, True) in counts.collect()
     assert seen.shuffled < 72 * SEATS
+
+
+def test_repeated_ids_are_found_as_bytes(spark, snapshot, monkeypatch):
+    monkeypatch.setattr(roster, "ENTITIES", {"enrollments": ENROLLMENTS})
+    copies = snapshot.where("sourcedId < '01'")
+    with traffic(spark) as seen:
+        repeated = shared_ids(roster.Roster(lambda _: snapshot.union(copies)))
+    assert values(repeated, "sourcedId") == values(copies, "sourcedId")
+    assert seen.shuffled < 68 * SEATS
