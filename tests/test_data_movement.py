@@ -10,7 +10,7 @@ from rollbook.entities.catalog import ENROLLMENTS
 from rollbook.functions.ids import packed, row_digest, unpacked
 from rollbook.operators import joins, sizing
 from rollbook.operators.id_order import sort_by_id
-from rollbook.plans import exports
+from rollbook.plans import exports, propagation
 from rollbook.plans.digests import changed_ids
 from rollbook.plans.history import enrollment_history
 from rollbook.plans.hybrid import EXTRACT_TIME
@@ -229,3 +229,11 @@ def test_repeated_ids_are_found_as_bytes(spark, snapshot, monkeypatch):
         repeated = shared_ids(roster.Roster(lambda _: snapshot.union(copies)))
     assert values(repeated, "sourcedId") == values(copies, "sourcedId")
     assert seen.shuffled < 68 * SEATS
+
+
+def test_rebuilding_one_person_moves_no_rows_of_others(spark, crowded):
+    extract = read_extract(spark, crowded())
+    with traffic(spark) as seen:
+        own = propagation._narrowed(extract, extract["people"].where("unique_id = 'U1'"))
+        assert len(own["section_associations"].collect()) == SECTIONS
+    assert seen.shuffled < SEATS
