@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.entities.classes import class_keys
 from rollbook.entities.enrollments import MEMBER_TYPES, class_role, with_person
-from rollbook.functions.ids import user_id
+from rollbook.functions.ids import class_id, user_id
 from rollbook.functions.ordering import sorted_set
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import referring_to
 from rollbook.operators.sizing import spread
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract
@@ -21,11 +21,12 @@ def class_members(extract: Extract) -> DataFrame:
 
     This flat form suits a class of any size; the lists below put all its members in one row.
     """
-    members = with_person(extract, spread(extract.associations(*MEMBER_TYPES), "usi", *SECTION_KEY))
-    return lookup(members, class_keys(extract), SECTION_KEY).select(
+    associations = spread(extract.associations(*MEMBER_TYPES), "usi", *SECTION_KEY)
+    in_classes = referring_to(associations, class_keys(extract), SECTION_KEY)
+    return with_person(extract, in_classes).select(
         "school_id",
         "school_year",
-        "class_id",
+        class_id().alias("class_id"),
         user_id().alias("user_id"),
         class_role().alias("role"),
     )
@@ -60,7 +61,7 @@ def classes_by_user(extract: Extract) -> DataFrame:
         .groupBy("user_id", "school_year", "role")
         .agg(
             F.expr("bigint(size(collect_set(school_id))) AS schools"),
-            sorted_set("class_id").alias("class_ids"),
+            _id_set("class_id").alias("class_ids"),
         )
     )
 
@@ -73,3 +74,8 @@ def class_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the classes of every student and teacher, year by year."""
     return classes_by_user(read_extract(spark, source_dir))
+
+
+def _id_set(ids: Column | str) -> Column:
+    """Aggregate: the `sorted_set` of MD5 `ids`, which travel as bytes and not as hex digits."""
+    return F.transform(sorted_set(F.unhex(ids)), lambda digest: F.lower(F.hex(digest)))

@@ -19,6 +19,7 @@ from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
 from rollbook.quality.links import link_corrections
 from rollbook.quality.reconciliation import compare_ids, reconcile, shared_ids
+from rollbook.relations.rosters import user_classes
 from rollbook.requests import replay
 from rollbook.requests.batches import answer_lookups
 from rollbook.sources.parquet import read_extract
@@ -237,3 +238,10 @@ def test_rebuilding_one_person_moves_no_rows_of_others(spark, crowded):
         own = propagation._narrowed(extract, extract["people"].where("unique_id = 'U1'"))
         assert len(own["section_associations"].collect()) == SECTIONS
     assert seen.shuffled < SEATS
+
+
+def test_the_classes_of_users_take_one_shuffle_of_the_seats(spark, crowded):
+    with traffic(spark) as seen:
+        lists = values(user_classes(spark, crowded()), "class_ids")
+    assert list(map(len, lists)) == [SECTIONS] * STUDENTS
+    assert seen.shuffled < 19 * SEATS
