@@ -17,7 +17,7 @@ from rollbook.plans.hybrid import EXTRACT_TIME
 from rollbook.plans.incremental import merge_enrollments
 from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
-from rollbook.quality.links import link_corrections
+from rollbook.quality.links import dangling_links, link_corrections
 from rollbook.quality.reconciliation import compare_ids, reconcile, shared_ids
 from rollbook.relations.rosters import user_classes
 from rollbook.requests import replay
@@ -245,3 +245,10 @@ def test_the_classes_of_users_take_one_shuffle_of_the_seats(spark, crowded):
         lists = values(user_classes(spark, crowded()), "class_ids")
     assert list(map(len, lists)) == [SECTIONS] * STUDENTS
     assert seen.shuffled < 19 * SEATS
+
+
+def test_links_are_checked_with_one_shuffle_of_the_seats(spark, crowded):
+    with traffic(spark) as seen:
+        dangling = by_key(dangling_links(spark, crowded()), "link", "dangling")
+    assert (dangling["enrollments.user"], dangling["enrollments.class"]) == (SEATS, 0)
+    assert seen.shuffled < 21 * SEATS
