@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.documents import JSON_OPTIONS
 from rollbook.operators.grouping import stack, with_every_label
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, screen
+from rollbook.operators.sizing import fits_broadcast
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import check_schemas, read_extract
 from rollbook.sources.schemas import OFFERING_KEY, SECTION_KEY, SESSION_KEY, TABLES
@@ -32,10 +33,14 @@ class ForeignKey:
         return extract[self.table].dropna(subset=list(self.columns))
 
     def orphans(self, extract: Extract) -> DataFrame:
-        """The rows whose parent does not exist."""
+        """The rows whose parent does not exist. Of all other rows, only distinct keys move."""
         parents = extract[self.parent].where(self.only)
         keys = parents.select(*(self.parent_columns or self.columns)).toDF(*self.columns)
-        return lookup(self.checked(extract), keys, self.columns, "left_anti")
+        rows = self.checked(extract)
+        if not fits_broadcast(keys):
+            missing = rows.select(*self.columns).distinct().join(keys, keys.columns, "left_anti")
+            rows, _ = screen(rows, missing, self.columns)
+        return lookup(rows, keys, self.columns, "left_anti")
 
 
 def _to_org(table: str, column: str, org_type: str) -> ForeignKey:

@@ -17,6 +17,7 @@ from rollbook.plans.hybrid import EXTRACT_TIME
 from rollbook.plans.incremental import merge_enrollments
 from rollbook.plans.refresh import enrollments, summarize
 from rollbook.plans.releases import changed_records
+from rollbook.quality.integrity import RULES
 from rollbook.quality.links import dangling_links, link_corrections
 from rollbook.quality.reconciliation import compare_ids, reconcile, shared_ids
 from rollbook.relations.rosters import user_classes
@@ -252,3 +253,10 @@ def test_links_are_checked_with_one_shuffle_of_the_seats(spark, crowded):
         dangling = by_key(dangling_links(spark, crowded()), "link", "dangling")
     assert (dangling["enrollments.user"], dangling["enrollments.class"]) == (SEATS, 0)
     assert seen.shuffled < 21 * SEATS
+
+
+def test_orphans_are_found_without_moving_the_sound_rows(spark, crowded):
+    extract = read_extract(spark, crowded(seat(7, section_identifier="gone")))
+    with traffic(spark) as seen:
+        assert only(RULES["association_section"].orphans(extract))["usi"] == 7
+    assert seen.shuffled < SEATS
