@@ -40,8 +40,8 @@ def members_by_class(extract: Extract) -> DataFrame:
         .unionByName(classes, allowMissingColumns=True)
         .groupBy("school_id", "class_id")
         .agg(
-            sorted_set(F.expr("if(role = 'student', user_id, NULL)")).alias("student_ids"),
-            sorted_set(F.expr("if(role = 'teacher', user_id, NULL)")).alias("teacher_ids"),
+            _id_set(F.expr("if(role = 'student', user_id, NULL)")).alias("student_ids"),
+            _id_set(F.expr("if(role = 'teacher', user_id, NULL)")).alias("teacher_ids"),
         )
     )
     return lists.selectExpr(

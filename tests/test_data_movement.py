@@ -1,6 +1,7 @@
 """Jobs move and store few bytes per seat when no source table can be broadcast."""
 
 import gzip
+from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,7 @@ from rollbook.plans.releases import changed_records
 from rollbook.quality.integrity import RULES
 from rollbook.quality.links import dangling_links, link_corrections
 from rollbook.quality.reconciliation import compare_ids, reconcile, shared_ids
-from rollbook.relations.rosters import user_classes
+from rollbook.relations.rosters import class_rosters, user_classes
 from rollbook.requests import replay
 from rollbook.requests.batches import answer_lookups
 from rollbook.sources.parquet import read_extract
@@ -260,3 +261,11 @@ def test_orphans_are_found_without_moving_the_sound_rows(spark, crowded):
     with traffic(spark) as seen:
         assert only(RULES["association_section"].orphans(extract))["usi"] == 7
     assert seen.shuffled < SEATS
+
+
+def test_the_members_of_classes_travel_as_bytes(spark, crowded):
+    with traffic(spark) as seen:
+        lists = values(class_rosters(spark, crowded()), "student_ids")
+    ids = sorted(md5(f"STU-U{usi}".encode()).hexdigest() for usi in range(STUDENTS))
+    assert lists == [ids] * SECTIONS
+    assert seen.shuffled < 30 * SEATS
