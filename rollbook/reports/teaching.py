@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.entities.enrollments import seats, with_person
 from rollbook.functions.ids import user_id
 from rollbook.functions.ordering import sorted_list
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, referring_to
 from rollbook.operators.sizing import spread
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract
@@ -60,7 +60,8 @@ def yearly_loads(extract: Extract) -> DataFrame:
         lookup(taught, teams, SECTION_KEY), "taught", "large_team"
     )
     attended = spread(extract.associations("student"), "usi", *SECTION_KEY)
-    attended = with_person(extract, attended.select("usi", "person_type", *SECTION_KEY).distinct())
+    attended = attended.select("usi", *SECTION_KEY).distinct()
+    attended = referring_to(attended, extract.people("student"), ["usi"])
 
     pupils = _pupils(taught.where("NOT large_team"), attended, _TEACHER_YEAR)
     counts = pupils.selectExpr(*_TEACHER_YEAR, "1L AS students", "seats")

@@ -22,6 +22,7 @@ from rollbook.quality.integrity import RULES
 from rollbook.quality.links import dangling_links, link_corrections
 from rollbook.quality.reconciliation import compare_ids, reconcile, shared_ids
 from rollbook.relations.rosters import class_rosters, user_classes
+from rollbook.reports.teaching import teacher_loads
 from rollbook.requests import replay
 from rollbook.requests.batches import answer_lookups
 from rollbook.sources.parquet import read_extract
@@ -269,3 +270,11 @@ def test_the_members_of_classes_travel_as_bytes(spark, crowded):
     ids = sorted(md5(f"STU-U{usi}".encode()).hexdigest() for usi in range(STUDENTS))
     assert lists == [ids] * SECTIONS
     assert seen.shuffled < 30 * SEATS
+
+
+def test_teacher_loads_do_not_move_seats_to_their_students(spark, crowded):
+    teacher = [person(9000, "staff"), seat(9000, "staff", section_identifier="S1")]
+    stranger = seat(9001, section_identifier="S1")
+    with traffic(spark) as seen:
+        assert only(teacher_loads(spark, crowded(teacher, stranger)))["students"] == STUDENTS
+    assert seen.shuffled < 26 * SEATS
