@@ -16,7 +16,7 @@ from rollbook.plans.digests import changed_ids
 from rollbook.plans.history import enrollment_history
 from rollbook.plans.hybrid import EXTRACT_TIME
 from rollbook.plans.incremental import merge_enrollments
-from rollbook.plans.refresh import enrollments, summarize
+from rollbook.plans.refresh import enrollments, refresh_full, summarize
 from rollbook.plans.releases import changed_records
 from rollbook.quality.integrity import RULES
 from rollbook.quality.links import dangling_links, link_corrections
@@ -278,3 +278,9 @@ def test_teacher_loads_do_not_move_seats_to_their_students(spark, crowded):
     with traffic(spark) as seen:
         assert only(teacher_loads(spark, crowded(teacher, stranger)))["students"] == STUDENTS
     assert seen.shuffled < 26 * SEATS
+
+
+def test_a_refresh_moves_few_bytes_per_seat(spark, crowded):
+    with traffic(spark) as seen:
+        assert only(refresh_full(spark, crowded(), entities=["enrollments"]))["id_count"] == SEATS
+    assert seen.shuffled < 60 * SEATS
