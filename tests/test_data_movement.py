@@ -16,6 +16,7 @@ from rollbook.plans.digests import changed_ids
 from rollbook.plans.history import enrollment_history
 from rollbook.plans.hybrid import EXTRACT_TIME
 from rollbook.plans.incremental import merge_enrollments
+from rollbook.plans.install import install_roster
 from rollbook.plans.refresh import enrollments, refresh_full, summarize
 from rollbook.plans.releases import changed_records
 from rollbook.quality.integrity import RULES
@@ -284,3 +285,10 @@ def test_a_refresh_moves_few_bytes_per_seat(spark, crowded):
     with traffic(spark) as seen:
         assert only(refresh_full(spark, crowded(), entities=["enrollments"]))["id_count"] == SEATS
     assert seen.shuffled < 60 * SEATS
+
+
+def test_an_installation_moves_few_bytes_per_seat(spark, crowded):
+    with traffic(spark) as seen:
+        counts = by_key(install_roster(spark, crowded()), "collection", "id_count")
+    assert counts["enrollments"] == SEATS
+    assert seen.shuffled < 70 * SEATS
