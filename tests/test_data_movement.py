@@ -19,6 +19,7 @@ from rollbook.plans.incremental import merge_enrollments
 from rollbook.plans.install import install_roster
 from rollbook.plans.refresh import enrollments, refresh_full, summarize
 from rollbook.plans.releases import changed_records
+from rollbook.quality.conformance import entity_conformance
 from rollbook.quality.integrity import RULES
 from rollbook.quality.links import dangling_links, link_corrections
 from rollbook.quality.reconciliation import compare_ids, reconcile, shared_ids
@@ -292,3 +293,9 @@ def test_an_installation_moves_few_bytes_per_seat(spark, crowded):
         counts = by_key(install_roster(spark, crowded()), "collection", "id_count")
     assert counts["enrollments"] == SEATS
     assert seen.shuffled < 70 * SEATS
+
+
+def test_validation_shuffles_the_seats_once(spark, crowded):
+    with traffic(spark) as seen:
+        assert values(entity_conformance(spark, crowded()), "checked_rows")[-1] == SEATS
+    assert seen.shuffled < 13 * SEATS
