@@ -24,6 +24,7 @@ from rollbook.quality.integrity import RULES
 from rollbook.quality.links import dangling_links, link_corrections
 from rollbook.quality.reconciliation import compare_ids, reconcile, shared_ids
 from rollbook.relations.rosters import class_rosters, user_classes
+from rollbook.reports.estimates import approx_id_counts
 from rollbook.reports.teaching import teacher_loads
 from rollbook.requests import replay
 from rollbook.requests.batches import answer_lookups
@@ -299,3 +300,9 @@ def test_validation_shuffles_the_seats_once(spark, crowded):
     with traffic(spark) as seen:
         assert values(entity_conformance(spark, crowded()), "checked_rows")[-1] == SEATS
     assert seen.shuffled < 13 * SEATS
+
+
+def test_id_estimates_shuffle_the_seats_once(spark, crowded):
+    with traffic(spark) as seen:
+        assert ("enrollments", SEATS, SEATS) in approx_id_counts(spark, crowded()).collect()
+    assert seen.shuffled < 19 * SEATS
