@@ -28,6 +28,7 @@ from rollbook.reports.estimates import approx_id_counts
 from rollbook.reports.teaching import teacher_loads
 from rollbook.requests import replay
 from rollbook.requests.batches import answer_lookups
+from rollbook.requests.saved import page_limit_offset
 from rollbook.sources.parquet import read_extract
 from rollbook.storage.keyed import GroupedTable
 from rollbook.storage.scratch import materialize
@@ -306,3 +307,9 @@ def test_id_estimates_shuffle_the_seats_once(spark, crowded):
     with traffic(spark) as seen:
         assert ("enrollments", SEATS, SEATS) in approx_id_counts(spark, crowded()).collect()
     assert seen.shuffled < 19 * SEATS
+
+
+def test_a_deep_page_shuffles_the_seats_once(spark, crowded):
+    with traffic(spark) as seen:
+        assert values(page_limit_offset(spark, crowded()), "place") == list(range(2001, 2101))
+    assert seen.shuffled < 38 * SEATS
