@@ -32,6 +32,7 @@ from rollbook.requests.saved import page_limit_offset
 from rollbook.sources.parquet import read_extract
 from rollbook.storage.keyed import GroupedTable
 from rollbook.storage.scratch import materialize
+from rollbook.streaming.memberships import stream_enrollments
 from tests.support.results import by_key, only, values
 from tests.support.rows import offering, person, school, seat, section, write_source
 from tests.support.traffic import traffic
@@ -313,3 +314,9 @@ def test_a_deep_page_shuffles_the_seats_once(spark, crowded):
     with traffic(spark) as seen:
         assert values(page_limit_offset(spark, crowded()), "place") == list(range(2001, 2101))
     assert seen.shuffled < 38 * SEATS
+
+
+def test_streamed_seats_do_not_travel_to_their_sections(spark, crowded):
+    with traffic(spark) as seen:
+        assert stream_enrollments(spark, crowded()).count() == SEATS
+    assert seen.shuffled < 27 * SEATS
