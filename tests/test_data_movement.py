@@ -29,6 +29,7 @@ from rollbook.reports.teaching import teacher_loads
 from rollbook.requests import replay
 from rollbook.requests.batches import answer_lookups
 from rollbook.requests.saved import page_limit_offset
+from rollbook.requests.syncs import sync_gaps
 from rollbook.sources.parquet import read_extract
 from rollbook.storage.keyed import GroupedTable
 from rollbook.storage.scratch import materialize
@@ -320,3 +321,9 @@ def test_streamed_seats_do_not_travel_to_their_sections(spark, crowded):
     with traffic(spark) as seen:
         assert stream_enrollments(spark, crowded()).count() == SEATS
     assert seen.shuffled < 27 * SEATS
+
+
+def test_sizing_the_collections_for_syncs_shuffles_no_section_keys(spark, crowded):
+    with traffic(spark) as seen:
+        assert sync_gaps(spark, crowded()).collect() == []
+    assert seen.shuffled < 4 * SEATS
