@@ -37,6 +37,7 @@ from rollbook.llm.vocabulary import (
 from rollbook.llm.word_tree import WordTree, build_word_tree
 from rollbook.operators.joins import lookup
 from rollbook.operators.sizing import cores
+from rollbook.session import freeing_shuffles
 from rollbook.storage.scratch import materialize
 
 # Gradients are shuffled in this many blocks of rows.
@@ -83,7 +84,8 @@ def train_language_model(
     for number in range(passes):
         share = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
         gradients = _gradients(share.coalesce(tasks), vocabulary, tree, maxent)
-        maxent = maxent.moved(_summed_step(gradients, maxent.weights.shape, number + 1))
+        with freeing_shuffles(docs.sparkSession):
+            maxent = maxent.moved(_summed_step(gradients, maxent.weights.shape, number + 1))
     return LanguageModel(counts, train_tokens or 0, distinct_tokens, vocabulary, tree, maxent)
 
 
@@ -194,13 +196,18 @@ def _summed_step(gradients: DataFrame, shape: tuple[int, ...], step_no: int) ->
 
 
 def _packed(counts: np.ndarray) -> bytes:
-    """The lowest bytes of all `counts`, then the next, as far as any count has them."""
+    """The lowest bytes of all `counts`, then the next, as far as any count has them.
+
+    They are compressed here, since the shuffle's codec gains little on small, irregular numbers.
+    """
     width = -(-int(counts.max()).bit_length() // 8)
-    return counts.view(np.uint8).reshape(counts.size, -1)[:, :width].T.tobytes()
+    planes = counts.view(np.uint8).reshape(counts.size, -1)[:, :width].T.tobytes()
+    return bytes([width]) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, shape: tuple[int, int]) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(-1, *shape)
+    plain = pa.decompress(data[1:], data[0] * math.prod(shape), "zstd")
+    planes = np.frombuffer(plain, np.uint8).reshape(-1, *shape)
     return sum(plane.astype(np.uint64) << 8 * place for place, plane in enumerate(planes))
 
 
