@@ -23,7 +23,7 @@ def class_members(extract: Extract) -> DataFrame:
     """
     associations = spread(extract.associations(*MEMBER_TYPES), "usi", *SECTION_KEY)
     in_classes = referring_to(associations, class_keys(extract), SECTION_KEY)
-    return with_person(extract, in_classes).select(
+    return with_person(extract, in_classes, associations).select(
         "school_id",
         "school_year",
         class_id().alias("class_id"),
