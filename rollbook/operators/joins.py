@@ -100,17 +100,20 @@ def sparse_lookup(
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
-def referring_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def referring_to(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
     """Inner-join `rows` to just the keys of a `table` that has nearly each of their keys once.
 
     Distinct keys are compared first. Only the rows whose key is missing or repeated in the table
-    then need the join; all others stay where they are.
+    then need the join; all others stay where they are. A `source` that has all keys of `rows` and
+    is cheaper to read may supply them.
     """
     keys = table.select(*on)
     if fits_broadcast(table) or fits_broadcast(rows):
         return lookup(rows, keys, on).select(*rows.columns)
     rows = rows.where(reduce(operator.and_, map(F.isnotnull, on)))
-    used = rows.select(*on).distinct().selectExpr("*", "0 AS copies")
+    used = (rows if source is None else source).select(*on, F.lit(0).alias("copies"))
     counts = used.union(keys.selectExpr("*", "1")).groupBy(*on).agg(F.sum("copies").alias("copies"))
     in_doubt, sound = screen(rows, counts.where("copies != 1"), on)
     return _unpartitioned(sound).unionByName(lookup(in_doubt, keys, on))

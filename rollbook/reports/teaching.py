@@ -59,9 +59,9 @@ def yearly_loads(extract: Extract) -> DataFrame:
     taught, has_large_teams = materialize_and_test(
         lookup(taught, teams, SECTION_KEY), "taught", "large_team"
     )
-    attended = spread(extract.associations("student"), "usi", *SECTION_KEY)
-    attended = attended.select("usi", *SECTION_KEY).distinct()
-    attended = referring_to(attended, extract.people("student"), ["usi"])
+    stays = spread(extract.associations("student"), "usi", *SECTION_KEY)
+    attended = stays.select("usi", *SECTION_KEY).distinct()
+    attended = referring_to(attended, extract.people("student"), ["usi"], stays)
 
     pupils = _pupils(taught.where("NOT large_team"), attended, _TEACHER_YEAR)
     counts = pupils.selectExpr(*_TEACHER_YEAR, "1L AS students", "seats")
