@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from rollbook.entities.enrollments import MEMBER_TYPES, enrollment_facts, seats
 from rollbook.functions.ids import class_id
+from rollbook.operators.joins import sparse_distinct
 from rollbook.sources.extract import Extract
 from rollbook.sources.parquet import read_extract, read_stream
 from rollbook.sources.schemas import SECTION_KEY
 from rollbook.storage.keyed import KeyedTable
+from rollbook.storage.scratch import materialize
 from rollbook.storage.tables import Store, open_store
 from rollbook.streaming.sink import drain, maintain
 
@@ -29,7 +31,8 @@ def append_enrollments(extract: Extract, associations: DataFrame, store: Store)
     table = KeyedTable(store[name], ["sourcedId", *key])
 
     def append(batch: DataFrame) -> None:
-        taken = seats(extract, batch.distinct()).withColumn("association", F.struct(*key))
+        arrived = materialize(sparse_distinct(batch), "arrived")
+        taken = seats(extract, arrived).withColumn("association", F.struct(*key))
         table.upsert(enrollment_facts(taken, "association").select(*_ENROLLMENT, "association.*"))
 
     drain(associations.where(F.col("person_type").isin(*MEMBER_TYPES)), store, name, append)
