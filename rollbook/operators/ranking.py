@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
+from rollbook.operators.sizing import cores, sort_tasks
 from rollbook.storage.scratch import materialize
 
 # Values that differ only in this many low bits are counted in one task.
@@ -84,12 +85,22 @@ def count_greater(rows: DataFrame, probes: DataFrame, group: str, value: str) ->
     Rows and probes are never paired. Whole-number values are cut into bands, and the answer is the
     sum of two running totals: of the higher values in the band, and of the higher bands. The latter
     sees one row per band, however many rows and probes there are.
+
+    Values may hardly repeat, so they are tallied only once they are dealt out to a number of tasks
+    that grows with the input. A frequent value is shared among as many tasks as there are cores.
     """
+    values = rows.selectExpr(group, value, "1 AS weight", "false AS is_probed").unionByName(
+        probes.selectExpr(group, value, "0 AS weight", "true AS is_probed")
+    )
+    tasks = sort_tasks(values)
+    totals = F.sum("weight").alias("weight"), F.bool_or("is_probed").alias("is_probed")
     tallies = materialize(
-        rows.selectExpr(group, value, "1 AS weight")
-        .unionByName(probes.selectExpr(group, value, "0 AS weight"))
-        .groupBy(group, F.shiftright(value, _BAND_BITS).alias("band"), value)
-        .agg(F.sum("weight").alias("weight"), F.expr("min(weight) = 0 AS is_probed")),
+        values.withColumn("share", F.spark_partition_id() % cores(values))
+        .repartition(tasks, group, value, "share")
+        .groupBy(group, value, "share")
+        .agg(*totals)
+        .withColumn("band", F.shiftright(value, _BAND_BITS))
+        .drop("share"),
         "tallies",
     )
 
@@ -99,7 +110,8 @@ def count_greater(rows: DataFrame, probes: DataFrame, group: str, value: str) ->
 
     bands = tallies.groupBy(group, "band").agg(F.sum("weight").alias("weight"))
     above_band = bands.select(group, "band", weight_above("band", group).alias("above_band"))
-    in_band = tallies.withColumn("in_band", weight_above(value, group, "band")).where("is_probed")
+    merged = tallies.repartition(tasks, group, "band").groupBy(group, "band", value).agg(*totals)
+    in_band = merged.withColumn("in_band", weight_above(value, group, "band")).where("is_probed")
     return lookup(in_band, above_band, [group, "band"]).selectExpr(
         group, value, "above_band + in_band AS greater"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,7 @@ _UNKNOWN_BYTES = 1 << 60
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all tables that `rows` reads. Unknown sizes count as huge."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+    return sum(map(_stored_bytes, _scans(rows)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -52,8 +52,11 @@ def task_slots(rows: DataFrame) -> int:
 
 
 def sort_tasks(rows: DataFrame) -> int:
-    """Among how many tasks to sort `rows`. The number grows with the input."""
-    size = input_bytes(rows)
+    """Among how many tasks to sort `rows`. The number grows with the input.
+
+    A table counts once, however often the joins behind `rows` scan it.
+    """
+    size = sum({scan.semanticHash(): _stored_bytes(scan) for scan in _scans(rows)}.values())
     if size >= _UNKNOWN_BYTES:
         return task_slots(rows)
     return max(1, min(cores(rows), size // _WORTHWHILE_TASK_BYTES), size // _SORT_TASK_BYTES)
@@ -71,3 +74,12 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """
     tasks = min(cores(rows), input_bytes(rows) // _WORTHWHILE_TASK_BYTES)
     return rows if tasks < 2 or fills_all_cores(rows) else rows.repartition(tasks, *columns)
+
+
+def _scans(rows: DataFrame) -> list[JavaObject]:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [scans.apply(i) for i in range(scans.size())]
+
+
+def _stored_bytes(scan: JavaObject) -> int:
+    return int(str(scan.stats().sizeInBytes()))
