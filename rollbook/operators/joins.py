@@ -104,10 +104,17 @@ def sparse_distinct(rows: DataFrame) -> DataFrame:
     """The distinct `rows`, if few have a copy. Of nearly all others only a digest is shuffled."""
     if fits_broadcast(rows):
         return rows.distinct()
-    digested = rows.withColumn("row_digest", F.xxhash64(*rows.columns))
-    repeated = digested.groupBy("row_digest").count().where("count > 1")
-    in_doubt, single = screen(digested, repeated, ["row_digest"])
-    return _unpartitioned(single.drop("row_digest")).union(in_doubt.drop("row_digest").distinct())
+    in_doubt, single = _screen_copies(rows)
+    return single.union(in_doubt.distinct())
+
+
+def sparse_count(rows: DataFrame) -> DataFrame:
+    """The rows of `sparse_distinct`, each with its number of `copies`."""
+    copies = F.count("*").alias("copies")
+    if fits_broadcast(rows):
+        return rows.groupBy(*rows.columns).agg(copies)
+    in_doubt, single = _screen_copies(rows)
+    return single.selectExpr("*", "1L AS copies").union(in_doubt.groupBy(*rows.columns).agg(copies))
 
 
 def referring_to(
@@ -148,6 +155,14 @@ def fan_out(
     return salted.repartition(tasks, *on, "salt").join(copies, [*on, "salt"]).drop("salt")
 
 
+def _screen_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those that may have a copy and those that surely have none."""
+    digested = rows.withColumn("row_digest", F.xxhash64(*rows.columns))
+    repeated = digested.groupBy("row_digest").count().where("count > 1")
+    in_doubt, single = screen(digested, repeated, ["row_digest"])
+    return in_doubt.drop("row_digest"), _unpartitioned(single.drop("row_digest"))
+
+
 def _unpartitioned(rows: DataFrame) -> DataFrame:
     """The same partitions, but with Spark's knowledge of their keys erased. No data moves."""
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE)

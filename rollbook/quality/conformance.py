@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.concurrency import map_concurrently
@@ -12,6 +12,7 @@ from rollbook.entities.catalog import ENTITIES, Entity
 from rollbook.entities.roster import Roster, open_roster
 from rollbook.functions.documents import document
 from rollbook.operators.grouping import stack
+from rollbook.operators.joins import sparse_count
 from rollbook.quality.format_rules import Rule, country_codes, schema_rules
 from rollbook.sources.parquet import SchemaError
 from rollbook.storage.scratch import materialize
@@ -21,23 +22,22 @@ from rollbook.storage.tables import Store, open_store
 def findings(entity: Entity, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row that breaks `rules`, with its `failed_fields` and its number of `copies`.
 
-    The sound rows are only counted, in one row without a document. Wrong column types fail the
+    The `sound` rows are only counted, in one row without a document. Wrong column types fail the
     whole entity.
     """
     if dict(rows.dtypes) != entity.columns:
         raise SchemaError(f"{entity.name} should have {entity.columns} but has {rows.dtypes}")
-    failed = (F.expr(f"if(({rule.condition}) IS FALSE, '{rule.field}', NULL)") for rule in rules)
-    fails = F.col("failed_fields") != ""
-    return (
-        rows.withColumn("failed_fields", F.concat_ws(",", *failed))
-        .groupBy(
-            F.when(fails, F.col("sourcedId")).alias("sourcedId"),
-            F.when(fails, document(list(entity.columns))).alias("doc"),
-            "failed_fields",
-        )
-        .agg(F.count("*").alias("copies"))
-        .withColumn("failed_fields", F.array_remove(F.split("failed_fields", ","), ""))
+    failing, sound_rows = _set_aside(rows, rules)
+    documents = failing.select(
+        "sourcedId",
+        document(list(entity.columns)).alias("doc"),
+        F.split("failed_fields", ",").alias("failed_fields"),
+    )
+    faulty = sparse_count(documents).withColumn("sound", F.lit(False))
+    sound = rows.sparkSession.range(1, numPartitions=1).selectExpr(
+        "array() AS failed_fields", f"{sound_rows}L AS copies", "true AS sound"
     )
+    return faulty.unionByName(sound.where("copies > 0"), allowMissingColumns=True)
 
 
 def audit_conformance(roster: Roster, store: Store) -> DataFrame:
@@ -46,11 +46,12 @@ def audit_conformance(roster: Roster, store: Store) -> DataFrame:
 
     def check(name: str) -> DataFrame:
         found = findings(ENTITIES[name], roster[name], rules[name])
-        return materialize(found.selectExpr(f"'{name}' AS entity", "*"), "findings")
+        return found.selectExpr(f"'{name}' AS entity", "*")
 
-    found = map_concurrently(check, ENTITIES)
-    store["quarantine/entities"].publish(stack(found.values()).where("doc IS NOT NULL"))
-    return stack(_failures_per_rule(name, rows, rules[name]) for name, rows in found.items())
+    found = stack(map_concurrently(check, ENTITIES).values())
+    quarantine = store["quarantine/entities"].publish(found.where("NOT sound").drop("sound"))
+    checked = quarantine.read().unionByName(found.where("sound").drop("sound"))
+    return stack(_failures_per_rule(name, checked, rules[name]) for name in ENTITIES)
 
 
 def entity_conformance(
@@ -64,6 +65,22 @@ def entity_conformance(
     return audit_conformance(roster, open_store(spark, output_dir))
 
 
+def _set_aside(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, int]:
+    """Materialize the `rows` that break `rules`, and count the others in the same pass.
+
+    The rows are kept as columns, which take far less room than their documents.
+    """
+    failed = (F.expr(f"if(({rule.condition}) IS FALSE, '{rule.field}', NULL)") for rule in rules)
+    fails = F.col("failed_fields") != ""
+    judged = rows.withColumn("failed_fields", F.concat_ws(",", *failed)).select(
+        F.when(fails, F.struct(*rows.columns)).alias("failing"), "failed_fields"
+    )
+    seen = Observation()
+    counted = judged.observe(seen, F.count_if(~fails).alias("sound"))
+    failing = materialize(counted.where(fails).select("failing.*", "failed_fields"), "findings")
+    return failing, seen.get["sound"]
+
+
 def _failures_per_rule(entity: str, found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     results = ", ".join(
         f"struct('{rule.field}' AS field, '{rule.kind}' AS rule, 'error' AS severity, "
@@ -72,6 +89,7 @@ def _failures_per_rule(entity: str, found: DataFrame, rules: Sequence[Rule]) ->
         "AS failed_rows)"
         for rule in rules
     )
-    return found.selectExpr(f"array({results}) AS results").selectExpr(
+    own = found.where(F.col("entity") == entity)
+    return own.selectExpr(f"array({results}) AS results").selectExpr(
         f"'{entity}' AS entity", "inline(results)"
     )
