@@ -51,10 +51,16 @@ def grouped_lookup(
     task = F.pmod(F.xxhash64("group_digest", share), F.lit(tasks)).cast("int")
     sized = rows.withColumn("group_digest", F.xxhash64(group)).join(crowded, "group_digest", "left")
     moved = sized.select(*rows.columns, task.alias("task_no")).repartitionById(tasks, "task_no")
-    needed = moved.select(*on, "task_no").distinct()
+    # `moved` is read twice, and Spark shuffles it only once if both readers use the same columns.
+    # So each column is tied to a count over it, always zero, that is kept or pruned with it.
+    ties = {name: f"{name}_tie" for name in rows.columns if name not in on}
+    never = F.col("task_no") < 0
+    zeros = (F.count(F.when(never, F.col(name))).alias(tie) for name, tie in ties.items())
+    needed = moved.groupBy(*on, "task_no").agg(*zeros) if ties else moved.distinct()
     copies = lookup(needed, table, on).repartitionById(tasks, "task_no")
     joined = moved.join(copies.hint("shuffle_hash"), [*on, "task_no"])
-    return _unpartitioned(joined.drop("task_no"))
+    tied = {name: F.when(F.col(tie) == 0, F.col(name)) for name, tie in ties.items()}
+    return _unpartitioned(joined.withColumns(tied).drop("task_no", *ties.values()))
 
 
 def screen(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
