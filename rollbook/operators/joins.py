@@ -129,8 +129,8 @@ def referring_to(
     """Inner-join `rows` to just the keys of a `table` that has nearly each of their keys once.
 
     Distinct keys are compared first. Only the rows whose key is missing or repeated in the table
-    then need the join; all others stay where they are. A `source` that has all keys of `rows` and
-    is cheaper to read may supply them.
+    then need the join; all others, on both sides, stay where they are. A `source` that has all keys
+    of `rows` and is cheaper to read may supply them.
     """
     keys = table.select(*on)
     if fits_broadcast(table) or fits_broadcast(rows):
@@ -138,7 +138,11 @@ def referring_to(
     rows = rows.where(reduce(operator.and_, map(F.isnotnull, on)))
     used = (rows if source is None else source).select(*on, F.lit(0).alias("copies"))
     counts = used.union(keys.selectExpr("*", "1")).groupBy(*on).agg(F.sum("copies").alias("copies"))
-    in_doubt, sound = screen(rows, counts.where("copies != 1"), on)
+    irregular = counts.where("copies != 1")
+    in_doubt, sound = screen(rows, irregular, on)
+    if keys.dtypes == rows.select(*on).dtypes:
+        # Equal keys of one type pass the same filter, so no row in doubt loses a partner.
+        keys, _ = screen(keys, irregular, on)
     return _unpartitioned(sound).unionByName(lookup(in_doubt, keys, on))
 
 
